@@ -63,9 +63,12 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys too frequent for one task, each with the number of ``_salts`` to spread it over."""
+    """The keys too frequent for one task, each with the number of ``_salts`` to spread it over.
+
+    Keys are listed by their hash, so the list is a few megabytes at most, and null can be hot too.
+    """
     salts = F.ceil(F.count("*") / HOT_KEY_ROWS.of(facts.sparkSession)).alias("_salts")
-    hot = facts.groupBy(*keys).agg(salts).where("_salts > 1")
+    hot = facts.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(salts).where("_salts > 1")
     return materialize(hot.orderBy(F.desc("_salts")).limit(_HOT_KEYS))
 
 
@@ -75,7 +78,7 @@ def salted_join(
     """A shuffle join in which the facts of a hot key go to many tasks, each with a copy of its partners.
 
     The salt is a hash of the fact row, so a task that is run again sends every row to the same place.
-    Pass ``hot`` to reuse the result of :func:`hot_keys` across joins.
+    Keys must have the same types on both sides. Pass ``hot`` to reuse the result of :func:`hot_keys` across joins.
     """
     keys = list(keys)
     if hot is None and not facts.isStreaming:
@@ -84,7 +87,8 @@ def salted_join(
     def with_salts(side: DataFrame) -> DataFrame:
         if hot is None:
             return side.withColumn("_salts", F.lit(STREAM_SALTS).cast("bigint"))
-        return side.join(F.broadcast(hot), keys, "left").fillna({"_salts": 1})
+        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
+        return hashed.join(F.broadcast(hot), "_key_hash", "left").fillna({"_salts": 1}).drop("_key_hash")
 
     spread = with_salts(facts).withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), "_salts"))
     copies = with_salts(table).withColumn("_salt", F.explode(F.expr("sequence(0L, _salts - 1)")))

@@ -88,7 +88,8 @@ def frequent_terms(documents: DataFrame, terms: Column, size: int) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(term, {TRACKED_TERMS}) AS sketch"))
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_TERMS}) AS sketch"))
+    # Grouping by a constant gives no row for no input, where a global aggregate of sketches would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_TERMS}) AS sketch"))
     found = materialize(merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {size})) AS (term, estimate)"))
     if found.count() < size:
         # The sketch leaves out terms whose count is within its error. Any terms can fill those places.

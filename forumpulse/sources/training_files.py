@@ -59,9 +59,9 @@ def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_column(spark: SparkSession, path: str, column: str) -> DataFrame:
     """One column of a CSV file, or of a folder of them in name order, with each record's ``position``.
 
-    A file with multi-line cells cannot be split, so a large input should come as many files.
+    A file with multi-line cells cannot be split, so a large input should come as many files with one header.
     """
-    records = spark.read.options(**CSV_DIALECT, enforceSchema="false").csv(path)
+    records = spark.read.options(**CSV_DIALECT).csv(path)
     # One task reads each file from start to end, so a file's records get consecutive serial numbers.
     serial = materialize(
         records.selectExpr(f"`{column}`", "_metadata.file_path AS file", "monotonically_increasing_id() AS serial")
