@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forumpulse.model.classifier import INTERCEPT_TERM, TextClassifier
 from forumpulse.model.features import tfidf, vocabulary
-from forumpulse.model.problem import MOST_STEPS, TOLERANCE, Problem
+from forumpulse.model.problem import MOST_STEPS, TOLERANCE, NotConvergedError, Problem
 from forumpulse.operators.joins import hot_keys, salted_join
 from forumpulse.scratch import materialize
 
@@ -61,9 +61,8 @@ class _Objective:
 
     def evaluate(self, point: DataFrame) -> tuple[float, DataFrame]:
         """The objective's value, and each example's ``residuals``: probability minus truth per class."""
-        slots = range(len(self._problem.classes))
         weights = point.selectExpr("term", "slot", "scale * x AS weight")
-        margins = ", ".join(f"sum(if(slot = {slot}, value * weight, 0))" for slot in slots)
+        margins = ", ".join(f"sum(if(slot = {slot}, value * weight, 0))" for slot in self._problem.slots)
         outcomes = materialize(
             salted_join(self._features, weights, ["term"], hot=self._hot)
             .groupBy("row_no", "label")
@@ -111,7 +110,7 @@ def _minimise(objective: _Objective) -> DataFrame:
         basis = f"concat(array(gradient, step, gradient - basis[0]), slice(basis, 2, {2 * _MEMORY - 2}))"
         point = materialize(objective.with_gradient(moved, outcomes).withColumn("basis", F.expr(basis)))
         value = moved_value
-    raise RuntimeError(f"the classifier did not converge in {MOST_STEPS} steps")
+    raise NotConvergedError(f"the classifier did not converge in {MOST_STEPS} steps")
 
 
 def _dot_products(point: DataFrame, size: int) -> np.ndarray:
@@ -139,7 +138,7 @@ def _descent_direction(dots: np.ndarray) -> np.ndarray:
 
 
 def _as_classifier(point: DataFrame, known: DataFrame, problem: Problem) -> TextClassifier:
-    per_class = ", ".join(f"sum(if(slot = {slot}, scale * x, 0))" for slot in range(len(problem.classes)))
+    per_class = ", ".join(f"sum(if(slot = {slot}, scale * x, 0))" for slot in problem.slots)
     weights = point.groupBy("term").agg(F.expr(f"array({per_class}) AS weights"))
     intercepts = weights.where(F.col("term") == INTERCEPT_TERM).first().weights
     terms = materialize(known.join(weights, "term").select("term", "idf", "weights"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,23 +10,27 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.concurrency import in_parallel
 from forumpulse.model.classifier import TERMS_SCHEMA, TextClassifier
-from forumpulse.model.problem import MOST_STEPS, TOLERANCE, Problem
+from forumpulse.model.problem import MOST_STEPS, TOLERANCE, NotConvergedError, Problem
 from forumpulse.scratch import cached
 
 _EVERY_TERM = (1 << 31) - 1
+# Every task returns a whole gradient at every step, which is worth it only with this many terms to process.
+_OCCURRENCES_PER_TASK = 100_000
 _BALLAST_VALUE = 1e10
 # What the ballast adds to each feature's sum of squares at c = 1. Anything from 4 to 64 does about as well.
 _BALLAST_SPREAD = 16.0
 
 
 def solve(problem: Problem, cs: Sequence[float]) -> list[TextClassifier]:
+    """One model per value of ``c``. Raises :class:`NotConvergedError` if MLlib stops short of an optimum."""
     spark = problem.examples.sparkSession
     counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=_EVERY_TERM).fit(problem.examples)
     terms = pa.array(counter.vocabulary, pa.string())
@@ -38,39 +43,67 @@ def solve(problem: Problem, cs: Sequence[float]) -> list[TextClassifier]:
             Normalizer(inputCol="products", outputCol="features"),
         ]
     )
-    features = featurizer.transform(problem.examples).selectExpr("features", "label", "1D AS weight")
-
-    def fit(c: float) -> TextClassifier:
-        regression = LogisticRegression(
-            regParam=1 / (c * problem.size),
-            standardization=False,
-            weightCol="weight",
-            family="multinomial" if problem.multinomial else "binomial",
-            maxIter=MOST_STEPS,
-            tol=TOLERANCE,
-        ).fit(features.union(_ballast(spark, len(terms), c)))
-        weights = np.zeros((len(terms), len(problem.classes)))
-        intercepts = np.zeros(len(problem.classes))
-        weights[:, problem.free_slots] = regression.coefficientMatrix.toArray().T
-        intercepts[problem.free_slots] = regression.interceptVector.toArray()
-        lists = pa.FixedSizeListArray.from_arrays(weights.ravel(), len(problem.classes)).cast(pa.list_(pa.float64()))
-        table = spark.createDataFrame(pa.table({"term": terms, "idf": idf, "weights": lists}), TERMS_SCHEMA)
-        return TextClassifier(table, problem.classes, tuple(intercepts.tolist()), problem.size)
-
-    with cached(features):
+
+    with cached(featurizer.transform(problem.examples).select("features", "label")) as vectors:
+        rows = vectors.coalesce(math.ceil(problem.occurrences / _OCCURRENCES_PER_TASK))
+        observed = _class_totals(rows, [F.col("label") == slot for slot in problem.slots])
+
+        def fit(c: float) -> TextClassifier:
+            weights, intercepts = _regress(problem, rows, observed, c)
+            lists = pa.ListArray.from_arrays(np.arange(len(terms) + 1) * weights.shape[1], weights.ravel())
+            table = spark.createDataFrame(pa.table({"term": terms, "idf": idf, "weights": lists}), TERMS_SCHEMA)
+            return TextClassifier(table, problem.classes, tuple(intercepts.tolist()), problem.size)
+
         return in_parallel(spark, fit, cs)
 
 
-def _ballast(spark: SparkSession, terms: int, c: float) -> DataFrame:
-    """A row that leaves the optimum where it is, but lets MLlib reach it in about 20 steps instead of 1000.
+def _class_totals(rows: DataFrame, memberships: Sequence[Column]) -> np.ndarray:
+    """Per term and class, the sum of the feature over all rows, weighted by their membership of the class."""
+    sums = rows.agg(*[Summarizer.sum(F.col("features"), share.cast("double")) for share in memberships])
+    return np.column_stack([total.toArray() for total in sums.first()])
+
+
+def _regress(problem: Problem, rows: DataFrame, observed: np.ndarray, c: float) -> tuple[np.ndarray, np.ndarray]:
+    """The optimal weights, per term and class, and the classes' intercepts."""
+    regression = LogisticRegression(
+        regParam=1 / (c * problem.size),
+        standardization=False,
+        weightCol="weight",
+        family="multinomial" if problem.multinomial else "binomial",
+        maxIter=MOST_STEPS,
+        # MLlib's tolerance is for the gradient, and the objective's error is about its square.
+        tol=math.sqrt(TOLERANCE) / 2,
+    ).fit(rows.withColumn("weight", F.lit(1.0)).union(_ballast(rows.sparkSession, observed, c)))
+    weights, intercepts = np.zeros_like(observed), np.zeros(len(problem.classes))
+    weights[:, problem.free_slots] = regression.coefficientMatrix.toArray().T
+    intercepts[problem.free_slots] = regression.interceptVector.toArray()
+
+    # When its line search fails MLlib returns what it has, so the gradient is checked here.
+    chances = vector_to_array(F.col("probability"))
+    expected = _class_totals(regression.transform(rows), [chances[slot] for slot in problem.free_slots])
+    gradient = c * (expected - observed[:, problem.free_slots]) + weights[:, problem.free_slots]
+    curvature = 1 + c * observed.sum(axis=1, keepdims=True)
+    if not np.sum(gradient**2 / curvature) / 2 <= TOLERANCE * c * problem.size * len(problem.classes):
+        raise NotConvergedError(f"MLlib stopped short of the optimum for c = {c}")
+    return weights, intercepts
+
+
+def _ballast(spark: SparkSession, observed: np.ndarray, c: float) -> DataFrame:
+    """A row that leaves the optimum where it is, but lets MLlib reach it in about 15 steps instead of 1000.
 
     MLlib always divides each feature by its standard deviation. For a rare term that is almost zero, which
     blows up the term's penalty and makes the problem very ill-conditioned. This row holds a huge value for
-    every term with a vanishing weight. It adds weight * value^2, a constant, to every variance, but only
-    weight * value, about 1e-9, to the gradient.
+    every term and has a vanishing weight, so it adds the same weight * value^2 to every variance.
+
+    Each value's sign says whether the term speaks for the row's class. Any sensible model is then certain
+    of that class, and the row adds nothing to the loss.
     """
-    return spark.range(1, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(_BALLAST_VALUE) + F.col("id"), terms)).alias("features"),
-        F.lit(0).alias("label"),
+    class_sizes = observed.sum(axis=0)
+    label = int(class_sizes.argmax())
+    is_typical = observed[:, label] / observed.sum(axis=1) > class_sizes[label] / class_sizes.sum()
+    values = pa.table({"values": [np.where(is_typical, _BALLAST_VALUE, -_BALLAST_VALUE)]})
+    return spark.createDataFrame(values).select(
+        array_to_vector(F.col("values")).alias("features"),
+        F.lit(label).alias("label"),
         F.lit(_BALLAST_SPREAD / c / _BALLAST_VALUE**2).alias("weight"),
     )

@@ -1,4 +1,4 @@
-"""What a solver is given."""
+"""What a solver is given, and when it is done."""
 
 from __future__ import annotations
 
@@ -6,21 +6,34 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# A solver stops when a step improves the objective by less than this share, or after this many steps.
+# A solver is done when the objective is within about this share of its minimum.
 TOLERANCE = 1e-8
 MOST_STEPS = 1000
 
 
+class NotConvergedError(RuntimeError):
+    """A solver stopped before it had reached the optimum."""
+
+
 @dataclass(frozen=True)
 class Problem:
-    """``examples`` has ``row_no``, ``text``, its ``terms``, and ``label``, an index into ``classes``."""
+    """``examples`` has ``row_no``, ``text``, its ``terms``, and ``label``, an index into ``classes``.
+
+    ``size`` is the number of examples, and ``occurrences`` that of the terms in all of them.
+    """
 
     examples: DataFrame
     classes: tuple[float, ...]
     size: int
+    occurrences: int
     multinomial: bool
 
+    @property
+    def slots(self) -> range:
+        """The index of each class."""
+        return range(len(self.classes))
+
     @property
     def free_slots(self) -> range:
         """The classes with weights of their own. In a binary model, the first class's are fixed at zero."""
-        return range(0 if self.multinomial else 1, len(self.classes))
+        return self.slots if self.multinomial else self.slots[1:]

@@ -7,6 +7,7 @@ TF-IDF features, with unpenalised intercepts. Every term is kept. Examples have
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,12 @@ from forumpulse.functions.text import model_terms
 from forumpulse.model import join_solver, mllib_solver
 from forumpulse.model.classifier import TextClassifier
 from forumpulse.model.features import vocabulary
-from forumpulse.model.problem import Problem
+from forumpulse.model.problem import NotConvergedError, Problem
 from forumpulse.operators.joins import fits_broadcast
 from forumpulse.scratch import cached
 
+log = logging.getLogger(__name__)
+
 MOST_CLASSES = 1000
 
 
@@ -39,19 +42,16 @@ def fit_each(examples: DataFrame, cs: Sequence[float], multinomial: bool = False
         raise ValueError(f"c must be positive, got {min(cs)}")
     analysed = examples.repartition("row_no").select("row_no", "text", "score", model_terms("text").alias("terms"))
     with cached(analysed):
-        sizes = dict(analysed.groupBy("score").count().limit(MOST_CLASSES + 1).collect())
-        if len(sizes) > MOST_CLASSES:
-            raise ValueError(f"the scores take more than {MOST_CLASSES} values; group them into bands first")
-        classes = tuple(sorted(map(float, sizes)))
-        if len(classes) < 2:
-            return [_constant_model(analysed, classes, sum(sizes.values()))] * len(cs)
-
-        label = F.array_position(F.lit(list(classes)), F.col("score").cast("double")) - 1
-        problem = Problem(
-            analysed.withColumn("label", label), classes, sum(sizes.values()), multinomial or len(classes) > 2
-        )
-        solver = mllib_solver if _model_is_small(problem) else join_solver
-        return solver.solve(problem, cs)
+        problem = _as_problem(analysed, multinomial)
+        if len(problem.classes) < 2:
+            return [_constant_model(problem)] * len(cs)
+        # MLlib cannot fit an empty vocabulary.
+        if problem.occurrences and _model_is_small(problem):
+            try:
+                return mllib_solver.solve(problem, cs)
+            except NotConvergedError as error:
+                log.warning("%s; fitting with joins instead", error)
+        return join_solver.solve(problem, cs)
 
 
 def fit_once(spark: SparkSession, model_path: str, examples: Callable[[], DataFrame]) -> TextClassifier:
@@ -61,14 +61,29 @@ def fit_once(spark: SparkSession, model_path: str, examples: Callable[[], DataFr
     return fit(examples()).save(model_path)
 
 
+def _as_problem(analysed: DataFrame, multinomial: bool) -> Problem:
+    per_score = analysed.groupBy("score").agg(F.count("*").alias("texts"), F.sum(F.size("terms")).alias("terms"))
+    tallies = per_score.limit(MOST_CLASSES + 1).collect()
+    if len(tallies) > MOST_CLASSES:
+        raise ValueError(f"the scores take more than {MOST_CLASSES} values; group them into bands first")
+    classes = sorted(float(tally.score) for tally in tallies)
+    label = F.array_position(F.lit(classes).cast("array<double>"), F.col("score").cast("double")) - 1
+    return Problem(
+        analysed.withColumn("label", label),
+        tuple(classes),
+        size=sum(tally.texts for tally in tallies),
+        occurrences=sum(tally.terms for tally in tallies),
+        multinomial=multinomial or len(classes) > 2,
+    )
+
+
 def _model_is_small(problem: Problem) -> bool:
     terms = problem.examples.select(F.explode("terms").alias("term")).distinct()
-    numbers = [F.lit(0.0).alias(f"number_{slot}") for slot in range(len(problem.classes) + 1)]
-    # MLlib cannot fit an empty vocabulary.
-    return not problem.examples.where("size(terms) > 0").isEmpty() and fits_broadcast(terms.select("term", *numbers))
+    numbers = ["idf", *(f"weight_{slot}" for slot in problem.slots)]
+    return fits_broadcast(terms.withColumns(dict.fromkeys(numbers, F.lit(0.0))))
 
 
-def _constant_model(examples: DataFrame, classes: tuple[float, ...], size: int) -> TextClassifier:
+def _constant_model(problem: Problem) -> TextClassifier:
     """With nothing to tell apart, the model always predicts the one class seen, or 0 if there is none."""
-    terms = vocabulary(examples).selectExpr("term", "idf", "array(0D) AS weights")
-    return TextClassifier(terms, classes or (0.0,), (0.0,), size)
+    terms = vocabulary(problem.examples).selectExpr("term", "idf", "array(0D) AS weights")
+    return TextClassifier(terms, problem.classes or (0.0,), (0.0,), problem.size)

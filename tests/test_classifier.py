@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from forumpulse.model import evaluation, training
+from forumpulse.model import evaluation, mllib_solver, training
 from forumpulse.model.classifier import TextClassifier
 from forumpulse.plans import training as plans
 from tests import brute_force
@@ -54,6 +54,15 @@ def test_both_solvers_reach_the_optimum(spark, request, solver, scores, options)
     assert probabilities(training.fit(examples, **options), examples) == pytest.approx(expected, abs=TOLERANCE)
 
 
+def test_a_fit_that_mllib_leaves_unfinished_is_noticed_and_done_again(spark, monkeypatch, caplog):
+    monkeypatch.setattr(mllib_solver, "MOST_STEPS", 1)
+    rows = example_rows([1, 0, 1, 0, 0, 1, 1, 0, 1])
+    examples = frame(spark, rows, EXAMPLE)
+    expected = brute_force.optimal_model(rows).probabilities(TEXTS)
+    assert probabilities(training.fit(examples), examples) == pytest.approx(expected, abs=TOLERANCE)
+    assert "stopped short" in caplog.text
+
+
 def test_two_classes_can_be_fitted_as_multinomial(spark):
     rows = example_rows([2, 0, 2, 0, 0, 2, 2, 0, 2])
     examples = frame(spark, rows, EXAMPLE)

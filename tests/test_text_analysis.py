@@ -54,8 +54,8 @@ def test_porter_stems():
 
 
 def test_tokens_split_at_everything_but_letters_numbers_and_underscores(spark):
-    found = analysed(spark, text.tokens, "Foo-Bar don't é x_1 ½ 𠀀🙂Z", "", None)
-    assert found == [["foo", "bar", "don", "t", "e", "x_1", "½", "𠀀", "z"], [], []]
+    found = analysed(spark, text.tokens, "Foo-Bar don't \u00e9 e\u0301 x_1 ½ 𠀀🙂Z", "", None)
+    assert found == [["foo", "bar", "don", "t", "\u00e9", "e", "x_1", "½", "𠀀", "z"], [], []]
 
 
 def test_model_terms_count_code_points(spark):
