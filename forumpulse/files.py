@@ -30,6 +30,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self._file_system.getFileStatus(self._hadoop_path).isDirectory()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

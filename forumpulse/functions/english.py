@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forumpulse.functions.porter import stem_lists
-from forumpulse.functions.text import WORD_CHARACTER, find_all
+from forumpulse.functions.text import AFTER_LETTER, WORD_CHARACTER, find_all
 
 # The standard English stop words of Lucene-based search engines.
 STOP_WORDS = tuple(
@@ -17,18 +17,15 @@ STOP_WORDS = tuple(
 # Words that are never stemmed.
 KEYWORDS = ("example",)
 
-_WORD = rf"(?:\p{{L}}['’](?=\p{{L}})|{WORD_CHARACTER})++"
-_POSSESSIVE = r"['’][sS]\z"
-
-
-def without_stop_words(words: Column | str) -> Column:
-    return F.filter(words, lambda word: ~word.isin(*STOP_WORDS))
+_WORD = rf"{WORD_CHARACTER}++(?:(?=['’]\p{{L}}){AFTER_LETTER}['’]{WORD_CHARACTER}++)*+"
+_POSSESSIVE = r"['’][sS](?![^ ])"
 
 
 def english_words(text: Column | str) -> Column:
     """The words of a text as they stand just before stemming. An apostrophe between letters stays."""
-    plain = F.transform(find_all(text, _WORD), lambda word: F.lower(F.regexp_replace(word, _POSSESSIVE, "")))
-    return without_stop_words(plain)
+    # Joining the words first makes this one replacement per text instead of one per word.
+    plain = F.lower(F.regexp_replace(F.array_join(find_all(text, _WORD), " "), _POSSESSIVE, ""))
+    return F.filter(F.split(plain, " "), lambda word: ~word.isin("", *STOP_WORDS))
 
 
 def stems(words: Column | str, keywords: Collection[str] = KEYWORDS) -> Column:

@@ -6,6 +6,8 @@ They take column names and build SQL text, which keeps plans with dozens of fiel
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,49 +15,39 @@ from pyspark.sql import functions as F
 _VARIANT_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "bigint": "BIGINT", "int": "BIGINT"}
 
 
-def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the text as a VARIANT; null unless it is exactly one well-formed JSON value.
+def with_parsed_json(rows: DataFrame, text: str, keys: Collection[str] = ()) -> DataFrame:
+    """Parse a text column once. Adds ``is_json``, whether it is exactly one well-formed value, and that ``json``.
+
+    Also adds the ``members`` of an object: a struct of the given keys, or else a map of all. An absent member is
+    SQL's null there, and an explicit null is a VARIANT null.
 
     Of a key repeated in one object the last value counts. Spark has only a session-wide switch for that,
     read when the plan runs, so this turns it on for the session.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    layout = f"struct<{', '.join(f'{key}: variant' for key in keys)}>" if keys else "map<string, variant>"
     # The parser ignores whatever follows the first value. So the text is parsed as [text, its own hash],
     # and it was one whole value only if the hash comes out as the second element.
-    sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
-    value = F.expr(
-        f"CASE WHEN try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text}) "
-        "THEN variant_get(_sealed, '$[0]') END"
-    )
+    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    whole = f"if(try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text}), _sealed, NULL)"
     # Filters are not pushed through a generator, so later conditions cannot repeat the parse.
-    return rows.withColumn("_sealed", sealed).withColumn(name, F.explode(F.array(value))).drop("_sealed")
-
-
-def starts_as_object(text: str) -> Column:
-    """For well-formed JSON text: whether it is an object."""
-    return F.col(text).rlike(r"\A\s*\{")
-
-
-def _member(value: str, path: str) -> str:
-    return f"variant_get({value}, '$.{path}')"
-
-
-def typed_member_sql(value: str, path: str, sql_type: str) -> str:
-    """SQL for the member at ``path`` if it holds that type and fits its range, else null."""
+    once = f"inline(array(struct(_whole, try_variant_get(_whole, '$[0]', '{layout}'))))"
     return (
-        f"CASE WHEN schema_of_variant({_member(value, path)}) = '{_VARIANT_TYPES[sql_type]}' "
-        f"THEN try_variant_get({value}, '$.{path}', '{sql_type}') END"
+        rows.selectExpr("*", f"{sealed} AS _sealed")
+        .selectExpr("* EXCEPT (_sealed)", f"{whole} AS _whole")
+        .selectExpr("* EXCEPT (_whole)", f"{once} AS (_kept, members)")
+        .selectExpr("* EXCEPT (_kept)", "_kept IS NOT NULL AS is_json", "variant_get(_kept, '$[0]') AS json")
     )
 
 
-def is_absent_sql(value: str, path: str) -> str:
-    """SQL for whether there is no such member. An explicit null is present."""
-    return f"{_member(value, path)} IS NULL"
+def typed_sql(value: str, sql_type: str) -> str:
+    """SQL for a VARIANT as that type if it holds one and fits its range, else null."""
+    return f"if(schema_of_variant({value}) = '{_VARIANT_TYPES[sql_type]}', try_cast({value} AS {sql_type}), NULL)"
 
 
-def is_filled_sql(value: str, path: str) -> str:
-    """SQL for whether the member is present and not an explicit null."""
-    return f"({_member(value, path)} IS NOT NULL AND NOT is_variant_null({_member(value, path)}))"
+def is_filled_sql(value: str) -> str:
+    """SQL for whether a member is present and not an explicit null."""
+    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
 
 
 def json_type(value: str) -> Column:

@@ -10,6 +10,7 @@ WORD_END = f"(?!{WORD_CHARACTER})"
 # Java looks behind by whole code points only if the pattern itself holds a supplementary character.
 # U+20000 is a letter, so listing it changes nothing else.
 WORD_START = "(?<![\\p{L}\\p{N}_\U00020000])"
+AFTER_LETTER = "(?<=[\\p{L}\U00020000])"
 
 _CAPITALISED_WORD = rf"\p{{Lu}}{WORD_CHARACTER}++"
 

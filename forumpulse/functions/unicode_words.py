@@ -41,7 +41,9 @@ _RUN = f"(?:{_ALPHANUMERIC_RUN}|(?:{_KATAKANA}{_MARKS})++)"
 _CONNECTORS = f"(?:{_CONNECTOR}{_MARKS})++"
 _WORD = f"(?:(?<!{_CONNECTOR}){_CONNECTORS})?{_RUN}(?:{_CONNECTORS}{_RUN}?)*+"
 _EMOJI = rf"(?:{_KEYCAP}|{_FLAG}|{_PICTOGRAPH})(?:\u200D{_PICTOGRAPH}|{_EXTEND})*+"
-_SEGMENT = f"{_EMOJI}|{_WORD}|{_SINGLE}{_MARKS}|(?:{_SOUTHEAST_ASIAN}{_MARKS})++"
+# Spaces, and plain words that clearly end, make up most texts; they are settled before the full rules are tried.
+_PLAIN_WORD = r"[a-z]++(?=[.,!?]?[ \n])"
+_SEGMENT = f"(?! )(?:{_PLAIN_WORD}|{_EMOJI}|{_WORD}|{_SINGLE}{_MARKS}|(?:{_SOUTHEAST_ASIAN}{_MARKS})++)"
 
 
 def unicode_words(text: Column | str) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.files import Location
-from forumpulse.model.features import term_counts
+from forumpulse.functions.text import model_terms
+from forumpulse.operators.bags import term_counts
 from forumpulse.operators.joins import Lookup
 
 IMPORTANT = 1.0
@@ -49,7 +50,7 @@ class TextClassifier:
 
         Columns to ``keep`` travel with every term, so they should be small. See :meth:`with_scores`.
         """
-        counts = self._contributions.join(term_counts(documents, key, text, keep), "left")
+        counts = self._contributions.join(term_counts(documents, model_terms(text), [key, *keep]), "left")
         length = "sqrt(sum(occurrences * occurrences * squared))"
         margins = ", ".join(
             f"{intercept!r}D + nvl(sum(occurrences * weighted_{slot}) / {length}, 0)"

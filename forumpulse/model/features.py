@@ -2,63 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.functions.text import model_terms
+from forumpulse.operators.bags import term_counts
 from forumpulse.operators.joins import lookup
 from forumpulse.scratch import materialize
 
 
-def term_counts(documents: DataFrame, key: str, text: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``occurrences`` of each ``term`` in each document. A termless document gets one null term.
-
-    Texts are shuffled by key, unless they already are, so that their many term rows never have to be.
-    """
-    terms = documents.repartition(key).select(key, *keep, F.explode_outer(model_terms(text)).alias("term"))
-    return terms.groupBy(key, *keep, "term").agg(F.count("term").alias("occurrences"))
-
-
-def vocabulary(examples: DataFrame, key: str = "row_no", text: str = "text") -> DataFrame:
+def vocabulary(examples: DataFrame, text: str = "text") -> DataFrame:
     """Each ``term`` with its ``occurrences``, document frequency ``df`` and smoothed ``idf``."""
-    texts = examples.agg(F.count("*")).scalar()
-    return materialize(
-        term_counts(examples, key, text)
-        .where("term IS NOT NULL")
+    counts = materialize(
+        term_counts(examples, model_terms(text))
         .groupBy("term")
         .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("df"))
-        .withColumn("idf", F.ln((1 + texts) / (1 + F.col("df"))) + 1)
     )
+    # Every text holds the null term, which saves a second pass to count the texts.
+    texts = sum(row.df for row in counts.where("term IS NULL").collect())
+    return counts.where("term IS NOT NULL").withColumn("idf", F.ln((1 + texts) / (1 + F.col("df"))) + 1)
 
 
 def tfidf(documents: DataFrame, key: str, text: str, known: DataFrame) -> DataFrame:
     """The ``weight`` of each known ``term`` in each document, scaled to unit length per document."""
-    counts = lookup(term_counts(documents, key, text), known.select("term", "idf"), ["term"])
+    # Texts are shuffled by key, unless they already are, so that their many term rows never have to be.
+    counts = term_counts(documents.repartition(key), model_terms(text), [key])
     raw = F.col("occurrences") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
-    return counts.select(key, "term", "occurrences", (raw / length).alias("weight"))
+    weighted = lookup(counts, known.select("term", "idf"), ["term"])
+    return weighted.select(key, "term", "occurrences", (raw / length).alias("weight"))
 
 
 def coverage(documents: DataFrame, key: str, text: str, group: str, known: DataFrame) -> DataFrame:
     """Per group, how much of its texts a vocabulary misses, and how many texts it misses entirely."""
-    counts = term_counts(documents, key, text, [group])
+    counts = term_counts(documents, model_terms(text), [key, group])
     marked = lookup(counts, known.selectExpr("term", "true AS known"), ["term"], "left")
-    per_document = marked.groupBy(key, group).agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.expr("sum(if(known, 0, occurrences)) AS unknown_occurrences"),
-        F.expr("count(known) = 0 AS blind"),
-        F.expr("collect_list(if(known, NULL, term)) AS unknown"),
+    # Known occurrences are summed per document and unknown ones per term, in the same aggregation.
+    sums = (
+        marked.withColumn("unknown", F.expr("if(known, NULL, term)"))
+        .groupBy(group, "unknown", F.expr(f"if(unknown IS NULL, {key}, NULL) AS document"))
+        .agg(F.sum("occurrences").alias("occurrences"))
     )
-    # Each document's own figures are taken from its first row only.
-    unknown_terms = per_document.selectExpr("*", "posexplode_outer(unknown) AS (place, term)")
-    once = "FILTER (WHERE nvl(place, 0) = 0)"
-    totals = unknown_terms.groupBy(group).agg(
-        F.expr(f"count(*) {once} AS documents"),
-        F.expr(f"sum(occurrences) {once} AS occurrences"),
-        F.expr(f"sum(unknown_occurrences) {once} AS unknown_occurrences"),
-        F.count_distinct("term").alias("unknown_terms"),
-        F.expr(f"count_if(blind) {once} AS blind_documents"),
+    totals = sums.groupBy(group).agg(
+        F.count("document").alias("documents"),
+        F.sum("occurrences").alias("occurrences"),
+        F.expr("sum(if(unknown IS NULL, 0, occurrences)) AS unknown_occurrences"),
+        F.count("unknown").alias("unknown_terms"),
+        F.expr("count_if(occurrences = 0) AS blind_documents"),
     )
     return totals.withColumn("unknown_share", F.try_divide("unknown_occurrences", "occurrences"))

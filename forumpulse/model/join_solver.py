@@ -108,8 +108,8 @@ def _minimise(objective: _Objective) -> DataFrame:
                 break
             direction /= 2
         basis = f"concat(array(gradient, step, gradient - basis[0]), slice(basis, 2, {2 * _MEMORY - 2}))"
-        point = materialize(objective.with_gradient(moved, outcomes).withColumn("basis", F.expr(basis)))
-        value = moved_value
+        moved = objective.with_gradient(moved, outcomes).withColumn("basis", F.expr(basis))
+        point, value = materialize(moved, replacing=[point, outcomes]), moved_value
     raise NotConvergedError(f"the classifier did not converge in {MOST_STEPS} steps")
 
 

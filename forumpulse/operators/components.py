@@ -23,7 +23,8 @@ def component_leaders(edges: DataFrame, left: str, right: str, groups: Sequence[
     links = edges.selectExpr(*groups, f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS other")
     links = materialize(links.where("node != other").distinct())
     while not _are_stars(links, groups):
-        links = materialize(_small_star(materialize(_large_star(links, groups)), groups))
+        for step in (_large_star, _small_star):
+            links = materialize(step(links, groups), replacing=[links])
 
     followers = links.withColumnRenamed("other", "leader")
     sizes = followers.groupBy(*groups, "leader").agg((F.count("*") + 1).alias("members"))

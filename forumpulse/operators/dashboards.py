@@ -86,8 +86,8 @@ def range_hits(comments: DataFrame, searches: DataFrame, size: int = PANEL_SIZE)
     )
 
 
-def filtered_hits(comments: DataFrame, searches: DataFrame) -> DataFrame:
-    """The ``search_id`` and ``id`` of each comment that passes a search's filters and shares a word with it.
+def _filtered_matches(comments: DataFrame, searches: DataFrame) -> DataFrame:
+    """A ``search_id`` and ``id`` for each word that a search shares with a comment that passes its filters.
 
     A search without words matches every comment.
     """
@@ -105,7 +105,6 @@ def filtered_hits(comments: DataFrame, searches: DataFrame) -> DataFrame:
         lookup(held, wanted, ["token"])
         .where("(only_in IS NULL OR only_in = subreddit) AND since <= created_utc AND created_utc < until")
         .select("search_id", "id")
-        .distinct()
     )
 
 
@@ -116,15 +115,18 @@ def panels(comments: DataFrame, searches: DataFrame, size: int = PANEL_SIZE) ->
         **{field: distinct_tokens(field) for field in TERM_PANELS},
     }
     per_panel = F.map_from_arrays(F.lit(list(buckets)), F.array(*buckets.values()))
-    # A comment is analysed once, however many searches it answers.
-    answered = filtered_hits(comments, searches).groupBy("id").agg(F.collect_list("search_id").alias("searches"))
+    # Comments that answer the same searches are counted together, before each search gets its share.
+    same_searches = F.sort_array(F.collect_set("search_id")).alias("searches")
+    answered = _filtered_matches(comments, searches).groupBy("id").agg(same_searches)
     counts = materialize(
         comments.join(answered, "id")
         .select("searches", F.explode(per_panel).alias("panel", "buckets"))
         .withColumn("bucket", F.explode("buckets"))
+        .groupBy("panel", "bucket", "searches")
+        .count()
         .withColumn("search_id", F.explode("searches"))
         .groupBy("search_id", "panel", "bucket")
-        .agg(F.count("*").alias("hits"))
+        .agg(F.sum("count").alias("hits"))
     )
 
     days = counts.where("panel = 'day'")

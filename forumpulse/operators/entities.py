@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.functions.text import tokens
+from forumpulse.operators.bags import term_counts
 from forumpulse.operators.components import component_leaders
 from forumpulse.operators.joins import lookup
 from forumpulse.operators.ranking import PANEL_SIZE
@@ -24,12 +25,11 @@ def most_mentioned(documents: DataFrame, size: int = PANEL_SIZE) -> DataFrame:
     """The top terms with their ``documents`` and ``occurrences``, by ``unit``: whole name or single token."""
     units = F.create_map(F.lit("name"), "entities", F.lit("token"), tokens(F.array_join("entities", " ")))
     per_unit = documents.select(F.explode(units).alias("unit", "terms"))
-    # A document's distinct terms follow all its occurrences, so that one aggregation can count both.
-    listed = per_unit.selectExpr(
-        "unit", "size(terms) AS length", "posexplode(concat(terms, array_distinct(terms))) AS (place, term)"
-    )
-    counts = listed.groupBy("unit", "term").agg(
-        F.expr("count_if(place >= length) AS documents"), F.expr("count_if(place < length) AS occurrences")
+    counts = (
+        term_counts(per_unit, F.col("terms"), ["unit"])
+        .where("term IS NOT NULL")
+        .groupBy("unit", "term")
+        .agg(F.count("*").alias("documents"), F.sum("occurrences").alias("occurrences"))
     )
     return most_frequent(counts, ["unit"], size)
 

@@ -95,17 +95,13 @@ class Gazetteer:
         sizes = self._names.agg(F.collect_set(F.size(find_all("entity", _PIECE)))).first()[0]
         is_word = F.transform("pieces", lambda piece: piece.rlike(WORD_CHARACTER))
         cut = documents.select(key, find_all(text, _PIECE).alias("pieces")).withColumn("is_word", is_word)
-        starts = cut.withColumn("sizes", F.lit(sizes).cast("array<int>")).selectExpr(
-            "*", "posexplode_outer(pieces) AS (place, piece)"
-        )
-        free_standing = """n -> place + n <= size(pieces)
-            AND get(is_word, place - 1) IS NOT TRUE AND get(is_word, place + n) IS NOT TRUE"""
-        sequences = starts.selectExpr(
-            key,
-            "place",
-            "length(piece) AS width",
-            f"transform(filter(sizes, {free_standing}), n -> array_join(slice(pieces, place + 1, n), '')) AS texts",
-        )
+        free_standing = """n -> at + n <= size(pieces)
+            AND get(is_word, at - 1) IS NOT TRUE AND get(is_word, at + n) IS NOT TRUE"""
+        joined = "n -> array_join(transform(sequence(at, at + n - 1), next -> pieces[next]), '')"
+        starts = f"""transform(pieces, (piece, at) ->
+            struct(length(piece) AS width, transform(filter(sizes, {free_standing}), {joined}) AS texts))"""
+        sized = cut.withColumn("sizes", F.lit(sizes).cast("array<int>"))
+        sequences = sized.selectExpr(key, f"posexplode({starts}) AS (place, start)").select(key, "place", "start.*")
         start_char = F.sum("width").over(Window.partitionBy(key).orderBy("place")) - F.col("width")
         located = sequences.withColumn("start_char", start_char)
         return located.select(key, "start_char", F.explode("texts").alias("entity"))

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from forumpulse.scratch import materialize
-from forumpulse.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from forumpulse.session import BROADCAST_BYTES, HOT_KEY_ROWS, STREAM_SALTS
 
 # A key outside the hottest this many holds less than one row in this many, and needs no spreading.
 _HOT_KEYS = 100_000
-# A stream's hot keys cannot be counted in advance, so each of its keys is spread over this many tasks.
-STREAM_SALTS = 8
 # What a row costs in a hash table besides its text: the entry itself, and a slot per column.
 _ROW_BYTES = 24
 _SLOT_BYTES = 8
@@ -48,11 +46,11 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self._table = table
         self._keys = list(keys)
-        self._is_small = fits_broadcast(table)
+        self.is_small = fits_broadcast(table)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts`` joined to the table; ``how`` is inner, left, left_semi or left_anti."""
-        if self._is_small:
+        if self.is_small:
             return facts.join(F.broadcast(self._table), self._keys, how)
         return salted_join(facts, self._table, self._keys, how)
 
@@ -86,7 +84,7 @@ def salted_join(
 
     def with_salts(side: DataFrame) -> DataFrame:
         if hot is None:
-            return side.withColumn("_salts", F.lit(STREAM_SALTS).cast("bigint"))
+            return side.withColumn("_salts", F.lit(STREAM_SALTS.of(side.sparkSession)).cast("bigint"))
         hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
         return hashed.join(F.broadcast(hot), "_key_hash", "left").fillna({"_salts": 1}).drop("_key_hash")
 

@@ -10,14 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.functions.json_values import (
-    is_absent_sql,
-    is_filled_sql,
-    json_type,
-    starts_as_object,
-    typed_member_sql,
-    with_parsed_json,
-)
+from forumpulse.functions.json_values import is_filled_sql, json_type, typed_sql, with_parsed_json
 from forumpulse.functions.times import floor_to
 from forumpulse.operators.joins import lookup
 from forumpulse.schemas import COMMENTS, POSTS, Schema
@@ -37,8 +30,9 @@ class InvalidRecordError(ValueError):
 
 
 def _keys_where(fields: Schema, condition: Callable[[str], str]) -> str:
-    cases = ", ".join(f"CASE WHEN {condition(name)} THEN '{name}' END" for name in sorted(fields))
-    return f"array_compact(array({cases}))"
+    # ``array_compact`` would take the conditions out of generated code.
+    names = ", ".join(f"if({condition(name)}, '{name}', '')" for name in sorted(fields))
+    return f"array_remove(array({names}), '')"
 
 
 def parsed(records: DataFrame, fields: Schema) -> DataFrame:
@@ -47,18 +41,15 @@ def parsed(records: DataFrame, fields: Schema) -> DataFrame:
     Also adds the whole payload as the VARIANT ``json``; ``missing_keys`` and ``mistyped_keys``; and
     ``unreadable``, which is null for a JSON object and otherwise tombstone, malformed or not_object.
     """
-    unreadable = (
-        F.when(F.col("payload").isNull(), "tombstone")
-        .when(F.col("json").isNull(), "malformed")
-        .when(~starts_as_object("payload"), "not_object")
-    )
-    values = [f"{typed_member_sql('json', name, sql_type)} AS {name}" for name, sql_type in fields.items()]
-    missing = _keys_where(fields, lambda name: is_absent_sql("json", name))
-    mistyped = _keys_where(fields, lambda name: f"{name} IS NULL AND {is_filled_sql('json', name)}")
+    unreadable = """CASE WHEN payload IS NULL THEN 'tombstone'
+                         WHEN NOT is_json THEN 'malformed'
+                         WHEN members IS NULL THEN 'not_object' END"""
+    values = [f"{typed_sql(f'members.{name}', sql_type)} AS {name}" for name, sql_type in fields.items()]
+    missing = _keys_where(fields, lambda name: f"members.{name} IS NULL")
+    mistyped = _keys_where(fields, lambda name: f"{name} IS NULL AND {is_filled_sql(f'members.{name}')}")
     return (
-        with_parsed_json(records, "payload", "json")
-        .withColumn("unreadable", unreadable)
-        .selectExpr("*", *values)
+        with_parsed_json(records, "payload", fields)
+        .selectExpr("*", f"{unreadable} AS unreadable", *values)
         .selectExpr("*", f"{missing} AS missing_keys", f"{mistyped} AS mistyped_keys")
     )
 
@@ -66,8 +57,8 @@ def parsed(records: DataFrame, fields: Schema) -> DataFrame:
 def preview_urls() -> Column:
     """For parsed posts: the source URL of each preview image that has one."""
     images = "try_variant_get(json, '$.preview.images', 'array<variant>')"
-    urls = f"transform({images}, image -> {typed_member_sql('image', 'source.url', 'string')})"
-    return F.expr(f"coalesce(array_compact({urls}), array())")
+    sources = f"transform({images}, image -> variant_get(image, '$.source.url'))"
+    return F.expr(f"coalesce(array_compact(transform({sources}, url -> {typed_sql('url', 'string')})), array())")
 
 
 def validated(records: DataFrame, required: Schema) -> DataFrame:
@@ -115,10 +106,8 @@ def batch_outcomes(checked: DataFrame, interval_seconds: int) -> DataFrame:
 
 def field_census(records: DataFrame) -> DataFrame:
     """Per ``topic``, top-level ``field`` and ``json_type``: how many object payloads have it, and when."""
-    objects = with_parsed_json(records.where(starts_as_object("payload")), "payload", "json")
-    members = objects.where("json IS NOT NULL").selectExpr(
-        "topic", "appended_at", "posexplode_outer(CAST(json AS map<string, variant>)) AS (place, field, value)"
-    )
+    objects = with_parsed_json(records, "payload").where("members IS NOT NULL")
+    members = objects.selectExpr("topic", "appended_at", "posexplode_outer(members) AS (place, field, value)")
     seen = materialize(
         members.groupBy("topic", "field", json_type("value").alias("json_type")).agg(
             F.count("*").alias("records"),

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.functions.json_values import typed_member_sql, with_parsed_json
+from forumpulse.functions.json_values import typed_sql, with_parsed_json
 from forumpulse.operators.joins import lookup
-from forumpulse.operators.offsets import OFFSET_KEY, created_ms
+from forumpulse.operators.offsets import created_ms
 from forumpulse.operators.scans import with_position
 from forumpulse.schemas import DELIVERY
 from forumpulse.scratch import materialize
@@ -38,9 +38,9 @@ def envelopes(deliveries: DataFrame, kind: str, partitions: int = TOPIC_PARTITIO
 
 def decoded(records: DataFrame) -> DataFrame:
     """Add the ``subreddit`` named by each record's key, and its ``payload_bytes``."""
-    return with_parsed_json(records, "record_key", "_key").selectExpr(
+    return with_parsed_json(records, "record_key", ["subreddit"]).selectExpr(
         *records.columns,
-        f"{typed_member_sql('_key', 'subreddit', 'string')} AS subreddit",
+        f"{typed_sql('members.subreddit', 'string')} AS subreddit",
         "CAST(octet_length(payload) AS bigint) AS payload_bytes",
     )
 
@@ -51,12 +51,14 @@ def keyed_layout(items: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFr
     Adds ``key_seq`` (from 1 within the subreddit), ``partition_no`` and ``log_offset`` (from 0 within it).
     """
     assigned = items.withColumn("partition_no", partition_of("subreddit", partitions))
-    placed = materialize(
-        with_position(assigned, "log_offset", ["kind", "partition_no"], ["subreddit", "created_utc", "id"])
-    )
-    run_starts = placed.groupBy(*OFFSET_KEY).agg(F.min("log_offset").alias("run_start"))
-    return lookup(placed, run_starts, OFFSET_KEY).selectExpr(
-        *items.columns, "log_offset - run_start + 1 AS key_seq", "partition_no", "log_offset"
+    log = ["kind", "partition_no"]
+    placed = with_position(assigned, "place", [*log, "subreddit", "created_utc", "id"])
+    runs = materialize(placed.groupBy(*log, "subreddit").agg(F.min("place").alias("run_start")))
+    # One row per topic and partition.
+    logs = F.broadcast(runs.groupBy(*log).agg(F.min("run_start").alias("log_start")))
+    located = lookup(placed, runs, [*log, "subreddit"]).join(logs, log)
+    return located.selectExpr(
+        *items.columns, "place - run_start + 1 AS key_seq", "partition_no", "place - log_start AS log_offset"
     )
 
 

@@ -29,9 +29,15 @@ def with_preceding_max(
     return _scan(rows, name, value, keys, order, F.max, F.greatest("_earlier_ranges", "_within_range"))
 
 
-def with_position(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's place within its key, from 0 and without gaps."""
-    return with_preceding_sum(rows, name, F.lit(1), keys, order)
+def with_position(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's place in a total order, from 0 and without gaps. The rows are shuffled only once."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranged = materialize(in_order.withColumns(numbers))
+    # There is one row per shuffle partition here, which bounds both the window and the broadcast.
+    ranges = ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_serial").alias("last_serial"))
+    shifts = ranges.selectExpr("_range", "sum(rows) OVER (ORDER BY _range) - 1 - last_serial AS _shift")
+    return ranged.join(F.broadcast(shifts), "_range").select(*rows.columns, F.expr("_serial + _shift").alias(name))
 
 
 def _preceding(window: WindowSpec) -> WindowSpec:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.functions.text import tokens
+from forumpulse.operators.bags import term_positions
 from forumpulse.operators.joins import lookup
 from forumpulse.operators.ranking import PANEL_SIZE, top_per_group
 from forumpulse.scratch import materialize
@@ -40,15 +41,9 @@ def field_tokens(
 
 def postings(documents: DataFrame, fields: Sequence[str], analyzer: Analyzer = tokens) -> DataFrame:
     """Per document, field and distinct token: ``occurrences``, ``positions`` and the ``field_length``."""
-    # An outer explode keeps the optimizer from tokenizing a second time just to skip empty lists.
-    occurrences = field_tokens(documents, fields, analyzer=analyzer).selectExpr(
-        "id", "field", "size(tokens) AS field_length", "posexplode_outer(tokens) AS (position, token)"
-    )
-    return (
-        occurrences.where("token IS NOT NULL")
-        .groupBy("id", "field", "token", "field_length")
-        .agg(F.sort_array(F.collect_list("position")).alias("positions"))
-        .selectExpr("id", "field", "token", "size(positions) AS occurrences", "positions", "field_length")
+    placed = term_positions(field_tokens(documents, fields, analyzer=analyzer), "tokens", ["id", "field"])
+    return placed.selectExpr(
+        "id", "field", "term AS token", "size(positions) AS occurrences", "positions", "length AS field_length"
     )
 
 

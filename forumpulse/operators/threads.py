@@ -1,20 +1,25 @@
 """Reply trees, rebuilt by pointer doubling.
 
-Each pass doubles how far up every comment points, so a chain of depth d takes about log2(d) passes, and
-no pass handles more than one row per comment. No thread has to fit in a task.
+Each pass at least doubles how far up every comment points, so a chain of depth d takes at most about log2(d)
+passes, each over only the comments that are still climbing. No thread has to fit in a task.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.operators.joins import lookup
+from forumpulse.operators.joins import Lookup, lookup
 from forumpulse.schemas import COMMENT_PREFIX, POST_PREFIX
 from forumpulse.scratch import materialize
 
+# A pass follows this many pointers instead of one as soon as they can be broadcast, which takes no shuffle.
+_JUMPS_IF_SMALL = 7
+
+
+def _jumps(pointers: Lookup) -> int:
+    return _JUMPS_IF_SMALL if pointers.is_small else 1
+
 
 def _with_parent(comments: DataFrame) -> DataFrame:
     """Add ``parent``, the id of the comment replied to; null unless that comment is known."""
@@ -33,7 +38,7 @@ def depths(comments: DataFrame) -> DataFrame:
     """
     root_status = f"if(startswith(parent_id, '{POST_PREFIX}'), 'attached', 'orphaned')"
     # A comment has a status as soon as its ancestor is known to be its root.
-    latest = materialize(
+    pointers = materialize(
         _with_parent(comments).selectExpr(
             "id",
             "coalesce(parent, id) AS ancestor",
@@ -41,65 +46,78 @@ def depths(comments: DataFrame) -> DataFrame:
             f"CASE WHEN parent IS NULL THEN {root_status} END AS status",
         )
     )
-    settled = latest.where("status IS NOT NULL")
-    climbing = latest.where("status IS NULL")
+    settled, climbing = pointers.where("status IS NOT NULL"), pointers.where("status IS NULL")
     previous, remaining = None, climbing.count()
-    # Any comment with a root has an ancestor that settles in this pass; without progress, only cycles are left.
+    # In each tree some comment settles in every pass; without progress, only cycles are left.
     while remaining not in (0, previous):
-        above = settled.union(climbing).selectExpr(
-            "id AS ancestor", "ancestor AS further", "steps AS further_steps", "status"
-        )
-        jumped = lookup(climbing.drop("status"), above, ["ancestor"])
-        latest = materialize(
-            jumped.selectExpr("id", "further AS ancestor", "steps + further_steps AS steps", "status")
-        )
-        settled = settled.union(latest.where("status IS NOT NULL"))
-        climbing = latest.where("status IS NULL")
+        moved = materialize(_climb(pointers))
+        settled = settled.unionByName(moved.where("has_moved AND status IS NOT NULL").drop("has_moved"))
+        pointers = moved.drop("has_moved")
+        climbing = pointers.where("status IS NULL")
         previous, remaining = remaining, climbing.count()
 
     rooted = settled.selectExpr("id", "ancestor AS root_id", "CAST(steps AS int) AS depth", "status")
     return rooted.unionByName(climbing.selectExpr("id", "'cycle' AS status"), allowMissingColumns=True)
 
 
-def _totals(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("id").agg(
-        F.sum("replies").alias("replies"),
-        F.sum("comments").alias("comments"),
-        F.max("height").alias("height"),
-        F.sum("score").alias("score"),
-    )
+def _climb(pointers: DataFrame) -> DataFrame:
+    """Move each unsettled pointer up. A settled one stays only if some comment points at it: no other ever will."""
+    above = Lookup(pointers.toDF("ancestor", "further", "more_steps", "its_status"), ["ancestor"])
+    climbing = pointers.where("status IS NULL")
+    targets = climbing.selectExpr("ancestor AS id").distinct()
+    waypoints = pointers.where("status IS NOT NULL").join(targets, "id", "left_semi")
+    for _ in range(_jumps(above)):
+        climbing = above.join(climbing, "left").selectExpr(
+            "id",
+            "nvl(further, ancestor) AS ancestor",
+            "steps + nvl(more_steps, 0) AS steps",
+            "nvl(status, its_status) AS status",
+        )
+    return climbing.withColumn("has_moved", F.lit(True)).unionByName(waypoints.withColumn("has_moved", F.lit(False)))
 
 
 def branch_sizes(comments: DataFrame) -> DataFrame:
     """From ``id``, ``parent_id`` and ``score``: the size of the discussion under each comment.
 
     Gives ``replies``, ``descendants``, ``height`` and ``branch_score``, leaving out comments in or under a
-    cycle. When a comment points ``reach`` levels up, it holds the totals of the ``reach`` levels from itself
-    down. Handing them to that ancestor doubles the levels that the ancestor's totals cover.
+    cycle, which never run out of ancestors.
     """
-    own = materialize(
-        _with_parent(comments).selectExpr(
-            "id", "parent AS ancestor", "0L AS replies", "1L AS comments", "0L AS height", "nvl(score, 0) AS score"
-        )
-    )
-    parts = [own.drop("ancestor")]
-    climbing = own.where("ancestor IS NOT NULL")
-    reach, previous, remaining = 1, None, climbing.count()
+    own = ["0L AS replies", "1L AS comments", "0L AS height", "nvl(score, 0) AS score"]
+    totals = materialize(_with_parent(comments).selectExpr("id", "parent AS ancestor", "1L AS reach", *own))
+    finished, climbing = totals.where("ancestor IS NULL"), totals.where("ancestor IS NOT NULL")
+    previous, remaining = None, climbing.count()
     while remaining not in (0, previous):
-        handed_up = climbing.selectExpr(
-            "ancestor AS id", f"{int(reach == 1)}L AS replies", "comments", f"height + {reach} AS height", "score"
-        )
-        parts.append(handed_up)
-        above = climbing.selectExpr("id AS ancestor", "ancestor AS further")
-        jumped = lookup(climbing.select("id", "ancestor"), above, ["ancestor"])
-        totals = _totals(climbing.drop("ancestor").unionByName(handed_up))
-        climbing = materialize(jumped.selectExpr("id", "further AS ancestor").join(totals, "id"))
-        reach, previous, remaining = 2 * reach, remaining, climbing.count()
-
-    return (
-        _totals(reduce(DataFrame.unionByName, parts))
-        .join(climbing, "id", "left_anti")
-        .selectExpr(
-            "id", "replies", "comments - 1 AS descendants", "CAST(height AS int) AS height", "score AS branch_score"
+        totals = materialize(_hand_up(climbing))
+        finished, climbing = finished.union(totals.where("ancestor IS NULL")), totals.where("ancestor IS NOT NULL")
+        previous, remaining = remaining, climbing.count()
+
+    return finished.groupBy("id").agg(
+        F.sum("replies").alias("replies"),
+        (F.sum("comments") - 1).alias("descendants"),
+        F.max("height").cast("int").alias("height"),
+        F.sum("score").alias("branch_score"),
+    )
+
+
+def _hand_up(climbing: DataFrame) -> DataFrame:
+    """Add each comment's totals to those of the ancestors that its pointer jumps from.
+
+    A comment that points ``reach`` levels up holds the totals of the ``reach`` levels from itself down, and
+    so it does again afterwards. An ancestor that has stopped climbing gets a row of just what is new.
+    """
+    above = Lookup(climbing.selectExpr("id AS ancestor", "ancestor AS further"), ["ancestor"])
+    jumps = _jumps(above)
+    rows = climbing.withColumn("path", F.array("id"))
+    for _ in range(jumps):
+        rows = above.join(rows, "left").selectExpr(
+            "* EXCEPT (path, ancestor, further)", "concat(path, array(ancestor)) AS path", "further AS ancestor"
         )
+    shares = rows.selectExpr("* EXCEPT (id, path)", "posexplode(path) AS (jump, id)").where("id IS NOT NULL")
+    return shares.groupBy("id").agg(
+        F.expr("max(if(jump = 0, ancestor, NULL)) AS ancestor"),
+        (F.max("reach") * (jumps + 1)).alias("reach"),
+        F.expr("sum(if(jump = 0, replies, int(jump * reach = 1))) AS replies"),
+        F.sum("comments").alias("comments"),
+        F.expr("max(height + jump * reach) AS height"),
+        F.sum("score").alias("score"),
     )

@@ -20,7 +20,7 @@ def comment_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the comments topic into the index, with local times, predicted importance and entities."""
     gazetteer = Gazetteer(read_table(spark, data_dir, "gazetteer"))
     job = CommentIndexer(spark, scratch_folder(spark, "comment-index"), importance_model(spark, data_dir), gazetteer)
-    drain(job.stages(replay_topic(spark, data_dir, COMMENTS).stream()))
+    drain(job.stages(replay_topic(spark, data_dir, COMMENTS, any_order=True)))
     return job.read().select(
         "doc_id", "created_utc", "created_local", "subreddit", "author", "body", "prediction", "words"
     )
@@ -29,7 +29,7 @@ def comment_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the posts topic into the index, keeping the first valid record of each post."""
     job = PostIndexer(spark, scratch_folder(spark, "post-index"))
-    drain(job.stages(replay_topic(spark, data_dir, POSTS).stream()))
+    drain(job.stages(replay_topic(spark, data_dir, POSTS)))
     return job.read().select("record_no", "id", "title", "url", "subreddit", "created_utc", "created_local")
 
 

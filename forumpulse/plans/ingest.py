@@ -63,7 +63,7 @@ def offset_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_offsets")
     store = OffsetStore(spark, scratch_folder(spark, "offsets"))
     store.seed(stored)
-    drain(store.stages(replay_deliveries(spark, data_dir, ["subreddit", "created_utc"])))
+    drain(store.stages(replay_deliveries(spark, data_dir, ["subreddit", "created_utc"], any_order=True)))
     return offsets.changes(stored, store.read())
 
 

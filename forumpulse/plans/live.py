@@ -16,7 +16,7 @@ from forumpulse.streaming.terms import DailyHeavyTerms, TermTotals, TrendingTerm
 
 
 def _caught_up(spark: SparkSession, data_dir: str, panel: CommentPanel) -> DataFrame:
-    drain(panel.stages(replay_feed(spark, data_dir, COMMENTS, panel.COLUMNS).stream()))
+    drain(panel.stages(replay_feed(spark, data_dir, COMMENTS, panel.COLUMNS)))
     return panel.read()
 
 
@@ -56,7 +56,7 @@ def approx_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, occurrences and first and last use of each token, kept from the comments topic."""
     job = TermTotals(spark, scratch_folder(spark, "term-totals"))
-    drain(job.stages(replay_topic(spark, data_dir, COMMENTS).stream()))
+    drain(job.stages(replay_topic(spark, data_dir, COMMENTS, any_order=True)))
     return job.read()
 
 

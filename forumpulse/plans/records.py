@@ -11,17 +11,24 @@ from forumpulse.schemas import COMMENT_FIELDS, COMMENTS, POST_FIELDS, POSTS, REC
 from forumpulse.scratch import scratch_folder
 from forumpulse.sinks.exports import export_comments, read_exported_comments, write_typed_records
 from forumpulse.sinks.tables import BatchLog
-from forumpulse.sources.tables import both_kinds, read_all_items, read_comments, read_items, read_topic
+from forumpulse.sources.tables import (
+    both_kinds,
+    read_all_items,
+    read_comments,
+    read_items,
+    read_topic,
+    read_topic_to_parse,
+)
 from forumpulse.streaming.indexing import BATCH_SECONDS
 
 
 def _validated(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return payloads.validated(read_topic(spark, data_dir, kind), payloads.REQUIRED_FIELDS[kind])
+    return payloads.validated(read_topic_to_parse(spark, data_dir, kind), payloads.REQUIRED_FIELDS[kind])
 
 
 def _typed(spark: SparkSession, data_dir: str, kind: str, fields: Schema, *extras: Column | str) -> DataFrame:
     folder = f"{scratch_folder(spark, 'typed')}/{kind}"
-    return write_typed_records(read_topic(spark, data_dir, kind), fields, extras, folder).typed
+    return write_typed_records(read_topic_to_parse(spark, data_dir, kind), fields, extras, folder).typed
 
 
 def parse_comment_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +62,7 @@ def strict_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the topics really carry, how often, and since when."""
-    return payloads.field_census(both_kinds(lambda kind: read_topic(spark, data_dir, kind), "topic"))
+    return payloads.field_census(both_kinds(lambda kind: read_topic_to_parse(spark, data_dir, kind), "topic"))
 
 
 def compact_comment_topic(spark: SparkSession, data_dir: str) -> DataFrame:

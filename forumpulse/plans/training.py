@@ -27,7 +27,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's terms, numbered in order, with their counts and idf."""
-    numbered = with_position(features.vocabulary(read_examples(spark, data_dir)), "term_index", [], ["term"])
+    numbered = with_position(features.vocabulary(read_examples(spark, data_dir)), "term_index", ["term"])
     return numbered.select("term", "term_index", "occurrences", "df", "idf")
 
 

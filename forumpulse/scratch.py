@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,9 @@ from forumpulse.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[OwnedFolder] | None] = ContextVar("made_in_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data. Only local sessions may leave it unset."""
@@ -25,22 +30,47 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder on shared storage that lasts until the application ends."""
+def _new_folder(spark: SparkSession, label: str) -> OwnedFolder:
     folder = OwnedFolder.create_under(Location(spark, shared_folder(spark)), label)
-    folder.remove_at_exit()
-    return folder.path
+    if (made := _made_in_block.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder on shared storage that lasts until the application, or a :func:`short_lived` block, ends."""
+    return _new_folder(spark, label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, replacing: Iterable[DataFrame] = ()) -> DataFrame:
     """Compute the rows once and go on from the written table.
 
-    This cuts lineage, pins anything non-deterministic, and shows the optimizer the real size.
+    This cuts lineage, pins anything non-deterministic, and shows the optimizer the real size. A loop can free
+    storage by naming, as ``replacing``, earlier results of this function that nothing will read again.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _new_folder(spark, "step")
+    rows.write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    for earlier in replacing:
+        _folder_of.pop(earlier).remove()
+    return stored
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the intermediate results that a block writes when it ends, so that a stream does not pile them up."""
+    made: list[OwnedFolder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager

@@ -24,6 +24,10 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.forumpulse.broadcastBytes", 64 << 20)
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.forumpulse.hotKeyRows", 2_000_000)
+# A stream's hot keys cannot be counted in advance, so each of its join keys is spread over this many tasks.
+STREAM_SALTS = Setting("spark.forumpulse.streamSalts", 32)
+# Stored history is replayed in at least this many micro-batches.
+REPLAY_BATCHES = Setting("spark.forumpulse.replayBatches", 1)
 
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

@@ -33,13 +33,19 @@ def check_start(start: str) -> None:
 
 @dataclass(frozen=True)
 class FolderSource:
-    """Files are taken oldest first, at most ``files_per_batch`` at a time."""
+    """Files are taken oldest first, at most ``files_per_batch`` at a time.
+
+    ``tasks_per_batch`` deals each batch out to that many tasks, for when files are fewer than cores. Subfolders
+    hold more files; only if ``partitioned`` do their ``column=value`` names mean anything.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
     file_format: str = "parquet"
     files_per_batch: int | None = None
+    tasks_per_batch: int | None = None
+    partitioned: bool = False
 
     def __post_init__(self) -> None:
         if self.file_format not in FORMAT_OPTIONS:
@@ -48,7 +54,7 @@ class FolderSource:
             raise ValueError(f"files_per_batch must be at least 1, got {self.files_per_batch}")
 
     def _options(self) -> dict[str, str]:
-        options = {**FORMAT_OPTIONS[self.file_format], "recursiveFileLookup": "true"}
+        options = {**FORMAT_OPTIONS[self.file_format], "recursiveFileLookup": str(not self.partitioned)}
         # Other producers may write fractions of a second, which Spark's default format accepts.
         options.pop("timestampFormat", None)
         return options
@@ -59,6 +65,12 @@ class FolderSource:
 
     def stream(self) -> DataFrame:
         """Everything that has landed or will land."""
+        return self._dealt_out(self._files())
+
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.tasks_per_batch) if (self.tasks_per_batch or 1) > 1 else rows
+
+    def _files(self) -> DataFrame:
         reader = self.spark.readStream.options(**self._options())
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -70,7 +82,7 @@ class FolderSource:
         position = Location(self.spark, consumer_folder) / "_start_position"
         position.publish(lambda draft: draft.write_text(str(self.newest_file_ms() if start == LATEST else -1)))
         end_of_history = F.timestamp_millis(F.lit(int(position.read_text())))
-        return self.stream().where(F.col("_metadata.file_modification_time") > end_of_history)
+        return self._dealt_out(self._files().where(F.col("_metadata.file_modification_time") > end_of_history))
 
     def newest_file_ms(self) -> int:
         return max((file.modified_ms for file in Location(self.spark, self.path).data_files()), default=-1)

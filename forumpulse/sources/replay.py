@@ -8,16 +8,19 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumpulse.concurrency import in_parallel
 from forumpulse.files import Location
+from forumpulse.operators.scans import with_preceding_max
 from forumpulse.schemas import FEED_TABLES, KINDS, TABLES, TOPIC_TABLES
 from forumpulse.scratch import scratch_folder
+from forumpulse.session import REPLAY_BATCHES
 from forumpulse.sources.folders import FolderSource
-from forumpulse.sources.tables import both_kinds, read_table, table_path
+from forumpulse.sources.tables import both_kinds, read_table, table_path, tasks_if_small
 
-_SMALLEST_FILE_BYTES = 256 << 10
-_LARGEST_FILE_BYTES = 128 << 20
+# A batch holds about this much stored data per core, so a longer history means more batches, not larger ones.
+_BYTES_PER_CORE = 128 << 20
 
 
 def deliver(source: FolderSource, rows: DataFrame, order: str, files: int = 1) -> None:
@@ -38,48 +41,60 @@ def deliver(source: FolderSource, rows: DataFrame, order: str, files: int = 1) -
     (Location(source.spark, source.path) / f"delivery-{uuid.uuid4().hex}").publish(fill)
 
 
-class Replay:
-    """A stored table, and a new landing folder through which to stream it in the order of its first column.
+def _is_filed_in_order(history: DataFrame, order: str) -> bool:
+    """Whether a stream, which takes the oldest file first, meets the rows in order wherever batches are cut."""
+    moments = history.groupBy(F.col("_metadata.file_modification_time").alias("written")).agg(
+        F.min(order).alias("first"), F.max(order).alias("last"), F.count_distinct("_metadata.file_path").alias("files")
+    )
+    scanned = with_preceding_max(moments, "reached", F.col("last"), [], ["written"])
+    return scanned.where("files > 1 OR first < reached").isEmpty()
 
-    A batch takes at most one file per core, so a larger history means more batches, not larger ones.
+
+def replay(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = (), any_order: bool = False
+) -> FolderSource:
+    """A stored table, or some of its columns, as a source whose batches follow the order of its first column.
+
+    The files are streamed where they lie if they allow that, as those of an append-only table do, or if the job
+    accepts ``any_order``. Only otherwise are the rows first sorted into a landing folder.
     """
+    order, *others = TABLES[table]
+    schema = {name: TABLES[table][name] for name in (order, *others) if not columns or name in (order, *columns)}
+    stored, history = Location(spark, table_path(data_dir, table)), read_table(spark, data_dir, table)
+    size, files, cores = stored.size_in_bytes(), len(history.inputFiles()), spark.sparkContext.defaultParallelism
+    batches = max(REPLAY_BATCHES.of(spark), math.ceil(size / (cores * _BYTES_PER_CORE)))
 
-    def __init__(self, spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ()):
-        declared = TABLES[table]
-        self._order = next(iter(declared))
-        self._bytes = Location(spark, table_path(data_dir, table)).size_in_bytes()
-        self.history = read_table(spark, data_dir, table)
-        self.source = FolderSource(
-            spark,
-            scratch_folder(spark, table),
-            {name: declared[name] for name in declared if not columns or name in (self._order, *columns)},
-            files_per_batch=min(spark.sparkContext.defaultParallelism, self._bytes // _SMALLEST_FILE_BYTES + 1),
-        )
+    if batches == 1 or (files >= batches and (any_order or _is_filed_in_order(history, order))):
+        # Jobs that take whole rows parse or serialise them before their first shuffle.
+        tasks = None if columns else tasks_if_small(spark, size)
+        per_batch = math.ceil(files / batches) or None
+        return FolderSource(spark, stored.path, schema, "parquet", per_batch, tasks, partitioned=stored.is_folder())
 
-    def release(self, condition: str = "true", least_batches: int = 2) -> FolderSource:
-        """Let the rows that meet a SQL condition arrive."""
-        files = max(least_batches * self.source.files_per_batch, math.ceil(self._bytes / _LARGEST_FILE_BYTES))
-        deliver(self.source, self.history.where(condition), self._order, files)
-        return self.source
+    per_batch = tasks_if_small(spark, size) or cores
+    landing = FolderSource(spark, scratch_folder(spark, table), schema, files_per_batch=per_batch)
+    deliver(landing, history, order, batches * per_batch)
+    return landing
 
 
-def replay_feed(spark: SparkSession, data_dir: str, kind: str, columns: Sequence[str] = ()) -> FolderSource:
-    """All stored deliveries of a feed, in arrival order."""
-    return Replay(spark, data_dir, FEED_TABLES[kind], columns).release()
+def replay_feed(spark: SparkSession, data_dir: str, kind: str, columns: Sequence[str] = ()) -> DataFrame:
+    """All stored deliveries of a feed as a stream, in arrival order."""
+    return replay(spark, data_dir, FEED_TABLES[kind], columns).stream()
 
 
-def replay_feeds(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> dict[str, FolderSource]:
+def replay_feeds(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = (), any_order: bool = False
+) -> dict[str, FolderSource]:
     """Both feeds, by kind."""
-    feeds = in_parallel(spark, lambda kind: replay_feed(spark, data_dir, kind, columns), KINDS)
+    feeds = in_parallel(spark, lambda kind: replay(spark, data_dir, FEED_TABLES[kind], columns, any_order), KINDS)
     return dict(zip(KINDS, feeds, strict=True))
 
 
-def replay_deliveries(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+def replay_deliveries(spark: SparkSession, data_dir: str, columns: Sequence[str], any_order: bool = False) -> DataFrame:
     """Both feeds as one stream with a ``kind`` column."""
-    feeds = replay_feeds(spark, data_dir, columns)
+    feeds = replay_feeds(spark, data_dir, columns, any_order)
     return both_kinds(lambda kind: feeds[kind].stream())
 
 
-def replay_topic(spark: SparkSession, data_dir: str, kind: str) -> FolderSource:
-    """All stored records of a topic, in append order."""
-    return Replay(spark, data_dir, TOPIC_TABLES[kind]).release()
+def replay_topic(spark: SparkSession, data_dir: str, kind: str, any_order: bool = False) -> DataFrame:
+    """All stored records of a topic as a stream, in append order."""
+    return replay(spark, data_dir, TOPIC_TABLES[kind], any_order=any_order).stream()

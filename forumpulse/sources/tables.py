@@ -8,9 +8,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumpulse.files import Location
 from forumpulse.operators.ranking import first_per_key
 from forumpulse.schemas import COMMENTS, FEED_TABLES, KINDS, TABLES, TOPIC_TABLES, ddl
 
+# Parquet splits only between row groups, so with less than this per core most cores would get none.
+_SMALL_BYTES_PER_CORE = 16 << 20
+# Less stored data than this is not worth a task of its own.
+_LEAST_TASK_BYTES = 256 << 10
+
+
+def tasks_if_small(spark: SparkSession, stored_bytes: int) -> int | None:
+    """To how many tasks a small table should be dealt out before costly work on each row; None if it is large."""
+    cores = spark.sparkContext.defaultParallelism
+    if stored_bytes > cores * _SMALL_BYTES_PER_CORE:
+        return None
+    return min(cores, stored_bytes // _LEAST_TASK_BYTES + 1)
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -45,6 +59,13 @@ def read_topic(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, TOPIC_TABLES[kind])
 
 
+def read_topic_to_parse(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """A topic's records, in enough partitions to keep the cores busy with their payloads."""
+    records = read_topic(spark, data_dir, kind)
+    tasks = tasks_if_small(spark, Location(spark, table_path(data_dir, TOPIC_TABLES[kind])).size_in_bytes())
+    return records.repartition(tasks, "record_no") if (tasks or 1) > 1 else records
+
+
 def read_items(spark: SparkSession, data_dir: str, kind: str, *columns: str) -> DataFrame:
     """Each post or comment as it was first delivered: ``id`` and the given columns or SQL expressions.
 

@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.functions.times import HOUR
-from forumpulse.operators.joins import STREAM_SALTS
+from forumpulse.operators.joins import lookup
 from forumpulse.schemas import POST_PREFIX
 from forumpulse.sinks.tables import BatchLog, MergedTable, merge_by
 from forumpulse.streaming.arrivals import first_arrivals
 from forumpulse.streaming.stages import Stage
 
+# A post, or the comments that one author made on one thread in one second, under the least of their ids.
 _ITEM = {
     "is_post": "boolean",
-    "id": "string",
     "link_id": "string",
     "created_utc": "bigint",
     "subreddit": "string",
     "author": "string",
+    "id": "string",
+    "copies": "bigint",
 }
+# What is known of a thread: when its post was created, if that has arrived, and over how many keys to spread it.
+_THREAD = {"link_id": "string", "posted": "bigint", "salts": "bigint"}
 _RESPONSE = {
     "id": "string",
     "subreddit": "string",
@@ -32,24 +36,29 @@ _RESPONSE = {
 class EarlyComments:
     """Per post: the comments created within ``early_seconds`` of it, their authors and the first delay.
 
-    The first stage logs each post and comment once. The second joins the two in Spark's state without a
-    watermark, because either side may arrive first, however late. Each post is copied to ``salts`` state
-    partitions and its comments are spread over them, so that one huge thread is not one huge key.
+    A plain stream-stream join would keep every comment in its state, and a huge thread in one task. Instead:
+
+    1. Each post and comment is logged once.
+    2. A running aggregate per thread tells each comment when its post was created, if that is known by then.
+    3. Only the other comments wait in a join, without a watermark, as the post may come however late. A thread
+       gets one more join key for each ``items_per_key`` of its items, and its post is copied to all of them.
+       That number must stay the same for a folder.
     """
 
     POST_COLUMNS = ("id", "created_utc", "subreddit")
     COMMENT_COLUMNS = ("id", "created_utc", "link_id", "author")
 
-    def __init__(self, spark: SparkSession, folder: str, early_seconds: int = HOUR, salts: int = STREAM_SALTS):
-        self._folder = folder
+    def __init__(self, spark: SparkSession, folder: str, early_seconds: int = HOUR, items_per_key: int = 20_000):
+        self._checkpoints = f"{folder}/checkpoints"
         self._early_seconds = early_seconds
-        self._salts = salts
+        self._items_per_key = items_per_key
         self._items = BatchLog(spark, f"{folder}/items", _ITEM)
+        self._placed = BatchLog(spark, f"{folder}/placed", {**_ITEM, **_THREAD})
         self._responses = MergedTable(
             spark,
             f"{folder}/responses",
             _RESPONSE,
-            merge_by("id", "subreddit", early_comments="sum", early_authors="sum", first_reply_seconds="min"),
+            merge_by("id", subreddit="max", early_comments="sum", early_authors="sum", first_reply_seconds="min"),
         )
 
     def stages(self, posts: DataFrame, comments: DataFrame) -> list[Stage]:
@@ -57,45 +66,55 @@ class EarlyComments:
             "true AS is_post", "fetch_no", *self.POST_COLUMNS, f"concat('{POST_PREFIX}', id) AS link_id"
         )
         as_comments = comments.selectExpr("false AS is_post", "fetch_no", *self.COMMENT_COLUMNS)
+        deliveries = as_posts.unionByName(as_comments, allowMissingColumns=True)
         return [
-            first_arrivals(
-                as_posts.unionByName(as_comments, allowMissingColumns=True),
-                ["is_post", "id"],
-                "fetch_no",
-                lambda items, number: self._items.append(number, items),
-                f"{self._folder}/checkpoints/items",
-            ),
-            Stage(self._new_facts(), self._add, f"{self._folder}/checkpoints/responses"),
+            first_arrivals(deliveries, ["is_post", "id"], "fetch_no", self._log, f"{self._checkpoints}/items"),
+            Stage(self._items_and_threads(), self._place, f"{self._checkpoints}/threads", "update"),
+            Stage(self._new_facts(), self._add, f"{self._checkpoints}/responses"),
         ]
 
     def read(self) -> DataFrame:
         return self._responses.read()
 
-    def _new_facts(self) -> DataFrame:
-        """A stream that reports, once each, a post, an early comment on it and an early author on it."""
+    def _log(self, arrivals: DataFrame, number: int) -> None:
+        alike = arrivals.groupBy("is_post", "link_id", "created_utc", "subreddit", "author")
+        self._items.append(number, alike.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+
+    def _items_and_threads(self) -> DataFrame:
+        """A stream in which each batch holds its items, and one row for each thread that they belong to."""
         items = self._items.source().stream()
-        posts = items.where("is_post").select("link_id", "id", "subreddit", F.col("created_utc").alias("posted"))
-        comments = items.where("NOT is_post").selectExpr(
-            "link_id", "id AS comment_id", "author", "created_utc", f"pmod(hash(id), {self._salts}) AS salt"
+        threads = items.groupBy("link_id").agg(
+            F.expr("max(if(is_post, created_utc, NULL)) AS posted"),
+            F.ceil(F.count("*") / self._items_per_key).alias("salts"),
         )
-        early = (
-            posts.withColumn("salt", F.expr(f"explode(sequence(0, {self._salts - 1}))"))
-            .join(comments, ["link_id", "salt"])
+        return items.unionByName(threads, allowMissingColumns=True)
+
+    def _place(self, batch: DataFrame, number: int) -> None:
+        items, threads = batch.where("salts IS NULL"), batch.where("salts IS NOT NULL")
+        self._placed.append(number, lookup(items.select(*_ITEM), threads.select(*_THREAD), ["link_id"]))
+
+    def _new_facts(self) -> DataFrame:
+        """A stream that reports, once each, a post, early comments on it and an early author on it."""
+        placed = self._placed.source().stream()
+        posts, comments = placed.where("is_post"), placed.where("NOT is_post")
+        waiting = comments.where("posted IS NULL").selectExpr("* EXCEPT (posted)", "pmod(xxhash64(id), salts) AS salt")
+        awaited = posts.selectExpr("link_id", "posted", "explode(sequence(0L, salts - 1)) AS salt")
+        facts = (
+            comments.where("posted IS NOT NULL")
+            .unionByName(waiting.join(awaited, ["link_id", "salt"]).drop("salt"))
             .withColumn("delay", F.expr("created_utc - posted"))
             .where(F.col("delay").between(0, self._early_seconds))
-        )
-        facts = (
-            early.selectExpr("id", "subreddit", "delay", "stack(2, 'comment', comment_id, 'author', author) AS (fact, who)")
+            .selectExpr("link_id", "delay", "copies", "stack(2, 'comments', id, 'author', author) AS (fact, who)")
             .where("who IS NOT NULL")
-            .dropDuplicates(["id", "fact", "who"])
+            .dropDuplicates(["link_id", "fact", "who"])
         )
-        return facts.unionByName(posts.selectExpr("id", "subreddit", "'post' AS fact"), allowMissingColumns=True)
+        return facts.unionByName(posts.selectExpr("link_id", "subreddit", "'post' AS fact"), allowMissingColumns=True)
 
     def _add(self, facts: DataFrame, number: int) -> None:
         increments = facts.selectExpr(
-            "id",
+            f"substring(link_id, {len(POST_PREFIX) + 1}) AS id",
             "subreddit",
-            "int(fact = 'comment') AS early_comments",
+            "if(fact = 'comments', copies, 0) AS early_comments",
             "int(fact = 'author') AS early_authors",
             "delay AS first_reply_seconds",
         )

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from forumpulse.scratch import cached
+from forumpulse.scratch import cached, short_lived
 from forumpulse.session import is_local, overridden, unset_among
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ class Stage:
             return writer.start(checkpointLocation=self.checkpoint)
 
     def _process(self, batch: DataFrame, number: int) -> None:
-        with cached(self.prepare(batch) if self.prepare else batch) as rows:
+        with short_lived(), cached(self.prepare(batch) if self.prepare else batch) as rows:
             # Counting runs every partition, which commits their state even if a retry has nothing to write.
             size = rows.count()
             log.info("Batch %d of %s has %d rows", number, self.checkpoint, size)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forumpulse.functions.english import STOP_WORDS
 from forumpulse.functions.text import tokens
 from forumpulse.functions.times import HOUR, floor_to, utc_day
+from forumpulse.operators.bags import term_counts
 from forumpulse.operators.ranking import PANEL_SIZE, top_per_group
 from forumpulse.operators.sketches import HEAVY_TERMS, merge_heavy_terms
 from forumpulse.operators.terms import document_counts, most_frequent
@@ -41,15 +42,10 @@ class TermTotals(TopicConsumer):
         )
 
     def _accept(self, documents: DataFrame, number: int) -> None:
-        # Grouping by the key that the batch is already partitioned by needs no shuffle.
-        per_document = (
-            documents.withColumn("token", F.explode(tokens("body")))
-            .groupBy("identity", "created_utc", "token")
-            .agg(F.count("*").alias("occurrences"))
-        )
+        counts = term_counts(documents, tokens("body"), ["created_utc"]).where("term IS NOT NULL")
         created = F.timestamp_seconds("created_utc")
-        ones = {"documents": F.lit(1), "first_created": created, "last_created": created}
-        self._totals.update(number, per_document.withColumns(ones))
+        ones = {"token": F.col("term"), "documents": F.lit(1), "first_created": created, "last_created": created}
+        self._totals.update(number, counts.withColumns(ones))
 
     def read(self) -> DataFrame:
         return self._totals.read()
