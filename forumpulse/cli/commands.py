@@ -67,15 +67,15 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 
 def index_comments(spark: SparkSession, options: Namespace) -> None:
     """Index a topic of comments, with local times, predicted importance and entities."""
-    settings = _consumer_options(options)
+    settings, records = _consumer_options(options), _topic(spark, options)
     job = CommentIndexer(spark, options.target, _model(spark, options), _entity_finder(spark, options), settings)
-    _run(job.stages(_topic(spark, options)), options)
+    _run(job.stages(records), options)
 
 
 def index_posts(spark: SparkSession, options: Namespace) -> None:
     """Index a topic of posts."""
-    job = PostIndexer(spark, options.target, _consumer_options(options))
-    _run(job.stages(_topic(spark, options)), options)
+    settings, records = _consumer_options(options), _topic(spark, options)
+    _run(PostIndexer(spark, options.target, settings).stages(records), options)
 
 
 def chain(spark: SparkSession, options: Namespace) -> None:
@@ -109,8 +109,9 @@ def panel(spark: SparkSession, options: Namespace) -> None:
 
 def term_totals(spark: SparkSession, options: Namespace) -> None:
     """Keep running statistics of every word in a topic of comments."""
+    records = _topic(spark, options)
     job = TermTotals(spark, options.target)
-    _run(job.stages(_topic(spark, options)), options)
+    _run(job.stages(records), options)
     _present(job.read(), options)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,14 @@ _OFFSET_LAYOUT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)\z"
 _PLAIN_LAYOUT = r"\A(\d{4}-\d\d-\d\d) (\d\d:\d\d:\d\d)\z"
 
 
+def check_zone(zone: str) -> None:
+    """Refuse an unknown zone now; Spark would notice it only when the first row arrives."""
+    try:
+        ZoneInfo(zone)
+    except ZoneInfoNotFoundError:
+        raise ValueError(f"{zone!r} is not a known time zone") from None
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forumpulse.files import Location
 from forumpulse.functions.text import model_terms
 from forumpulse.operators.bags import term_counts
-from forumpulse.operators.joins import Lookup
+from forumpulse.operators.joins import TermLookup
 
 IMPORTANT = 1.0
 INTERCEPT_TERM = "(intercept)"
@@ -41,9 +41,9 @@ class TextClassifier:
     examples: int
 
     @cached_property
-    def _contributions(self) -> Lookup:
+    def _contributions(self) -> TermLookup:
         weighted = [f"{_on_grid(f'idf * weights[{slot}]')} AS weighted_{slot}" for slot in range(len(self.classes))]
-        return Lookup(self.terms.selectExpr("term", f"{_on_grid('idf * idf')} AS squared", *weighted), ["term"])
+        return TermLookup(self.terms.selectExpr("term", "idf", f"{_on_grid('idf * idf')} AS squared", *weighted))
 
     def score(self, documents: DataFrame, key: str, text: str, keep: Sequence[str] = ()) -> DataFrame:
         """Per document: ``known_terms``, the classes' ``probabilities`` and the likeliest as ``prediction``.

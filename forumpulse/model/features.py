@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forumpulse.functions.text import model_terms
 from forumpulse.operators.bags import term_counts
-from forumpulse.operators.joins import lookup
+from forumpulse.operators.joins import TermLookup
 from forumpulse.scratch import materialize
 
 
@@ -29,17 +29,17 @@ def tfidf(documents: DataFrame, key: str, text: str, known: DataFrame) -> DataFr
     counts = term_counts(documents.repartition(key), model_terms(text), [key])
     raw = F.col("occurrences") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
-    weighted = lookup(counts, known.select("term", "idf"), ["term"])
+    weighted = TermLookup(known.select("term", "idf")).join(counts)
     return weighted.select(key, "term", "occurrences", (raw / length).alias("weight"))
 
 
 def coverage(documents: DataFrame, key: str, text: str, group: str, known: DataFrame) -> DataFrame:
     """Per group, how much of its texts a vocabulary misses, and how many texts it misses entirely."""
     counts = term_counts(documents, model_terms(text), [key, group])
-    marked = lookup(counts, known.selectExpr("term", "true AS known"), ["term"], "left")
+    marked = TermLookup(known.select("term", "idf")).join(counts, "left")
     # Known occurrences are summed per document and unknown ones per term, in the same aggregation.
     sums = (
-        marked.withColumn("unknown", F.expr("if(known, NULL, term)"))
+        marked.withColumn("unknown", F.expr("if(idf IS NULL, term, NULL)"))
         .groupBy(group, "unknown", F.expr(f"if(unknown IS NULL, {key}, NULL) AS document"))
         .agg(F.sum("occurrences").alias("occurrences"))
     )

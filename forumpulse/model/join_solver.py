@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from forumpulse.model.classifier import INTERCEPT_TERM, TextClassifier
 from forumpulse.model.features import tfidf, vocabulary
 from forumpulse.model.problem import MOST_STEPS, TOLERANCE, NotConvergedError, Problem
-from forumpulse.operators.joins import hot_keys, salted_join
-from forumpulse.scratch import materialize
+from forumpulse.operators.joins import hot_keys, is_common, salted_join
+from forumpulse.scratch import cached, materialize
 
 # How many (step, change of gradient) pairs the optimizer remembers.
 _MEMORY = 6
@@ -28,16 +28,54 @@ _SUFFICIENT_DECREASE = 1e-4
 
 def solve(problem: Problem, cs: Sequence[float]) -> list[TextClassifier]:
     known = vocabulary(problem.examples)
-    labels = problem.examples.select("row_no", "label")
     # The intercept is the weight of one more term, which every text holds.
-    features = materialize(
+    values = materialize(
         tfidf(problem.examples, "row_no", "text", known)
         .selectExpr("row_no", "term", "weight AS value")
-        .union(labels.select("row_no", F.lit(INTERCEPT_TERM), F.lit(1.0)))
-        .join(labels, "row_no")
+        .union(problem.examples.select("row_no", F.lit(INTERCEPT_TERM), F.lit(1.0)))
     )
-    hot = hot_keys(features, ["term"])
-    return [_as_classifier(_minimise(_Objective(problem, features, hot, c)), known, problem) for c in cs]
+    with cached(values.repartition("row_no").sortWithinPartitions("row_no")) as by_example:
+        features = _Features(by_example, problem)
+        return [_as_classifier(_minimise(_Objective(problem, features, c)), known, problem) for c in cs]
+
+
+class _Features:
+    """The sparse matrix of examples by terms, laid out so that multiplying by it hardly moves it.
+
+    Its ``values`` stay partitioned by example, and the weights of common terms are broadcast to them. Only the
+    few values of rare terms are shuffled to their weights.
+    """
+
+    def __init__(self, values: DataFrame, problem: Problem):
+        self._values = values
+        self._slots = problem.slots
+        per_term = values.groupBy("term").agg(F.expr("sum(value * value) squares"), F.expr("-ln(count(*)) rarity"))
+        # One row for each weight to be found, no narrower than the rows that are broadcast at each step.
+        self.unknowns = materialize(per_term.withColumn("slot", F.explode(F.lit(list(problem.free_slots)))))
+        self._is_common = is_common(self.unknowns, "rarity")
+        self._rare = materialize(values.join(F.broadcast(self.unknowns.where(self._is_common)), "term", "left_anti"))
+        self._hot = hot_keys(self._rare, ["term"])
+
+    def margins(self, weights: DataFrame) -> DataFrame:
+        """From the unknowns with a ``weight``: each example's weighted sums, one per class."""
+        of_common, of_rare = (
+            weights.where(condition).select("term", "slot", "weight")
+            for condition in (self._is_common, ~self._is_common)
+        )
+        products = self._values.join(F.broadcast(of_common), "term").unionByName(
+            salted_join(self._rare, of_rare, ["term"], hot=self._hot)
+        )
+        sums = ", ".join(f"sum(if(slot = {slot}, value * weight, 0))" for slot in self._slots)
+        return products.groupBy("row_no").agg(F.expr(f"array({sums}) AS margins"))
+
+    def pulls(self, outcomes: DataFrame) -> DataFrame:
+        """From each example's ``residuals``: their weighted sum per term and class."""
+        return (
+            self._values.join(outcomes, "row_no")
+            .selectExpr("term", "value", "posexplode(residuals) AS (slot, residual)")
+            .groupBy("term", "slot")
+            .agg(F.expr("sum(value * residual) AS pull"))
+        )
 
 
 class _Objective:
@@ -46,27 +84,22 @@ class _Objective:
     A weight is ``scale * x``. The scale evens out the curvature, so the optimizer works on ``x``.
     """
 
-    def __init__(self, problem: Problem, features: DataFrame, hot: DataFrame, c: float):
-        self._problem = problem
+    def __init__(self, problem: Problem, features: _Features, c: float):
+        self._labels = problem.examples.select("row_no", "label")
         self._features = features
-        self._hot = hot
         self._c = c
 
     def origin(self) -> DataFrame:
         penalised = (F.col("term") != INTERCEPT_TERM).cast("double")
-        curvature = self._c * F.sum(F.pow("value", 2)) / 4 + penalised
-        scales = self._features.groupBy("term").agg(F.pow(curvature, -0.5).alias("scale"))
-        slot = F.explode(F.lit(list(self._problem.free_slots)))
-        return scales.select("*", penalised.alias("penalised"), slot.alias("slot"), F.lit(0.0).alias("x"))
+        curvature = self._c * F.col("squares") / 4 + penalised
+        start = {"penalised": penalised, "scale": F.pow(curvature, -0.5), "x": F.lit(0.0)}
+        return self._features.unknowns.withColumns(start).drop("squares")
 
     def evaluate(self, point: DataFrame) -> tuple[float, DataFrame]:
         """The objective's value, and each example's ``residuals``: probability minus truth per class."""
-        weights = point.selectExpr("term", "slot", "scale * x AS weight")
-        margins = ", ".join(f"sum(if(slot = {slot}, value * weight, 0))" for slot in self._problem.slots)
         outcomes = materialize(
-            salted_join(self._features, weights, ["term"], hot=self._hot)
-            .groupBy("row_no", "label")
-            .agg(F.expr(f"array({margins}) AS margins"))
+            self._features.margins(point.withColumn("weight", F.expr("scale * x")))
+            .join(self._labels, "row_no")
             .selectExpr("*", "array_max(margins) AS top")
             .selectExpr("*", "top + ln(aggregate(margins, 0D, (sum, m) -> sum + exp(m - top))) AS log_total")
             .selectExpr(
@@ -79,14 +112,9 @@ class _Objective:
         return costs.toDF("cost").agg(F.sum("cost")).first()[0], outcomes
 
     def with_gradient(self, point: DataFrame, outcomes: DataFrame) -> DataFrame:
-        pulls = (
-            self._features.join(outcomes, "row_no")
-            .selectExpr("term", "value", "posexplode(residuals) AS (slot, residual)")
-            .groupBy("term", "slot")
-            .agg((self._c * F.expr("sum(value * residual)")).alias("pull"))
-        )
-        gradient = F.expr("scale * (pull + penalised * scale * x)")
-        return point.join(pulls, ["term", "slot"]).withColumn("gradient", gradient).drop("pull")
+        gradient = F.col("scale") * (self._c * F.col("pull") + F.expr("penalised * scale * x"))
+        pulled = point.join(self._features.pulls(outcomes), ["term", "slot"])
+        return pulled.withColumn("gradient", gradient).drop("pull")
 
 
 def _minimise(objective: _Objective) -> DataFrame:

@@ -22,8 +22,11 @@ from forumpulse.model.problem import MOST_STEPS, TOLERANCE, NotConvergedError, P
 from forumpulse.scratch import cached
 
 _EVERY_TERM = (1 << 31) - 1
-# Every task returns a whole gradient at every step, which is worth it only with this many terms to process.
-_OCCURRENCES_PER_TASK = 100_000
+# Every task returns a whole gradient at every step, so it should process this many occurrences per known term.
+_TASK_OCCURRENCES_PER_TERM = 8
+# Vectors are summed in this many groups first, so that no task has to add one from every task.
+_MERGE_GROUPS = 256
+_NEGLIGIBLE = 1e-100
 _BALLAST_VALUE = 1e10
 # What the ballast adds to each feature's sum of squares at c = 1. Anything from 4 to 64 does about as well.
 _BALLAST_SPREAD = 16.0
@@ -45,7 +48,7 @@ def solve(problem: Problem, cs: Sequence[float]) -> list[TextClassifier]:
     )
 
     with cached(featurizer.transform(problem.examples).select("features", "label")) as vectors:
-        rows = vectors.coalesce(math.ceil(problem.occurrences / _OCCURRENCES_PER_TASK))
+        rows = vectors.coalesce(math.ceil(problem.occurrences / len(terms) / _TASK_OCCURRENCES_PER_TERM))
         observed = _class_totals(rows, [F.col("label") == slot for slot in problem.slots])
 
         def fit(c: float) -> TextClassifier:
@@ -59,7 +62,10 @@ def solve(problem: Problem, cs: Sequence[float]) -> list[TextClassifier]:
 
 def _class_totals(rows: DataFrame, memberships: Sequence[Column]) -> np.ndarray:
     """Per term and class, the sum of the feature over all rows, weighted by their membership of the class."""
-    sums = rows.agg(*[Summarizer.sum(F.col("features"), share.cast("double")) for share in memberships])
+    # MLlib refuses to sum a group whose weights are all zero.
+    parts = [Summarizer.sum(F.col("features"), share.cast("double") + _NEGLIGIBLE) for share in memberships]
+    partial = rows.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group")).agg(F.array(*parts).alias("sums"))
+    sums = partial.agg(*[Summarizer.sum(F.col("sums")[place]) for place in range(len(parts))])
     return np.column_stack([total.toArray() for total in sums.first()])
 
 

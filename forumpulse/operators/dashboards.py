@@ -1,4 +1,4 @@
-"""Saved searches with their filters applied: hit counts, newest hits and dashboard panels.
+"""Saved searches with their filters applied: hit counts, result lists and dashboard panels.
 
 A search may name one ``subreddit``, spelled exactly, and a time range from ``from_ts`` up to but excluding
 ``to_ts``. A null filter does not restrict.
@@ -13,13 +13,15 @@ from forumpulse.functions.text import distinct_tokens
 from forumpulse.functions.times import HOUR, ceiling_seconds, floor_divide, utc_day
 from forumpulse.operators.joins import lookup
 from forumpulse.operators.ranking import PANEL_SIZE, top_per_group
-from forumpulse.operators.search import WHOLE_DOCUMENT
+from forumpulse.operators.search import WHOLE_DOCUMENT, bm25_scores, score_level
 from forumpulse.scratch import materialize
 
 TERM_PANELS = ("subreddit", "author", "body")
 
 _FAR_AWAY_SECONDS = 1 << 62
 _ANY_SUBREDDIT = "*"
+_FILTERS = ("search_id", "subreddit AS only_in", "since", "until")
+_PASSES_FILTERS = "(only_in IS NULL OR only_in = subreddit) AND since <= created_utc AND created_utc < until"
 
 
 def _with_bounds(searches: DataFrame) -> DataFrame:
@@ -86,26 +88,26 @@ def range_hits(comments: DataFrame, searches: DataFrame, size: int = PANEL_SIZE)
     )
 
 
+def result_lists(comments: DataFrame, searches: DataFrame, size: int = PANEL_SIZE) -> DataFrame:
+    """Each search's most relevant comments among those that pass its filters. Filters do not change a ``score``."""
+    scores = bm25_scores(comments, ["body"], searches, keep=["subreddit", "created_utc"])
+    passing = lookup(scores, _with_bounds(searches).selectExpr(*_FILTERS), ["search_id"]).where(_PASSES_FILTERS)
+    return top_per_group(passing.select(scores.columns), ["search_id"], [score_level().desc(), "id"], size)
+
+
 def _filtered_matches(comments: DataFrame, searches: DataFrame) -> DataFrame:
     """A ``search_id`` and ``id`` for each word that a search shares with a comment that passes its filters.
 
     A search without words matches every comment.
     """
-    words = distinct_tokens("query_text")
-    wanted = _with_bounds(searches).select(
-        "search_id",
-        F.col("subreddit").alias("only_in"),
-        "since",
-        "until",
-        F.explode(F.when(F.size(words) > 0, words).otherwise(F.lit([WHOLE_DOCUMENT]))).alias("token"),
+    wanted = (
+        _with_bounds(searches)
+        .withColumn("words", distinct_tokens("query_text"))
+        .selectExpr(*_FILTERS, f"explode(if(size(words) > 0, words, array('{WHOLE_DOCUMENT}'))) AS token")
     )
     offered = F.explode(F.array_append(distinct_tokens("body"), WHOLE_DOCUMENT))
     held = comments.select("id", "subreddit", "created_utc", offered.alias("token"))
-    return (
-        lookup(held, wanted, ["token"])
-        .where("(only_in IS NULL OR only_in = subreddit) AND since <= created_utc AND created_utc < until")
-        .select("search_id", "id")
-    )
+    return lookup(held, wanted, ["token"]).where(_PASSES_FILTERS).select("search_id", "id")
 
 
 def panels(comments: DataFrame, searches: DataFrame, size: int = PANEL_SIZE) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -16,6 +16,7 @@ _HOT_KEYS = 100_000
 # What a row costs in a hash table besides its text: the entry itself, and a slot per column.
 _ROW_BYTES = 24
 _SLOT_BYTES = 8
+_LEVELS_PER_RARITY = 8
 
 
 def _variable_bytes_sql(field: StructField) -> str:
@@ -26,17 +27,35 @@ def _variable_bytes_sql(field: StructField) -> str:
     return f"coalesce(octet_length(to_json(`{field.name}`)), 0)"
 
 
-def size_in_bytes(table: DataFrame) -> int:
-    """Measure, with one aggregation, about how much memory the table would take."""
+def _total_bytes(table: DataFrame) -> Column:
     fields = table.schema.fields
     parts = [f"{_ROW_BYTES + _SLOT_BYTES * len(fields)}L", *map(_variable_bytes_sql, fields)]
-    return table.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
+    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
+
+
+def size_in_bytes(table: DataFrame) -> int:
+    """Measure, with one aggregation, about how much memory the table would take."""
+    return table.agg(_total_bytes(table)).first()[0]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     return size_in_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession)
 
 
+def is_common(table: DataFrame, rarity: str) -> Column:
+    """A condition that picks as many of the table's least rare rows as measure small enough to broadcast.
+
+    ``rarity`` is a column on a logarithmic scale, such as an idf, so it has a few hundred levels at most.
+    """
+    level = F.floor(F.col(rarity) * _LEVELS_PER_RARITY)
+    room = BROADCAST_BYTES.of(table.sparkSession)
+    for number, size in sorted(table.groupBy(level).agg(_total_bytes(table)).collect()):
+        room -= size
+        if room < 0:
+            return level < number
+    return F.lit(True)
+
+
 class Lookup:
     """A table that is measured once and then joined to any number of fact tables.
 
@@ -55,6 +74,25 @@ class Lookup:
         return salted_join(facts, self._table, self._keys, how)
 
 
+class TermLookup:
+    """A table of distinct values of ``term`` with their ``idf``, to be joined to the terms of texts.
+
+    However large a vocabulary is, its commonest terms make up nearly all of any text. As many as fit are
+    broadcast, and only the occurrences of the others are shuffled.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._whole = Lookup(table, ["term"])
+        self._common = None if self._whole.is_small else F.broadcast(table.where(is_common(table, "idf")))
+
+    def join(self, occurrences: DataFrame, how: str = "inner") -> DataFrame:
+        """``occurrences`` joined to the table; ``how`` is inner or left."""
+        if self._common is None:
+            return self._whole.join(occurrences, how)
+        rare = materialize(occurrences.join(self._common, "term", "left_anti"))
+        return occurrences.join(self._common, "term").unionByName(self._whole.join(rare, how))
+
+
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join through a :class:`Lookup`. The table is read twice, so materialize it if it is costly."""
     return Lookup(table, keys).join(facts, how)

@@ -1,17 +1,17 @@
 """From schemaless JSON payloads to typed rows, and the reasons why some cannot be accepted.
 
-Everything but the two reports at the end is row by row, parses each payload once, and works on streams.
+Everything but the reports at the end is row by row, parses each payload once, and works on streams.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.functions.json_values import is_filled_sql, json_type, typed_sql, with_parsed_json
-from forumpulse.functions.times import floor_to
+from forumpulse.functions.times import floor_divide, floor_to, utc_day
 from forumpulse.operators.joins import lookup
 from forumpulse.schemas import COMMENTS, POSTS, Schema
 from forumpulse.scratch import materialize
@@ -75,6 +75,21 @@ def validated(records: DataFrame, required: Schema) -> DataFrame:
     )
 
 
+def identified(checked: DataFrame, kind: str) -> DataFrame:
+    """Add to validated records their ``doc_id``, and an ``identity`` that only repeats of a document share.
+
+    A post is known by its id. A comment's id is not a required field, so its payload's hash stands in.
+    """
+    doc_id = F.sha2("payload", 256) if kind == COMMENTS else F.col("id")
+    keyed = checked.withColumn("doc_id", F.when(F.col("reason").isNull(), doc_id))
+    return keyed.withColumn("identity", F.expr("nvl(concat('=', doc_id), concat('#', record_no))"))
+
+
+def payload_if_refused() -> Column:
+    """For validated records: the payload, where a dead letter will need it."""
+    return F.when(F.col("reason").isNotNull(), F.col("payload"))
+
+
 def refused(checked: DataFrame) -> DataFrame:
     """The dead letters among validated records."""
     return checked.where("reason IS NOT NULL").select(*DEAD_LETTER)
@@ -104,6 +119,31 @@ def batch_outcomes(checked: DataFrame, interval_seconds: int) -> DataFrame:
     )
 
 
+def daily_fates(records: DataFrame, kind: str) -> DataFrame:
+    """Per UTC day of append: how many ``records`` an indexer quarantines, skips and indexes."""
+    has_content = F.col("body").isNotNull() if kind == COMMENTS else F.lit(True)
+    fate = F.when(F.col("reason").isNotNull(), "quarantined").when(has_content, "usable").otherwise("without_body")
+    day = utc_day(floor_divide(F.unix_micros("appended_at"), 1_000_000))
+    copies = (
+        identified(validated(records, REQUIRED_FIELDS[kind]), kind)
+        .groupBy("identity", day.alias("day"), fate.alias("fate"))
+        .agg(F.count("*").alias("copies"), F.min("record_no").alias("first"))
+    )
+    # A document has at most one row per calendar day, which bounds the window.
+    is_indexed = (F.col("fate") == "usable") & (F.col("first") == F.min("first").over(Window.partitionBy("identity")))
+    return (
+        copies.withColumn("is_indexed", is_indexed)
+        .groupBy("day")
+        .agg(
+            F.sum("copies").alias("records"),
+            F.expr("sum(if(fate = 'quarantined', copies, 0)) AS quarantined"),
+            F.expr("sum(if(fate = 'without_body', copies, 0)) AS without_body"),
+            F.expr("sum(if(fate = 'usable', copies, 0)) - count_if(is_indexed) AS repeats"),
+            F.count_if("is_indexed").alias("indexed"),
+        )
+    )
+
+
 def field_census(records: DataFrame) -> DataFrame:
     """Per ``topic``, top-level ``field`` and ``json_type``: how many object payloads have it, and when."""
     objects = with_parsed_json(records, "payload").where("members IS NOT NULL")

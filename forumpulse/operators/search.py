@@ -23,7 +23,7 @@ Analyzer = Callable[[Column | str], Column]
 # BM25's usual term-frequency saturation and length normalisation.
 K1 = 1.2
 B = 0.75
-# Scores that agree to this many decimals are tied, whatever order they were summed in.
+
 _SCORE_DECIMALS = 6
 
 # No analyzer yields an empty token, so it can stand for a document as a whole.
@@ -80,23 +80,34 @@ def phrase_matches(documents: DataFrame, field: str, searches: DataFrame, analyz
     )
 
 
+def score_level() -> Column:
+    """What to rank by: scores that agree to a few decimals are tied, whatever order they were summed in."""
+    return F.round("score", _SCORE_DECIMALS)
+
+
 def bm25_scores(
-    documents: DataFrame, fields: Sequence[str], searches: DataFrame, analyzer: Analyzer = tokens
+    documents: DataFrame,
+    fields: Sequence[str],
+    searches: DataFrame,
+    analyzer: Analyzer = tokens,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The BM25 ``score`` of each search, document and ``field`` that share a token."""
+    """The BM25 ``score`` of each search, document and ``field`` that share a token, with columns to ``keep``."""
     wanted = _query_tokens(searches, F.array_distinct(analyzer("query_text"))).select("search_id", "token")
     counted = wanted.select(F.explode(F.array("token", F.lit(WHOLE_DOCUMENT))).alias("token")).distinct()
 
     # The one pass over the texts yields the wanted tokens' counts and, without ids, a histogram of lengths.
-    held = field_tokens(documents, fields, analyzer=analyzer).select(
-        "id",
+    document = ["id", *keep]
+    held = field_tokens(documents, fields, document, analyzer).select(
+        *document,
         "field",
         F.size("tokens").alias("length"),
         F.explode(F.array_append("tokens", WHOLE_DOCUMENT)).alias("token"),
     )
+    of_hits = [F.when(F.col("token") != WHOLE_DOCUMENT, F.col(name)).alias(name) for name in document]
     counts = materialize(
         lookup(held, counted, ["token"], "left_semi")
-        .groupBy(F.when(F.col("token") != WHOLE_DOCUMENT, F.col("id")).alias("id"), "field", "token", "length")
+        .groupBy(*of_hits, "field", "token", "length")
         .agg(F.count("*").alias("tf"))
     )
     hits = counts.where("id IS NOT NULL")
@@ -115,7 +126,7 @@ def bm25_scores(
     saturation = F.col("tf") + K1 * (1 - B + B * F.col("length") / F.col("mean_length"))
     score = F.sum(F.col("idf") * (K1 + 1) * F.col("tf") / saturation)
     weighted = lookup(hits, materialize(weights), ["field", "token"])
-    return weighted.groupBy("search_id", "id", "field").agg(score.alias("score"))
+    return weighted.groupBy("search_id", *document, "field").agg(score.alias("score"))
 
 
 def most_relevant(
@@ -127,7 +138,7 @@ def most_relevant(
 ) -> DataFrame:
     """Each search's best documents by the ``score`` of their best ``field``; the first field wins ties."""
     scores = bm25_scores(documents, fields, searches, analyzer)
-    level = F.round("score", _SCORE_DECIMALS)
+    level = score_level()
     if len(fields) > 1:
         preference = F.struct(level, -F.array_position(F.lit(list(fields)), F.col("field")))
         best = scores.groupBy("search_id", "id").agg(F.max_by(F.struct("field", "score"), preference).alias("best"))

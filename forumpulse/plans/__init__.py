@@ -12,7 +12,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumpulse.plans import activity, entities, estimates, indexing, ingest, live, records, scoring, search, terms, training
+from forumpulse.plans import (
+    activity,
+    entities,
+    estimates,
+    indexing,
+    ingest,
+    live,
+    records,
+    scoring,
+    search,
+    terms,
+    training,
+)
 
 Plan = Callable[[SparkSession, str], DataFrame]
 

@@ -8,23 +8,19 @@ from forumpulse.functions.text import capital_runs, tuple_text
 from forumpulse.functions.times import utc_day
 from forumpulse.model.recognisers import ModelEntities, learn_capitalisation
 from forumpulse.operators import entities
-from forumpulse.operators.gazetteer import Gazetteer
+from forumpulse.plans.shared import known_names
 from forumpulse.scratch import scratch_folder
 from forumpulse.sinks.tables import BatchLog
-from forumpulse.sources.tables import read_comments, read_table
-
-
-def _gazetteer(spark: SparkSession, data_dir: str) -> Gazetteer:
-    return Gazetteer(read_table(spark, data_dir, "gazetteer"))
+from forumpulse.sources.tables import read_comments
 
 
 def _tagged_comments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return _gazetteer(spark, data_dir).with_entities(read_comments(spark, data_dir, "body", *columns), "id", "body")
+    return known_names(spark, data_dir).with_entities(read_comments(spark, data_dir, "body", *columns), "id", "body")
 
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a gazetteer name in a comment, with its place and type."""
-    return _gazetteer(spark, data_dir).mentions(read_comments(spark, data_dir, "body"), "id", "body")
+    return known_names(spark, data_dir).mentions(read_comments(spark, data_dir, "body"), "id", "body")
 
 
 def entity_capital_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +52,24 @@ def trending_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most mentioned entities, how widely they spread, and their count the day before."""
     daily = _tagged_comments(spark, data_dir, "created_utc", "subreddit").withColumn("day", utc_day("created_utc"))
     return entities.trending(daily).selectExpr(
-        "day", "rank", "term AS entity", "documents AS comments", "subreddits", "previous_documents AS previous_comments"
+        "day",
+        "rank",
+        "term AS entity",
+        "documents AS comments",
+        "subreddits",
+        "previous_documents AS previous_comments",
     )
 
 
 def entity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which entities are mentioned in the same comment, and how much more often than by chance."""
     return entities.pair_lifts(_tagged_comments(spark, data_dir)).selectExpr(
-        "entity_a", "entity_b", "documents AS comments", "documents_a AS comments_a", "documents_b AS comments_b", "lift"
+        "entity_a",
+        "entity_b",
+        "documents AS comments",
+        "documents_a AS comments_a",
+        "documents_b AS comments_b",
+        "lift",
     )
 
 

@@ -33,7 +33,8 @@ ENTITY_CAPITAL_RUNS = rf"""
 WITH {COMMENTS},
 found AS (
     SELECT id, [run FOR run IN regexp_extract_all(
-        body, '\p{{Lu}}[\p{{L}}\p{{N}}_]+(?: \p{{Lu}}[\p{{L}}\p{{N}}_]+)+|[\p{{L}}\p{{N}}_]+') IF contains(run, ' ')] AS entities
+        body, '\p{{Lu}}[\p{{L}}\p{{N}}_]+(?: \p{{Lu}}[\p{{L}}\p{{N}}_]+)+|[\p{{L}}\p{{N}}_]+')
+        IF contains(run, ' ')] AS entities
     FROM indexed)
 SELECT id, entities, {tuple_text("entities")} AS words FROM found
 """
@@ -49,7 +50,8 @@ SELECT unit, {rank("comments DESC, term", "unit")}, term, comments, occurrences
 
 TRENDING_ENTITIES = f"""
 WITH {_MENTIONS},
-counts AS (SELECT day, entity, count(*) AS comments, count(DISTINCT subreddit) AS subreddits FROM mentioned GROUP BY ALL)
+counts AS (
+    SELECT day, entity, count(*) AS comments, count(DISTINCT subreddit) AS subreddits FROM mentioned GROUP BY ALL)
 SELECT c.day, {rank("c.comments DESC, c.entity", "c.day")}, c.entity, c.comments, c.subreddits,
     coalesce(p.comments, 0) AS previous_comments
 FROM counts c LEFT JOIN counts p ON p.entity = c.entity AND p.day = c.day - 1 QUALIFY rank <= 10

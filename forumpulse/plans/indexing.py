@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumpulse.operators.gazetteer import Gazetteer
-from forumpulse.plans.shared import importance_model
+from forumpulse.plans.shared import importance_model, known_names
 from forumpulse.schemas import COMMENTS, POSTS
 from forumpulse.scratch import scratch_folder
 from forumpulse.sinks.indexes import ReindexedPosts
@@ -18,7 +17,7 @@ from forumpulse.streaming.stages import drain
 
 def comment_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the comments topic into the index, with local times, predicted importance and entities."""
-    gazetteer = Gazetteer(read_table(spark, data_dir, "gazetteer"))
+    gazetteer = known_names(spark, data_dir)
     job = CommentIndexer(spark, scratch_folder(spark, "comment-index"), importance_model(spark, data_dir), gazetteer)
     drain(job.stages(replay_topic(spark, data_dir, COMMENTS, any_order=True)))
     return job.read().select(
@@ -42,7 +41,7 @@ def post_archive_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_trending_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest and both indexers, then report each day's top words and entities from the indexes."""
-    gazetteer = Gazetteer(read_table(spark, data_dir, "gazetteer"))
+    gazetteer = known_names(spark, data_dir)
     chain = TrendingChain(spark, scratch_folder(spark, "chain"), importance_model(spark, data_dir), gazetteer)
     chain.ingest.offsets.seed(read_table(spark, data_dir, "stored_offsets"))
     drain(chain.stages(replay_feeds(spark, data_dir), read_table(spark, data_dir, "subscriptions")))

@@ -13,7 +13,8 @@ QUALIFY rank <= 100
 
 SELECT_SOURCES = f"""
 WITH {DELIVERIES}, {_ENTRIES},
-volumes AS (SELECT kind, subreddit, count(*) AS feed_rows, count(DISTINCT id) AS item_count FROM deliveries GROUP BY ALL),
+volumes AS (
+    SELECT kind, subreddit, count(*) AS feed_rows, count(DISTINCT id) AS item_count FROM deliveries GROUP BY ALL),
 judged AS (
     SELECT *, CASE WHEN (kind, lower(subreddit)) IN (FROM entries) THEN 'name'
         WHEN (kind, 'all') IN (FROM entries) THEN 'all' ELSE 'none' END AS selected_by

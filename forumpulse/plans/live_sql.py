@@ -1,6 +1,16 @@
 """Where the panels of :mod:`forumpulse.plans.live` must end up, in DuckDB SQL over the whole history."""
 
-from forumpulse.plans.shared_sql import CHECKED, COMMENTS, DELIVERIES, HELD_TOKENS, HOUR, POSTS, STOP_WORDS, rank, tokens
+from forumpulse.plans.shared_sql import (
+    CHECKED,
+    COMMENTS,
+    DELIVERIES,
+    HELD_TOKENS,
+    HOUR,
+    POSTS,
+    STOP_WORDS,
+    rank,
+    tokens,
+)
 
 STREAM_DEDUP_BY_ID = f"""
 WITH {DELIVERIES}
@@ -29,7 +39,8 @@ STREAM_ACTIVITY_SPIKES = f"""
 WITH {COMMENTS},
 counts AS (SELECT subreddit, {HOUR} AS hour_start, count(*) AS comments FROM indexed GROUP BY ALL)
 SELECT *, coalesce(sum(comments) OVER (
-    PARTITION BY subreddit ORDER BY epoch(hour_start) RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING), 0) / 24 AS baseline
+    PARTITION BY subreddit ORDER BY epoch(hour_start)
+    RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING), 0) / 24 AS baseline
 FROM counts QUALIFY comments >= 5 AND comments > 3 * baseline
 """
 

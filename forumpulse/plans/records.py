@@ -60,6 +60,11 @@ def strict_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def index_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the indexes hold fewer documents than the topics hold records, per topic and day."""
+    return both_kinds(lambda kind: payloads.daily_fates(read_topic_to_parse(spark, data_dir, kind), kind), "topic")
+
+
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the topics really carry, how often, and since when."""
     return payloads.field_census(both_kinds(lambda kind: read_topic_to_parse(spark, data_dir, kind), "topic"))

@@ -38,12 +38,14 @@ FROM typed
 
 POST_PREVIEW_IMAGES = f"""
 WITH {POSTS},
-images AS (SELECT id, generate_subscripts(preview.images, 1) AS image_no, unnest(preview.images) AS image FROM first_posts),
+images AS (
+    SELECT id, generate_subscripts(preview.images, 1) AS image_no, unnest(preview.images) AS image FROM first_posts),
 variants AS (
     SELECT id, image_no, 0 AS variant_no, image.id AS image_id, image.source AS picture FROM images
     UNION ALL
     SELECT id, image_no, generate_subscripts(image.resolutions, 1), image.id, unnest(image.resolutions) FROM images)
-SELECT id, image_no::INT AS image_no, variant_no::INT AS variant_no, image_id, picture.url, picture.width, picture.height
+SELECT id, image_no::INT AS image_no, variant_no::INT AS variant_no, image_id,
+    picture.url, picture.width, picture.height
 FROM variants WHERE picture IS NOT NULL
 """
 
@@ -63,6 +65,22 @@ SELECT topic, to_timestamp(floor(epoch(appended_at) / width) * width) AS batch_s
 FROM timed GROUP BY 1, 2
 """
 
+INDEX_RECONCILIATION = f"""
+WITH {CHECKED},
+keyed AS (SELECT *, if(topic = 'comments', payload, doc ->> 'id') AS document FROM checked),
+judged AS (
+    SELECT topic, timezone('UTC', appended_at)::DATE AS day,
+        CASE WHEN reason IS NOT NULL THEN 'quarantined'
+            WHEN topic = 'comments' AND (doc ->> 'body') IS NULL THEN 'without_body'
+            WHEN document IS NULL OR record_no = min(record_no) OVER (PARTITION BY topic, reason, document)
+            THEN 'indexed' ELSE 'repeat' END AS fate
+    FROM keyed)
+SELECT topic, day, count(*) AS records, count(*) FILTER (fate = 'quarantined') AS quarantined,
+    count(*) FILTER (fate = 'without_body') AS without_body, count(*) FILTER (fate = 'repeat') AS repeats,
+    count(*) FILTER (fate = 'indexed') AS indexed
+FROM judged GROUP BY topic, day
+"""
+
 PAYLOAD_FIELD_CENSUS = f"""
 WITH {CHECKED},
 objects AS (SELECT *, count(*) OVER (PARTITION BY topic) AS total FROM checked WHERE json_type(doc) = 'OBJECT')
@@ -90,7 +108,8 @@ SELECT kind, id, created_at, strftime(wall, '%Y-%m-%d %H:%M:%S') AS local_text,
     strftime(wall, '%Y-%m-%dT%H:%M:%S') || printf('+%02d:%02d', offset_minutes // 60, offset_minutes % 60)
         AS offset_text,
     offset_minutes,
-    wall IN (timezone('Europe/Rome', created_at - INTERVAL 1 HOUR), timezone('Europe/Rome', created_at + INTERVAL 1 HOUR))
+    wall IN (timezone('Europe/Rome', created_at - INTERVAL 1 HOUR),
+        timezone('Europe/Rome', created_at + INTERVAL 1 HOUR))
         AS ambiguous
 FROM clocks
 """

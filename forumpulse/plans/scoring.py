@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumpulse.functions.text import distinct_tokens
+from forumpulse.functions.text import tokens
 from forumpulse.model.classifier import IMPORTANT
 from forumpulse.operators.ranking import top_per_group
 from forumpulse.operators.terms import most_frequent
-from forumpulse.plans.shared import importance_model
+from forumpulse.plans.shared import importance_model, known_names
 from forumpulse.sources.tables import read_comments
 
 
@@ -37,17 +37,19 @@ def prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_terms_by_prediction(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
-    """The most used words, each split by the predicted importance of the comments that use it."""
-    scored = importance_model(spark, data_dir).with_scores(read_comments(spark, data_dir, "body"), "id", "body")
+def _scored_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return importance_model(spark, data_dir).with_scores(read_comments(spark, data_dir, "body"), "id", "body")
+
+
+def _top_by_prediction(scored: DataFrame, terms: Column, name: str, size: int) -> DataFrame:
     counts = (
-        scored.withColumn("term", F.explode(distinct_tokens("body")))
+        scored.withColumn("term", F.explode(F.array_distinct(terms)))
         .groupBy("term")
         .agg(F.count("*").alias("documents"), F.count_if(F.col("prediction") == IMPORTANT).alias("important"))
     )
     return most_frequent(counts, size=size).selectExpr(
         "rank",
-        "term AS token",
+        f"term AS {name}",
         "documents AS comments",
         "important",
         "documents - important AS unimportant",
@@ -55,6 +57,17 @@ def top_terms_by_prediction(spark: SparkSession, data_dir: str, size: int = 100)
     )
 
 
+def top_terms_by_prediction(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+    """The most used words, each split by the predicted importance of the comments that use it."""
+    return _top_by_prediction(_scored_bodies(spark, data_dir), tokens("body"), "token", size)
+
+
+def top_entities_by_prediction(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+    """The most mentioned entities, each split by the predicted importance of the comments that mention it."""
+    tagged = known_names(spark, data_dir).with_entities(_scored_bodies(spark, data_dir), "id", "body")
+    return _top_by_prediction(tagged, F.col("entities"), "entity", size)
+
+
 def most_important_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subreddit's ten comments that are most likely to be important."""
     model = importance_model(spark, data_dir)

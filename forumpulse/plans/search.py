@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forumpulse.functions.english import english_stems
 from forumpulse.operators import dashboards, search
 from forumpulse.schemas import POSTS
 from forumpulse.sources.tables import read_comments, read_items, read_table
@@ -35,6 +36,21 @@ def bm25_top_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("search_id", "rank", "id", "score")
 
 
+def english_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most relevant comments for each saved search, ignoring stop words and English word endings."""
+    comments = read_comments(spark, data_dir, "body")
+    best = search.most_relevant(comments, ["body"], _searches(spark, data_dir), analyzer=english_stems)
+    return best.select("search_id", "rank", "id", "score")
+
+
+def filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most relevant comments within each saved search's subreddit and time range."""
+    comments = read_comments(spark, data_dir, "subreddit", "created_utc", "body")
+    return dashboards.result_lists(comments, _searches(spark, data_dir)).selectExpr(
+        "search_id", "rank", "id", "subreddit", "timestamp_seconds(created_utc) AS created_utc", "score"
+    )
+
+
 def post_search_best_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant posts for each saved search, each judged by its best field."""
     posts = read_items(spark, data_dir, POSTS, "title", "url", "subreddit")

@@ -56,6 +56,14 @@ WITH {COMMENTS}, {_analysed("indexed", "body")}, {_BM25}
 SELECT search_id, {rank("round(score, 6) DESC, id", "search_id")}, id, score FROM scores QUALIFY rank <= 10
 """
 
+FILTERED_SEARCH = f"""
+WITH {COMMENTS}, {_analysed("indexed", "body")}, {_BM25}
+SELECT search_id, {rank("round(scores.score, 6) DESC, id", "search_id")}, id, c.subreddit,
+    to_timestamp(c.created_utc) AS created_utc, scores.score
+FROM scores JOIN saved_searches s USING (search_id) JOIN indexed c USING (id)
+WHERE {_FILTERS} QUALIFY rank <= 10
+"""
+
 POST_SEARCH_BEST_FIELD = f"""
 WITH {POSTS}, {_analysed("first_posts", "title", "url", "subreddit", "id")}, {_BM25},
 best AS (

@@ -6,10 +6,17 @@ from pyspark.sql import SparkSession
 
 from forumpulse.model.classifier import TextClassifier
 from forumpulse.model.training import fit
+from forumpulse.operators.gazetteer import Gazetteer
 from forumpulse.scratch import scratch_folder
+from forumpulse.sources.tables import read_table
 from forumpulse.sources.training_files import read_examples
 
 
+def known_names(spark: SparkSession, data_dir: str) -> Gazetteer:
+    """The folder's gazetteer, ready to be searched for."""
+    return Gazetteer(read_table(spark, data_dir, "gazetteer"))
+
+
 def importance_model(spark: SparkSession, data_dir: str) -> TextClassifier:
     """Fit the importance classifier on the folder's training tables, save it, and load it back."""
     return fit(read_examples(spark, data_dir)).save(f"{scratch_folder(spark, 'models')}/importance")

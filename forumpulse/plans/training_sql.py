@@ -24,7 +24,8 @@ SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_index, occurrences, d
 
 TRAINING_TFIDF = f"""
 WITH {_VOCABULARY},
-products AS (SELECT row_no, term, count(*) AS occurrences, sum(idf) AS x FROM used JOIN vocabulary USING (term) GROUP BY 1, 2)
+products AS (
+    SELECT row_no, term, count(*) AS occurrences, sum(idf) AS x FROM used JOIN vocabulary USING (term) GROUP BY 1, 2)
 SELECT row_no, term, occurrences, x / sqrt(sum(x * x) OVER (PARTITION BY row_no)) AS weight FROM products
 """
 

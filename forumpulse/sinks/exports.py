@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from forumpulse.functions.times import wall_clock_text
 from forumpulse.operators import payloads
 from forumpulse.schemas import Schema, ddl
+from forumpulse.session import overridden
 from forumpulse.sources.folders import FORMAT_OPTIONS
 
 EXPORTED_COMMENT = dict.fromkeys(["id", "created_utc", "subreddit", "author", "body"], "string")
 
+# Dozens of fields would generate one method that is longer than the JVM is willing to compile.
+_WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def export_comments(comments: DataFrame, path: str) -> None:
     """Write one JSON object per line, with nulls spelled out and the time as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
@@ -47,7 +51,8 @@ def write_typed_records(records: DataFrame, fields: Schema, extras: Sequence[Col
         F.col("unreadable").alias("reason"),
         F.expr("if(unreadable IS NULL, 'typed', 'quarantine') AS lane"),
     )
-    rows.write.partitionBy("lane").parquet(path)
+    with overridden(records.sparkSession, _WIDE_ROW_SETTINGS):
+        rows.write.partitionBy("lane").parquet(path)
     written = records.sparkSession.read.schema(rows.schema).parquet(path)
     return TypedRecords(
         written.where("lane = 'typed'").drop("payload", "reason", "lane"),

@@ -35,7 +35,7 @@ class CurrentPosts:
         """Merge topic records in. Those that are invalid or have a null id go to the quarantine."""
         checked = payloads.validated(records.select("record_no", "payload"), payloads.REQUIRED_FIELDS[POSTS])
         checked = checked.withColumn("reason", F.expr("nvl(reason, if(id IS NULL, 'null_id', NULL))"))
-        with cached(checked.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))) as rows:
+        with cached(checked.withColumn("payload", payloads.payload_if_refused())) as rows:
             _merge_unseen(self.quarantine, payloads.refused(rows), ["record_no"])
             posts = rows.where("reason IS NULL").withColumns(
                 {"first_record_no": F.col("record_no"), "created_utc": F.timestamp_seconds("created_utc")}
@@ -61,7 +61,8 @@ class ReindexedPosts:
         def merge(rows: DataFrame) -> DataFrame:
             return last_per_key(rows, ["doc_no"], "copies")
 
-        self.index = MergedTable(spark, f"{folder}/documents", {**self._DOCUMENT, "created_utc": "timestamp"}, merge, "json")
+        dated = {**self._DOCUMENT, "created_utc": "timestamp"}
+        self.index = MergedTable(spark, f"{folder}/documents", dated, merge, "json")
         self.rejected = MergedTable(spark, f"{folder}/rejected", {**self._DOCUMENT, "created_text": "string"}, merge)
 
     def load(self, archived: DataFrame) -> None:
@@ -103,7 +104,7 @@ class ScoredComments:
         """Bring every stored comment that an older version scored up to this one."""
         outdated = self._comments.read().where(F.col("model_version") < version)
         if not outdated.isEmpty():
-            self._store(outdated.drop("old_prediction").withColumnRenamed("prediction", "old_prediction"), model, version)
+            self._store(outdated.withColumn("old_prediction", F.col("prediction")).drop("prediction"), model, version)
 
     def read(self) -> DataFrame:
         return self._comments.read().withColumn("changed", F.expr("nvl(old_prediction != prediction, false)"))

@@ -35,7 +35,7 @@ def check_start(start: str) -> None:
 class FolderSource:
     """Files are taken oldest first, at most ``files_per_batch`` at a time.
 
-    ``tasks_per_batch`` deals each batch out to that many tasks, for when files are fewer than cores. Subfolders
+    ``tasks_per_batch`` deals each batch out by its first column, for when files are fewer than cores. Subfolders
     hold more files; only if ``partitioned`` do their ``column=value`` names mean anything.
     """
 
@@ -68,7 +68,7 @@ class FolderSource:
         return self._dealt_out(self._files())
 
     def _dealt_out(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.tasks_per_batch) if (self.tasks_per_batch or 1) > 1 else rows
+        return rows.repartition(self.tasks_per_batch, rows.columns[0]) if (self.tasks_per_batch or 1) > 1 else rows
 
     def _files(self) -> DataFrame:
         reader = self.spark.readStream.options(**self._options())

@@ -65,8 +65,8 @@ def replay(
     batches = max(REPLAY_BATCHES.of(spark), math.ceil(size / (cores * _BYTES_PER_CORE)))
 
     if batches == 1 or (files >= batches and (any_order or _is_filed_in_order(history, order))):
-        # Jobs that take whole rows parse or serialise them before their first shuffle.
-        tasks = None if columns else tasks_if_small(spark, size)
+        # Payloads are parsed before a job's first shuffle, which is too much work for a few tasks.
+        tasks = tasks_if_small(spark, size) if "payload" in schema else None
         per_batch = math.ceil(files / batches) or None
         return FolderSource(spark, stored.path, schema, "parquet", per_batch, tasks, partitioned=stored.is_folder())
 

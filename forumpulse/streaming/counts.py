@@ -138,7 +138,8 @@ class ActivitySpikes(CommentPanel):
         return [*super().stages(slim), Stage(levels, self._judge, self._checkpoint("alerts"), "update")]
 
     def _add(self, comments: DataFrame, number: int) -> None:
-        self._increments.append(number, comments.groupBy("subreddit", utc_hour("created_utc").alias("hour_start")).count())
+        per_hour = comments.groupBy("subreddit", utc_hour("created_utc").alias("hour_start"))
+        self._increments.append(number, per_hour.count())
 
     def _judge(self, levels: DataFrame, number: int) -> None:
         verdicts = {

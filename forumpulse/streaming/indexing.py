@@ -7,18 +7,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.functions.text import tuple_text
-from forumpulse.functions.times import DISPLAY_ZONE, wall_clock_text
+from forumpulse.functions.times import DISPLAY_ZONE, check_zone, wall_clock_text
 from forumpulse.model.classifier import TextClassifier
 from forumpulse.operators import payloads
 from forumpulse.schemas import COMMENTS, POSTS, Schema
 from forumpulse.sinks.mirrors import Mirror
 from forumpulse.sinks.tables import BatchLog
 from forumpulse.streaming.arrivals import first_arrivals
-from forumpulse.streaming.stages import Stage
+from forumpulse.streaming.stages import Stage, check_interval
 
 BATCH_SECONDS = {COMMENTS: 3, POSTS: 5}
 
@@ -51,6 +51,11 @@ class ConsumerOptions:
     wide_times: bool = False
     mirrors: Sequence[Mirror] = ()
 
+    def __post_init__(self) -> None:
+        if self.interval_seconds is not None:
+            check_interval(self.interval_seconds)
+        check_zone(self.zone)
+
 
 class TopicConsumer(ABC):
     """Validates a topic's records, quarantines the invalid ones, and accepts each document once."""
@@ -67,21 +72,11 @@ class TopicConsumer(ABC):
         if self.options.wide_times:
             required["created_utc"] = "bigint"
         checked = payloads.validated(records.select("record_no", "payload"), required)
-        # A record without a document id is never a repeat. Valid records leave their payload behind here.
-        is_valid = F.col("reason").isNull()
-        keyed = (
-            checked.withColumn("doc_id", F.when(is_valid, self._document_id()))
-            .withColumn("identity", F.expr("nvl(concat('=', doc_id), concat('#', record_no))"))
-            .withColumn("payload", F.when(~is_valid, F.col("payload")))
-        )
-        interval = self.options.interval_seconds
-        interval = BATCH_SECONDS[self.KIND] if interval is None else interval
+        # Valid records leave their payload behind before the shuffle.
+        keyed = payloads.identified(checked, self.KIND).withColumn("payload", payloads.payload_if_refused())
+        interval = self.options.interval_seconds or BATCH_SECONDS[self.KIND]
         return [first_arrivals(keyed, ["identity"], "record_no", self._write, f"{self.folder}/checkpoint", interval)]
 
-    def _document_id(self) -> Column:
-        """A post is known by its id. A comment's id is not a required field, so its payload's hash stands in."""
-        return F.sha2("payload", 256) if self.KIND == COMMENTS else F.col("id")
-
     def _write(self, batch: DataFrame, number: int) -> None:
         if self.options.strict:
             payloads.require_valid(batch)

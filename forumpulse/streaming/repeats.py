@@ -51,18 +51,17 @@ class RepeatFilter:
         return self.emitted.read()
 
     def _write(self, batch: DataFrame, number: int) -> None:
-        memory = self._still_recent(self.remembered.read(before=number), batch)
+        memory = self.remembered.read(before=number)
         # A copy of a delivery that an earlier batch held sorts right after its remembered original.
         seen = batch.withColumn("is_new", F.lit(True)).unionByName(memory, allowMissingColumns=True)
         delivery = F.struct("fetch_no", "fetched_at")
         scanned = with_preceding_max(seen, "preceding", delivery, _ITEM, ["fetch_no", "is_new"])
         pause = F.unix_micros("fetched_at") - F.unix_micros("preceding.fetched_at")
         self.emitted.append(number, scanned.where(F.col("is_new") & (pause.isNull() | (pause > self._memory_micros))))
-        self.remembered.replace(number, _latest(seen))
+        self.remembered.replace(number, _latest(self._still_recent(seen, batch)))
 
-    def _still_recent(self, memory: DataFrame, batch: DataFrame) -> DataFrame:
-        """Forget what is too old to affect this batch. Each feed has its own clock, as one may lag."""
-        for kind, earliest in batch.groupBy("kind").agg(F.min(F.unix_micros("fetched_at"))).collect():
-            recent = F.unix_micros("fetched_at") >= earliest - self._memory_micros
-            memory = memory.where((F.col("kind") != kind) | recent)
-        return memory
+    def _still_recent(self, seen: DataFrame, batch: DataFrame) -> DataFrame:
+        """Forget what is too old to affect later batches. Each feed has its own clock, as one may lag."""
+        for kind, now in batch.groupBy("kind").agg(F.max_by(F.unix_micros("fetched_at"), "fetch_no")).collect():
+            seen = seen.where((F.col("kind") != kind) | (F.unix_micros("fetched_at") >= now - self._memory_micros))
+        return seen

@@ -25,9 +25,16 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored keys would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+def check_interval(seconds: float) -> None:
+    if seconds <= 0:
+        raise ValueError(f"the batch interval must be positive, got {seconds}")
+
+
 @dataclass(frozen=True)
 class Stage:
     """Each micro-batch of ``rows`` goes through ``prepare``, is cached, and is written unless it is empty."""
@@ -40,8 +47,7 @@ class Stage:
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self) -> None:
-        if self.interval_seconds <= 0:
-            raise ValueError(f"the batch interval must be positive, got {self.interval_seconds}")
+        check_interval(self.interval_seconds)
 
     def start(self, stop_when_idle: bool = False) -> StreamingQuery:
         """Start the query, or resume it from its checkpoint."""

@@ -38,7 +38,10 @@ class TopicTail:
             for name, source in topics.items()
         ]
         records = decoded(reduce(DataFrame.unionByName, streams))
-        return [Stage(records, lambda batch, number: self._consumed.append(number, batch), f"{self._folder}/checkpoint")]
+        return [Stage(records, self._log, f"{self._folder}/checkpoint")]
+
+    def _log(self, records: DataFrame, number: int) -> None:
+        self._consumed.append(number, records)
 
     def read(self) -> DataFrame:
         return self._consumed.read()

@@ -87,7 +87,8 @@ def _records(rng: random.Random, valid_payload) -> list[dict]:
             odd_values = [None, 5.0, "5", True, 7, -(2**31), 2**31 - 1, 2**31, 2**63, [], {"a": 1}]
             fields[rng.choice([*fields, "created_utc", "score", "saved", "Body"])] = rng.choice(odd_values)
         text = json.dumps(fields, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
-        payloads.append(rng.choices([text, f" {text}\n", f"{text} x", f"{text}{text}", f"[{text}]"], [20, 1, 1, 1, 1])[0])
+        wrappings = [text, f" {text}\n", f"{text} x", f"{text}{text}", f"[{text}]"]
+        payloads.append(rng.choices(wrappings, [20, 1, 1, 1, 1])[0])
     payloads += BROKEN_PAYLOADS * 2 + rng.sample(payloads, 30)
     rng.shuffle(payloads)
     return [
@@ -134,7 +135,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "feed_comments": _comments(rng),
         "feed_posts": _posts(rng),
         "comment_records": _records(
-            rng, lambda: comment_payload(_text(rng), created_utc=START + rng.choice(ODD_TIMES), author=rng.choice(AUTHORS))
+            rng,
+            lambda: comment_payload(_text(rng), created_utc=START + rng.choice(ODD_TIMES), author=rng.choice(AUTHORS)),
         ),
         "post_records": _records(
             rng,

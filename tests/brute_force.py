@@ -40,7 +40,8 @@ def published(data_dir: str, kind: str) -> list[dict]:
 
     def passes(row: dict) -> bool:
         offset = offsets.get((kind, row["subreddit"]))
-        return bool(wanted & {"all", row["subreddit"].lower()}) and (offset is None or row["created_utc"] * 1000 > offset)
+        is_new = offset is None or row["created_utc"] * 1000 > offset
+        return bool(wanted & {"all", row["subreddit"].lower()}) and is_new
 
     return first_per_id([row for row in table(data_dir, f"feed_{kind}") if passes(row)])
 

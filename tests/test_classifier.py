@@ -6,6 +6,7 @@ import pytest
 from forumpulse.model import evaluation, mllib_solver, training
 from forumpulse.model.classifier import TextClassifier
 from forumpulse.plans import training as plans
+from forumpulse.session import BROADCAST_BYTES, overridden
 from tests import brute_force
 from tests.brute_force import TOLERANCE
 from tests.building import frame
@@ -20,7 +21,8 @@ def example_rows(scores, texts=TEXTS):
 
 
 def probabilities(model, examples):
-    return np.array([row["probabilities"] for row in rows_of(model.score(examples, "row_no", "text").orderBy("row_no"))])
+    scored = model.score(examples, "row_no", "text").orderBy("row_no")
+    return np.array([row["probabilities"] for row in rows_of(scored)])
 
 
 def log_losses(model, rows):
@@ -54,6 +56,15 @@ def test_both_solvers_reach_the_optimum(spark, request, solver, scores, options)
     assert probabilities(training.fit(examples, **options), examples) == pytest.approx(expected, abs=TOLERANCE)
 
 
+def test_a_model_of_which_only_the_common_terms_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(mllib_solver, "solve", pytest.fail)
+    rows = example_rows([1, 0, 1, 0, 0, 1, 1, 0, 1])
+    examples = frame(spark, rows, EXAMPLE)
+    with overridden(spark, {BROADCAST_BYTES.key: "300"}):
+        found = probabilities(training.fit(examples), examples)
+    assert found == pytest.approx(brute_force.optimal_model(rows).probabilities(TEXTS), abs=TOLERANCE)
+
+
 def test_a_fit_that_mllib_leaves_unfinished_is_noticed_and_done_again(spark, monkeypatch, caplog):
     monkeypatch.setattr(mllib_solver, "MOST_STEPS", 1)
     rows = example_rows([1, 0, 1, 0, 0, 1, 1, 0, 1])

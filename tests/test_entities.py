@@ -55,8 +55,9 @@ def test_a_supplied_recogniser_fills_the_words_field(spark, awkward_dir):
 
 def test_the_learned_recogniser_finds_names_it_was_never_told(spark, sample_dir):
     names = {row["entity"] for row in brute_force.table(sample_dir, "gazetteer")}
-    known = Counter((row["id"], name) for row in brute_force.comments(sample_dir) for name in brute_force.mentions(row["body"], names))
-    found = Counter((row["id"], name) for row in rows_of(plans.entity_model_mentions(spark, sample_dir)) for name in row["entities"])
+    comments, tagged = brute_force.comments(sample_dir), rows_of(plans.entity_model_mentions(spark, sample_dir))
+    known = Counter((row["id"], name) for row in comments for name in brute_force.mentions(row["body"], names))
+    found = Counter((row["id"], name) for row in tagged for name in row["entities"])
     agreed = (known & found).total()
     assert agreed / known.total() > 0.8
     # The texts also use names that the gazetteer lacks, so some right answers count as wrong here.

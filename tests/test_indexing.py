@@ -28,10 +28,13 @@ def gazetteer_names(data_dir):
 
 
 def test_comment_job_indexes_each_distinct_payload(spark, data_dir):
-    valid = sql_rows(data_dir, f"WITH {CHECKED} SELECT payload FROM checked WHERE topic = 'comments' AND reason IS NULL")
+    valid = sql_rows(
+        data_dir, f"WITH {CHECKED} SELECT payload FROM checked WHERE topic = 'comments' AND reason IS NULL"
+    )
     expected = {hashlib.sha256(row["payload"].encode()).hexdigest(): json.loads(row["payload"]) for row in valid}
     found = rows_of(plans.comment_index_job(spark, data_dir))
-    assert sorted(row["doc_id"] for row in found) == sorted(key for key in expected if expected[key]["body"] is not None)
+    with_body = [key for key in expected if expected[key]["body"] is not None]
+    assert sorted(row["doc_id"] for row in found) == sorted(with_body)
 
     names = gazetteer_names(data_dir)
     for row, chance in zip(found, brute_force.importance_model(data_dir).importance([row["body"] for row in found])):
@@ -49,7 +52,8 @@ def test_chain_reports_daily_trends_of_what_was_published(spark, data_dir):
     names = gazetteer_names(data_dir)
     comments = [row for row in brute_force.published(data_dir, "comments") if row["body"] is not None]
     chances = brute_force.importance_model(data_dir).importance([row["body"] for row in comments])
-    fields = [(row, "title", brute_force.tokens(row["title"]), None) for row in brute_force.published(data_dir, "posts")]
+    posts = brute_force.published(data_dir, "posts")
+    fields = [(row, "title", brute_force.tokens(row["title"]), None) for row in posts]
     for row, chance in zip(comments, chances):
         fields.append((row, "body", brute_force.tokens(row["body"]), chance))
         fields.append((row, "entity", brute_force.mentions(row["body"], names), chance))
@@ -66,7 +70,10 @@ def test_chain_reports_daily_trends_of_what_was_published(spark, data_dir):
     found = tuples_of(plans.feed_to_trending_job(spark, data_dir))
     assert [row[:-1] for row in found] == sorted(expected)
     for day, field, _, term, _, important in found:
-        assert important is None if field == "title" else brute_force.count_is_plausible(important, holders[day, field][term])
+        if field == "title":
+            assert important is None
+        else:
+            assert brute_force.count_is_plausible(important, holders[day, field][term])
 
 
 def test_comment_indexer_survives_a_crash_between_write_and_acknowledgement(spark, tmp_path, topic):

@@ -34,7 +34,8 @@ def test_job_publishes_each_subscribed_new_item_once(spark, data_dir):
     for (kind, item_id), item in expected.items():
         published = found[kind, item_id]
         assert published["fetch_no"] == item["fetch_no"]
-        assert (published["source_partition"], published["offset_ms"]) == (f"{kind}-subreddit", item["created_utc"] * 1000)
+        assert published["source_partition"] == f"{kind}-subreddit"
+        assert published["offset_ms"] == item["created_utc"] * 1000
         key = json.dumps({"subreddit": item["subreddit"]}, separators=(",", ":"), ensure_ascii=False)
         assert published["record_key"] == key
         assert json.loads(published["payload"]) == {name: item[name] for name in item if name not in DELIVERY}
@@ -140,10 +141,12 @@ def test_keyed_layout_keeps_each_subreddit_together_and_in_order(spark, data_dir
 
 
 def test_written_partitions_read_in_log_order(spark, tmp_path):
-    items = spark.range(500).selectExpr("'posts' AS kind", "string(id) AS id", "string(id % 7) AS subreddit", "-id AS created_utc")
+    items = spark.range(500).selectExpr(
+        "'posts' AS kind", "string(id) AS id", "string(id % 7) AS subreddit", "-id AS created_utc"
+    )
     records.write_layout(records.keyed_layout(items), str(tmp_path / "topics"))
     logs = [
-        [offset for file in sorted(partition.glob("*.parquet")) for offset in pq.read_table(file)["log_offset"].to_pylist()]
+        [no for file in sorted(partition.glob("*.parquet")) for no in pq.read_table(file)["log_offset"].to_pylist()]
         for partition in tmp_path.glob("topics/kind=posts/*")
     ]
     assert sum(map(len, logs)) == 500

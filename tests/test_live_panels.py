@@ -39,7 +39,9 @@ def crash_each(stages):
 
 
 def test_hourly_counts_set_late_comments_aside_and_count_nothing_twice(spark, feed, folder):
-    feed.add(delivery(1, "on time", 5, 2 * HOUR - 0.001), delivery(2, "late", 5, 2 * HOUR), delivery(3, "bare", body=None))
+    feed.add(
+        delivery(1, "on time", 5, 2 * HOUR - 0.001), delivery(2, "late", 5, 2 * HOUR), delivery(3, "bare", body=None)
+    )
     crash_each(HourlyCounts(spark, folder).stages(feed.stream()))
     feed.add(delivery(3, "bare", body=None), delivery(4, "bare"), delivery(5, "late", 5), delivery(6, "early", HOUR, 0))
     panel = HourlyCounts(spark, folder)
@@ -98,7 +100,9 @@ def test_term_totals_count_a_payload_once_even_batches_apart(spark, tmp_path, fo
 def test_posts_and_comments_wait_for_each_other_across_a_restart(spark, tmp_path, feed, folder):
     posts = Landing(spark, tmp_path / "posts", FEEDS[POSTS])
     posts.add(delivery(1, "first"), delivery(2, "silent"))
-    feed.add(delivery(1, "a", 30, link_id="t3_second", author="ann"), delivery(2, "b", 9, link_id="t3_first", author="ann"))
+    feed.add(
+        delivery(1, "a", 30, link_id="t3_second", author="ann"), delivery(2, "b", 9, link_id="t3_first", author="ann")
+    )
     crash_each(EarlyComments(spark, folder).stages(posts.stream(), feed.stream()))
 
     posts.add(delivery(3, "second", fetched=99 * HOUR), delivery(4, "first", 5))
@@ -112,6 +116,22 @@ def test_posts_and_comments_wait_for_each_other_across_a_restart(spark, tmp_path
     assert tuples_of(job.read().drop("subreddit")) == [("first", 3, 1, 0), ("second", 1, 1, 30), ("silent", 0, 0, None)]
 
 
+def test_a_late_post_finds_the_comments_of_a_thread_that_outgrew_its_join_key(spark, tmp_path, feed, folder):
+    def comments(numbers):
+        return [delivery(no, f"c{no}", no // 2 + 5, link_id="t3_huge", author=f"a{no // 4}") for no in numbers]
+
+    posts = Landing(spark, tmp_path / "posts", FEEDS[POSTS])
+    job = EarlyComments(spark, folder, items_per_key=2)
+    stages = job.stages(posts.stream(), feed.stream())
+    for arrivals in (range(3), range(3, 30)):
+        feed.add(*comments(arrivals))
+        drain(stages)
+    posts.add(delivery(1, "huge"))
+    feed.add(*comments(range(30, 40)))
+    drain(stages)
+    assert tuples_of(job.read()) == [("huge", "cats", 40, 10, 5)]
+
+
 def test_repeat_filter_renews_remembers_and_forgets(spark, feed, folder):
     def seen(fetch_no, item_id, at, kind=COMMENTS):
         return delivery(fetch_no, item_id, fetched=at, kind=kind)
@@ -148,7 +168,7 @@ def test_live_run_stops_every_stage_when_one_fails(spark, feed, folder):
         raise RuntimeError("sink is down")
 
     feed.add(delivery(1, "a"))
-    stages = [Stage(feed.stream(), lambda batch, number: None, f"{folder}/1"), Stage(feed.stream(), fail, f"{folder}/2")]
+    stages = [Stage(feed.stream(), lambda *_: None, f"{folder}/1"), Stage(feed.stream(), fail, f"{folder}/2")]
     with pytest.raises(StreamingQueryException, match="sink is down"):
         run_live(stages)
     assert spark.streams.active == []

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from forumpulse.operators import joins, scans, threads
+from forumpulse.operators import bags, joins, scans, threads
 from forumpulse.operators.activity import hourly_series
 from forumpulse.operators.components import component_leaders
 from forumpulse.operators.ranking import top_per_group
+from forumpulse.session import BROADCAST_BYTES, overridden
 from forumpulse.streaming.stages import Stage, drain
 from tests.building import Landing
 from tests.comparing import tuples_of
@@ -49,6 +51,34 @@ def test_salted_lookup_works_on_a_stream(spark, tmp_path):
     assert found == [("a", 1)] * 10 + [("b", None)] * 10
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_term_lookup_broadcasts_what_fits_and_joins_the_rest(spark, skewed, how):
+    table = spark.range(200).selectExpr("string(id) AS term", "ln(id + 1) AS idf")
+    occurrences = skewed.withColumnRenamed("key", "term")
+    with overridden(spark, {BROADCAST_BYTES.key: "2000"}):
+        assert 1500 < joins.size_in_bytes(table.where(joins.is_common(table, "idf"))) <= 2000
+        joined = joins.TermLookup(table).join(occurrences, how)
+    assert tuples_of(joined) == tuples_of(occurrences.join(table, "term", how))
+
+
+@pytest.mark.parametrize("generated_code", ["true", "false"])
+def test_bags_of_empty_short_and_very_long_documents(spark, generated_code):
+    lists = [[], ["b", "a", "b"], [str(number * 7 % 30_011) for number in range(100_000)]]
+    places = defaultdict(list)
+    for key, terms in enumerate(lists):
+        for place, term in enumerate(terms):
+            places[key, len(terms), term].append(place)
+    counts = {(key, term, len(found)) for (key, _, term), found in places.items()}
+
+    documents = spark.createDataFrame(list(enumerate(lists)), "key int, terms array<string>")
+    with overridden(spark, {"spark.sql.codegen.wholeStage": generated_code}):
+        counted = tuples_of(bags.term_counts(documents, F.col("terms"), ["key"]))
+        placed = tuples_of(bags.term_positions(documents, "terms", ["key"]))
+    assert [row for row in counted if row[1] is None] == [(0, None, 0), (1, None, 0), (2, None, 0)]
+    assert [row for row in counted if row[1] is not None] == sorted(counts)
+    assert placed == sorted((*entry, found) for entry, found in places.items())
+
+
 def test_size_check_counts_long_and_nested_values(spark):
     assert joins.size_in_bytes(spark.range(0)) == 0
     wide = spark.range(10).selectExpr("repeat('é', 500) AS text", "array_repeat('abcd', 250) AS list")
@@ -65,10 +95,17 @@ def test_scans_equal_plain_windows(skewed, keys):
     assert tuples_of(greatest) == tuples_of(skewed.select("*", F.max("value").over(before)))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_positions_equal_row_numbers(skewed):
+    expected = skewed.select("*", F.row_number().over(Window.orderBy("key", "id")) - 1)
+    assert tuples_of(scans.with_position(skewed, "place", ["key", "id"])) == tuples_of(expected)
+
+
 @pytest.mark.parametrize("size", [3, 1200])
 def test_top_per_group_equals_a_plain_window(skewed, size):
     ranked = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("value", "id")))
-    assert tuples_of(top_per_group(skewed, ["key"], ["value", "id"], size)) == tuples_of(ranked.where(f"rank <= {size}"))
+    expected = ranked.where(f"rank <= {size}")
+    assert tuples_of(top_per_group(skewed, ["key"], ["value", "id"], size)) == tuples_of(expected)
 
 
 def test_components_of_long_paths_cycles_and_separate_graphs(spark):
@@ -91,12 +128,14 @@ def test_threads_with_a_deep_chain_and_cycles(spark):
     expected += [(name, None, None, "cycle") for name in ("self", "a", "b", "under")]
     assert tuples_of(threads.depths(comments)) == sorted(expected)
     below = {str(number): depth - number for number in range(depth + 1)}
-    assert tuples_of(threads.branch_sizes(comments)) == sorted((key, min(n, 1), n, n, n + 1) for key, n in below.items())
+    branches = [(key, min(n, 1), n, n, n + 1) for key, n in below.items()]
+    assert tuples_of(threads.branch_sizes(comments)) == sorted(branches)
 
 
 def test_hourly_series_fills_a_gap_of_years_before_the_epoch(spark):
     hours = 25_000
-    documents = spark.createDataFrame([("a", -hours * 3600 + 1), ("a", -1), ("a", -2)], "kind string, created_utc bigint")
+    rows = [("a", -hours * 3600 + 1), ("a", -1), ("a", -2)]
+    documents = spark.createDataFrame(rows, "kind string, created_utc bigint")
     series = hourly_series(documents, "kind").select(F.unix_seconds("hour_start"), "documents", "running_total")
     expected = [(-hours * 3600, 1, 1), *[(hour * 3600, 0, 1) for hour in range(1 - hours, -1)], (-3600, 2, 3)]
     assert tuples_of(series) == expected

@@ -49,7 +49,8 @@ def test_each_payload_gets_the_first_reason_that_applies(spark):
 def test_census_takes_the_last_of_a_repeated_key_and_counts_empty_objects(spark):
     topic = topic_of(spark, '{"a": 1, "a": [], "a.b": {"c": 1}}', "{}", '{"": null, "A": 1e400}', "{}", "[]", "{")
     census = payloads.field_census(topic.selectExpr("*", "'t' AS topic")).select("field", "json_type", "share")
-    assert tuples_of(census) == [("", "null", 0.25), ("A", "number", 0.25), ("a", "array", 0.25), ("a.b", "object", 0.25)]
+    types = {"": "null", "A": "number", "a": "array", "a.b": "object"}
+    assert tuples_of(census) == [(field, json_type, 0.25) for field, json_type in types.items()]
 
 
 def test_typed_export_quarantines_what_is_not_an_object(spark, tmp_path):

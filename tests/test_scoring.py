@@ -65,6 +65,15 @@ def test_top_terms_by_prediction(spark, awkward_dir):
         assert row["important_share"] == pytest.approx(row["important"] / row["comments"])
 
 
+def test_top_entities_by_prediction(spark, awkward_dir):
+    names = {row["entity"] for row in brute_force.table(awkward_dir, "gazetteer")}
+    expected = chances_by(awkward_dir, lambda comment: set(brute_force.mentions(comment["body"], names)))
+    found = rows_of(scoring.top_entities_by_prediction(spark, awkward_dir).orderBy("rank"))
+    sizes = Counter({entity: len(chances) for entity, chances in expected.items()})
+    assert [(row["entity"], row["comments"]) for row in found] == brute_force.best(sizes, 100)
+    assert all(count_is_plausible(row["important"], expected[row["entity"]]) for row in found)
+
+
 def test_most_important_comments(spark, awkward_dir):
     comments = rated_comments(awkward_dir)
     found = rows_of(scoring.most_important_comments(spark, awkward_dir).orderBy("rank"))

@@ -91,7 +91,8 @@ def test_reindexing_again_adds_only_what_is_new(spark, tmp_path):
 
 def test_rescoring_updates_by_id_and_only_once(spark, tmp_path):
     def model_liking(word):
-        return TextClassifier(spark.createDataFrame([(word, 1.0, [0.0, 9.0])], TERMS_SCHEMA), (0.0, 1.0), (0.0, -1.0), 1)
+        terms = spark.createDataFrame([(word, 1.0, [0.0, 9.0])], TERMS_SCHEMA)
+        return TextClassifier(terms, (0.0, 1.0), (0.0, -1.0), 1)
 
     comments = spark.createDataFrame([("a", "s", "ant"), ("b", "s", "ant bee")], ["id", "subreddit", "body"])
     index = ScoredComments(spark, str(tmp_path))

@@ -6,6 +6,7 @@ import json
 import pytest
 
 from forumpulse import scratch
+from forumpulse.files import Location
 from forumpulse.schemas import COMMENTS, FEEDS, RECORD
 from forumpulse.session import overridden
 from forumpulse.sources import training_files
@@ -16,7 +17,8 @@ from forumpulse.streaming.stages import Stage, drain
 from tests.building import frame, instant
 from tests.comparing import tuples_of
 
-CELLS = ['say "hi", ok', "two\nlines", "crlf\r\nkept", "cr\ronly", " NA ", "back\\slash\\", '\\"', '"', "#hash", " ", "\n", "text"]
+CELLS = ['say "hi", ok', "two\nlines", "crlf\r\nkept", "cr\ronly", " NA ", "back\\slash\\"]
+CELLS += ['\\"', '"', "#hash", " ", "\n", "text"]
 
 
 def write_csv(path, header, rows, line_end="\n"):
@@ -40,7 +42,8 @@ def test_csv_records_pair_by_position(spark, tmp_path):
     write_csv(scores, ["score"], [[-1.5], [1], ["1e3"], [0]])
 
     paired = training_files.pair_csv_records(spark, str(texts), str(scores))
-    assert tuples_of(paired.drop("complete")) == [(1, "a", -1.5), (2, None, 1.0), (3, "c", None), (4, "d", 0.0), (5, "e", None)]
+    expected = [(1, "a", -1.5), (2, None, 1.0), (3, "c", None), (4, "d", 0.0), (5, "e", None)]
+    assert tuples_of(paired.drop("complete")) == expected
     assert tuples_of(training_files.csv_examples(spark, str(texts), str(scores))) == [(1, "a", -1.5), (4, "d", 0.0)]
 
 
@@ -71,10 +74,11 @@ def test_source_options_are_checked(spark, tmp_path):
 
 def test_kafka_rows_become_topic_records(spark):
     options = KafkaSource("broker.example:9092", "posts", records_per_batch=100).options()
-    assert (options["subscribe"], options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("posts", "latest", "100")
+    assert options.items() >= {"subscribe": "posts", "startingOffsets": "latest", "maxOffsetsPerTrigger": "100"}.items()
 
     schema = {"key": "binary", "value": "binary", "partition": "int", "offset": "bigint", "timestamp": "timestamp"}
-    rows = [{"key": b"k", "value": "é".encode(), "partition": 2, "offset": 0}, {"key": b"k", "partition": 2, "offset": 1}]
+    values = ["é".encode(), None]
+    rows = [{"key": b"k", "value": value, "partition": 2, "offset": offset} for offset, value in enumerate(values)]
     converted = from_kafka_rows(frame(spark, rows, schema))
     assert dict(converted.dtypes) == RECORD
     assert [row.payload for row in converted.orderBy("record_no").collect()] == ["é", None]
@@ -86,3 +90,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
             stored = scratch.materialize(spark.range(3))
     assert stored.count() == 3
     assert all(str(tmp_path) in file for file in stored.inputFiles())
+
+
+def test_loops_and_batches_free_their_intermediate_results(spark):
+    def is_stored(file):
+        return Location(spark, file).exists()
+
+    first = scratch.materialize(spark.range(3))
+    second = scratch.materialize(first, replacing=[first])
+    with scratch.short_lived():
+        third = scratch.materialize(second)
+        assert third.count() == 3
+    assert [is_stored(table.inputFiles()[0]) for table in (first, second, third)] == [False, True, False]

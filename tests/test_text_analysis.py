@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -8,10 +9,10 @@ import regex
 from forumpulse.functions import english, text
 from forumpulse.functions.porter import stem
 from forumpulse.functions.unicode_words import unicode_words
-from forumpulse.plans import terms
+from forumpulse.plans import search, terms
 from tests import brute_force
 from tests.building import instant
-from tests.comparing import rows_of, tuples_of
+from tests.comparing import assert_same_rows, rows_of, tuples_of
 
 # The words that Porter's paper uses to illustrate each rule, and a few more, with their final stems.
 STEMS = dict(
@@ -94,6 +95,27 @@ def test_trending_stems(spark, data_dir):
     assert tuples_of(terms.trending_english_stems(spark, data_dir)) == sorted(expected)
 
 
+def test_english_search_ranks_by_stems(spark, data_dir):
+    def stems_of(source):
+        return Counter(map(protected_stem, english_words(source)))
+
+    bags = {row["id"]: bag for row in brute_force.comments(data_dir) if (bag := stems_of(row["body"]))}
+    mean_length = sum(bag.total() for bag in bags.values()) / len(bags)
+    holders = Counter(term for bag in bags.values() for term in bag)
+
+    def share(bag, term):
+        idf = math.log(1 + (len(bags) - holders[term] + 0.5) / (holders[term] + 0.5))
+        return idf * 2.2 * bag[term] / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length))
+
+    expected = []
+    for asked in brute_force.table(data_dir, "saved_searches"):
+        wanted = stems_of(asked["query_text"])
+        scores = {key: score for key, bag in bags.items() if (score := sum(share(bag, term) for term in wanted))}
+        for rank, key in enumerate(sorted(scores, key=lambda key: (-round(scores[key], 6), key))[:10], 1):
+            expected.append({"search_id": asked["search_id"], "rank": rank, "id": key, "score": scores[key]})
+    assert_same_rows(search.english_search(spark, data_dir), expected)
+
+
 UNICODE_CASES = {
     "Don't stop, it’s 'fine'.": "don't stop it’s fine",
     "3.14 1,000.5 v2.0 a.b 1.a a.1 x:y 12:30 a..b": "3.14 1,000.5 v2.0 a.b 1 a a 1 x:y 12 30 a b",
