@@ -35,4 +35,6 @@ def term_positions(documents: DataFrame, terms: str, keep: Sequence[str] = ()) -
     listed = _with_run_bounds(documents.selectExpr(*keep, placed), ".term")
     runs = """transform(slice(_bounds, 2, size(_bounds)), (bound, run) -> struct(
         _sorted[bound - 1].term, transform(sequence(_bounds[run], bound - 1), place -> _sorted[place].position)))"""
-    return listed.selectExpr(*keep, "size(_sorted) AS length", f"inline({runs}) AS (term, positions)")
+    # The length is taken first; next to the generator it would make every output row carry the whole list.
+    measured = listed.withColumn("length", F.size("_sorted"))
+    return measured.selectExpr(*keep, "length", f"inline({runs}) AS (term, positions)")

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import groupby
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.functions.text import WORD_CHARACTER, WORD_END, WORD_START, find_all
@@ -23,7 +24,10 @@ from forumpulse.session import BROADCAST_BYTES
 _PATTERN_BYTES = 1 << 20
 
 # Names and texts are cut into whole words and single other characters; mentions begin and end at cuts.
-_PIECE = f"(?s){WORD_CHARACTER}+|."
+_PIECE = f"(?s:{WORD_CHARACTER}++|.)"
+# First characters from this code point on are not told apart, which keeps their list short.
+_BEYOND_LATIN = 256
+_NOTHING = "(?!)"
 
 
 def _any_of(names: Sequence[str]) -> str:
@@ -37,6 +41,15 @@ def _any_of(names: Sequence[str]) -> str:
     return f"{re.escape(shared)}(?:{'|'.join(branches)}){optional}"
 
 
+def _located(documents: DataFrame, key: str, text: str, pattern: str, values: Column) -> DataFrame:
+    """One row per match of a pattern: its ``place``, its ``end_char``, and its ``value`` from a parallel list."""
+    # A stretch runs from the end of one match to the end of the next.
+    stretches = F.transform(find_all(text, rf"(?s)\G.*?{pattern}"), lambda stretch: F.length(stretch))
+    found = F.arrays_zip(values.alias("value"), stretches.alias("stretch"))
+    rows = documents.select(key, F.posexplode(found).alias("place", "match")).select(key, "place", "match.*")
+    return rows.withColumn("end_char", F.sum("stretch").over(Window.partitionBy(key).orderBy("place")))
+
+
 class Gazetteer:
     """A table of ``entity_id``, ``entity`` and ``entity_type``, ready to be searched for.
 
@@ -50,58 +63,66 @@ class Gazetteer:
         self._pattern = None
         if size_in_bytes(self._names) <= min(_PATTERN_BYTES, BROADCAST_BYTES.of(table.sparkSession)):
             names = sorted(self._names.toArrow()["entity"].to_pylist())
-            self._pattern = WORD_START + _any_of(names) + WORD_END if names else "(?!)"
+            self._pattern = WORD_START + _any_of(names) + WORD_END if names else _NOTHING
 
     def with_entities(self, documents: DataFrame, key: str, text: str) -> DataFrame:
         """Add ``entities``, the names mentioned in each document, in order and with repeats."""
         if self._pattern:
             return documents.withColumn("entities", find_all(text, self._pattern))
-        found = documents.join(self._joined_mentions(documents, key, text), key, "left")
-        return found.select(*documents.columns, F.expr("coalesce(mentions.entity, array()) AS entities"))
+        in_order = F.expr("sort_array(collect_list(struct(place, entity))).entity AS entities")
+        found = documents.join(self._joined_mentions(documents, key, text).groupBy(key).agg(in_order), key, "left")
+        return found.select(*documents.columns, F.expr("coalesce(entities, array()) AS entities"))
 
     def mentions(self, documents: DataFrame, key: str, text: str) -> DataFrame:
         """One row per mention: the key, ``mention_no``, ``start_char``, ``entity`` and ``entity_type``."""
-        if self._pattern:
-            located = self._matched_mentions(documents, key, text)
-        else:
-            listed = self._joined_mentions(documents, key, text)
-            located = listed.selectExpr(key, "posexplode(mentions) AS (place, m)").select(key, "place", "m.*")
+        located = (self._matched_mentions if self._pattern else self._joined_mentions)(documents, key, text)
         types = first_per_key(self._listed, ["entity"], "entity_id").drop("entity_id")
         return lookup(located, types, ["entity"]).selectExpr(
             key, "place + 1 AS mention_no", "CAST(start_char AS int) AS start_char", "entity", "entity_type"
         )
 
     def _matched_mentions(self, documents: DataFrame, key: str, text: str) -> DataFrame:
-        # A stretch runs from the end of one mention to the end of the next.
-        stretches = F.transform(find_all(text, rf"(?s)\G.*?{self._pattern}"), lambda stretch: F.length(stretch))
-        found = F.arrays_zip(find_all(text, self._pattern).alias("entity"), stretches.alias("stretch"))
-        rows = documents.select(key, F.posexplode(found).alias("place", "m")).select(key, "place", "m.*")
-        end_char = F.sum("stretch").over(Window.partitionBy(key).orderBy("place"))
-        return rows.select(key, "place", "entity", (end_char - F.length("entity")).alias("start_char"))
+        matches = _located(documents, key, text, self._pattern, find_all(text, self._pattern))
+        return matches.selectExpr(key, "place", "value AS entity", "end_char - length(value) AS start_char")
 
     def _joined_mentions(self, documents: DataFrame, key: str, text: str) -> DataFrame:
-        """The key and the list of ``mentions`` of each document that has any."""
         occurrences = lookup(self._candidates(documents, key, text), self._names, ["entity"], "left_semi")
-        leftmost_longest = F.expr("sort_array(collect_list(struct(start_char, -length(entity), entity)))")
+        leftmost_longest = Window.partitionBy(key).orderBy("start_char", -F.length("entity"))
+        earlier = leftmost_longest.rowsBetween(Window.unboundedPreceding, -1)
+        covered = F.max(F.col("start_char") + F.length("entity")).over(earlier)
+        # Only occurrences that overlap compete, so each such cluster is settled on its own.
         without_overlaps = """
             aggregate(found, slice(found, 1, 1), (kept, next) ->
                 if(next.start_char >= element_at(kept, -1).start_char + length(element_at(kept, -1).entity),
                    concat(kept, array(next)), kept))"""
-        per_document = occurrences.groupBy(key).agg(leftmost_longest.alias("found"))
-        return per_document.selectExpr(key, f"{without_overlaps} AS mentions")
+        return (
+            occurrences.withColumn("stands_apart", F.col("start_char") >= covered)
+            .withColumn("cluster", F.count_if("stands_apart").over(leftmost_longest))
+            .groupBy(key, "cluster")
+            .agg(F.expr("sort_array(collect_list(struct(start_char, -length(entity), entity))) AS found"))
+            .selectExpr(key, f"inline({without_overlaps})")
+            .select(key, (F.row_number().over(leftmost_longest) - 1).alias("place"), "entity", "start_char")
+        )
+
+    @cached_property
+    def _outline(self) -> tuple[str, list[int]]:
+        """A pattern for the characters with which names begin, and the numbers of pieces that they have."""
+        initials, sizes = self._names.agg(
+            F.collect_set(F.least(F.ascii("entity"), F.lit(_BEYOND_LATIN))),
+            F.collect_set(F.size(find_all("entity", _PIECE))),
+        ).first()
+        listed = "".join(rf"\x{{{code:X}}}" for code in sorted(initials))
+        others = r"-\x{10FFFF}" if _BEYOND_LATIN in initials else ""
+        return (f"[{listed}{others}]", sizes) if sizes else (_NOTHING, [0])
 
     def _candidates(self, documents: DataFrame, key: str, text: str) -> DataFrame:
-        """Every free-standing sequence of as many pieces as some name has, with its ``start_char``."""
-        sizes = self._names.agg(F.collect_set(F.size(find_all("entity", _PIECE)))).first()[0]
-        is_word = F.transform("pieces", lambda piece: piece.rlike(WORD_CHARACTER))
-        cut = documents.select(key, find_all(text, _PIECE).alias("pieces")).withColumn("is_word", is_word)
-        free_standing = """n -> at + n <= size(pieces)
-            AND get(is_word, at - 1) IS NOT TRUE AND get(is_word, at + n) IS NOT TRUE"""
-        joined = "n -> array_join(transform(sequence(at, at + n - 1), next -> pieces[next]), '')"
-        starts = f"""transform(pieces, (piece, at) ->
-            struct(length(piece) AS width, transform(filter(sizes, {free_standing}), {joined}) AS texts))"""
-        sized = cut.withColumn("sizes", F.lit(sizes).cast("array<int>"))
-        sequences = sized.selectExpr(key, f"posexplode({starts}) AS (place, start)").select(key, "place", "start.*")
-        start_char = F.sum("width").over(Window.partitionBy(key).orderBy("place")) - F.col("width")
-        located = sequences.withColumn("start_char", start_char)
-        return located.select(key, "start_char", F.explode("texts").alias("entity"))
+        """Every free-standing piece sequence that is outlined like some name, with its ``start_char``."""
+        initial, sizes = self._outline
+        ahead = f"{WORD_START}(?={initial})(?=({_PIECE}{{1,{max(sizes) + 1}}})){initial}"
+        starts = _located(documents, key, text, WORD_START + initial, F.regexp_extract_all(text, F.lit(ahead), 1))
+        return (
+            starts.withColumn("pieces", find_all("value", _PIECE))
+            .withColumn("taken", F.explode(F.lit(sizes)))
+            .where(F.expr("taken <= size(pieces)") & ~F.expr("nvl(get(pieces, taken), '')").rlike(WORD_CHARACTER))
+            .selectExpr(key, "end_char - 1 AS start_char", "array_join(slice(pieces, 1, taken), '') AS entity")
+        )

@@ -98,11 +98,10 @@ def bm25_scores(
 
     # The one pass over the texts yields the wanted tokens' counts and, without ids, a histogram of lengths.
     document = ["id", *keep]
-    held = field_tokens(documents, fields, document, analyzer).select(
-        *document,
-        "field",
-        F.size("tokens").alias("length"),
-        F.explode(F.array_append("tokens", WHOLE_DOCUMENT)).alias("token"),
+    held = (
+        field_tokens(documents, fields, document, analyzer)
+        .withColumn("length", F.size("tokens"))
+        .select(*document, "field", "length", F.explode(F.array_append("tokens", WHOLE_DOCUMENT)).alias("token"))
     )
     of_hits = [F.when(F.col("token") != WHOLE_DOCUMENT, F.col(name)).alias(name) for name in document]
     counts = materialize(
