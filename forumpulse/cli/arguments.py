@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 import forumpulse
 from forumpulse.cli import commands
@@ -30,6 +30,11 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _result_options(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("result")
     group.add_argument("--output", metavar="FOLDER", help="write the result to this new folder instead of showing it")
@@ -73,9 +78,7 @@ def _ingest_options(parser: ArgumentParser) -> None:
 def _restart_options(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("restart")
     group.add_argument("--run", type=int, default=1, help="the same number resumes; a higher one starts from offsets")
-    group.add_argument(
-        "--downtime", nargs=2, type=datetime.fromisoformat, metavar=("SINCE", "UNTIL"), help="ISO times with a zone"
-    )
+    group.add_argument("--downtime", nargs=2, type=_instant, metavar=("SINCE", "UNTIL"), help="to backfill one page of")
     parser.add_argument("--kafka-servers", metavar="HOSTS", help="also send the records to these brokers")
 
 
@@ -120,6 +123,25 @@ def _entity_options(parser: ArgumentParser) -> None:
     group.add_argument("--spacy-model", metavar="NAME", help="a spaCy pipeline that is installed on the executors")
 
 
+def _index_options(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("indexes")
+    for kind in KINDS:
+        group.add_argument(f"--{kind}-index", metavar="FOLDER", help=f"the target of index-{kind}")
+
+
+def _question_options(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("search")
+    group.add_argument("--query", metavar="WORDS", help="a document must hold at least one of them")
+    group.add_argument("--subreddit", metavar="NAME", help="spelled exactly")
+    group.add_argument("--since", type=_instant, metavar="TIME", help="ISO 8601; without an offset it is UTC")
+    group.add_argument("--until", type=_instant, metavar="TIME", help="not included")
+
+
+def _relevance_options(parser: ArgumentParser) -> None:
+    parser.add_argument("kind", choices=KINDS)
+    parser.add_argument("--analyzer", choices=commands.ANALYZERS, default="plain")
+
+
 def _tail_options(parser: ArgumentParser) -> None:
     parser.add_argument("topics", type=_pair, nargs="+", metavar="NAME=FOLDER")
     parser.add_argument("--start", choices=(EARLIEST, LATEST), default=LATEST)
@@ -136,6 +158,9 @@ _COMMANDS = {
     commands.index_comments: (_topic_options, _stream_options, _indexer_options, _model_options, _entity_options),
     commands.index_posts: (_topic_options, _stream_options, _indexer_options),
     commands.chain: (_feed_options, _stream_options, _ingest_options, _model_options, _entity_options, _result_options),
+    commands.trends: (_index_options, _result_options),
+    commands.search: (_relevance_options, _index_options, _question_options, _result_options),
+    commands.dashboard: (_index_options, _question_options, _result_options),
     commands.panel: (_panel_options, _feed_options, _stream_options, _model_options, _result_options),
     commands.term_totals: (_topic_options, _stream_options, _result_options),
     commands.tail: (_tail_options, _stream_options, _result_options),

@@ -7,21 +7,26 @@ from argparse import Namespace
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumpulse.files import Location
+from forumpulse.functions.english import english_stems
+from forumpulse.functions.text import tokens
+from forumpulse.functions.unicode_words import unicode_words
 from forumpulse.model.classifier import TextClassifier
 from forumpulse.model.recognisers import spacy_entities
 from forumpulse.model.training import fit, fit_once
-from forumpulse.operators import subscriptions
+from forumpulse.operators import dashboards, subscriptions
 from forumpulse.operators.gazetteer import Gazetteer
+from forumpulse.operators.search import SEARCHED_FIELDS
 from forumpulse.plans import catalog
-from forumpulse.schemas import COMMENTS, FEEDS, KINDS, POSTS, RECORD, Schema
+from forumpulse.schemas import COMMENTS, FEEDS, KINDS, POSTS, RECORD, TABLES, Schema
 from forumpulse.sinks import mirrors
 from forumpulse.sources.folders import EARLIEST, FORMAT_OPTIONS, LATEST, FolderSource
 from forumpulse.sources.kafka import KafkaSource
 from forumpulse.sources.tables import both_kinds, read_table_at
 from forumpulse.sources.training_files import csv_examples, keyed_examples
-from forumpulse.streaming.chain import TrendingChain
+from forumpulse.streaming.chain import TrendingChain, daily_trends
 from forumpulse.streaming.counts import ActivitySpikes, HourlyCounts, PredictionHistogram
 from forumpulse.streaming.indexing import CommentIndexer, ConsumerOptions, EntityFinder, PostIndexer
 from forumpulse.streaming.ingest import Downtime, FeedIngest, IngestOptions
@@ -40,6 +45,7 @@ _COMMENT_PANELS = {
     "daily-terms": DailyHeavyTerms,
 }
 PANELS = (*_COMMENT_PANELS, "predictions", "early-comments", "fresh-deliveries")
+ANALYZERS = {"plain": tokens, "unicode": unicode_words, "english": english_stems}
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
@@ -87,6 +93,26 @@ def chain(spark: SparkSession, options: Namespace) -> None:
     _present(job.read(), options)
 
 
+def trends(spark: SparkSession, options: Namespace) -> None:
+    """Ask both indexes for each day's trending words and entities."""
+    top = daily_trends(_index(spark, options, COMMENTS).read(), _index(spark, options, POSTS).read())
+    _present(top.orderBy(F.desc("day"), "field", "rank"), options)
+
+
+def search(spark: SparkSession, options: Namespace) -> None:
+    """Ask an index for the documents that are most relevant to some words."""
+    documents, fields = _index(spark, options, options.kind).documents(), SEARCHED_FIELDS[options.kind]
+    best = dashboards.result_lists(documents, fields, _asked(spark, options), options.rows, ANALYZERS[options.analyzer])
+    listed = best.select("id", "rank", "score").join(documents, "id").orderBy("rank")
+    _present(listed.select(*dict.fromkeys(["rank", "score", "id", "created_local", "subreddit", *fields])), options)
+
+
+def dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Ask the comment index for the total, timeline, and top subreddits, authors and words of a search."""
+    panels = dashboards.panels(_index(spark, options, COMMENTS).documents(), _asked(spark, options))
+    _present(panels.drop("search_id").orderBy("panel", F.desc("hits"), "bucket"), options)
+
+
 def panel(spark: SparkSession, options: Namespace) -> None:
     """Keep one live dashboard panel current from the feeds."""
 
@@ -140,10 +166,14 @@ def _present(result: DataFrame, options: Namespace) -> None:
         result.show(options.rows, truncate=60)
 
 
-def _landing(spark: SparkSession, options: Namespace, path: str, schema: Schema) -> FolderSource:
+def _existing(spark: SparkSession, path: str) -> str:
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"there is no folder {path}")
-    return FolderSource(spark, path, schema, options.input_format, options.batch_limit)
+    return path
+
+
+def _landing(spark: SparkSession, options: Namespace, path: str, schema: Schema) -> FolderSource:
+    return FolderSource(spark, _existing(spark, path), schema, options.input_format, options.batch_limit)
 
 
 def _feed(spark: SparkSession, options: Namespace, kind: str) -> FolderSource:
@@ -151,7 +181,10 @@ def _feed(spark: SparkSession, options: Namespace, kind: str) -> FolderSource:
 
 
 def _feeds(spark: SparkSession, options: Namespace) -> dict[str, FolderSource]:
-    return {kind: _feed(spark, options, kind) for kind in KINDS}
+    feeds = {kind: _feed(spark, options, kind) for kind in KINDS if getattr(options, f"{kind}_from")}
+    if not feeds:
+        raise ValueError("both source lists are empty, so there is nothing to ingest")
+    return feeds
 
 
 def _topic(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -161,6 +194,21 @@ def _topic(spark: SparkSession, options: Namespace) -> DataFrame:
     return _landing(spark, options, options.source, RECORD).attach(options.target, options.start or EARLIEST)
 
 
+def _index(spark: SparkSession, options: Namespace, kind: str) -> CommentIndexer | PostIndexer:
+    folder = _required(options, f"{kind}_index")
+    # Opening an index creates it if absent, which a question must not do.
+    _existing(spark, f"{folder}/documents")
+    return CommentIndexer(spark, folder) if kind == COMMENTS else PostIndexer(spark, folder)
+
+
+def _asked(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The search on the command line, as a table of saved searches."""
+    values = (0, options.query, options.subreddit, options.since, options.until)
+    columns = zip(TABLES["saved_searches"].items(), values, strict=True)
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select([F.lit(value).cast(sql_type).alias(name) for (name, sql_type), value in columns])
+
+
 def _source_lists(spark: SparkSession, options: Namespace) -> DataFrame:
     return subscriptions.from_lists(spark, options.comments_from, options.posts_from)
 

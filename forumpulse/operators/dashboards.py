@@ -6,22 +6,25 @@ A search may name one ``subreddit``, spelled exactly, and a time range from ``fr
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.functions.text import distinct_tokens
+from forumpulse.functions.text import distinct_tokens, tokens
 from forumpulse.functions.times import HOUR, ceiling_seconds, floor_divide, utc_day
 from forumpulse.operators.joins import lookup
 from forumpulse.operators.ranking import PANEL_SIZE, top_per_group
-from forumpulse.operators.search import WHOLE_DOCUMENT, bm25_scores, score_level
+from forumpulse.operators.search import WHOLE_DOCUMENT, Analyzer, bm25_scores, by_best_field
 from forumpulse.scratch import materialize
 
 TERM_PANELS = ("subreddit", "author", "body")
 
 _FAR_AWAY_SECONDS = 1 << 62
 _ANY_SUBREDDIT = "*"
-_FILTERS = ("search_id", "subreddit AS only_in", "since", "until")
-_PASSES_FILTERS = "(only_in IS NULL OR only_in = subreddit) AND since <= created_utc AND created_utc < until"
+_FILTERS = ("search_id", "subreddit AS only_in", "nvl(from_ts, to_ts) IS NULL AS any_time", "since", "until")
+_PASSES_FILTERS = """(only_in IS NULL OR only_in = subreddit)
+    AND (any_time OR (since <= created_utc AND created_utc < until))"""
 
 
 def _with_bounds(searches: DataFrame) -> DataFrame:
@@ -88,11 +91,17 @@ def range_hits(comments: DataFrame, searches: DataFrame, size: int = PANEL_SIZE)
     )
 
 
-def result_lists(comments: DataFrame, searches: DataFrame, size: int = PANEL_SIZE) -> DataFrame:
-    """Each search's most relevant comments among those that pass its filters. Filters do not change a ``score``."""
-    scores = bm25_scores(comments, ["body"], searches, keep=["subreddit", "created_utc"])
+def result_lists(
+    documents: DataFrame,
+    fields: Sequence[str],
+    searches: DataFrame,
+    size: int = PANEL_SIZE,
+    analyzer: Analyzer = tokens,
+) -> DataFrame:
+    """Each search's most relevant documents among those that pass its filters. Filters do not change a ``score``."""
+    scores = bm25_scores(documents, fields, searches, analyzer, keep=["subreddit", "created_utc"])
     passing = lookup(scores, _with_bounds(searches).selectExpr(*_FILTERS), ["search_id"]).where(_PASSES_FILTERS)
-    return top_per_group(passing.select(scores.columns), ["search_id"], [score_level().desc(), "id"], size)
+    return by_best_field(passing.select(scores.columns), fields, size)
 
 
 def _filtered_matches(comments: DataFrame, searches: DataFrame) -> DataFrame:

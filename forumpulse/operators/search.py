@@ -15,6 +15,7 @@ from forumpulse.functions.text import tokens
 from forumpulse.operators.bags import term_positions
 from forumpulse.operators.joins import lookup
 from forumpulse.operators.ranking import PANEL_SIZE, top_per_group
+from forumpulse.schemas import COMMENTS, POSTS
 from forumpulse.scratch import materialize
 
 # Turns a text column into its list of tokens.
@@ -23,9 +24,12 @@ Analyzer = Callable[[Column | str], Column]
 # BM25's usual term-frequency saturation and length normalisation.
 K1 = 1.2
 B = 0.75
-
+# Scores that agree to this many decimals are tied, whatever order they were summed in.
 _SCORE_DECIMALS = 6
 
+# The fields in which a search looks.
+SEARCHED_FIELDS = {COMMENTS: ("body",), POSTS: ("title", "url", "subreddit", "id")}
+
 # No analyzer yields an empty token, so it can stand for a document as a whole.
 WHOLE_DOCUMENT = ""
 
@@ -80,11 +84,6 @@ def phrase_matches(documents: DataFrame, field: str, searches: DataFrame, analyz
     )
 
 
-def score_level() -> Column:
-    """What to rank by: scores that agree to a few decimals are tied, whatever order they were summed in."""
-    return F.round("score", _SCORE_DECIMALS)
-
-
 def bm25_scores(
     documents: DataFrame,
     fields: Sequence[str],
@@ -128,6 +127,17 @@ def bm25_scores(
     return weighted.groupBy("search_id", *document, "field").agg(score.alias("score"))
 
 
+def by_best_field(scores: DataFrame, fields: Sequence[str], size: int = PANEL_SIZE) -> DataFrame:
+    """Rank each search's documents by the ``score`` of their best ``field``; the first field wins ties."""
+    level = F.round("score", _SCORE_DECIMALS)
+    if len(fields) > 1:
+        hit = scores.drop("field", "score").columns
+        preference = F.struct(level, -F.array_position(F.lit(list(fields)), F.col("field")))
+        best = scores.groupBy(*hit).agg(F.max_by(F.struct("field", "score"), preference).alias("best"))
+        scores = best.select(*hit, "best.*")
+    return top_per_group(scores, ["search_id"], [level.desc(), "id"], size)
+
+
 def most_relevant(
     documents: DataFrame,
     fields: Sequence[str],
@@ -135,11 +145,5 @@ def most_relevant(
     size: int = PANEL_SIZE,
     analyzer: Analyzer = tokens,
 ) -> DataFrame:
-    """Each search's best documents by the ``score`` of their best ``field``; the first field wins ties."""
-    scores = bm25_scores(documents, fields, searches, analyzer)
-    level = score_level()
-    if len(fields) > 1:
-        preference = F.struct(level, -F.array_position(F.lit(list(fields)), F.col("field")))
-        best = scores.groupBy("search_id", "id").agg(F.max_by(F.struct("field", "score"), preference).alias("best"))
-        scores = best.select("search_id", "id", "best.*")
-    return top_per_group(scores, ["search_id"], [level.desc(), "id"], size)
+    """Each search's best documents, with their ``rank``, best ``field`` and its ``score``."""
+    return by_best_field(bm25_scores(documents, fields, searches, analyzer), fields, size)

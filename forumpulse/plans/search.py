@@ -46,7 +46,7 @@ def english_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant comments within each saved search's subreddit and time range."""
     comments = read_comments(spark, data_dir, "subreddit", "created_utc", "body")
-    return dashboards.result_lists(comments, _searches(spark, data_dir)).selectExpr(
+    return dashboards.result_lists(comments, ["body"], _searches(spark, data_dir)).selectExpr(
         "search_id", "rank", "id", "subreddit", "timestamp_seconds(created_utc) AS created_utc", "score"
     )
 
@@ -54,7 +54,7 @@ def filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_search_best_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant posts for each saved search, each judged by its best field."""
     posts = read_items(spark, data_dir, POSTS, "title", "url", "subreddit")
-    best = search.most_relevant(posts, ["title", "url", "subreddit", "id"], _searches(spark, data_dir))
+    best = search.most_relevant(posts, search.SEARCHED_FIELDS[POSTS], _searches(spark, data_dir))
     return best.selectExpr("search_id", "rank", "id", "field AS best_field", "score")
 
 

@@ -71,7 +71,8 @@ class FolderSource:
         return rows.repartition(self.tasks_per_batch, rows.columns[0]) if (self.tasks_per_batch or 1) > 1 else rows
 
     def _files(self) -> DataFrame:
-        reader = self.spark.readStream.options(**self._options())
+        # Spark would skip a file that lands with a date more than a week before the newest one's.
+        reader = self.spark.readStream.options(**self._options(), maxFileAge="36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(self.path, self.file_format, ddl(self.schema))

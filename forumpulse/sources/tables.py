@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +39,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table_at(spark, table_path(data_dir, table), table)
 
 
-def both_kinds(rows_of: Callable[[str], DataFrame], label: str = "kind") -> DataFrame:
+def both_kinds(rows_of: Callable[[str], DataFrame], label: str = "kind", kinds: Iterable[str] = KINDS) -> DataFrame:
     """The rows for comments and for posts together, told apart by a first column ``label``."""
-    labelled = [rows_of(kind).select(F.lit(kind).alias(label), "*") for kind in KINDS]
+    labelled = [rows_of(kind).select(F.lit(kind).alias(label), "*") for kind in kinds]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
 
 

@@ -98,6 +98,11 @@ class _Indexer(TopicConsumer):
     def read(self) -> DataFrame:
         return self.index.read()
 
+    def documents(self) -> DataFrame:
+        """The index as the operators take it: with a unique ``id``, and ``created_utc`` in epoch seconds."""
+        keyed = self.read().withColumns({"id": F.col("doc_id"), "created_utc": F.unix_seconds("created_utc")})
+        return keyed.drop("doc_id")
+
     def _accept(self, documents: DataFrame, number: int) -> None:
         times = {
             "created_utc": F.timestamp_seconds("created_utc"),

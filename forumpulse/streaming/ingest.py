@@ -118,12 +118,13 @@ class FeedIngest:
         downtime: Downtime | None = None,
         mirrors: Sequence[Mirror] = (),
     ) -> list[Stage]:
-        """The job for one run, given each kind's feed and the subscriptions."""
+        """The job for one run, given the subscriptions and the feed of one kind or both."""
         run_folder = self._folder_of(run)
-        landed = both_kinds(lambda kind: feeds[kind].snapshot())
+        landed = both_kinds(lambda kind: feeds[kind].snapshot(), kinds=feeds)
         subscriptions.warn_about(subscriptions.unreadable_names(source_lists, landed))
 
-        stream = both_kinds(lambda kind: records.envelopes(feeds[kind].stream(), kind, self.options.partitions))
+        partitions = self.options.partitions
+        stream = both_kinds(lambda kind: records.envelopes(feeds[kind].stream(), kind, partitions), kinds=feeds)
         if downtime:
             page = self._pinned(run_folder / "backfill", self._backfill_page(landed, source_lists, downtime))
             stream = lookup(stream, page, ["kind", "record_no"], "left").fillna({"backfilled": False})

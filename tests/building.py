@@ -24,6 +24,8 @@ from forumpulse.streaming.stages import Stage, drain
 
 # 2024-10-21 00:00 UTC.
 START = 1_729_468_800
+# On inputs this small, the JVM's optimising compiler would take more CPU time than the jobs do.
+SHORT_JOB_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def instant(seconds: float) -> datetime:

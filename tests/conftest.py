@@ -6,7 +6,7 @@ import pytest
 
 from forumpulse.session import BROADCAST_BYTES, HOT_KEY_ROWS, REPLAY_BATCHES, build_session, overridden
 from tests.awkward_data import awkward_tables
-from tests.building import write_data_folder
+from tests.building import SHORT_JOB_JVM_OPTIONS, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,7 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": SHORT_JOB_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

@@ -115,6 +115,30 @@ def test_chain_reports_what_is_trending(awkward_dir, tmp_path, feeds, training_f
     ]
 
 
+def test_indexes_answer_questions(spark, tmp_path):
+    topics = {
+        COMMENTS: [
+            comment_payload("Cats are running"),
+            comment_payload("a cat runs and runs", created_utc=None),
+            comment_payload("dogs run", subreddit="dogs"),
+        ],
+        POSTS: [post_payload("p", title="Dogs"), post_payload(None, url="https://dogs.example", created_utc=START - 1)],
+    }
+    for kind, payloads in topics.items():
+        Landing(spark, tmp_path / kind, RECORD).add(*[record(*numbered) for numbered in enumerate(payloads)])
+        run(f"index-{kind} --source {tmp_path}/{kind} --target {tmp_path}/{kind}-index --once")
+    indexes = " ".join(f"--{kind}-index {tmp_path}/{kind}-index" for kind in topics)
+
+    found = result_of(tmp_path / "1", "search comments --query RUN --analyzer english --subreddit cats", indexes)
+    assert {row["rank"]: row["body"] for row in found} == {1: "a cat runs and runs", 2: "Cats are running"}
+    found = result_of(tmp_path / "2", "search posts --query dogs --until 2024-10-21", indexes)
+    assert [row["url"] for row in found] == ["https://dogs.example"]
+    found = result_of(tmp_path / "3", "dashboard", indexes)
+    assert {row["bucket"]: row["hits"] for row in found if row["panel"] in ("total", "author")} == {"all": 3, "ann": 3}
+    found = result_of(tmp_path / "4", "trends", indexes)
+    assert ("2024-10-21", "title", "dogs") in {(row["day"], row["field"], row["term"]) for row in found}
+
+
 PANEL_TOTALS = {
     "hourly-counts": ("comments", 6),
     "activity-spikes": ("comments", 5),
@@ -148,6 +172,7 @@ def test_topic_consumers(spark, tmp_path, job, command, column, value):
         ("ingest {feeds} --page-limit 0", "at least 1"),
         ("ingest {feeds} --posts-topic comments", "different topics"),
         ("ingest", "--comments-feed is required"),
+        ("ingest --comments-from '' --posts-from ''", "nothing to ingest"),
         ("index-posts --source {folder}/absent", "there is no folder"),
         ("index-posts --source {folder} --interval 0", "must be positive"),
         ("index-posts --source {folder} --zone Mars/Olympus", "time zone"),

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import csv
 import json
+import os
 
 import pytest
 
@@ -14,7 +15,7 @@ from forumpulse.sources.folders import FolderSource
 from forumpulse.sources.kafka import KafkaSource, from_kafka_rows
 from forumpulse.sources.replay import deliver
 from forumpulse.streaming.stages import Stage, drain
-from tests.building import frame, instant
+from tests.building import START, Landing, frame, instant
 from tests.comparing import tuples_of
 
 CELLS = ['say "hi", ok', "two\nlines", "crlf\r\nkept", "cr\ronly", " NA ", "back\\slash\\"]
@@ -59,6 +60,18 @@ def test_delivered_rows_are_streamed_in_order(spark, tmp_path):
     assert [number for batch in batches for (number,) in batch] == list(range(600))
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
+    landing = Landing(spark, tmp_path / "landing", {"id": "bigint"})
+    found = []
+    stages = [Stage(landing.stream(), lambda rows, _: found.extend(tuples_of(rows)), str(tmp_path / "checkpoint"))]
+    landing.add({"id": 1})
+    drain(stages)
+    landing.add({"id": 2})
+    os.utime(tmp_path / "landing/2.parquet", (START, START))
+    drain(stages)
+    assert found == [(1,), (2,)]
+
+
 def test_feeds_can_land_as_json_lines(spark, tmp_path):
     (tmp_path / "1.json").write_text(json.dumps({"id": "a", "fetched_at": "1970-01-01T01:00:00.250+01:00"}))
     landed = FolderSource(spark, str(tmp_path), FEEDS[COMMENTS], "json").snapshot()

@@ -3,7 +3,6 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
-import pytest
 import regex
 
 from forumpulse.functions import english, text
