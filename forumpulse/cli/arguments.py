@@ -194,3 +194,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(build_session(f"forumpulse {options.command.__name__}"), options)
     except (ValueError, FileExistsError, FileNotFoundError) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
+    except KeyboardInterrupt:
+        parser.exit(130, f"{parser.prog}: stopped\n")

@@ -39,6 +39,9 @@ class Location:
     def size_in_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def file_count(self) -> int:
+        return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
+
     def names(self) -> list[str]:
         """Names of the folder's direct children."""
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path)]

@@ -75,7 +75,7 @@ class BatchLog(_Table):
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows written so far, or those of the given batches."""
-        return self._read([f"batch={number}" for number in (self.batches() if batches is None else batches)])
+        return self.source().snapshot() if batches is None else self._read([f"batch={number}" for number in batches])
 
     def source(self, files_per_batch: int | None = None) -> FolderSource:
         """The table as the input of a further streaming job."""

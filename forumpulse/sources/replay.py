@@ -61,7 +61,7 @@ def replay(
     order, *others = TABLES[table]
     schema = {name: TABLES[table][name] for name in (order, *others) if not columns or name in (order, *columns)}
     stored, history = Location(spark, table_path(data_dir, table)), read_table(spark, data_dir, table)
-    size, files, cores = stored.size_in_bytes(), len(history.inputFiles()), spark.sparkContext.defaultParallelism
+    size, files, cores = stored.size_in_bytes(), stored.file_count(), spark.sparkContext.defaultParallelism
     batches = max(REPLAY_BATCHES.of(spark), math.ceil(size / (cores * _BYTES_PER_CORE)))
 
     if batches == 1 or (files >= batches and (any_order or _is_filed_in_order(history, order))):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -84,8 +85,9 @@ def run_live(stages: Iterable[Stage]) -> None:
     try:
         for stage in stages:
             queries.append(stage.start())
-        while not any(query.awaitTermination(1) for query in queries):
-            continue
+        # Waiting here rather than inside the JVM lets an interrupt from the keyboard get through cleanly.
+        while not any(query.awaitTermination(0.001) for query in queries):
+            time.sleep(1)
     finally:
         for query in queries:
             query.stop()
