@@ -55,11 +55,16 @@ def materialize(rows: DataFrame, replacing: Iterable[DataFrame] = ()) -> DataFra
     rows.write.mode("append").parquet(folder.path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folder_of[stored] = folder
-    for earlier in replacing:
-        _folder_of.pop(earlier).remove()
+    discard(*replacing)
     return stored
 
 
+def discard(*tables: DataFrame) -> None:
+    """Free the storage of results of :func:`materialize` that nothing will read again."""
+    for table in tables:
+        _folder_of.pop(table).remove()
+
+
 @contextmanager
 def short_lived() -> Iterator[None]:
     """Remove the intermediate results that a block writes when it ends, so that a stream does not pile them up."""
