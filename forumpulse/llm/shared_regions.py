@@ -7,13 +7,13 @@ the regions include every occurrence of every shared string, and some text that
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forumpulse.llm.arrays import Batches, Ragged, counting_up, merge_spans, sliced, starts_run
 from forumpulse.llm.corpus import numbered_groups
@@ -23,6 +23,8 @@ _SLICE_BYTES = 4 << 20
 _CHUNK_BYTES = 128 << 10
 _LONGEST_REGION = 64 << 10
 _FINGERPRINTS = "bucket int, hashes array<int>, doc_ids array<bigint>, starts array<int>"
+_FIELDS = ("hashes", "doc_ids", "starts")
+_REGIONS = "doc_id bigint, start bigint, size bigint, content bigint"
 
 
 @dataclass(frozen=True)
@@ -64,9 +66,21 @@ def shared_regions(texts: DataFrame, total_bytes: int, length: int, entries_per_
     selection = Selection(length)
     buckets = 2 * total_bytes // (selection.window + 1) // entries_per_task + 1
     fingerprints = texts.mapInArrow(partial(_deal, selection, buckets), _FINGERPRINTS)
-    hits = numbered_groups(fingerprints, "bucket", buckets).applyInArrow(_match, "doc_id bigint, hits array<bigint>")
-    per_document = hits.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
-    return per_document.mapInArrow(partial(_widen, selection), "doc_id bigint, start bigint, size bigint, content bigint")
+    hits = numbered_groups(fingerprints, "bucket", buckets).applyInArrow(lambda rows: _match(buckets, rows), _FINGERPRINTS)
+    return numbered_groups(hits, "bucket", buckets).applyInArrow(lambda rows: _widen(selection, rows), _REGIONS)
+
+
+def _addressed(buckets: np.ndarray, entries: np.ndarray, fields: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """A row for each bucket, with the :data:`_FIELDS` of the entries that go there."""
+    dealt = np.sort(buckets.view(np.int64) << 32 | entries)
+    buckets, entries = dealt >> 32, dealt & 0xFFFFFFFF
+    offsets = np.append(np.flatnonzero(starts_run(buckets)), len(dealt))
+    lists = [Ragged(values[entries], offsets).to_lists() for values in fields]
+    return pa.record_batch([buckets[offsets[:-1]].astype(np.int32), *lists], ["bucket", *_FIELDS])
+
+
+def _received(bucket: pa.Table) -> list[np.ndarray]:
+    return [Ragged.of_lists(bucket[name]).values for name in _FIELDS]
 
 
 def _in_several_documents(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,37 +110,28 @@ def _deal(selection: Selection, buckets: int, batches: Batches) -> Batches:
         is_shared, witnesses = _in_several_documents(hashes, doc_ids)
         homes = hashes >> 32
         targets = np.append(homes + is_shared * (mix(doc_ids[:1]) >> 32), homes[witnesses]) % np.uint64(buckets)
-        dealt = np.sort(targets.view(np.int64) << 32 | np.append(np.arange(len(hashes)), witnesses))
-        targets, entries = dealt >> 32, dealt & 0xFFFFFFFF
-        offsets = np.append(np.flatnonzero(starts_run(targets)), len(dealt))
-
         fields = [hashes.astype(np.int32), doc_ids, (starts - data.offsets[rows]).astype(np.int32)]
-        lists = [Ragged(values[entries], offsets).to_lists() for values in fields]
-        yield pa.record_batch([targets[offsets[:-1]].astype(np.int32), *lists], ["bucket", "hashes", "doc_ids", "starts"])
+        yield _addressed(targets, np.append(np.arange(len(hashes)), witnesses), fields)
 
 
-def _match(bucket: pa.Table) -> pa.Table:
-    """The shared fingerprints of each document, as start times 2^32 plus hash."""
-    hashes, doc_ids, starts = (Ragged.of_lists(bucket[name]).values for name in ("hashes", "doc_ids", "starts"))
-    is_shared, _ = _in_several_documents(hashes, doc_ids)
-    doc_ids = doc_ids[is_shared]
-    hits = starts[is_shared].astype(np.int64) << 32 | hashes[is_shared].view(np.uint32)
-    firsts = np.flatnonzero(starts_run(doc_ids))
-    return pa.table({"doc_id": doc_ids[firsts], "hits": Ragged(hits, np.append(firsts, len(hits))).to_lists()})
+def _match(buckets: int, fingerprints: pa.Table) -> pa.Table:
+    """Send each shared fingerprint on to the bucket of its document."""
+    hashes, doc_ids, _ = fields = _received(fingerprints)
+    shared = np.flatnonzero(_in_several_documents(hashes, doc_ids)[0])
+    return pa.table(_addressed(mix(doc_ids[shared]) % np.uint64(buckets), shared, fields))
 
 
-def _widen(selection: Selection, batches: Batches) -> Batches:
+def _widen(selection: Selection, hits: pa.Table) -> pa.Table:
     """Unite all the strings around each hit. Long regions are cut, with an overlap that loses no string."""
-    for batch in batches:
-        hits = Ragged.of_lists(batch["hits"])
-        rows, places = hits.spread(np.arange(len(batch))), hits.values >> 32
-        starts = np.maximum(places - selection.window + 1, 0)
-        firsts, ends = merge_spans(rows, starts, places + selection.length)
-        contents = np.minimum.reduceat(hits.values & 0xFFFFFFFF, firsts)
-
-        pieces = (ends - starts[firsts] - selection.length) // _LONGEST_REGION + 1
-        region, number = np.repeat(np.arange(len(firsts)), pieces), counting_up(pieces)
-        start = starts[firsts][region] + number * _LONGEST_REGION
-        size = np.minimum(ends[region] - start, _LONGEST_REGION + selection.length - 1)
-        columns = [batch["doc_id"].take(rows[firsts][region]), start, size, contents[region] + number]
-        yield pa.record_batch(columns, ["doc_id", "start", "size", "content"])
+    hashes, doc_ids, places = _received(hits)
+    order = np.lexsort([places, doc_ids])
+    hashes, doc_ids, places = (values[order].astype(np.int64) for values in (hashes, doc_ids, places))
+    starts = np.maximum(places - selection.window + 1, 0)
+    firsts, ends = merge_spans(np.cumsum(starts_run(doc_ids)), starts, places + selection.length)
+    contents = np.minimum.reduceat(hashes, firsts)
+
+    pieces = (ends - starts[firsts] - selection.length) // _LONGEST_REGION + 1
+    region, number = np.repeat(np.arange(len(firsts)), pieces), counting_up(pieces)
+    start = starts[firsts][region] + number * _LONGEST_REGION
+    size = np.minimum(ends[region] - start, _LONGEST_REGION + selection.length - 1)
+    return pa.table({"doc_id": doc_ids[firsts][region], "start": start, "size": size, "content": contents[region] + number})
