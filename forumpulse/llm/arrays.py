@@ -29,6 +29,11 @@ def counting_up(sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
 
 
+def leading(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For rows of these sizes, end to end: whether each place is among the first ``count`` of its row."""
+    return np.repeat(np.tile([True, False], len(sizes)), np.column_stack([counts, sizes - counts]).ravel())
+
+
 def starts_run(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)

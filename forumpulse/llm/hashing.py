@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forumpulse.llm.arrays import Ragged, counting_up, offsets_of
+from forumpulse.llm.arrays import Ragged, counting_up, leading, offsets_of
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -82,9 +82,7 @@ def shingles(words: Ragged, width: int) -> Ragged:
         rolled[:-shift] += padded[shift:]
 
     counts = np.maximum(sizes - width + 1, np.minimum(sizes, 1))
-    kept_and_skipped = np.column_stack([counts, sizes + width - 1 - counts]).ravel()
-    is_shingle = np.repeat(np.tile([True, False], len(sizes)), kept_and_skipped)
-    return Ragged(mix(rolled[is_shingle]), offsets_of(counts))
+    return Ragged(mix(rolled[leading(counts, sizes + width - 1)]), offsets_of(counts))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:

@@ -11,13 +11,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from forumpulse.llm.arrays import Batches, Ragged, counting_up, merge_spans, offsets_of, starts_run
+from forumpulse.llm.arrays import Batches, Ragged, leading, merge_spans, offsets_of, starts_run
 from forumpulse.llm.hashing import eight_bytes_from
 
 PAIR = np.dtype([("left", "i8"), ("right", "i8")])
 BLOCKS = """block int, doc_ids array<bigint>, starts array<bigint>, sizes array<bigint>, ranks binary,
     sample array<struct<left: bigint, right: bigint>>"""
-REQUESTS = "bucket int, block int, lefts binary, rights binary, repeats binary, first_docs binary"
+REQUESTS = "bucket int, block int, lefts binary, rights binary, notes binary"
 REPLIES = "block int, bucket int, answers binary"
 SPANS = "doc_id bigint, start bigint, end bigint"
 
@@ -27,8 +27,8 @@ _BYTES_AS_RANK = 7
 
 def _pack(values: np.ndarray, width: int, offsets: np.ndarray) -> pa.Array:
     """Binary rows with the ``width`` low bytes of each value."""
-    low_bytes = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width]
-    return Ragged(low_bytes.ravel(), offsets * width).to_bytes()
+    low_bytes = np.ndarray(len(values), f"V{width}", values.astype("<i8"), strides=(8,))
+    return Ragged(low_bytes, offsets).to_bytes()
 
 
 def _unpack(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -37,15 +37,19 @@ def _unpack(column: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def sort_pairs(lefts: np.ndarray, rights: np.ndarray) -> Ragged:
-    """The places of the pairs, in a row for each distinct pair, ascending."""
+    """The places of the pairs, in a row for each distinct pair, ascending.
 
-    def narrowed(values: np.ndarray) -> np.ndarray:
-        fits = values.max(initial=0) < 1 << 32
-        return (values if fits else np.unique(values, return_inverse=True)[1]).view(np.uint64)
-
-    keys = narrowed(lefts) << 32 | narrowed(rights)
-    order = np.argsort(keys)
-    return Ragged(order, np.append(np.flatnonzero(starts_run(keys[order])), len(keys)))
+    This is a radix sort whose digits share a number with their place; numpy sorts numbers much faster than indices.
+    """
+    order = places = np.arange(len(lefts))
+    place_bits = len(places).bit_length()
+    for values in (rights, lefts):
+        for shift in range(0, int(values.max(initial=0)).bit_length(), 64 - place_bits):
+            keys = values[order] >> shift << place_bits | places
+            keys.view(np.uint64).sort()
+            order = order[keys & (1 << place_bits) - 1]
+    is_first = starts_run(lefts[order]) | starts_run(rights[order])
+    return Ragged(order, np.append(np.flatnonzero(is_first), len(order)))
 
 
 def _per_place(groups: Ragged, per_group: np.ndarray) -> np.ndarray:
@@ -99,32 +103,12 @@ class Step:
         """Each block's distinct pairs, cut at the buckets' bounds. However often a block has a pair, it asks once."""
         for batch in blocks:
             for row in range(len(batch)):
-                block = pa.table(batch[row : row + 1])
-                places, lefts, rights = self._pairs(block)
-                groups = sort_pairs(lefts, rights)
-                firsts = groups.values[groups.offsets[:-1]]
-                pairs = np.rec.fromarrays([lefts[firsts], rights[firsts]], PAIR)
-                cuts = np.concatenate([[0], pairs.searchsorted(bounds), [len(pairs)]])
-                buckets = np.flatnonzero(np.diff(cuts))
-                cuts = np.append(cuts[buckets], len(pairs))
-
-                doc_ids, _, sizes = _regions(block)
-                first_docs = groups.reduce(np.repeat(doc_ids, sizes)[places[groups.values]], np.minimum)
-                yield pa.record_batch(
-                    {
-                        "bucket": buckets.astype(np.int32),
-                        "block": pa.repeat(block["block"][0], len(buckets)),
-                        "lefts": _pack(pairs["left"], self.width, cuts),
-                        "rights": _pack(pairs["right"], self.width, cuts),
-                        "repeats": _pack(groups.sizes > 1, 0 if self.is_last else 1, cuts),
-                        "first_docs": _pack(first_docs, 8 if self.is_last else 0, cuts),
-                    }
-                )
+                yield self._requests_of(pa.table(batch[row : row + 1]), bounds)
 
     def rank(self, following: Step, ranks_per_bucket: int, requests: pa.Table) -> pa.Table:
         """Sort a bucket, and answer each pair with its new rank, or with 0 if the corpus has it only once."""
         groups = self._sorted(requests)
-        is_repeated = groups.reduce(1 + _unpack(requests["repeats"], 1)[groups.values]) > 1
+        is_repeated = groups.reduce(1 + _unpack(requests["notes"], 1)[groups.values]) > 1
         if np.count_nonzero(is_repeated) > ranks_per_bucket:
             raise OverflowError(f"a bucket needs more than its {ranks_per_bucket} ranks")
         ranks = (requests["bucket"][0].as_py() * ranks_per_bucket + np.cumsum(is_repeated)) * is_repeated
@@ -141,7 +125,7 @@ class Step:
     def find_first_documents(self, requests: pa.Table) -> pa.Table:
         """Sort a bucket for the last time, and answer each pair with the least document that has it."""
         groups = self._sorted(requests)
-        first_docs = groups.reduce(_unpack(requests["first_docs"], 8)[groups.values], np.minimum)
+        first_docs = groups.reduce(_unpack(requests["notes"], 8)[groups.values], np.minimum)
         return self._replies(requests, _per_place(groups, first_docs), 8)
 
     def later_spans(self, block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -155,7 +139,7 @@ class Step:
         firsts, ends = merge_spans(regions, starts, starts + self.length)
         return pa.table({"doc_id": doc_ids[regions[firsts]], "start": starts[firsts], "end": ends})
 
-    def ranks(self, block: pa.Table) -> np.ndarray:
+    def _ranks(self, block: pa.Table) -> np.ndarray:
         if not self.reads_text:
             return _unpack(block["ranks"], self.width)
         # Adding 1 keeps rank 0 free. It cannot overflow the width, because UTF-8 has no byte 255.
@@ -164,9 +148,9 @@ class Step:
 
     def _pairs(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions that stay in the race, their ranks, and the ranks :attr:`offset` further on."""
-        ranks, sizes = self.ranks(block), _regions(block)[2]
-        has_room = counting_up(sizes) <= np.repeat(sizes - self.depth - self.offset, sizes)
-        places = np.flatnonzero(has_room & (ranks > 0) & (np.roll(ranks, -self.offset) > 0))
+        ranks, sizes = self._ranks(block), _regions(block)[2]
+        has_room, in_race = leading(np.maximum(sizes - self.depth - self.offset + 1, 0), sizes), ranks > 0
+        places = np.flatnonzero(has_room & in_race & np.roll(in_race, -self.offset))
         return places, ranks[places], ranks[places + self.offset]
 
     def _with_ranks(self, block: pa.Table, ranks: pa.Array) -> pa.Table:
@@ -177,6 +161,31 @@ class Step:
         sample = pa.StructArray.from_arrays([lefts[drawn], rights[drawn]], PAIR.names)
         return block.append_column("sample", pa.ListArray.from_arrays([0, len(drawn)], sample))
 
+    def _requests_of(self, block: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
+        """A pair's ``notes`` say whether the block repeats it or, in the last step, which document has it first."""
+        places, lefts, rights = self._pairs(block)
+        groups = sort_pairs(lefts, rights)
+        firsts = groups.values[groups.offsets[:-1]]
+        pairs = np.rec.fromarrays([lefts[firsts], rights[firsts]], PAIR)
+        cuts = np.concatenate([[0], pairs.searchsorted(bounds), [len(pairs)]])
+        buckets = np.flatnonzero(np.diff(cuts))
+        cuts = np.append(cuts[buckets], len(pairs))
+
+        if self.is_last:
+            doc_ids, _, sizes = _regions(block)
+            notes = _pack(groups.reduce(np.repeat(doc_ids, sizes)[places[groups.values]], np.minimum), 8, cuts)
+        else:
+            notes = _pack(groups.sizes > 1, 1, cuts)
+        return pa.record_batch(
+            {
+                "bucket": buckets.astype(np.int32),
+                "block": pa.repeat(block["block"][0], len(buckets)),
+                "lefts": _pack(pairs["left"], self.width, cuts),
+                "rights": _pack(pairs["right"], self.width, cuts),
+                "notes": notes,
+            }
+        )
+
     def _sorted(self, requests: pa.Table) -> Ragged:
         return sort_pairs(_unpack(requests["lefts"], self.width), _unpack(requests["rights"], self.width))
 
