@@ -1,24 +1,21 @@
 """Entity recognition by a statistical model of the user's choice, run inside the executors."""
 
-import re
 import sys
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.functions.text import WORD_CHARACTER
+from forumpulse.functions.text import WORD_CHARACTER, WORD_START, find_all
+from forumpulse.operators.joins import Lookup
+from forumpulse.scratch import materialize
 
 # Gives the names found in each of a batch of texts.
 Recogniser = Callable[[Sequence[str]], Iterable[Sequence[str]]]
 
-# Words are counted in this many hash buckets, which fixes the size of the built-in model.
-_BUCKETS = 1 << 22
-_WORD = re.compile(r"\w+")
+_CAPITALISED = rf"\p{{Lu}}{WORD_CHARACTER}*+"
 
 
 class ModelEntities:
@@ -55,40 +52,43 @@ def spacy_entities(model_name: str) -> ModelEntities:
     return ModelEntities(load)
 
 
-def learn_capitalisation(documents: DataFrame, text: str) -> ModelEntities:
+class NameWords:
+    """Finds the runs of capitalised words, joined by single spaces or hyphens, whose every ``word`` is in a table.
+
+    The table holds lower-case words and may be of any size: texts are joined to it, within the JVM.
+    """
+
+    def __init__(self, words: DataFrame):
+        self._words = Lookup(words, ["word"])
+
+    def with_entities(self, documents: DataFrame, key: str, text: str) -> DataFrame:
+        """Add ``entities``, the names found in each document, in order and with repeats."""
+        runs = find_all(text, f"{WORD_START}{_CAPITALISED}(?:[ -]{_CAPITALISED})*+")
+        # A piece is a word with the character before it, which is a line feed at the start of a run.
+        pieces = find_all(F.concat_ws("\n", F.lit(""), runs), rf"[\n -]{WORD_CHARACTER}++")
+        candidates = documents.select(key, F.posexplode(pieces).alias("place", "piece"))
+        known = self._words.join(candidates.withColumn("word", F.expr("lower(substring(piece, 2))")), "left_semi")
+
+        rejoined = r"""array_join(transform(pieces, (this, at) ->
+            if(get(pieces, at - 1).place = this.place - 1, this.piece, concat('\n', substring(this.piece, 2)))), '')"""
+        in_order = known.groupBy(key).agg(F.expr("sort_array(collect_list(struct(place, piece))) AS pieces"))
+        names = find_all(F.expr(rejoined), r"[^\n]+")
+        return documents.join(in_order, key, "left").select(*documents.columns, names.alias("entities"))
+
+
+def learn_capitalisation(documents: DataFrame, text: str) -> NameWords:
     """A recogniser learned from the texts themselves, for when no trained model is at hand.
 
     After Mikheev, "A knowledge-free method for capitalized word disambiguation" (1999): a word belongs to
     a name if writers mostly capitalise it in the middle of a sentence, where nothing else makes them.
     """
     mid_sentence = F.regexp_extract_all(text, F.lit(rf"(?<=[\p{{L}},;][ -]){WORD_CHARACTER}{{2,}}"), 0)
-    words = documents.select(F.explode(mid_sentence).alias("word"))
-    buckets = (
-        words.groupBy((F.crc32(F.lower("word")) % _BUCKETS).alias("bucket"))
-        .agg(F.avg(F.col("word").rlike(r"^\p{Lu}.*\p{Ll}").cast("int")).alias("capitalised"))
-        .where("capitalised > 0.5")
+    words = (
+        documents.select(F.explode(mid_sentence).alias("written"))
+        .groupBy(F.lower("written").alias("word"))
+        .agg(F.avg(F.col("written").rlike(r"^\p{Lu}.*\p{Ll}").cast("int")).alias("capitalised"))
     )
-    is_name = np.zeros(_BUCKETS, dtype=bool)
-    is_name[buckets.select("bucket").toArrow()["bucket"].to_numpy()] = True
-    packed = np.packbits(is_name)
-
-    def load() -> Recogniser:
-        name_buckets = np.unpackbits(packed).tobytes()
-        return lambda texts: (_name_runs(one, name_buckets) for one in texts)
-
-    return ModelEntities(load)
-
-
-def _name_runs(text: str, name_buckets: bytes) -> list[str]:
-    """The runs of capitalised name words that are joined by single spaces or hyphens."""
-    spans: list[list[int]] = []
-    for word in _WORD.finditer(text):
-        if word[0][0].isupper() and name_buckets[zlib.crc32(word[0].lower().encode()) % _BUCKETS]:
-            if spans and text[spans[-1][1] : word.start()] in (" ", "-"):
-                spans[-1][1] = word.end()
-            else:
-                spans.append([word.start(), word.end()])
-    return [text[start:end] for start, end in spans]
+    return NameWords(materialize(words.where("capitalised > 0.5").select("word")))
 
 
 # Tasks carry these functions with them, so executors need no installed copy of the library.

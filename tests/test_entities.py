@@ -1,10 +1,11 @@
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 import pytest
 
-from forumpulse.model.recognisers import ModelEntities
+from forumpulse.model.recognisers import ModelEntities, learn_capitalisation
 from forumpulse.operators.gazetteer import Gazetteer
 from forumpulse.plans import entities as plans
 from forumpulse.schemas import TABLES
@@ -53,6 +54,15 @@ def test_a_supplied_recogniser_fills_the_words_field(spark, awkward_dir):
         assert found[comment["id"]]["words"] == "(" + ", ".join(expected) + (",)" if len(expected) == 1 else ")")
 
 
+def test_the_learned_recogniser_judges_each_word_by_itself(spark):
+    name = "Avqlis"
+    assert zlib.crc32(name.lower().encode()) % 2**22 == zlib.crc32(b"the") % 2**22
+    texts = [f"we met {name} Oz-Port and the the the end", f"The {name} The Oz, Port.\nOz", "nobody", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "id int, body string")
+    found = learn_capitalisation(documents, "body").with_entities(documents, "id", "body").drop("body")
+    assert tuples_of(found) == [(0, [f"{name} Oz-Port"]), (1, [name, "Oz", "Port", "Oz"]), (2, []), (3, [])]
+
+
 def test_the_learned_recogniser_finds_names_it_was_never_told(spark, sample_dir):
     names = {row["entity"] for row in brute_force.table(sample_dir, "gazetteer")}
     comments, tagged = brute_force.comments(sample_dir), rows_of(plans.entity_model_mentions(spark, sample_dir))
