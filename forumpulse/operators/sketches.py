@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.functions.times import floor_divide, utc_day
 from forumpulse.operators.ranking import top_per_group
-from forumpulse.scratch import materialize
 
 # 2^14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8%.
 HLL_BITS = 14
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2000
-# The frequent-items sketch gets 16,384 slots, and is off by less than 1/4000 of all counts together.
-TRACKED_TERMS = 12_000
-# Sketches are merged in this many groups first, so that no task has to merge one from every task.
-_MERGE_GROUPS = 256
+# A task's summary holds this many terms, and is off by at most that share of all its counts together.
+TRACKED_TERMS = 8000
 
 DAILY_AUTHORS = {"subreddit": "string", "day": "date", "comments": "bigint", "authors": "binary"}
 HEAVY_TERMS = {"term": "string", "credit": "bigint", "estimate": "bigint"}
@@ -80,22 +79,31 @@ def lag_percentiles(items: DataFrame) -> DataFrame:
     return summary.selectExpr("* EXCEPT (p)", "p[0] AS p50_ms", "p[1] AS p95_ms", "p[2] AS p99_ms")
 
 
-def frequent_terms(documents: DataFrame, terms: Column, size: int) -> DataFrame:
-    """The terms in most documents by ``rank`` and ``estimate``. Only sketches are shuffled, never terms."""
-    held = documents.select(F.explode(F.array_distinct(terms)).alias("term"))
-    sketches = (
-        held.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {TRACKED_TERMS}) AS sketch"))
-    )
-    # Grouping by a constant gives no row for no input, where a global aggregate of sketches would fail.
-    merged = sketches.groupBy(F.lit(True)).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_TERMS}) AS sketch"))
-    found = materialize(merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {size})) AS (term, estimate)"))
-    if found.count() < size:
-        # The sketch leaves out terms whose count is within its error. Any terms can fill those places.
-        fillers = held.distinct().limit(size).withColumn("estimate", F.lit(1))
-        found = found.unionByName(fillers).groupBy("term").agg(F.max("estimate").alias("estimate"))
-    return top_per_group(found, [], [F.desc("estimate"), "term"], size)
+def frequent_terms(documents: DataFrame, terms: Column, size: int, capacity: int = TRACKED_TERMS) -> DataFrame:
+    """The terms in most documents by ``rank`` and ``estimate``, which counts only what was really seen.
+
+    Each task keeps one summary of ``capacity`` terms, as :func:`merge_heavy_terms` does. Only those are shuffled.
+    """
+    capacity = max(capacity, size)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = []
+        for batch in batches:
+            values, counts = pc.value_counts(batch["terms"].flatten()).flatten()
+            merged = pa.concat_tables([*summary, pa.table([values, counts, counts], list(HEAVY_TERMS))])
+            summed = merged.group_by("term", use_threads=False).aggregate([("credit", "sum"), ("estimate", "sum")])
+            order = [("credit_sum", "descending"), ("estimate_sum", "descending"), ("term", "ascending")]
+            kept = summed.sort_by(order)[:capacity]
+            toll = kept["credit_sum"][-1] if len(summed) > capacity else 0
+            columns = [kept["term"], pc.subtract(kept["credit_sum"], toll), kept["estimate_sum"]]
+            summary = [pa.table(columns, list(HEAVY_TERMS))]
+        for table in summary:
+            yield from table.drop_columns("credit").to_batches()
+
+    held = documents.select(F.array_distinct(terms).alias("terms"))
+    summaries = held.mapInArrow(summarise, "term string, estimate bigint")
+    estimates = summaries.groupBy("term").agg(F.sum("estimate").alias("estimate"))
+    return top_per_group(estimates, [], [F.desc("estimate"), "term"], size)
 
 
 def merge_heavy_terms(summaries: DataFrame, groups: Sequence[str], capacity: int) -> DataFrame:

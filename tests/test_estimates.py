@@ -60,6 +60,12 @@ def test_top_terms_fill_the_list_when_nearly_all_terms_are_rare(spark):
     assert_close_ranking(rows_of(sketches.frequent_terms(documents, F.col("terms"), 50)), exact, 50, 2000, "term")
 
 
+def test_top_terms_are_counted_ones_even_when_all_counts_are_within_the_error(spark):
+    documents = spark.range(30_000, numPartitions=1).selectExpr("array(string(if(id < 150, id % 50, id))) AS terms")
+    found = rows_of(sketches.frequent_terms(documents, F.col("terms"), 50))
+    assert {row["term"]: row["estimate"] for row in found} == {str(number): 3 for number in range(50)}
+
+
 def test_live_daily_top_terms(spark, data_dir):
     found = grouped(rows_of(live.approx_trending_terms(spark, data_dir)), lambda row: row["day"])
     days = grouped(brute_force.comments(data_dir), day_of)
