@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,12 +19,13 @@ from forumpulse.model.classifier import INTERCEPT_TERM, TextClassifier
 from forumpulse.model.features import tfidf, vocabulary
 from forumpulse.model.problem import MOST_STEPS, TOLERANCE, NotConvergedError, Problem
 from forumpulse.operators.joins import hot_keys, is_common, salted_join
-from forumpulse.scratch import cached, materialize
+from forumpulse.scratch import cached, discard, materialize
 
 # How many (step, change of gradient) pairs the optimizer remembers.
 _MEMORY = 6
 # A step must bring this share of the improvement that its slope promises, or it is halved.
 _SUFFICIENT_DECREASE = 1e-4
+_MOST_HALVINGS = 60
 
 
 def solve(problem: Problem, cs: Sequence[float]) -> list[TextClassifier]:
@@ -36,7 +38,9 @@ def solve(problem: Problem, cs: Sequence[float]) -> list[TextClassifier]:
     )
     with cached(values.repartition("row_no").sortWithinPartitions("row_no")) as by_example:
         features = _Features(by_example, problem)
-        return [_as_classifier(_minimise(_Objective(problem, features, c)), known, problem) for c in cs]
+        models = [_as_classifier(_minimise(_Objective(problem, features, c)), known, problem) for c in cs]
+    discard(values, *features.tables)
+    return models
 
 
 class _Features:
@@ -55,6 +59,7 @@ class _Features:
         self._is_common = is_common(self.unknowns, "rarity")
         self._rare = materialize(values.join(F.broadcast(self.unknowns.where(self._is_common)), "term", "left_anti"))
         self._hot = hot_keys(self._rare, ["term"])
+        self.tables = (self.unknowns, self._rare, self._hot)
 
     def margins(self, weights: DataFrame) -> DataFrame:
         """From the unknowns with a ``weight``: each example's weighted sums, one per class."""
@@ -69,15 +74,23 @@ class _Features:
         return products.groupBy("row_no").agg(F.expr(f"array({sums}) AS margins"))
 
     def pulls(self, outcomes: DataFrame) -> DataFrame:
-        """From each example's ``residuals``: their weighted sum per term and class."""
+        """From each example's ``residuals``: their weighted sum per term and class, with its examples' ``loss``."""
         return (
             self._values.join(outcomes, "row_no")
-            .selectExpr("term", "value", "posexplode(residuals) AS (slot, residual)")
+            .selectExpr("term", "value", "loss", "posexplode(residuals) AS (slot, residual)")
             .groupBy("term", "slot")
-            .agg(F.expr("sum(value * residual) AS pull"))
+            .agg(F.expr("sum(value * residual) AS pull"), F.sum("loss").alias("loss"))
         )
 
 
+class _Evaluated(NamedTuple):
+    """A stored point with its gradient and basis, the objective's value there, and the basis's dot products."""
+
+    point: DataFrame
+    value: float
+    dots: np.ndarray
+
+
 class _Objective:
     """The penalised loss over tables with one row per ``term`` and class ``slot``.
 
@@ -95,9 +108,9 @@ class _Objective:
         start = {"penalised": penalised, "scale": F.pow(curvature, -0.5), "x": F.lit(0.0)}
         return self._features.unknowns.withColumns(start).drop("squares")
 
-    def evaluate(self, point: DataFrame) -> tuple[float, DataFrame]:
-        """The objective's value, and each example's ``residuals``: probability minus truth per class."""
-        outcomes = materialize(
+    def evaluate(self, point: DataFrame, basis: str, size: int) -> _Evaluated:
+        """Write the point with its gradient and a ``basis`` of ``size`` vectors, and take all sums in one more job."""
+        outcomes = (
             self._features.margins(point.withColumn("weight", F.expr("scale * x")))
             .join(self._labels, "row_no")
             .selectExpr("*", "array_max(margins) AS top")
@@ -108,48 +121,46 @@ class _Objective:
                 "transform(margins, (m, slot) -> exp(m - log_total) - int(slot = label)) AS residuals",
             )
         )
-        costs = outcomes.select(self._c * F.col("loss")).union(point.selectExpr("penalised * pow(scale * x, 2) / 2"))
-        return costs.toDF("cost").agg(F.sum("cost")).first()[0], outcomes
-
-    def with_gradient(self, point: DataFrame, outcomes: DataFrame) -> DataFrame:
         gradient = F.col("scale") * (self._c * F.col("pull") + F.expr("penalised * scale * x"))
-        pulled = point.join(self._features.pulls(outcomes), ["term", "slot"])
-        return pulled.withColumn("gradient", gradient).drop("pull")
+        pulled = point.drop("loss").join(self._features.pulls(outcomes), ["term", "slot"])
+        stored = materialize(pulled.withColumn("gradient", gradient).withColumn("basis", F.expr(basis)).drop("pull"))
+
+        # Every example holds the intercept, so the greatest loss of a term is that of all examples.
+        total = f"{self._c!r}D * max(loss) + sum(penalised * pow(scale * x, 2)) / 2"
+        pairs = list(combinations_with_replacement(range(size), 2))
+        value, *sums = stored.selectExpr(total, *[f"sum(basis[{i}] * basis[{j}])" for i, j in pairs]).first()
+        dots = np.empty((size, size))
+        for (i, j), product in zip(pairs, sums, strict=True):
+            dots[i, j] = dots[j, i] = product
+        return _Evaluated(stored, value, dots)
 
 
 def _minimise(objective: _Objective) -> DataFrame:
     """Each row's ``basis`` is its entry of the gradient, then of the latest steps and gradient changes."""
-    point = objective.origin()
-    value, outcomes = objective.evaluate(point)
-    point = materialize(objective.with_gradient(point, outcomes).withColumn("basis", F.array("gradient")))
-    for taken in range(MOST_STEPS):
-        dots = _dot_products(point, 1 + 2 * min(taken, _MEMORY))
-        direction = _descent_direction(dots)
-        while True:
-            promised = -direction @ dots[0]
-            if promised <= TOLERANCE * value:
-                return point
+    basis = f"concat(array(gradient, step, gradient - basis[0]), slice(basis, 2, {2 * _MEMORY - 2}))"
+    here = objective.evaluate(objective.origin(), "array(gradient)", 1)
+    for taken in range(1, MOST_STEPS + 1):
+        direction = _descent_direction(here.dots)
+        for _ in range(_MOST_HALVINGS):
+            promised = -direction @ here.dots[0]
+            if not np.isfinite(promised):
+                raise NotConvergedError("the classifier's gradient is not a number")
+            if promised <= TOLERANCE * here.value:
+                return here.point
             step = " + ".join(f"{factor!r}D * basis[{place}]" for place, factor in enumerate(direction.tolist()))
-            moved = point.withColumn("step", F.expr(step)).withColumn("x", F.expr("x + step"))
-            moved_value, outcomes = objective.evaluate(moved)
-            if value - moved_value >= _SUFFICIENT_DECREASE * promised:
+            moved = here.point.withColumn("step", F.expr(step)).withColumn("x", F.expr("x + step"))
+            there = objective.evaluate(moved, basis, 1 + 2 * min(taken, _MEMORY))
+            if here.value - there.value >= _SUFFICIENT_DECREASE * promised:
                 break
+            discard(there.point)
             direction /= 2
-        basis = f"concat(array(gradient, step, gradient - basis[0]), slice(basis, 2, {2 * _MEMORY - 2}))"
-        moved = objective.with_gradient(moved, outcomes).withColumn("basis", F.expr(basis))
-        point, value = materialize(moved, replacing=[point, outcomes]), moved_value
+        else:
+            raise NotConvergedError("no step along the search direction improves the classifier")
+        discard(here.point)
+        here = there
     raise NotConvergedError(f"the classifier did not converge in {MOST_STEPS} steps")
 
 
-def _dot_products(point: DataFrame, size: int) -> np.ndarray:
-    pairs = list(combinations_with_replacement(range(size), 2))
-    sums = point.selectExpr(*[f"sum(basis[{i}] * basis[{j}])" for i, j in pairs]).first()
-    dots = np.empty((size, size))
-    for (i, j), total in zip(pairs, sums, strict=True):
-        dots[i, j] = dots[j, i] = total
-    return dots
-
-
 def _descent_direction(dots: np.ndarray) -> np.ndarray:
     """The L-BFGS two-loop recursion, on coefficients of the basis instead of whole vectors."""
     direction = -np.eye(len(dots))[0]
@@ -170,4 +181,5 @@ def _as_classifier(point: DataFrame, known: DataFrame, problem: Problem) -> Text
     weights = point.groupBy("term").agg(F.expr(f"array({per_class}) AS weights"))
     intercepts = weights.where(F.col("term") == INTERCEPT_TERM).first().weights
     terms = materialize(known.join(weights, "term").select("term", "idf", "weights"))
+    discard(point)
     return TextClassifier(terms, problem.classes, tuple(intercepts), problem.size)

@@ -21,9 +21,13 @@ def _jumps(pointers: Lookup) -> int:
     return _JUMPS_IF_SMALL if pointers.is_small else 1
 
 
+def _outliving(rows: DataFrame, another_pass: bool) -> DataFrame:
+    """The finished rows of a pass, moved to a table of their own if the next pass is going to free theirs."""
+    return materialize(rows) if another_pass else rows
+
+
 def _with_parent(comments: DataFrame) -> DataFrame:
     """Add ``parent``, the id of the comment replied to; null unless that comment is known."""
-    comments = materialize(comments)
     wanted = F.when(F.col("parent_id").startswith(COMMENT_PREFIX), F.col("parent_id"))
     known = comments.selectExpr(f"concat('{COMMENT_PREFIX}', id) AS parent_id", "id AS parent")
     replies = lookup(comments.where(wanted.isNotNull()), known, ["parent_id"], "left")
@@ -37,6 +41,7 @@ def depths(comments: DataFrame) -> DataFrame:
     cycle if following parents never ends.
     """
     root_status = f"if(startswith(parent_id, '{POST_PREFIX}'), 'attached', 'orphaned')"
+    comments = materialize(comments)
     # A comment has a status as soon as its ancestor is known to be its root.
     pointers = materialize(
         _with_parent(comments).selectExpr(
@@ -44,17 +49,19 @@ def depths(comments: DataFrame) -> DataFrame:
             "coalesce(parent, id) AS ancestor",
             "if(parent IS NULL, 0L, 1L) AS steps",
             f"CASE WHEN parent IS NULL THEN {root_status} END AS status",
-        )
+        ),
+        replacing=[comments],
     )
     settled, climbing = pointers.where("status IS NOT NULL"), pointers.where("status IS NULL")
-    previous, remaining = None, climbing.count()
+    previous, remaining, spent = None, climbing.count(), []
     # In each tree some comment settles in every pass; without progress, only cycles are left.
     while remaining not in (0, previous):
-        moved = materialize(_climb(pointers))
-        settled = settled.unionByName(moved.where("has_moved AND status IS NOT NULL").drop("has_moved"))
-        pointers = moved.drop("has_moved")
+        moved = materialize(_climb(pointers), replacing=spent)
+        pointers, spent = moved.drop("has_moved"), [moved]
         climbing = pointers.where("status IS NULL")
         previous, remaining = remaining, climbing.count()
+        arrived = moved.where("has_moved AND status IS NOT NULL").drop("has_moved")
+        settled = settled.unionByName(_outliving(arrived, another_pass=remaining not in (0, previous)))
 
     rooted = settled.selectExpr("id", "ancestor AS root_id", "CAST(steps AS int) AS depth", "status")
     return rooted.unionByName(climbing.selectExpr("id", "'cycle' AS status"), allowMissingColumns=True)
@@ -83,13 +90,17 @@ def branch_sizes(comments: DataFrame) -> DataFrame:
     cycle, which never run out of ancestors.
     """
     own = ["0L AS replies", "1L AS comments", "0L AS height", "nvl(score, 0) AS score"]
-    totals = materialize(_with_parent(comments).selectExpr("id", "parent AS ancestor", "1L AS reach", *own))
+    comments = materialize(comments)
+    totals = _with_parent(comments).selectExpr("id", "parent AS ancestor", "1L AS reach", *own)
+    totals = materialize(totals, replacing=[comments])
     finished, climbing = totals.where("ancestor IS NULL"), totals.where("ancestor IS NOT NULL")
-    previous, remaining = None, climbing.count()
+    previous, remaining, spent = None, climbing.count(), []
     while remaining not in (0, previous):
-        totals = materialize(_hand_up(climbing))
-        finished, climbing = finished.union(totals.where("ancestor IS NULL")), totals.where("ancestor IS NOT NULL")
+        totals = materialize(_hand_up(climbing), replacing=spent)
+        climbing, spent = totals.where("ancestor IS NOT NULL"), [totals]
         previous, remaining = remaining, climbing.count()
+        arrived = totals.where("ancestor IS NULL")
+        finished = finished.union(_outliving(arrived, another_pass=remaining not in (0, previous)))
 
     return finished.groupBy("id").agg(
         F.sum("replies").alias("replies"),
