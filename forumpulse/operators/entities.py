@@ -63,19 +63,28 @@ class Cooccurrence:
 
     def pairs(self, least_documents: int = 1) -> DataFrame:
         """``entity_a`` before ``entity_b``, with the ``documents`` that mention both and that mention each."""
+        singles = materialize(self.singles())
+        sets = self._sets if least_documents <= 1 else self._among(singles.where(F.col("documents") >= least_documents))
         pairs = (
-            self._sets.selectExpr("*", "posexplode(names) AS (place, entity_a)")
+            sets.selectExpr("*", "posexplode(names) AS (place, entity_a)")
             .withColumn("entity_b", F.expr("explode(slice(names, place + 2, size(names)))"))
             .groupBy(*self._groups, "entity_a", "entity_b")
             .agg(F.sum("documents").alias("documents"))
             .where(F.col("documents") >= least_documents)
         )
-        singles = materialize(self.singles())
         for side in "ab":
             counts = singles.withColumnsRenamed({"entity": f"entity_{side}", "documents": f"documents_{side}"})
             pairs = lookup(pairs, counts, [*self._groups, f"entity_{side}"])
         return pairs
 
+    def _among(self, entities: DataFrame) -> DataFrame:
+        """The sets with only these entities left in them, so that the others are never paired."""
+        digest = F.sha2(F.to_json("names"), 256).alias("set")
+        mentioned = self._sets.where("size(names) > 1").select(*self._groups, "documents", digest, "names")
+        mentioned = mentioned.withColumn("entity", F.explode("names")).drop("names")
+        kept = lookup(mentioned, entities.drop("documents"), [*self._groups, "entity"], "left_semi")
+        return kept.groupBy(*self._groups, "set", "documents").agg(F.expr("sort_array(collect_list(entity)) AS names"))
+
     def total(self) -> int:
         """The number of documents, with or without mentions."""
         return self._sets.agg(F.sum("documents")).first()[0] or 0
