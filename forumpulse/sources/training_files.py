@@ -56,9 +56,15 @@ def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_padded_numbers(name: str, digits: int = 20) -> Column:
+    padded = F.regexp_replace(name, r"\d+", "0" * digits + "$0")
+    return F.regexp_replace(padded, rf"0*(\d{{{digits},}})", "$1")
+
+
 def read_csv_column(spark: SparkSession, path: str, column: str) -> DataFrame:
     """One column of a CSV file, or of a folder of them in name order, with each record's ``position``.
 
+    Numbers within names count by their value, so ``part-100000`` follows ``part-99999``.
     A file with multi-line cells cannot be split, so a large input should come as many files with one header.
     """
     records = spark.read.options(**CSV_DIALECT).csv(path)
@@ -67,7 +73,8 @@ def read_csv_column(spark: SparkSession, path: str, column: str) -> DataFrame:
         records.selectExpr(f"`{column}`", "_metadata.file_path AS file", "monotonically_increasing_id() AS serial")
     )
     files = serial.groupBy("file").agg(F.count("*").alias("records"), F.min("serial").alias("first_serial"))
-    starts = materialize(with_preceding_sum(files, "earlier", F.col("records"), [], ["file"]))
+    files = files.withColumn("place", _with_padded_numbers("file"))
+    starts = materialize(with_preceding_sum(files, "earlier", F.col("records"), [], ["place", "file"]).drop("place"))
     return lookup(serial, starts, ["file"]).select(
         F.expr("earlier + (serial - first_serial) + 1 AS position"), unless_missing(column).alias(column)
     )
