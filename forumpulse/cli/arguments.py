@@ -14,8 +14,9 @@ from forumpulse.operators.subscriptions import EVERYTHING
 from forumpulse.plans import catalog
 from forumpulse.schemas import COMMENTS, KINDS, POSTS
 from forumpulse.session import build_session
+from forumpulse.sinks.search_service import REQUEST_SIZE
 from forumpulse.sources.folders import EARLIEST, FORMAT_OPTIONS, LATEST
-from forumpulse.streaming.indexing import BATCH_SECONDS
+from forumpulse.streaming.indexing import BATCH_SECONDS, ConsumerOptions
 from forumpulse.streaming.ingest import IngestOptions
 
 
@@ -69,9 +70,9 @@ def _ingest_options(parser: ArgumentParser) -> None:
         group.add_argument(f"--{kind}-from", type=_names, default=EVERYTHING, metavar="SUBREDDITS", help=explanation)
         group.add_argument(f"--{kind}-topic", default=defaults.topic_of(kind), metavar="NAME")
     group.add_argument("--partitions", type=int, default=defaults.partitions, help="per topic (default: %(default)s)")
-    group.add_argument(
-        "--page-limit", type=int, default=defaults.page_limit, help="items to backfill per kind (default: %(default)s)"
-    )
+    explanation = "newest items per kind to take of what the feeds hold at a run's start (default: %(default)s)"
+    group.add_argument("--page-limit", type=int, default=defaults.page_limit, help=explanation)
+    group.add_argument("--whole-backlog", action="store_true", help="take all that the feeds hold at the start instead")
     group.add_argument("--offsets", metavar="PARQUET", help="offsets kept elsewhere, to seed a new target with")
 
 
@@ -98,6 +99,16 @@ def _indexer_options(parser: ArgumentParser) -> None:
     group.add_argument("--show", action="store_true", help="print the first documents of each batch")
     group.add_argument("--mirror", metavar="FORMAT", help="also append each batch through this Spark data source")
     group.add_argument("--mirror-option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
+    group.add_argument("--external", metavar="FOLDER", help="also deliver bulk requests to this search service's inbox")
+    group.add_argument("--request-size", type=int, default=REQUEST_SIZE, help="most documents (default: %(default)s)")
+    explanation = "batches between merges of small files (default: %(default)s)"
+    group.add_argument("--merge-every", type=int, default=ConsumerOptions.merge_every, metavar="N", help=explanation)
+
+
+def _chain_options(parser: ArgumentParser) -> None:
+    for add_options in (_feed_options, _stream_options, _ingest_options, _indexer_options):
+        add_options(parser)
+    parser.add_argument("--posts-interval", type=float, metavar="SECONDS", help="if it is to differ from --interval")
 
 
 def _model_options(parser: ArgumentParser) -> None:
@@ -142,6 +153,15 @@ def _relevance_options(parser: ArgumentParser) -> None:
     parser.add_argument("--analyzer", choices=commands.ANALYZERS, default="plain")
 
 
+def _query_options(parser: ArgumentParser) -> None:
+    parser.add_argument("kind", choices=KINDS)
+    parser.add_argument("query", help='such as: kitt* and not author:bot and created_utc>="2024-10-21 06:00:00"')
+
+
+def _dashboard_options(parser: ArgumentParser) -> None:
+    parser.add_argument("name", nargs="?", choices=commands.DASHBOARDS, default=COMMENTS)
+
+
 def _tail_options(parser: ArgumentParser) -> None:
     parser.add_argument("topics", type=_pair, nargs="+", metavar="NAME=FOLDER")
     parser.add_argument("--start", choices=(EARLIEST, LATEST), default=LATEST)
@@ -157,10 +177,12 @@ _COMMANDS = {
     commands.ingest: (_feed_options, _stream_options, _ingest_options, _restart_options),
     commands.index_comments: (_topic_options, _stream_options, _indexer_options, _model_options, _entity_options),
     commands.index_posts: (_topic_options, _stream_options, _indexer_options),
-    commands.chain: (_feed_options, _stream_options, _ingest_options, _model_options, _entity_options, _result_options),
+    commands.chain: (_chain_options, _model_options, _entity_options, _result_options),
     commands.trends: (_index_options, _result_options),
     commands.search: (_relevance_options, _index_options, _question_options, _result_options),
-    commands.dashboard: (_index_options, _question_options, _result_options),
+    commands.find: (_query_options, _index_options, _result_options),
+    commands.merge: (_index_options,),
+    commands.dashboard: (_dashboard_options, _index_options, _question_options, _result_options),
     commands.panel: (_panel_options, _feed_options, _stream_options, _model_options, _result_options),
     commands.term_totals: (_topic_options, _stream_options, _result_options),
     commands.tail: (_tail_options, _stream_options, _result_options),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from argparse import Namespace
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +17,19 @@ from forumpulse.functions.unicode_words import unicode_words
 from forumpulse.model.classifier import TextClassifier
 from forumpulse.model.recognisers import spacy_entities
 from forumpulse.model.training import fit, fit_once
-from forumpulse.operators import dashboards, subscriptions
+from forumpulse.operators import dashboards, query_language, subscriptions
 from forumpulse.operators.gazetteer import Gazetteer
-from forumpulse.operators.search import SEARCHED_FIELDS
 from forumpulse.plans import catalog
 from forumpulse.schemas import COMMENTS, FEEDS, KINDS, POSTS, RECORD, TABLES, Schema
 from forumpulse.sinks import mirrors
+from forumpulse.sinks.search_service import RequestFolder
 from forumpulse.sources.folders import EARLIEST, FORMAT_OPTIONS, LATEST, FolderSource
 from forumpulse.sources.kafka import KafkaSource
 from forumpulse.sources.tables import both_kinds, read_table_at
 from forumpulse.sources.training_files import csv_examples, keyed_examples
 from forumpulse.streaming.chain import TrendingChain, daily_trends
 from forumpulse.streaming.counts import ActivitySpikes, HourlyCounts, PredictionHistogram
-from forumpulse.streaming.indexing import CommentIndexer, ConsumerOptions, EntityFinder, PostIndexer
+from forumpulse.streaming.indexing import CommentIndexer, ConsumerOptions, EntityFinder, Indexer, PostIndexer
 from forumpulse.streaming.ingest import Downtime, FeedIngest, IngestOptions
 from forumpulse.streaming.repeats import RepeatFilter
 from forumpulse.streaming.responses import EarlyComments
@@ -46,6 +47,13 @@ _COMMENT_PANELS = {
 }
 PANELS = (*_COMMENT_PANELS, "predictions", "early-comments", "fresh-deliveries")
 ANALYZERS = {"plain": tokens, "unicode": unicode_words, "english": english_stems}
+# Each dashboard, and the kind of index that it is over.
+DASHBOARDS = {
+    COMMENTS: (dashboards.COMMENT_DASHBOARD, COMMENTS),
+    "importance": (dashboards.IMPORTANCE_DASHBOARD, COMMENTS),
+    POSTS: (dashboards.POST_DASHBOARD, POSTS),
+}
+_TEXT_FIELDS = {COMMENTS: dashboards.IMPORTANCE_DASHBOARD.searched, POSTS: dashboards.POST_DASHBOARD.searched}
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
@@ -73,21 +81,25 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 
 def index_comments(spark: SparkSession, options: Namespace) -> None:
     """Index a topic of comments, with local times, predicted importance and entities."""
-    settings, records = _consumer_options(options), _topic(spark, options)
+    settings, records = _consumer_options(spark, options), _topic(spark, options)
     job = CommentIndexer(spark, options.target, _model(spark, options), _entity_finder(spark, options), settings)
     _run(job.stages(records), options)
 
 
 def index_posts(spark: SparkSession, options: Namespace) -> None:
     """Index a topic of posts."""
-    settings, records = _consumer_options(options), _topic(spark, options)
+    settings, records = _consumer_options(spark, options), _topic(spark, options)
     _run(PostIndexer(spark, options.target, settings).stages(records), options)
 
 
 def chain(spark: SparkSession, options: Namespace) -> None:
     """Run the ingest and both indexers, then report each day's trending words and entities."""
     feeds, settings = _feeds(spark, options), _ingest_options(options)
-    job = TrendingChain(spark, options.target, _model(spark, options), _entity_finder(spark, options), settings)
+    shared = _consumer_options(spark, options)
+    posts_interval = options.interval if options.posts_interval is None else options.posts_interval
+    indexing = {COMMENTS: shared, POSTS: replace(shared, interval_seconds=posts_interval)}
+    model, entity_finder = _model(spark, options), _entity_finder(spark, options)
+    job = TrendingChain(spark, options.target, model, entity_finder, settings, indexing)
     _seed_offsets(spark, job.ingest, options)
     _run(job.stages(feeds, _source_lists(spark, options)), options)
     _present(job.read(), options)
@@ -101,18 +113,38 @@ def trends(spark: SparkSession, options: Namespace) -> None:
 
 def search(spark: SparkSession, options: Namespace) -> None:
     """Ask an index for the documents that are most relevant to some words."""
-    documents, fields = _index(spark, options, options.kind).documents(), SEARCHED_FIELDS[options.kind]
+    documents, fields = _index(spark, options, options.kind).documents(), _TEXT_FIELDS[options.kind]
     best = dashboards.result_lists(documents, fields, _asked(spark, options), options.rows, ANALYZERS[options.analyzer])
     listed = best.select("id", "rank", "score").join(documents, "id").orderBy("rank")
     _present(listed.select(*dict.fromkeys(["rank", "score", "id", "created_local", "subreddit", *fields])), options)
 
 
+def find(spark: SparkSession, options: Namespace) -> None:
+    """Ask an index for all documents that match a query with fields, phrases, prefixes, times, and, or and not."""
+    documents = _index(spark, options, options.kind).read().withColumn("created_utc", F.unix_seconds("created_utc"))
+    found = query_language.matching(documents, _TEXT_FIELDS[options.kind], [options.query])
+    _present(found.drop("query_no").withColumn("created_utc", F.timestamp_seconds("created_utc")), options)
+
+
 def dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Ask the comment index for the total, timeline, and top subreddits, authors and words of a search."""
-    panels = dashboards.panels(_index(spark, options, COMMENTS).documents(), _asked(spark, options))
+    """Ask an index for the total, timeline and top lists of a search: of comments, their importance, or posts."""
+    layout, kind = DASHBOARDS[options.name]
+    panels = _index(spark, options, kind).panels(_asked(spark, options), layout)
     _present(panels.drop("search_id").orderBy("panel", F.desc("hits"), "bucket"), options)
 
 
+def merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of indexes whose indexers are stopped, and print the folders that can then be deleted."""
+    kinds = [kind for kind in KINDS if getattr(options, f"{kind}_index")]
+    if not kinds:
+        raise ValueError("--comments-index or --posts-index is required")
+    for kind in kinds:
+        index = _index(spark, options, kind).index
+        index.merge()
+        for path in index.tidy():
+            print(path)
+
+
 def panel(spark: SparkSession, options: Namespace) -> None:
     """Keep one live dashboard panel current from the feeds."""
 
@@ -155,7 +187,7 @@ def _required(options: Namespace, name: str) -> str:
     raise ValueError(f"--{name.replace('_', '-')} is required")
 
 
-def _run(stages: Iterable[Stage], options: Namespace) -> None:
+def _run(stages: Sequence[Stage], options: Namespace) -> None:
     (drain if options.once else run_live)(stages)
 
 
@@ -194,7 +226,7 @@ def _topic(spark: SparkSession, options: Namespace) -> DataFrame:
     return _landing(spark, options, options.source, RECORD).attach(options.target, options.start or EARLIEST)
 
 
-def _index(spark: SparkSession, options: Namespace, kind: str) -> CommentIndexer | PostIndexer:
+def _index(spark: SparkSession, options: Namespace, kind: str) -> Indexer:
     folder = _required(options, f"{kind}_index")
     # Opening an index creates it if absent, which a question must not do.
     _existing(spark, f"{folder}/documents")
@@ -222,11 +254,13 @@ def _seed_offsets(spark: SparkSession, job: FeedIngest, options: Namespace) -> N
         job.offsets.seed(read_table_at(spark, options.offsets, "stored_offsets"))
 
 
-def _consumer_options(options: Namespace) -> ConsumerOptions:
+def _consumer_options(spark: SparkSession, options: Namespace) -> ConsumerOptions:
     forwards = [mirrors.console()] if options.show else []
     if options.mirror:
         forwards.append(mirrors.connector(options.mirror, dict(options.mirror_option)))
-    return ConsumerOptions(options.interval, options.zone, options.strict, mirrors=forwards)
+    service = RequestFolder(spark, options.external, options.request_size) if options.external else None
+    outputs = {"mirrors": forwards, "service": service, "merge_every": options.merge_every}
+    return ConsumerOptions(options.interval, options.zone, options.strict, **outputs)
 
 
 def _examples(spark: SparkSession, options: Namespace) -> DataFrame:

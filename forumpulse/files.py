@@ -4,17 +4,12 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable
+from typing import ClassVar
 
 from pyspark.sql import SparkSession
 
 
-class DataFile(NamedTuple):
-    path: str
-    modified_ms: int
-
-
 class Location:
     """A file or folder on shared storage."""
 
@@ -46,19 +41,14 @@ class Location:
         """Names of the folder's direct children."""
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path)]
 
-    def data_files(self) -> Iterator[DataFile]:
-        """The files below this folder that Spark's readers would see."""
-        for entry in self._file_system.listStatus(self._hadoop_path):
-            name = entry.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if entry.isDirectory():
-                yield from (self / name).data_files()
-            else:
-                yield DataFile(f"{self.path}/{name}", entry.getModificationTime())
+    def numbers(self, label: str) -> list[int]:
+        """The numbers of the children that are named ``label=number``, ascending."""
+        parts = (name.partition("=") for name in self.names())
+        return sorted(int(number) for found, _, number in parts if found == label and number.isdigit())
 
-    def set_modified(self, epoch_ms: int) -> None:
-        self._file_system.setTimes(self._hadoop_path, epoch_ms, -1)
+    def move_to(self, target: Location) -> None:
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
@@ -86,14 +76,15 @@ class Location:
         draft_path = posixpath.join(posixpath.dirname(self.path), f"_draft-{uuid.uuid4().hex}")
         draft = Location(self.spark, draft_path)
         write(draft)
-        if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-            raise OSError(f"could not rename {draft.path} to {self.path}")
+        draft.move_to(self)
         return True
 
 
 class OwnedFolder:
     """A folder that this process created, which is the only thing the library ever removes."""
 
+    _published: ClassVar[set[str]] = set()
+
     def __init__(self, location: Location):
         self._location = location
         self.path = location.path
@@ -106,12 +97,19 @@ class OwnedFolder:
         return cls(location)
 
     @classmethod
-    def publish(cls, location: Location, write: Callable[[Location], None]) -> OwnedFolder | None:
-        """Publish a folder; gives None if it was there already and so belongs to another run."""
-        return cls(location) if location.publish(write) else None
+    def publish(cls, location: Location, write: Callable[[Location], None]) -> None:
+        """Publish a folder and remember it, unless it was there already and so belongs to another run."""
+        if location.publish(write):
+            cls._published.add(location.path)
+
+    @classmethod
+    def at(cls, location: Location) -> OwnedFolder | None:
+        """The folder, if this process published it or the folder that it is directly in."""
+        return None if cls._published.isdisjoint([location.path, posixpath.dirname(location.path)]) else cls(location)
 
     def remove(self) -> None:
         self._location._file_system.delete(self._location._hadoop_path, True)
+        self._published.discard(self.path)
 
     def remove_at_exit(self) -> None:
         self._location._file_system.deleteOnExit(self._location._hadoop_path)

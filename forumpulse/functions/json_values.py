@@ -21,10 +21,9 @@ def with_parsed_json(rows: DataFrame, text: str, keys: Collection[str] = ()) ->
     Also adds the ``members`` of an object: a struct of the given keys, or else a map of all. An absent member is
     SQL's null there, and an explicit null is a VARIANT null.
 
-    Of a key repeated in one object the last value counts. Spark has only a session-wide switch for that,
-    read when the plan runs, so this turns it on for the session.
+    An object that repeats a key is well-formed only if the plan runs under ``session.JSON_SETTINGS``. Nor does
+    Spark's parser accept nesting over 1,000 deep or numbers of over 1,000 digits.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     layout = f"struct<{', '.join(f'{key}: variant' for key in keys)}>" if keys else "map<string, variant>"
     # The parser ignores whatever follows the first value. So the text is parsed as [text, its own hash],
     # and it was one whole value only if the hash comes out as the second element.

@@ -81,5 +81,8 @@ def penalty_search(examples: DataFrame, exponents: Sequence[int] = (-1, 0, 1), f
 
     outcomes = reduce(DataFrame.union, in_parallel(examples.sparkSession, judged_on, range(folds)))
     losses = outcomes.groupBy("c_exponent").agg(F.count("*").alias("test_rows"), _mean_log_loss().alias("log_loss"))
+    one_row = examples.sparkSession.range(1, numPartitions=1)
+    tried = one_row.select(F.explode(F.lit(list(exponents))).alias("c_exponent"))
+    losses = tried.join(losses, "c_exponent", "left").fillna({"test_rows": 0})
     ranked = top_per_group(losses, [], [F.asc_nulls_last("log_loss"), "c_exponent"], len(exponents))
     return ranked.selectExpr("c_exponent", "test_rows", "log_loss", "rank = 1 AS best")

@@ -21,11 +21,10 @@ from forumpulse.model.features import vocabulary
 from forumpulse.model.problem import NotConvergedError, Problem
 from forumpulse.operators.joins import fits_broadcast
 from forumpulse.scratch import cached
+from forumpulse.session import MOST_CLASSES
 
 log = logging.getLogger(__name__)
 
-MOST_CLASSES = 1000
-
 
 def fit(examples: DataFrame, c: float = 1.0, multinomial: bool = False) -> TextClassifier:
     """Fit one model. Two classes share one weight vector unless ``multinomial``; more get one each."""
@@ -63,9 +62,10 @@ def fit_once(spark: SparkSession, model_path: str, examples: Callable[[], DataFr
 
 def _as_problem(analysed: DataFrame, multinomial: bool) -> Problem:
     per_score = analysed.groupBy("score").agg(F.count("*").alias("texts"), F.sum(F.size("terms")).alias("terms"))
-    tallies = per_score.limit(MOST_CLASSES + 1).collect()
-    if len(tallies) > MOST_CLASSES:
-        raise ValueError(f"the scores take more than {MOST_CLASSES} values; group them into bands first")
+    most = MOST_CLASSES.of(analysed.sparkSession)
+    tallies = per_score.limit(most + 1).collect()
+    if len(tallies) > most:
+        raise ValueError(f"the scores take more than {most} values; group them into bands or raise {MOST_CLASSES.key}")
     classes = sorted(float(tally.score) for tally in tallies)
     label = F.array_position(F.lit(classes).cast("array<double>"), F.col("score").cast("double")) - 1
     return Problem(

@@ -7,6 +7,8 @@ A search may name one ``subreddit``, spelled exactly, and a time range from ``fr
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +20,6 @@ from forumpulse.operators.ranking import PANEL_SIZE, top_per_group
 from forumpulse.operators.search import WHOLE_DOCUMENT, Analyzer, bm25_scores, by_best_field
 from forumpulse.scratch import materialize
 
-TERM_PANELS = ("subreddit", "author", "body")
-
 _FAR_AWAY_SECONDS = 1 << 62
 _ANY_SUBREDDIT = "*"
 _FILTERS = ("search_id", "subreddit AS only_in", "nvl(from_ts, to_ts) IS NULL AS any_time", "since", "until")
@@ -27,6 +27,33 @@ _PASSES_FILTERS = """(only_in IS NULL OR only_in = subreddit)
     AND (any_time OR (since <= created_utc AND created_utc < until))"""
 
 
+@dataclass(frozen=True)
+class Dashboard:
+    """A search looks in the ``searched`` fields, and each of the ``token_panels`` lists that field's top tokens.
+
+    With ``importance``, whole entities get a panel too, and all hits are split by their stored prediction.
+    """
+
+    searched: tuple[str, ...]
+    token_panels: tuple[str, ...]
+    importance: bool = False
+
+
+COMMENT_DASHBOARD = Dashboard(("body",), ("subreddit", "author", "body"))
+IMPORTANCE_DASHBOARD = Dashboard(("body", "author", "subreddit", "words"), ("words",), importance=True)
+POST_DASHBOARD = Dashboard(("title", "url", "subreddit", "id"), ("subreddit", "title"))
+
+
+def days_covered(searches: DataFrame) -> tuple[date | None, date | None]:
+    """The first and the last UTC day that any of the searches covers; None for an open end."""
+
+    def bound(extreme: Column, given: str) -> Column:
+        return F.when(F.count(given) == F.count("*"), utc_day(extreme))
+
+    first, last = F.min(ceiling_seconds("from_ts")), F.max(ceiling_seconds("to_ts")) - 1
+    return tuple(searches.agg(bound(first, "from_ts"), bound(last, "to_ts")).first())
+
+
 def _with_bounds(searches: DataFrame) -> DataFrame:
     """The searches that can match at all, with their range in epoch seconds as ``since`` and ``until``."""
     bounds = {
@@ -104,48 +131,64 @@ def result_lists(
     return by_best_field(passing.select(scores.columns), fields, size)
 
 
-def _filtered_matches(comments: DataFrame, searches: DataFrame) -> DataFrame:
-    """A ``search_id`` and ``id`` for each word that a search shares with a comment that passes its filters.
+def _filtered_matches(
+    documents: DataFrame, searches: DataFrame, fields: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """A ``search_id`` and the keys for each word that a search shares with a document that passes its filters.
 
-    A search without words matches every comment.
+    A search without words matches every document.
     """
     wanted = (
         _with_bounds(searches)
         .withColumn("words", distinct_tokens("query_text"))
         .selectExpr(*_FILTERS, f"explode(if(size(words) > 0, words, array('{WHOLE_DOCUMENT}'))) AS token")
     )
-    offered = F.explode(F.array_append(distinct_tokens("body"), WHOLE_DOCUMENT))
-    held = comments.select("id", "subreddit", "created_utc", offered.alias("token"))
-    return lookup(held, wanted, ["token"]).where(_PASSES_FILTERS).select("search_id", "id")
+    offered = F.explode(F.array_append(distinct_tokens(F.concat_ws(" ", *fields)), WHOLE_DOCUMENT))
+    held = documents.select(*keys, "subreddit", "created_utc", offered.alias("token"))
+    return lookup(held, wanted, ["token"]).where(_PASSES_FILTERS).select("search_id", *keys)
 
 
-def panels(comments: DataFrame, searches: DataFrame, size: int = PANEL_SIZE) -> DataFrame:
-    """The ``hits`` of each search per ``panel`` and ``bucket``: the total, each UTC day, and the top tokens."""
-    buckets = {
-        "day": F.array(utc_day("created_utc").cast("string")),
-        **{field: distinct_tokens(field) for field in TERM_PANELS},
-    }
+def panels(
+    documents: DataFrame,
+    searches: DataFrame,
+    dashboard: Dashboard = COMMENT_DASHBOARD,
+    size: int = PANEL_SIZE,
+    keys: Sequence[str] = ("id",),
+) -> DataFrame:
+    """The ``hits`` of each search per ``panel`` and ``bucket``: the total, each UTC day, and the top values.
+
+    ``keys`` tell the documents apart. One without a time counts in every panel but that of the days.
+    """
+    buckets = {"day": F.array(utc_day("created_utc").cast("string"))}
+    buckets |= {field: distinct_tokens(field) for field in dashboard.token_panels}
+    measures = {"hits": F.count("*")}
+    if dashboard.importance:
+        buckets["entity"] = F.array_distinct("entities")
+        measures |= {"important": F.expr("count_if(prediction = 1)"), "unimportant": F.expr("count_if(prediction = 0)")}
+    sums = [F.sum(name).alias(name) for name in measures]
+
     per_panel = F.map_from_arrays(F.lit(list(buckets)), F.array(*buckets.values()))
-    # Comments that answer the same searches are counted together, before each search gets its share.
+    # Documents that answer the same searches are counted together, before each search gets its share.
     same_searches = F.sort_array(F.collect_set("search_id")).alias("searches")
-    answered = _filtered_matches(comments, searches).groupBy("id").agg(same_searches)
+    answered = _filtered_matches(documents, searches, dashboard.searched, keys).groupBy(*keys).agg(same_searches)
     counts = materialize(
-        comments.join(answered, "id")
-        .select("searches", F.explode(per_panel).alias("panel", "buckets"))
+        documents.join(answered, list(keys))
+        .select("*", F.explode(per_panel).alias("panel", "buckets"))
         .withColumn("bucket", F.explode("buckets"))
         .groupBy("panel", "bucket", "searches")
-        .count()
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
         .withColumn("search_id", F.explode("searches"))
         .groupBy("search_id", "panel", "bucket")
-        .agg(F.sum("count").alias("hits"))
+        .agg(*sums)
     )
 
     days = counts.where("panel = 'day'")
     totals = (
-        days.select("search_id", "hits")
-        .union(searches.selectExpr("search_id", "0L"))
+        days.select("search_id", *measures)
+        .union(searches.selectExpr("search_id", *["0L"] * len(measures)))
         .groupBy("search_id")
-        .agg(F.lit("total").alias("panel"), F.lit("all").alias("bucket"), F.sum("hits").alias("hits"))
+        .agg(F.lit("total").alias("panel"), F.lit("all").alias("bucket"), *sums)
     )
     top = top_per_group(counts.where("panel != 'day'"), ["search_id", "panel"], [F.desc("hits"), "bucket"], size)
-    return totals.unionByName(days).unionByName(top.drop("rank"))
+    result = totals.unionByName(days.where("bucket IS NOT NULL")).unionByName(top.drop("rank"))
+    return result.withColumn("avg_prediction", F.try_divide("important", "hits")) if dashboard.importance else result

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from forumpulse.scratch import materialize
-from forumpulse.session import BROADCAST_BYTES, HOT_KEY_ROWS, STREAM_SALTS
+from forumpulse.session import BROADCAST_BYTES, HOT_KEY_ROWS, MOST_HOT_KEYS, STREAM_SALTS
 
-# A key outside the hottest this many holds less than one row in this many, and needs no spreading.
-_HOT_KEYS = 100_000
 # What a row costs in a hash table besides its text: the entry itself, and a slot per column.
 _ROW_BYTES = 24
 _SLOT_BYTES = 8
@@ -98,14 +96,15 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return Lookup(table, keys).join(facts, how)
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> DataFrame:
     """The keys too frequent for one task, each with the number of ``_salts`` to spread it over.
 
-    Keys are listed by their hash, so the list is a few megabytes at most, and null can be hot too.
+    Keys are listed by their hash, so the list takes 16 bytes a key, and null can be hot too. Give fewer
+    ``rows_per_task`` than the setting if the join makes each row much larger.
     """
-    salts = F.ceil(F.count("*") / HOT_KEY_ROWS.of(facts.sparkSession)).alias("_salts")
+    salts = F.ceil(F.count("*") / (rows_per_task or HOT_KEY_ROWS.of(facts.sparkSession))).alias("_salts")
     hot = facts.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(salts).where("_salts > 1")
-    return materialize(hot.orderBy(F.desc("_salts")).limit(_HOT_KEYS))
+    return materialize(hot.orderBy(F.desc("_salts")).limit(MOST_HOT_KEYS.of(facts.sparkSession)))
 
 
 def salted_join(

@@ -35,20 +35,22 @@ def _keys_where(fields: Schema, condition: Callable[[str], str]) -> str:
     return f"array_remove(array({names}), '')"
 
 
-def parsed(records: DataFrame, fields: Schema) -> DataFrame:
+def parsed(records: DataFrame, fields: Schema, optional: Schema | None = None) -> DataFrame:
     """Add each field as a typed column, null where the payload has no fitting value. Nothing is coerced.
 
     Also adds the whole payload as the VARIANT ``json``; ``missing_keys`` and ``mistyped_keys``; and
     ``unreadable``, which is null for a JSON object and otherwise tombstone, malformed or not_object.
+    ``optional`` fields become columns too, but never count as missing or mistyped.
     """
+    wanted = {**fields, **(optional or {})}
     unreadable = """CASE WHEN payload IS NULL THEN 'tombstone'
                          WHEN NOT is_json THEN 'malformed'
                          WHEN members IS NULL THEN 'not_object' END"""
-    values = [f"{typed_sql(f'members.{name}', sql_type)} AS {name}" for name, sql_type in fields.items()]
+    values = [f"{typed_sql(f'members.{name}', sql_type)} AS {name}" for name, sql_type in wanted.items()]
     missing = _keys_where(fields, lambda name: f"members.{name} IS NULL")
     mistyped = _keys_where(fields, lambda name: f"{name} IS NULL AND {is_filled_sql(f'members.{name}')}")
     return (
-        with_parsed_json(records, "payload", fields)
+        with_parsed_json(records, "payload", wanted)
         .selectExpr("*", f"{unreadable} AS unreadable", *values)
         .selectExpr("*", f"{missing} AS missing_keys", f"{mistyped} AS mistyped_keys")
     )
@@ -61,11 +63,11 @@ def preview_urls() -> Column:
     return F.expr(f"coalesce(array_compact(transform({sources}, url -> {typed_sql('url', 'string')})), array())")
 
 
-def validated(records: DataFrame, required: Schema) -> DataFrame:
-    """Add the required fields, the ``reason`` for refusing the record (null if valid) and its ``bad_keys``."""
-    return parsed(records, required).selectExpr(
+def validated(records: DataFrame, required: Schema, optional: Schema | None = None) -> DataFrame:
+    """Add the fields, the ``reason`` for refusing the record (null if valid) and its ``bad_keys``."""
+    return parsed(records, required, optional).selectExpr(
         *records.columns,
-        *required,
+        *{**required, **(optional or {})},
         """CASE WHEN unreadable IS NOT NULL THEN unreadable
                 WHEN size(missing_keys) > 0 THEN 'missing_key'
                 WHEN size(mistyped_keys) > 0 THEN 'wrong_type' END AS reason""",

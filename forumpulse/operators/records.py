@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,16 @@ def partition_of(subreddit: str, partitions: int = TOPIC_PARTITIONS) -> Column:
     return F.pmod(F.hash(subreddit), F.lit(partitions))
 
 
-def envelopes(deliveries: DataFrame, kind: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """One feed's deliveries as topic records: keyed by subreddit, with the whole item as JSON payload."""
-    item = F.struct(*[name for name in deliveries.columns if name not in DELIVERY])
+def envelopes(
+    deliveries: DataFrame, kind: str, partitions: int = TOPIC_PARTITIONS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One feed's deliveries as topic records: keyed by subreddit, with the whole item as JSON payload.
+
+    Columns to ``keep`` stay beside the payload instead of going into it.
+    """
+    item = F.struct(*[name for name in deliveries.columns if name not in (*DELIVERY, *keep)])
     return deliveries.select(
+        *keep,
         F.col("fetch_no").alias("record_no"),
         partition_of("subreddit", partitions).alias("partition_no"),
         F.col("fetched_at").alias("appended_at"),
@@ -63,7 +71,7 @@ def keyed_layout(items: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFr
 
 
 def write_layout(placed: DataFrame, path: str) -> None:
-    """Write a folder per topic and partition, whose files in name order run by ``log_offset``."""
+    """Write a folder per topic and partition, whose files, by rising part number, run by ``log_offset``."""
     order = ["kind", "partition_no", "log_offset"]
     in_order = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     in_order.write.partitionBy("kind", "partition_no").parquet(path)

@@ -8,9 +8,6 @@ wherever that is possible; the tests compare the two.
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
 
 from forumpulse.plans import (
     activity,
@@ -25,8 +22,7 @@ from forumpulse.plans import (
     terms,
     training,
 )
-
-Plan = Callable[[SparkSession, str], DataFrame]
+from forumpulse.plans.shared import Plan
 
 _MODULES = (ingest, records, indexing, training, scoring, entities, terms, search, activity, live, estimates)
 

@@ -4,32 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forumpulse.operators.dashboards import IMPORTANCE_DASHBOARD, POST_DASHBOARD
 from forumpulse.plans.shared import importance_model, known_names
-from forumpulse.schemas import COMMENTS, POSTS
+from forumpulse.schemas import COMMENTS, POSTS, TOPIC_TABLES
 from forumpulse.scratch import scratch_folder
 from forumpulse.sinks.indexes import ReindexedPosts
-from forumpulse.sources.replay import replay_feeds, replay_topic
+from forumpulse.sources.replay import replay, replay_feeds, stream_in_place
 from forumpulse.sources.tables import read_table
 from forumpulse.streaming.chain import TrendingChain
 from forumpulse.streaming.indexing import CommentIndexer, PostIndexer
-from forumpulse.streaming.stages import drain
+from forumpulse.streaming.stages import drain, play
 
 
-def comment_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the comments topic into the index, with local times, predicted importance and entities."""
+def _indexed_comments(spark: SparkSession, data_dir: str) -> CommentIndexer:
     gazetteer = known_names(spark, data_dir)
     job = CommentIndexer(spark, scratch_folder(spark, "comment-index"), importance_model(spark, data_dir), gazetteer)
-    drain(job.stages(replay_topic(spark, data_dir, COMMENTS, any_order=True)))
-    return job.read().select(
-        "doc_id", "created_utc", "created_local", "subreddit", "author", "body", "prediction", "words"
-    )
+    # Repeats of a comment are identical payloads, so it does not matter which comes first.
+    drain(job.stages(stream_in_place(spark, data_dir, TOPIC_TABLES[COMMENTS])))
+    return job
+
+
+def _indexed_posts(spark: SparkSession, data_dir: str) -> PostIndexer:
+    job, topic = PostIndexer(spark, scratch_folder(spark, "post-index")), replay(spark, data_dir, TOPIC_TABLES[POSTS])
+    play(job.stages(topic.stream()), topic)
+    return job
+
+
+def comment_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the comments topic into the index, with local times, predicted importance and entities."""
+    columns = ["doc_id", "created_utc", "created_local", "subreddit", "author", "body", "prediction", "words"]
+    return _indexed_comments(spark, data_dir).read().select(columns)
 
 
 def post_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the posts topic into the index, keeping the first valid record of each post."""
-    job = PostIndexer(spark, scratch_folder(spark, "post-index"))
-    drain(job.stages(replay_topic(spark, data_dir, POSTS)))
-    return job.read().select("record_no", "id", "title", "url", "subreddit", "created_utc", "created_local")
+    columns = ["record_no", "id", "title", "url", "subreddit", "created_utc", "created_local"]
+    return _indexed_posts(spark, data_dir).read().select(columns)
+
+
+def entity_importance_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the comments, then split each saved search's total, days and top entities by predicted importance."""
+    searches = read_table(spark, data_dir, "saved_searches")
+    return _indexed_comments(spark, data_dir).panels(searches, IMPORTANCE_DASHBOARD)
+
+
+def post_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the posts, then give each saved search its total, timeline, top subreddits and top title words."""
+    return _indexed_posts(spark, data_dir).panels(read_table(spark, data_dir, "saved_searches"), POST_DASHBOARD)
 
 
 def post_archive_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,5 +65,6 @@ def feed_to_trending_job(spark: SparkSession, data_dir: str) -> DataFrame:
     gazetteer = known_names(spark, data_dir)
     chain = TrendingChain(spark, scratch_folder(spark, "chain"), importance_model(spark, data_dir), gazetteer)
     chain.ingest.offsets.seed(read_table(spark, data_dir, "stored_offsets"))
-    drain(chain.stages(replay_feeds(spark, data_dir), read_table(spark, data_dir, "subscriptions")))
+    feeds = replay_feeds(spark, data_dir)
+    play(chain.stages(feeds, read_table(spark, data_dir, "subscriptions")), *feeds.values())
     return chain.read()

@@ -1,6 +1,6 @@
 """The results of :mod:`forumpulse.plans.indexing` in DuckDB SQL."""
 
-from forumpulse.plans.shared_sql import CHECKED
+from forumpulse.plans.shared_sql import CHECKED, each_distinct_token, tokens
 
 POST_INDEX_JOB = f"""
 WITH {CHECKED}
@@ -11,6 +11,26 @@ FROM checked WHERE topic = 'posts' AND reason IS NULL
 QUALIFY id IS NULL OR record_no = min(record_no) OVER (PARTITION BY id)
 """
 
+POST_DASHBOARD_JOB = f"""
+WITH posts AS (
+    SELECT *, {" || ".join(map(tokens, ("title", "url", "subreddit", "id")))} AS words FROM ({POST_INDEX_JOB})),
+searches AS (SELECT *, {tokens("query_text")} AS wanted FROM saved_searches),
+found AS (
+    SELECT search_id, p.* FROM searches s JOIN posts p
+    ON (s.subreddit IS NULL OR s.subreddit = p.subreddit) AND (len(wanted) = 0 OR list_has_any(words, wanted))
+        AND (from_ts IS NULL OR from_ts <= created_utc) AND (to_ts IS NULL OR created_utc < to_ts)),
+buckets AS (
+    SELECT search_id, 'day' AS panel, strftime(timezone('UTC', created_utc), '%Y-%m-%d') AS bucket FROM found
+    UNION ALL SELECT search_id, 'subreddit', {each_distinct_token("subreddit")} FROM found
+    UNION ALL SELECT search_id, 'title', {each_distinct_token("title")} FROM found),
+counts AS (SELECT *, count(*) AS hits FROM buckets WHERE bucket IS NOT NULL GROUP BY ALL)
+(FROM counts
+ QUALIFY panel = 'day' OR row_number() OVER (PARTITION BY search_id, panel ORDER BY hits DESC, bucket) <= 10)
+UNION ALL
+SELECT search_id, 'total', 'all', count(record_no) FROM saved_searches LEFT JOIN found USING (search_id)
+GROUP BY search_id
+"""
+
 POST_ARCHIVE_REINDEX = r"""
 WITH documents AS (
     SELECT min(doc_no) AS doc_no, count(*) AS copies, id, title, url, subreddit, created_utc AS written

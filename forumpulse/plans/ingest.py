@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.operators import offsets, records, subscriptions
+from forumpulse.schemas import FEED_TABLES
 from forumpulse.scratch import materialize, scratch_folder
 from forumpulse.sinks.indexes import FeedArchive
-from forumpulse.sources.replay import replay_deliveries, replay_feeds
+from forumpulse.sources.replay import replay_feeds, stream_in_place
 from forumpulse.sources.tables import both_kinds, read_all_items, read_deliveries, read_feed, read_table
 from forumpulse.streaming.ingest import FeedIngest, OffsetStore
-from forumpulse.streaming.stages import drain
+from forumpulse.streaming.stages import drain, play
 
 
 def feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds into their topics, skipping what is unsubscribed or consumed; gives the records."""
     job = FeedIngest(spark, scratch_folder(spark, "ingest"))
     job.offsets.seed(read_table(spark, data_dir, "stored_offsets"))
-    drain(job.stages(replay_feeds(spark, data_dir), read_table(spark, data_dir, "subscriptions")))
+    feeds = replay_feeds(spark, data_dir)
+    play(job.stages(feeds, read_table(spark, data_dir, "subscriptions")), *feeds.values())
     return job.read().selectExpr(
         "topic", "id", "record_no AS fetch_no", "record_key", "source_partition", "offset_ms", "payload"
     )
@@ -63,7 +65,8 @@ def offset_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_offsets")
     store = OffsetStore(spark, scratch_folder(spark, "offsets"))
     store.seed(stored)
-    drain(store.stages(replay_deliveries(spark, data_dir, ["subreddit", "created_utc"], any_order=True)))
+    columns = ["subreddit", "created_utc"]
+    drain(store.stages(both_kinds(lambda kind: stream_in_place(spark, data_dir, FEED_TABLES[kind], columns))))
     return offsets.changes(stored, store.read())
 
 

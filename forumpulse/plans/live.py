@@ -5,25 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forumpulse.plans.shared import importance_model
-from forumpulse.schemas import COMMENTS, POSTS
+from forumpulse.schemas import COMMENTS, FEED_TABLES, POSTS, TOPIC_TABLES
 from forumpulse.scratch import scratch_folder
-from forumpulse.sources.replay import replay_deliveries, replay_feed, replay_feeds, replay_topic
+from forumpulse.sources.replay import replay, replay_feeds, stream_in_place
+from forumpulse.sources.tables import both_kinds
 from forumpulse.streaming.counts import ActivitySpikes, CommentPanel, HourlyCounts, PredictionHistogram
 from forumpulse.streaming.repeats import RepeatFilter
 from forumpulse.streaming.responses import EarlyComments
-from forumpulse.streaming.stages import drain
+from forumpulse.streaming.stages import drain, play
 from forumpulse.streaming.terms import DailyHeavyTerms, TermTotals, TrendingTerms
 
 
 def _caught_up(spark: SparkSession, data_dir: str, panel: CommentPanel) -> DataFrame:
-    drain(panel.stages(replay_feed(spark, data_dir, COMMENTS, panel.COLUMNS)))
+    feed = replay(spark, data_dir, FEED_TABLES[COMMENTS], panel.COLUMNS)
+    play(panel.stages(feed.stream()), feed)
     return panel.read()
 
 
 def stream_dedup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries of both feeds, less those that repeat an item within an hour of its last delivery."""
     job = RepeatFilter(spark, scratch_folder(spark, "repeats"))
-    drain(job.stages(replay_deliveries(spark, data_dir, job.COLUMNS)))
+    feeds = replay_feeds(spark, data_dir, job.COLUMNS)
+    play(job.stages(both_kinds(lambda kind: feeds[kind].stream())), *feeds.values())
     return job.read()
 
 
@@ -56,7 +59,7 @@ def approx_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, occurrences and first and last use of each token, kept from the comments topic."""
     job = TermTotals(spark, scratch_folder(spark, "term-totals"))
-    drain(job.stages(replay_topic(spark, data_dir, COMMENTS, any_order=True)))
+    drain(job.stages(stream_in_place(spark, data_dir, TOPIC_TABLES[COMMENTS])))
     return job.read()
 
 
@@ -64,5 +67,5 @@ def stream_early_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's comments, commenters and fastest reply within its first hour."""
     job = EarlyComments(spark, scratch_folder(spark, "responses"))
     feeds = replay_feeds(spark, data_dir, [*job.POST_COLUMNS, *job.COMMENT_COLUMNS])
-    drain(job.stages(feeds[POSTS].stream(), feeds[COMMENTS].stream()))
+    play(job.stages(feeds[POSTS].stream(), feeds[COMMENTS].stream()), *feeds.values())
     return job.read()

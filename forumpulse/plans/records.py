@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forumpulse.functions import times
 from forumpulse.operators import archives, payloads, records
+from forumpulse.plans.shared import parses_payloads
 from forumpulse.schemas import COMMENT_FIELDS, COMMENTS, POST_FIELDS, POSTS, RECORD, Schema
 from forumpulse.scratch import scratch_folder
 from forumpulse.sinks.exports import export_comments, read_exported_comments, write_typed_records
@@ -31,11 +32,13 @@ def _typed(spark: SparkSession, data_dir: str, kind: str, fields: Schema, *extra
     return write_typed_records(read_topic_to_parse(spark, data_dir, kind), fields, extras, folder).typed
 
 
+@parses_payloads
 def parse_comment_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments topic as a typed table, naming each record's missing and mistyped keys."""
     return _typed(spark, data_dir, COMMENTS, COMMENT_FIELDS, "missing_keys", "mistyped_keys")
 
 
+@parses_payloads
 def parse_post_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts topic as a typed table, with the URLs of each post's preview images."""
     return _typed(spark, data_dir, POSTS, POST_FIELDS, payloads.preview_urls().alias("preview_urls"))
@@ -46,6 +49,7 @@ def post_preview_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.image_variants(read_items(spark, data_dir, POSTS, "preview"))
 
 
+@parses_payloads
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every record that the indexers would refuse, with the reason and the offending keys."""
     table = BatchLog(spark, scratch_folder(spark, "dead-letters"), {"topic": "string", **payloads.DEAD_LETTER})
@@ -53,6 +57,7 @@ def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+@parses_payloads
 def strict_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which micro-batches of the indexers would fail if a single bad record failed its whole batch."""
     return both_kinds(
@@ -60,11 +65,13 @@ def strict_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@parses_payloads
 def index_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the indexes hold fewer documents than the topics hold records, per topic and day."""
     return both_kinds(lambda kind: payloads.daily_fates(read_topic_to_parse(spark, data_dir, kind), kind), "topic")
 
 
+@parses_payloads
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the topics really carry, how often, and since when."""
     return payloads.field_census(both_kinds(lambda kind: read_topic_to_parse(spark, data_dir, kind), "topic"))

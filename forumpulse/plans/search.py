@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forumpulse.functions.english import english_stems
-from forumpulse.operators import dashboards, search
+from forumpulse.operators import dashboards, query_language, search
 from forumpulse.schemas import POSTS
 from forumpulse.sources.tables import read_comments, read_items, read_table
 
+SEARCH_BAR_QUERIES = (
+    "example and not author:bot",
+    'subreddit:Talk and (works or "grand fair")',
+    'body:velm* or author:deleted and created_utc>="2024-10-27 01:00:00"',
+    "not author:*",
+    'deleted and not (body:the or created_utc<"2024-10-22 00:00:00")',
+)
+
 
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_searches")
@@ -30,6 +40,13 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.phrase_matches(read_comments(spark, data_dir, "body"), "body", _searches(spark, data_dir))
 
 
+def query_language_search(spark: SparkSession, data_dir: str, queries: Sequence[str] = SEARCH_BAR_QUERIES) -> DataFrame:
+    """All comments that match each search-bar query, with its fields, phrases, prefixes, times, and, or and not."""
+    fields = ["body", "subreddit", "author"]
+    found = query_language.matching(read_comments(spark, data_dir, "created_utc", *fields), fields, queries)
+    return found.selectExpr("query_no", "id", "subreddit", "author", "timestamp_seconds(created_utc) AS created_utc")
+
+
 def bm25_top_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant comments for each saved search."""
     best = search.most_relevant(read_comments(spark, data_dir, "body"), ["body"], _searches(spark, data_dir))
@@ -65,5 +82,5 @@ def date_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dashboard panel for each saved search: total, timeline, and top subreddits, authors and words."""
-    comments = read_comments(spark, data_dir, "created_utc", *dashboards.TERM_PANELS)
+    comments = read_comments(spark, data_dir, "created_utc", *dashboards.COMMENT_DASHBOARD.token_panels)
     return dashboards.panels(comments, _searches(spark, data_dir))

@@ -97,3 +97,22 @@ counts AS (SELECT *, count(*) AS hits FROM buckets GROUP BY ALL)
 UNION ALL
 SELECT search_id, 'total', 'all', count(id) FROM saved_searches LEFT JOIN found USING (search_id) GROUP BY search_id
 """
+
+QUERY_LANGUAGE_SEARCH = f"""
+WITH {COMMENTS},
+analysed AS (
+    SELECT id, subreddit, author, to_timestamp(created_utc) AS created_utc, {tokens("body")} AS b,
+        {tokens("subreddit")} AS s, {tokens("author")} AS a, b || [''] || s || [''] || a AS anywhere
+    FROM indexed),
+judged AS (
+    SELECT *, unnest([1, 2, 3, 4, 5]) AS query_no, unnest([
+        'example' IN anywhere AND 'bot' NOT IN a,
+        'talk' IN s AND ('works' IN anywhere OR len([1 FOR i IN range(1, len(anywhere))
+            IF anywhere[i] = 'grand' AND anywhere[i + 1] = 'fair']) > 0),
+        len([1 FOR t IN b IF starts_with(t, 'velm')]) > 0
+            OR 'deleted' IN a AND created_utc >= TIMESTAMPTZ '2024-10-27 01:00:00+00',
+        author IS NULL,
+        'deleted' IN anywhere AND 'the' NOT IN b AND created_utc >= TIMESTAMPTZ '2024-10-22 00:00:00+00']) AS holds
+    FROM analysed)
+SELECT query_no, id, subreddit, author, created_utc FROM judged WHERE holds
+"""

@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
 
 from forumpulse.model.classifier import TextClassifier
 from forumpulse.model.training import fit
 from forumpulse.operators.gazetteer import Gazetteer
 from forumpulse.scratch import scratch_folder
+from forumpulse.session import JSON_SETTINGS, set_defaults
 from forumpulse.sources.tables import read_table
 from forumpulse.sources.training_files import read_examples
 
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def parses_payloads(plan: Plan) -> Plan:
+    """Make a plan give its session the ``JSON_SETTINGS``. They stay, as Spark reads them when the result is run."""
+
+    @wraps(plan)
+    def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+        set_defaults(spark, JSON_SETTINGS)
+        return plan(spark, data_dir)
+
+    return prepared
+
 
 def known_names(spark: SparkSession, data_dir: str) -> Gazetteer:
     """The folder's gazetteer, ready to be searched for."""

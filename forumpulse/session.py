@@ -24,20 +24,30 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.forumpulse.broadcastBytes", 64 << 20)
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.forumpulse.hotKeyRows", 2_000_000)
+# How many of the hottest keys are spread. Any further key holds less than one row in this many.
+MOST_HOT_KEYS = Setting("spark.forumpulse.mostHotKeys", 1_000_000)
 # A stream's hot keys cannot be counted in advance, so each of its join keys is spread over this many tasks.
 STREAM_SALTS = Setting("spark.forumpulse.streamSalts", 32)
 # Stored history is replayed in at least this many micro-batches.
-REPLAY_BATCHES = Setting("spark.forumpulse.replayBatches", 1)
+REPLAY_BATCHES = Setting("spark.forumpulse.replayBatches", 2)
+# Training refuses scores with more distinct values than this; each is a class with a weight for every term.
+MOST_CLASSES = Setting("spark.forumpulse.mostClasses", 1000)
+
+# Of a key repeated in one JSON object the last value counts. Without this, Spark takes the object for malformed.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Text costs far more CPU per shuffled byte than Spark's default of 1 MB per task assumes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Beyond 32 folders, Spark would list a stream's input with a job of one task per folder, in every micro-batch.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    **JSON_SETTINGS,
 }
 
 
 def build_session(app_name: str = "forumpulse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs. The library gives the same results on any other session."""
+    """A session tuned for these jobs. Any other gives the same results if it has the :data:`JSON_SETTINGS`."""
     startup = {
         "spark.ui.enabled": "false",
         # Recording a Python call site per column expression adds up to a second to each micro-batch.
@@ -45,11 +55,16 @@ def build_session(app_name: str = "forumpulse", settings: Mapping[str, str] | No
         **(settings or {}),
     }
     spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
-    for key, value in unset_among(spark, _SQL_DEFAULTS).items():
-        spark.conf.set(key, value)
+    set_defaults(spark, _SQL_DEFAULTS)
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply, for good, those of the settings for which the user has not chosen a value."""
+    for key, value in unset_among(spark, settings).items():
+        spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all executors run on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -10,16 +10,22 @@ from forumpulse.operators import archives, payloads
 from forumpulse.operators.ranking import last_per_key
 from forumpulse.schemas import POSTS
 from forumpulse.scratch import cached
+from forumpulse.session import JSON_SETTINGS, overridden
 from forumpulse.sinks.tables import MergedTable
 
 _POST = {"title": "string", "url": "string", "subreddit": "string"}
 
 
+def _load(table: MergedTable, rows: DataFrame) -> None:
+    table.update(table.next_number(), rows)
+    table.compact()
+
+
 def _merge_unseen(table: MergedTable, rows: DataFrame, identity: list[str]) -> None:
     """Merge in the rows that the table does not hold yet; write nothing if there are none."""
     with cached(rows.join(table.read(), identity, "left_anti")) as unseen:
         if not unseen.isEmpty():
-            table.update(table.next_number(), unseen)
+            _load(table, unseen)
 
 
 class CurrentPosts:
@@ -35,12 +41,13 @@ class CurrentPosts:
         """Merge topic records in. Those that are invalid or have a null id go to the quarantine."""
         checked = payloads.validated(records.select("record_no", "payload"), payloads.REQUIRED_FIELDS[POSTS])
         checked = checked.withColumn("reason", F.expr("nvl(reason, if(id IS NULL, 'null_id', NULL))"))
-        with cached(checked.withColumn("payload", payloads.payload_if_refused())) as rows:
+        checked = checked.withColumn("payload", payloads.payload_if_refused())
+        with overridden(records.sparkSession, JSON_SETTINGS), cached(checked) as rows:
             _merge_unseen(self.quarantine, payloads.refused(rows), ["record_no"])
             posts = rows.where("reason IS NULL").withColumns(
                 {"first_record_no": F.col("record_no"), "created_utc": F.timestamp_seconds("created_utc")}
             )
-            self._posts.update(self._posts.next_number(), posts)
+            _load(self._posts, posts)
 
     def read(self) -> DataFrame:
         return self._posts.read()
@@ -111,7 +118,7 @@ class ScoredComments:
 
     def _store(self, comments: DataFrame, model: TextClassifier, version: int) -> None:
         scored = model.with_scores(comments, "id", "body").withColumn("model_version", F.lit(version))
-        self._comments.update(self._comments.next_number(), scored)
+        _load(self._comments, scored)
 
 
 class FeedArchive:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ class SchemaMismatchError(ValueError):
     """The folder holds something other than the declared table."""
 
 
-class _Table:
+class Table:
     """Opening a table creates it with its declared schema if absent, and checks that schema otherwise."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet"):
@@ -49,29 +51,50 @@ class _Table:
         else:
             declaration.publish(lambda draft: draft.write_text(json.dumps(wanted, indent=2)))
 
-    def _numbers(self, prefix: str) -> list[int]:
-        parts = (name.partition("=") for name in self._root.names())
-        return sorted(int(number) for found, _, number in parts if found == prefix)
+    def superseded(self) -> list[str]:
+        """The table's folders whose rows are now stored elsewhere in it, and that no new read will open."""
+        return []
 
-    def _write(self, name: str, rows: DataFrame) -> OwnedFolder | None:
-        casts = [f"CAST(`{column}` AS {sql_type}) AS `{column}`" for column, sql_type in self.schema.items()]
-        writer = rows.selectExpr(*casts).write.options(**FORMAT_OPTIONS[self.file_format])
-        return OwnedFolder.publish(self._root / name, lambda draft: writer.save(draft.path, self.file_format))
+    def tidy(self) -> list[str]:
+        """Remove the superseded folders that this process wrote. Returns the paths of those that other runs wrote.
+
+        A read that began before they were superseded may still need them.
+        """
+        others = []
+        for location in (self._root / name for name in self.superseded()):
+            if folder := OwnedFolder.at(location):
+                folder.remove()
+            else:
+                others.append(location.path)
+        return others
+
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """The rows with just the table's columns, in their declared types."""
+        return rows.selectExpr(*[f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in self.schema.items()])
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        writer = rows.write.options(**FORMAT_OPTIONS[self.file_format]).partitionBy(*partition_by)
+        OwnedFolder.publish(self._root / name, lambda draft: writer.save(draft.path, self.file_format))
 
     def _read(self, names: Sequence[str]) -> DataFrame:
         reader = self.spark.read.options(**FORMAT_OPTIONS[self.file_format])
         return reader.load([f"{self.path}/{name}" for name in names], self.file_format, ddl(self.schema))
 
 
-class BatchLog(_Table):
-    """An append-only table: a topic, a document index or a quarantine."""
+class BatchLog(Table):
+    """An append-only table: a topic, a quarantine or a log between two stages."""
 
     def append(self, number: int, rows: DataFrame) -> None:
         """Add the rows as batch ``number``, unless an earlier attempt already has."""
-        self._write(f"batch={number}", rows)
+        self._write(f"batch={number}", self.typed(rows))
+
+    def append_any(self, number: int, rows: DataFrame) -> None:
+        """Like :meth:`append`, but no rows leave no folder. The rows are read twice, so they should be cached."""
+        if not rows.isEmpty():
+            self.append(number, rows)
 
     def batches(self) -> list[int]:
-        return self._numbers("batch")
+        return self._root.numbers("batch")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows written so far, or those of the given batches."""
@@ -82,12 +105,32 @@ class BatchLog(_Table):
         return FolderSource(self.spark, self.path, self.schema, self.file_format, files_per_batch)
 
 
-class MergedTable(_Table):
+class _Piece(NamedTuple):
+    """A folder with the updates from ``first`` to ``last``, which have been folded ``level`` times."""
+
+    first: int
+    last: int
+    level: int | None
+    name: str
+
+    @classmethod
+    def named(cls, name: str) -> _Piece | None:
+        match name.partition("="):
+            case "batch", _, number:
+                return cls(int(number), int(number), 0, name)
+            case "snapshot", _, number:
+                return cls(-1, int(number), None, name)
+            case "fold", _, numbers:
+                return cls(*map(int, numbers.split("-")), name)
+        return None
+
+
+class MergedTable(Table):
     """A table of running results: counts, offsets, or the latest version of each document.
 
     ``merge`` folds rows of the table's schema into one row per key, and must give the same answer however
     the rows are split up. An update then costs only as much as its own batch: it is stored as it is and
-    folded in on reading. Every ``compact_every`` updates, the whole table is written as one snapshot.
+    folded in on reading. :meth:`compact` keeps the folders few, and is meant to run outside the micro-batches.
     """
 
     def __init__(
@@ -97,53 +140,67 @@ class MergedTable(_Table):
         schema: Schema,
         merge: Merge,
         file_format: str = "parquet",
-        compact_every: int = 32,
+        fold_size: int = 16,
     ):
+        if fold_size < 2:
+            raise ValueError(f"fold_size must be at least 2, got {fold_size}")
         super().__init__(spark, path, schema, file_format)
         self._merge = merge
-        self._compact_every = compact_every
-        self._written: dict[int, OwnedFolder] = {}
+        self._fold_size = fold_size
 
     def next_number(self) -> int:
-        return max([-1, *self._numbers("snapshot"), *self._numbers("batch")]) + 1
+        return max((piece.last for piece in self._stored()), default=-1) + 1
 
     def update(self, number: int, rows: DataFrame) -> None:
         """Merge the rows in. Numbers rise; an update whose number was used before is a retry, and skipped."""
-        if number < self.next_number():
-            return
-        changes = rows.select(*self.schema)
-        pieces = self._pieces()
-        if len(pieces) < self._compact_every:
-            self._store(number, "batch", self._merge(changes))
-        else:
-            self.replace(number, self._merge(self._read(pieces).unionByName(changes)))
+        if number >= self.next_number():
+            self._write(f"batch={number}", self.typed(self._merge(rows.select(*self.schema))))
 
     def replace(self, number: int, rows: DataFrame) -> None:
         """Make the rows, one per key, the table's whole content."""
-        if number < self.next_number():
-            return
-        previous_snapshot = max(self._numbers("snapshot"), default=0)
-        self._store(number, "snapshot", rows)
-        # The generation just replaced stays, for running readers and for a retry of this batch.
-        for outdated in [written for written in self._written if written < previous_snapshot]:
-            self._written.pop(outdated).remove()
+        if number >= self.next_number():
+            # The generation about to be replaced stays, for running readers and for a retry of this batch.
+            self.tidy()
+            self._write(f"snapshot={number}", self.typed(rows))
+
+    def compact(self) -> None:
+        """Fold every ``fold_size`` updates into one folder, every ``fold_size`` of those into one, and so on.
+
+        A row is thus rewritten only logarithmically often. What a fold supersedes stays until the next one.
+        """
+        if self._due_for_folding():
+            self.tidy()
+        while due := self._due_for_folding():
+            folded = self._merge(self._read([piece.name for piece in due]))
+            self._write(f"fold={due[0].first}-{due[-1].last}-{due[0].level + 1}", self.typed(folded))
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current content, or the content as it was before the latest update, numbered ``before``."""
-        pieces = self._pieces(before)
-        stored = self._read(pieces)
-        return stored if len(pieces) <= 1 else self._merge(stored).select(*self.schema)
-
-    def _store(self, number: int, prefix: str, rows: DataFrame) -> None:
-        if folder := self._write(f"{prefix}={number}", rows):
-            self._written[number] = folder
-
-    def _pieces(self, before: int | None = None) -> list[str]:
-        """The latest snapshot and the batches after it."""
-        end = float("inf") if before is None else before
-        snapshot = max((number for number in self._numbers("snapshot") if number < end), default=-1)
-        batches = [f"batch={number}" for number in self._numbers("batch") if snapshot < number < end]
-        return batches if snapshot < 0 else [f"snapshot={snapshot}", *batches]
+        """The current content, or the content as it was before the latest :meth:`replace`, numbered ``before``."""
+        names = [piece.name for piece in _covering(self._stored(), before)]
+        stored = self._read(names)
+        return stored if len(names) <= 1 else self._merge(stored).select(*self.schema)
+
+    def superseded(self) -> list[str]:
+        stored = self._stored()
+        return sorted(piece.name for piece in {*stored} - {*_covering(stored)})
+
+    def _stored(self) -> list[_Piece]:
+        return [piece for piece in map(_Piece.named, self._root.names()) if piece]
+
+    def _due_for_folding(self) -> list[_Piece]:
+        levels = ([*pieces] for _, pieces in groupby(_covering(self._stored()), lambda piece: piece.level))
+        return next((pieces for pieces in levels if len(pieces) >= self._fold_size), [])
+
+
+def _covering(pieces: Sequence[_Piece], before: int | None = None) -> list[_Piece]:
+    """The fewest pieces that hold each update once, oldest first."""
+    chosen = []
+    end = float("inf") if before is None else before
+    for piece in sorted(pieces, key=lambda piece: (-piece.last, piece.first)):
+        if piece.last < end:
+            chosen.append(piece)
+            end = piece.first
+    return chosen[::-1]
 
 
 def merge_by(*keys: str, **aggregates: str) -> Merge:

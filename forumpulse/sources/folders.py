@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,9 +64,39 @@ class FolderSource:
         """Everything that has landed so far."""
         return self.spark.read.load(self.path, self.file_format, ddl(self.schema), **self._options())
 
-    def stream(self) -> DataFrame:
-        """Everything that has landed or will land."""
-        return self._dealt_out(self._files())
+    def known_rows(self) -> DataFrame:
+        """All rows that the source is known to have, whether or not they have landed."""
+        return self.snapshot()
+
+    def stream(self, **from_file: Column) -> DataFrame:
+        """Everything that has landed or will land, with further columns that depend on each row's file."""
+        return self._dealt_out(self._files().withColumns(from_file))
+
+    def attach(self, consumer_folder: str, start: str = LATEST) -> DataFrame:
+        """The stream for one consumer. From ``latest``, files that were there at its first start are not opened."""
+        is_history = self.held_at_first_start(consumer_folder, start)
+        return self._dealt_out(self._files() if is_history is None else self._files().where(~is_history))
+
+    def held_at_first_start(self, consumer_folder: str, start: str = LATEST) -> Column | None:
+        """Whether a row's file had landed when the consumer first asked. None if none had, or from ``earliest``.
+
+        Files are told by their paths, whatever their dates. The list takes eight bytes a file, less than Spark's own
+        memory of a stream's files.
+        """
+        check_start(start)
+        file = "xxhash64(_metadata.file_path)"
+
+        def note_files(draft: Location) -> None:
+            files = []
+            if start == LATEST:
+                listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+                files = listed.selectExpr(file).toArrow()[0].to_pylist()
+            draft.write_text(json.dumps(files))
+
+        position = Location(self.spark, consumer_folder) / "_files_at_start"
+        position.publish(note_files)
+        files = json.loads(position.read_text())
+        return F.expr(f"{file} IN ({', '.join(map(str, files))})") if files else None
 
     def _dealt_out(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.tasks_per_batch, rows.columns[0]) if (self.tasks_per_batch or 1) > 1 else rows
@@ -76,14 +107,3 @@ class FolderSource:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(self.path, self.file_format, ddl(self.schema))
-
-    def attach(self, consumer_folder: str, start: str = LATEST) -> DataFrame:
-        """The stream for one consumer. From ``latest``, files older than its first start are never opened."""
-        check_start(start)
-        position = Location(self.spark, consumer_folder) / "_start_position"
-        position.publish(lambda draft: draft.write_text(str(self.newest_file_ms() if start == LATEST else -1)))
-        end_of_history = F.timestamp_millis(F.lit(int(position.read_text())))
-        return self._dealt_out(self._files().where(F.col("_metadata.file_modification_time") > end_of_history))
-
-    def newest_file_ms(self) -> int:
-        return max((file.modified_ms for file in Location(self.spark, self.path).data_files()), default=-1)

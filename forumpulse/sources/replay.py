@@ -3,98 +3,98 @@
 from __future__ import annotations
 
 import math
-import time
 import uuid
+from collections import deque
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.concurrency import in_parallel
 from forumpulse.files import Location
-from forumpulse.operators.scans import with_preceding_max
-from forumpulse.schemas import FEED_TABLES, KINDS, TABLES, TOPIC_TABLES
+from forumpulse.schemas import FEED_TABLES, KINDS, TABLES, Schema
 from forumpulse.scratch import scratch_folder
 from forumpulse.session import REPLAY_BATCHES
 from forumpulse.sources.folders import FolderSource
-from forumpulse.sources.tables import both_kinds, read_table, table_path, tasks_if_small
+from forumpulse.sources.tables import read_table, table_path, tasks_if_small
 
 # A batch holds about this much stored data per core, so a longer history means more batches, not larger ones.
 _BYTES_PER_CORE = 128 << 20
 
 
-def deliver(source: FolderSource, rows: DataFrame, order: str, files: int = 1) -> None:
-    """Land rows in a Parquet source so that its stream sees them in order, wherever batches are cut.
+def _batches_for(spark: SparkSession, stored_bytes: int, least: int | None = None) -> int:
+    batch_bytes = spark.sparkContext.defaultParallelism * _BYTES_PER_CORE
+    return max(least or REPLAY_BATCHES.of(spark), math.ceil(stored_bytes / batch_bytes))
 
-    Each file holds one range of ``order`` and is dated just after the file before it.
-    """
-    first_ms = max(int(time.time() * 1000) - files, source.newest_file_ms() + 1)
-
-    def fill(draft: Location) -> None:
-        rows.select(*source.schema).repartitionByRange(files, order).write.parquet(draft.path)
-        dated = [(file.path, first_ms + place) for place, file in enumerate(sorted(draft.data_files()))]
-        for path, modified_ms in dated:
-            Location(source.spark, path).set_modified(modified_ms)
-        if sorted(draft.data_files()) != dated:
-            raise OSError(f"an ordered replay needs a file system that can set file times: {source.path}")
-
-    (Location(source.spark, source.path) / f"delivery-{uuid.uuid4().hex}").publish(fill)
-
-
-def _is_filed_in_order(history: DataFrame, order: str) -> bool:
-    """Whether a stream, which takes the oldest file first, meets the rows in order wherever batches are cut."""
-    moments = history.groupBy(F.col("_metadata.file_modification_time").alias("written")).agg(
-        F.min(order).alias("first"), F.max(order).alias("last"), F.count_distinct("_metadata.file_path").alias("files")
-    )
-    scanned = with_preceding_max(moments, "reached", F.col("last"), [], ["written"])
-    return scanned.where("files > 1 OR first < reached").isEmpty()
-
-
-def replay(
-    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = (), any_order: bool = False
-) -> FolderSource:
-    """A stored table, or some of its columns, as a source whose batches follow the order of its first column.
 
-    The files are streamed where they lie if they allow that, as those of an append-only table do, or if the job
-    accepts ``any_order``. Only otherwise are the rows first sorted into a landing folder.
-    """
+def _schema_of(table: str, columns: Sequence[str]) -> Schema:
     order, *others = TABLES[table]
-    schema = {name: TABLES[table][name] for name in (order, *others) if not columns or name in (order, *columns)}
-    stored, history = Location(spark, table_path(data_dir, table)), read_table(spark, data_dir, table)
-    size, files, cores = stored.size_in_bytes(), stored.file_count(), spark.sparkContext.defaultParallelism
-    batches = max(REPLAY_BATCHES.of(spark), math.ceil(size / (cores * _BYTES_PER_CORE)))
-
-    if batches == 1 or (files >= batches and (any_order or _is_filed_in_order(history, order))):
-        # Payloads are parsed before a job's first shuffle, which is too much work for a few tasks.
-        tasks = tasks_if_small(spark, size) if "payload" in schema else None
-        per_batch = math.ceil(files / batches) or None
-        return FolderSource(spark, stored.path, schema, "parquet", per_batch, tasks, partitioned=stored.is_folder())
-
-    per_batch = tasks_if_small(spark, size) or cores
-    landing = FolderSource(spark, scratch_folder(spark, table), schema, files_per_batch=per_batch)
-    deliver(landing, history, order, batches * per_batch)
-    return landing
+    return {name: TABLES[table][name] for name in (order, *others) if not columns or name in (order, *columns)}
 
 
-def replay_feed(spark: SparkSession, data_dir: str, kind: str, columns: Sequence[str] = ()) -> DataFrame:
-    """All stored deliveries of a feed as a stream, in arrival order."""
-    return replay(spark, data_dir, FEED_TABLES[kind], columns).stream()
+@dataclass(frozen=True, kw_only=True)
+class Replay(FolderSource):
+    """A landing folder of its own in which a stored table arrives, in the order of the table's first column.
 
+    Rows are sorted into numbered batches once. Each :meth:`release` then lands the next batch with a single rename, so
+    the order depends on neither the names nor the dates of files. ``streaming.stages.play`` releases a batch whenever
+    a job has finished the one before.
+    """
 
-def replay_feeds(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = (), any_order: bool = False
-) -> dict[str, FolderSource]:
+    history: DataFrame
+    stored_bytes: int
+    _waiting: deque[Location] = field(default_factory=deque)
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ()) -> Replay:
+        """A replay of a table, or some of its columns, with nothing scheduled yet."""
+        schema, size = _schema_of(table, columns), Location(spark, table_path(data_dir, table)).size_in_bytes()
+        history = read_table(spark, data_dir, table).select(*schema)
+        return cls(spark, scratch_folder(spark, table), schema, history=history, stored_bytes=size)
+
+    @property
+    def batches_left(self) -> int:
+        return len(self._waiting)
+
+    def schedule(self, condition: str = "true", least_batches: int | None = None) -> Replay:
+        """Line up the rows that meet a SQL condition, behind those scheduled earlier."""
+        files = tasks_if_small(self.spark, self.stored_bytes) or self.spark.sparkContext.defaultParallelism
+        ranges = _batches_for(self.spark, self.stored_bytes, least_batches) * files
+        ranged = self.history.where(condition).repartitionByRange(ranges, self.history.columns[0])
+        held = Location(self.spark, self.path) / f"_held-{uuid.uuid4().hex}"
+        numbered = ranged.withColumn("batch", F.expr(f"spark_partition_id() div {files}"))
+        numbered.write.parquet(held.path, partitionBy="batch")
+        self._waiting.extend(held / f"batch={number}" for number in held.numbers("batch"))
+        return self
+
+    def release(self) -> bool:
+        """Land the next batch. Returns whether there was one."""
+        if not self._waiting:
+            return False
+        self._waiting.popleft().move_to(Location(self.spark, self.path) / f"delivery-{uuid.uuid4().hex}")
+        return True
+
+    def known_rows(self) -> DataFrame:
+        return self.history
+
+
+def replay(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ()) -> Replay:
+    """A whole stored table, or some of its columns, ready to be played."""
+    return Replay.of(spark, data_dir, table, columns).schedule()
+
+
+def replay_feeds(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> dict[str, Replay]:
     """Both feeds, by kind."""
-    feeds = in_parallel(spark, lambda kind: replay(spark, data_dir, FEED_TABLES[kind], columns, any_order), KINDS)
+    feeds = in_parallel(spark, lambda kind: replay(spark, data_dir, FEED_TABLES[kind], columns), KINDS)
     return dict(zip(KINDS, feeds, strict=True))
 
 
-def replay_deliveries(spark: SparkSession, data_dir: str, columns: Sequence[str], any_order: bool = False) -> DataFrame:
-    """Both feeds as one stream with a ``kind`` column."""
-    feeds = replay_feeds(spark, data_dir, columns, any_order)
-    return both_kinds(lambda kind: feeds[kind].stream())
-
-
-def replay_topic(spark: SparkSession, data_dir: str, kind: str, any_order: bool = False) -> DataFrame:
-    """All stored records of a topic as a stream, in append order."""
-    return replay(spark, data_dir, TOPIC_TABLES[kind], any_order=any_order).stream()
+def stream_in_place(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ()) -> DataFrame:
+    """A stored table as a stream of its own files, without a copy, for jobs to which order does not matter."""
+    stored, schema = Location(spark, table_path(data_dir, table)), _schema_of(table, columns)
+    size = stored.size_in_bytes()
+    per_batch = math.ceil(stored.file_count() / _batches_for(spark, size)) or None
+    # Payloads are parsed before a job's first shuffle, which is too much work for a few tasks.
+    tasks = tasks_if_small(spark, size) if "payload" in schema else None
+    return FolderSource(spark, stored.path, schema, "parquet", per_batch, tasks, stored.is_folder()).stream()

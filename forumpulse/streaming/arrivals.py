@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.streaming.stages import DEFAULT_INTERVAL_SECONDS, BatchWriter, Stage
+from forumpulse.streaming.stages import DEFAULT_INTERVAL_SECONDS, BatchWriter, Stage, Upkeep
 
 
 def first_arrivals(
@@ -22,15 +22,24 @@ def first_arrivals(
     write: BatchWriter,
     checkpoint: str,
     interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
+    upkeep: Upkeep | None = None,
 ) -> Stage:
-    """A stage that hands each key to ``write`` once. Batches must arrive in rising ``order``."""
-    sightings = stream.groupBy(*keys).agg(F.count("*").alias("_times_seen"))
-    others = [name for name in stream.columns if name not in keys]
+    """A stage that hands each key to ``write`` once. Batches must arrive in rising ``order``.
 
-    def new_rows(batch: DataFrame) -> DataFrame:
-        first = F.min_by(F.struct(*others), order).alias("_first")
-        is_new = (F.count(order) == F.max("_times_seen")).alias("_is_new")
-        return batch.groupBy(*keys).agg(first, is_new).where("_is_new").select(*keys, "_first.*")
+    Rows whose last key column is null repeat nothing. All are handed on, and the state does not grow with them.
+    """
+    # Rows and counts read the same shuffle, so the source is read and parsed once. Spark shares a shuffle only if
+    # both sides need all its columns, which is why the rows are packed into one column that the count depends on.
+    row = F.when(F.col(order).isNotNull(), F.struct(*[name for name in stream.columns if name not in keys]))
+    packed = stream.select(*keys, row.alias("_row")).repartition(f"_row.{order}")
+    sightings = packed.groupBy(*keys).agg(F.count("_row").alias("_times_seen"))
 
-    tracked = stream.unionByName(sightings, allowMissingColumns=True)
-    return Stage(tracked, write, checkpoint, "update", interval_seconds, prepare=new_rows)
+    def new_rows(batch: DataFrame) -> DataFrame:
+        alone = F.when(F.col(keys[-1]).isNull(), F.col(f"_row.{order}")).alias("_alone")
+        first = F.min_by("_row", f"_row.{order}").alias("_first")
+        is_new = (F.count("_row") == F.max("_times_seen")).alias("_is_new")
+        judged = batch.groupBy(*keys, alone).agg(first, is_new)
+        return judged.where("_is_new OR _alone IS NOT NULL").select(*keys, "_first.*")
+
+    tracked = packed.unionByName(sightings, allowMissingColumns=True)
+    return Stage(tracked, write, checkpoint, "update", interval_seconds, new_rows, upkeep)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from forumpulse.functions.times import utc_day
 from forumpulse.model.classifier import IMPORTANT, TextClassifier
 from forumpulse.operators.ranking import PANEL_SIZE
 from forumpulse.operators.terms import most_frequent
-from forumpulse.schemas import COMMENTS, POSTS
+from forumpulse.schemas import COMMENTS, KINDS, POSTS
 from forumpulse.sources.folders import FolderSource
 from forumpulse.streaming.indexing import CommentIndexer, ConsumerOptions, EntityFinder, PostIndexer
 from forumpulse.streaming.ingest import FeedIngest, IngestOptions
@@ -20,7 +21,10 @@ from forumpulse.streaming.stages import Stage
 
 
 class TrendingChain:
-    """Three stages that meet only in stored tables, so each can stop and resume on its own."""
+    """Three stages that meet only in stored tables, so each can stop and resume on its own.
+
+    ``indexing`` holds the options of each kind's indexer, such as its interval and an external search service.
+    """
 
     def __init__(
         self,
@@ -29,12 +33,13 @@ class TrendingChain:
         model: TextClassifier | None,
         entity_finder: EntityFinder | None,
         options: IngestOptions | None = None,
+        indexing: Mapping[str, ConsumerOptions] | None = None,
     ):
         # These topics are written from typed feeds, so their times need no plausibility check.
-        trusting = ConsumerOptions(wide_times=True)
+        trusting = {kind: replace((indexing or {}).get(kind, ConsumerOptions()), wide_times=True) for kind in KINDS}
         self.ingest = FeedIngest(spark, f"{folder}/ingest", options)
-        self.comments = CommentIndexer(spark, f"{folder}/comments", model, entity_finder, trusting)
-        self.posts = PostIndexer(spark, f"{folder}/posts", trusting)
+        self.comments = CommentIndexer(spark, f"{folder}/comments", model, entity_finder, trusting[COMMENTS])
+        self.posts = PostIndexer(spark, f"{folder}/posts", trusting[POSTS])
 
     def stages(self, feeds: Mapping[str, FolderSource], source_lists: DataFrame) -> list[Stage]:
         return [

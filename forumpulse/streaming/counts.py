@@ -26,6 +26,7 @@ class CommentPanel(ABC):
     """A stored result that is kept current from the comment feed. ``COLUMNS`` are those it needs."""
 
     COLUMNS: tuple[str, ...]
+    _result: MergedTable
 
     def __init__(self, folder: str):
         self._folder = folder
@@ -35,7 +36,8 @@ class CommentPanel(ABC):
             self._add(batch.where("body IS NOT NULL"), number)
 
         needed = deliveries.select("fetch_no", *self.COLUMNS)
-        return [first_arrivals(needed, ["id"], "fetch_no", write, self._checkpoint("comments"))]
+        checkpoint = self._checkpoint("comments")
+        return [first_arrivals(needed, ["id"], "fetch_no", write, checkpoint, upkeep=self._result.compact)]
 
     def _checkpoint(self, stage: str) -> str:
         return f"{self._folder}/checkpoints/{stage}"
@@ -58,7 +60,7 @@ class HourlyCounts(CommentPanel):
         super().__init__(folder)
         self._grace_seconds = grace_seconds
         self.late = BatchLog(spark, f"{folder}/late", {name: FEEDS[COMMENTS][name] for name in self.COLUMNS})
-        self._counts = MergedTable(
+        self._result = MergedTable(
             spark,
             f"{folder}/counts",
             {**_CELL, "comments": "bigint", "late_comments": "bigint"},
@@ -70,10 +72,10 @@ class HourlyCounts(CommentPanel):
         is_late = F.col("fetched_at") >= closing_time
         self.late.append(number, comments.where(is_late))
         ones = {"comments": (~is_late).cast("int"), "late_comments": is_late.cast("int")}
-        self._counts.update(number, comments.withColumns({"hour_start": utc_hour("created_utc"), **ones}))
+        self._result.update(number, comments.withColumns({"hour_start": utc_hour("created_utc"), **ones}))
 
     def read(self) -> DataFrame:
-        return self._counts.read().select("hour_start", "subreddit", "comments", "late_comments")
+        return self._result.read().select("hour_start", "subreddit", "comments", "late_comments")
 
 
 class PredictionHistogram(CommentPanel):
@@ -84,7 +86,7 @@ class PredictionHistogram(CommentPanel):
     def __init__(self, spark: SparkSession, folder: str, model: TextClassifier):
         super().__init__(folder)
         self._model = model
-        self._counts = MergedTable(
+        self._result = MergedTable(
             spark,
             f"{folder}/counts",
             {"hour_start": "timestamp", "comments": "bigint", "important": "bigint"},
@@ -97,10 +99,10 @@ class PredictionHistogram(CommentPanel):
             F.lit(1).alias("comments"),
             (F.col("prediction") == IMPORTANT).cast("int").alias("important"),
         )
-        self._counts.update(number, ones)
+        self._result.update(number, ones)
 
     def read(self) -> DataFrame:
-        return self._counts.read().withColumn("unimportant", F.expr("comments - important"))
+        return self._result.read().withColumn("unimportant", F.expr("comments - important"))
 
 
 class ActivitySpikes(CommentPanel):
@@ -118,7 +120,7 @@ class ActivitySpikes(CommentPanel):
         self._least_comments = least_comments
         self._factor = factor
         self._increments = BatchLog(spark, f"{folder}/increments", {**_CELL, "count": "bigint"})
-        self._alerts = MergedTable(
+        self._result = MergedTable(
             spark,
             f"{folder}/alerts",
             {**_CELL, "comments": "bigint", "baseline": "double", "raised": "boolean", "version": "bigint"},
@@ -147,7 +149,7 @@ class ActivitySpikes(CommentPanel):
             "raised": F.col("comments") * self.BASELINE_HOURS > F.col("before") * self._factor,
             "version": F.lit(number),
         }
-        self._alerts.update(number, levels.where(F.col("comments") >= self._least_comments).withColumns(verdicts))
+        self._result.update(number, levels.where(F.col("comments") >= self._least_comments).withColumns(verdicts))
 
     def read(self) -> DataFrame:
-        return self._alerts.read().where("raised").select(*_CELL, "comments", "baseline")
+        return self._result.read().where("raised").select(*_CELL, "comments", "baseline")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,16 +14,25 @@ from pyspark.sql import functions as F
 from forumpulse.functions.text import tuple_text
 from forumpulse.functions.times import DISPLAY_ZONE, check_zone, wall_clock_text
 from forumpulse.model.classifier import TextClassifier
-from forumpulse.operators import payloads
+from forumpulse.operators import dashboards, payloads
 from forumpulse.schemas import COMMENTS, POSTS, Schema
+from forumpulse.scratch import cached
+from forumpulse.sinks.daily import DailyLog
 from forumpulse.sinks.mirrors import Mirror
+from forumpulse.sinks.search_service import FIELD_TYPES, SearchService, external_documents
 from forumpulse.sinks.tables import BatchLog
 from forumpulse.streaming.arrivals import first_arrivals
 from forumpulse.streaming.stages import Stage, check_interval
 
 BATCH_SECONDS = {COMMENTS: 3, POSTS: 5}
 
-_DOCUMENT = {"doc_id": "string", "record_no": "bigint", "created_utc": "timestamp", "created_local": "string"}
+_DOCUMENT = {
+    "doc_id": "string",
+    "record_no": "bigint",
+    "created_utc": "timestamp",
+    "created_local": "string",
+    "id": "string",
+}
 COMMENT_DOCUMENT = {
     **_DOCUMENT,
     "subreddit": "string",
@@ -32,7 +42,7 @@ COMMENT_DOCUMENT = {
     "entities": "array<string>",
     "words": "string",
 }
-POST_DOCUMENT = {**_DOCUMENT, "id": "string", "title": "string", "url": "string", "subreddit": "string"}
+POST_DOCUMENT = {**_DOCUMENT, "title": "string", "url": "string", "subreddit": "string"}
 
 
 class EntityFinder(Protocol):
@@ -43,18 +53,25 @@ class EntityFinder(Protocol):
 @dataclass(frozen=True)
 class ConsumerOptions:
     """``strict`` fails on an invalid record instead of quarantining it. ``wide_times`` accepts creation
-    times beyond 32 bits, at the price of no longer catching milliseconds sent as seconds."""
+    times beyond 32 bits, at the price of no longer catching milliseconds sent as seconds.
+
+    An indexer also delivers each batch to the ``service``, and merges its small files every ``merge_every`` batches.
+    """
 
     interval_seconds: float | None = None
     zone: str = DISPLAY_ZONE
     strict: bool = False
     wide_times: bool = False
     mirrors: Sequence[Mirror] = ()
+    service: SearchService | None = None
+    merge_every: int = 200
 
     def __post_init__(self) -> None:
         if self.interval_seconds is not None:
             check_interval(self.interval_seconds)
         check_zone(self.zone)
+        if self.merge_every < 1:
+            raise ValueError(f"merge_every must be at least 1, got {self.merge_every}")
 
 
 class TopicConsumer(ABC):
@@ -71,59 +88,96 @@ class TopicConsumer(ABC):
         required = dict(payloads.REQUIRED_FIELDS[self.KIND])
         if self.options.wide_times:
             required["created_utc"] = "bigint"
-        checked = payloads.validated(records.select("record_no", "payload"), required)
+        checked = payloads.validated(records.select("record_no", "payload"), required, {"id": "string"})
+        keyed = payloads.identified(checked, self.KIND).drop("identity")
         # Valid records leave their payload behind before the shuffle.
-        keyed = payloads.identified(checked, self.KIND).withColumn("payload", payloads.payload_if_refused())
+        keyed = keyed.withColumn("payload", payloads.payload_if_refused())
         interval = self.options.interval_seconds or BATCH_SECONDS[self.KIND]
-        return [first_arrivals(keyed, ["identity"], "record_no", self._write, f"{self.folder}/checkpoint", interval)]
+        checkpoint = f"{self.folder}/checkpoint"
+        return [first_arrivals(keyed, ["doc_id"], "record_no", self._write, checkpoint, interval, self._keep_up)]
 
     def _write(self, batch: DataFrame, number: int) -> None:
-        if self.options.strict:
-            payloads.require_valid(batch)
-        self.quarantine.append(number, payloads.refused(batch))
-        self._accept(batch.where("reason IS NULL"), number)
+        usable = "reason IS NULL AND body IS NOT NULL" if self.KIND == COMMENTS else "reason IS NULL"
+        any_refused, any_usable = batch.selectExpr("bool_or(reason IS NOT NULL)", f"bool_or({usable})").first()
+        if any_refused:
+            if self.options.strict:
+                payloads.require_valid(batch)
+            self.quarantine.append(number, payloads.refused(batch))
+        if any_usable:
+            self._accept(batch.where(usable), number)
 
     @abstractmethod
     def _accept(self, documents: DataFrame, number: int) -> None:
         """Store what follows from a batch's new, valid documents."""
 
+    @abstractmethod
+    def _keep_up(self) -> None:
+        """Compact what was stored, if that is due."""
+
+
+class Indexer(TopicConsumer):
+    """Keeps an index: JSON documents, stored by the UTC day of their creation."""
 
-class _Indexer(TopicConsumer):
     SCHEMA: Schema
 
     def __init__(self, spark: SparkSession, folder: str, options: ConsumerOptions | None = None):
         super().__init__(spark, folder, options)
-        self.index = BatchLog(spark, f"{folder}/documents", self.SCHEMA, "json")
+        self.index = DailyLog(spark, f"{folder}/documents", self.SCHEMA, "created_utc")
+        self._unmerged_batches = 0
+
+    def stages(self, records: DataFrame) -> list[Stage]:
+        if self.options.service:
+            self.options.service.declare(self.KIND, FIELD_TYPES[self.KIND])
+        return super().stages(records)
 
     def read(self) -> DataFrame:
-        return self.index.read()
+        return self.index.read().drop("day")
 
     def documents(self) -> DataFrame:
         """The index as the operators take it: with a unique ``id``, and ``created_utc`` in epoch seconds."""
         keyed = self.read().withColumns({"id": F.col("doc_id"), "created_utc": F.unix_seconds("created_utc")})
         return keyed.drop("doc_id")
 
+    def panels(self, searches: DataFrame, dashboard: dashboards.Dashboard) -> DataFrame:
+        """A dashboard for each search, from the stored documents. Only the days that some search covers are read."""
+        documents = self.index.read(*dashboards.days_covered(searches))
+        in_seconds = documents.withColumn("created_utc", F.unix_seconds("created_utc"))
+        return dashboards.panels(in_seconds, searches, dashboard, keys=["record_no", "doc_id"])
+
     def _accept(self, documents: DataFrame, number: int) -> None:
         times = {
             "created_utc": F.timestamp_seconds("created_utc"),
             "created_local": wall_clock_text("created_utc", self.options.zone),
         }
-        self.index.append(number, documents.withColumns(times))
-        for mirror in self.options.mirrors:
-            mirror(self.index.read([number]))
-
-
-class PostIndexer(_Indexer):
+        documents = self.index.typed(documents.withColumns(times))
+        service, mirrors = self.options.service, self.options.mirrors
+        with cached(documents) if service or mirrors else nullcontext():
+            self.index.append(number, documents)
+            if service:
+                service.send(self.KIND, external_documents(documents, self.KIND, self.options.zone))
+            for mirror in mirrors:
+                mirror(documents)
+        self._unmerged_batches += 1
+
+    def _keep_up(self) -> None:
+        if self._unmerged_batches >= self.options.merge_every:
+            self._unmerged_batches = 0
+            # What a merge supersedes stays until the next one, for the reads that are under way.
+            self.index.tidy()
+            self.index.merge()
+
+
+class PostIndexer(Indexer):
     """Indexes the first valid record of each post id, and every valid record without an id."""
 
     KIND = POSTS
     SCHEMA = POST_DOCUMENT
 
     def _accept(self, documents: DataFrame, number: int) -> None:
-        super()._accept(documents.withColumn("doc_id", F.coalesce("doc_id", "identity")), number)
+        super()._accept(documents.withColumn("doc_id", F.expr("nvl(doc_id, concat('#', record_no))")), number)
 
 
-class CommentIndexer(_Indexer):
+class CommentIndexer(Indexer):
     """Indexes each distinct valid payload that has a body, with its predicted importance and its entities.
 
     Without a ``model`` or an ``entity_finder``, the fields that they would fill are null.
@@ -145,11 +199,11 @@ class CommentIndexer(_Indexer):
         self._entity_finder = entity_finder
 
     def _accept(self, documents: DataFrame, number: int) -> None:
-        comments = documents.where("body IS NOT NULL")
+        comments = documents
         if self._model:
-            comments = self._model.with_scores(comments, "identity", "body")
+            comments = self._model.with_scores(comments, "doc_id", "body")
         if self._entity_finder:
-            comments = self._entity_finder.with_entities(comments, "identity", "body")
+            comments = self._entity_finder.with_entities(comments, "doc_id", "body")
             comments = comments.withColumn("words", tuple_text("entities"))
         unfilled = {name: F.lit(None) for name in ("prediction", "entities", "words") if name not in comments.columns}
         super()._accept(comments.withColumns(unfilled), number)

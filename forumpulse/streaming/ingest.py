@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.files import Location
@@ -17,11 +18,13 @@ from forumpulse.operators.ranking import first_per_key
 from forumpulse.schemas import COMMENTS, KINDS, OFFSET, POSTS, RECORD
 from forumpulse.sinks.mirrors import Mirror
 from forumpulse.sinks.tables import BatchLog, MergedTable, merge_by
-from forumpulse.sources.folders import FolderSource
+from forumpulse.sources.folders import EARLIEST, LATEST, FolderSource
 from forumpulse.sources.tables import both_kinds
 from forumpulse.streaming.arrivals import first_arrivals
 from forumpulse.streaming.stages import Stage
 
+log = logging.getLogger(__name__)
+
 PUBLISHED_RECORD = {
     **RECORD,
     "id": "string",
@@ -41,10 +44,14 @@ _BATCHES_PER_RUN = 10**9
 
 @dataclass(frozen=True)
 class IngestOptions:
+    """Of what the feeds hold at a run's start, it takes each kind's newest ``page_limit`` items, as a live feed offers
+    no more. With ``whole_backlog`` it takes them all."""
+
     comments_topic: str = COMMENTS
     posts_topic: str = POSTS
     page_limit: int = offsets.PAGE_LIMIT
     partitions: int = records.TOPIC_PARTITIONS
+    whole_backlog: bool = False
 
     def __post_init__(self) -> None:
         offsets.check_page_limit(self.page_limit)
@@ -85,12 +92,15 @@ class OffsetStore:
     def advance(self, consumed: DataFrame, batch: int) -> None:
         self._table.update(batch + 1, consumed.withColumn("last_created_ms", offsets.created_ms()))
 
+    def compact(self) -> None:
+        self._table.compact()
+
     def read(self) -> DataFrame:
         return self._table.read()
 
     def stages(self, deliveries: DataFrame) -> list[Stage]:
         """Follow a stream of ``kind``, ``subreddit`` and ``created_utc`` without publishing it."""
-        return [Stage(deliveries, self.advance, f"{self._table.path}/_checkpoint")]
+        return [Stage(deliveries, self.advance, f"{self._table.path}/_checkpoint", upkeep=self.compact)]
 
 
 class FeedIngest:
@@ -120,29 +130,44 @@ class FeedIngest:
     ) -> list[Stage]:
         """The job for one run, given the subscriptions and the feed of one kind or both."""
         run_folder = self._folder_of(run)
-        landed = both_kinds(lambda kind: feeds[kind].snapshot(), kinds=feeds)
-        subscriptions.warn_about(subscriptions.unreadable_names(source_lists, landed))
+        known = both_kinds(lambda kind: feeds[kind].known_rows(), kinds=feeds)
+        subscriptions.warn_about(subscriptions.unreadable_names(source_lists, known))
 
-        partitions = self.options.partitions
-        stream = both_kinds(lambda kind: records.envelopes(feeds[kind].stream(), kind, partitions), kinds=feeds)
-        if downtime:
-            page = self._pinned(run_folder / "backfill", self._backfill_page(landed, source_lists, downtime))
-            stream = lookup(stream, page, ["kind", "record_no"], "left").fillna({"backfilled": False})
-            stream = stream.where(F.col("backfilled") | (F.col("appended_at") >= downtime.until))
-        else:
-            stream = stream.withColumn("backfilled", F.lit(False))
-        stream = subscriptions.subscribed(stream, source_lists)
-        stream = offsets.unconsumed(stream, self._pinned(run_folder / "offsets", self.offsets.read()))
+        def seen(kind: str) -> DataFrame:
+            deliveries = self._visible(feeds[kind], kind, run_folder / kind, source_lists, downtime)
+            return records.envelopes(deliveries, kind, self.options.partitions, keep=["backfilled"])
+
+        stream = subscriptions.subscribed(both_kinds(seen, kinds=feeds), source_lists)
+        stream = offsets.unconsumed(stream, self._offsets_at_start(run_folder))
+        # A backlog was there before any other delivery, whatever their numbers.
+        is_live = F.lit(True) if downtime else ~F.col("backfilled")
+        stream = stream.withColumn("arrival", F.struct(is_live.alias("is_live"), "record_no"))
 
         def publish(batch: DataFrame, number: int) -> None:
             number += run * _BATCHES_PER_RUN
             for kind, topic in self.topics.items():
-                topic.append(number, batch.where(F.col("kind") == kind).withColumn("run_no", F.lit(run)))
+                topic.append_any(number, batch.where(F.col("kind") == kind).withColumn("run_no", F.lit(run)))
             self.offsets.advance(batch, number)
             for mirror in mirrors:
                 mirror(self._with_topic(batch))
 
-        return [first_arrivals(stream, ["kind", "id"], "record_no", publish, (run_folder / "checkpoint").path)]
+        checkpoint = (run_folder / "checkpoint").path
+        return [first_arrivals(stream, ["kind", "id"], "arrival", publish, checkpoint, upkeep=self.offsets.compact)]
+
+    def outcomes(self, deliveries: DataFrame, source_lists: DataFrame, run: int = 1) -> DataFrame:
+        """What became of each item with a subscribed delivery that was new to a run, once the run has caught up.
+
+        The ``outcome`` is backfilled or live, with the published delivery, or lost to the page limit, with the first.
+        """
+        columns = ["kind", "id", "fetch_no", "subreddit", "created_utc"]
+        wanted = subscriptions.subscribed(deliveries.select(columns), source_lists)
+        wanted = offsets.unconsumed(wanted, self._offsets_at_start(self._runs / str(run)))
+        published = self.read().where(F.col("run_no") == run).withColumnRenamed("record_no", "fetch_no")
+        fates = published.select(*columns, F.expr("if(backfilled, 'backfilled', 'live') AS outcome")).union(
+            wanted.withColumn("outcome", F.lit("lost"))
+        )
+        ranked = fates.withColumn("precedence", F.struct(F.col("outcome") == "lost", "fetch_no"))
+        return first_per_key(ranked, ["kind", "id"], "precedence").select("kind", "id", "outcome", *columns[2:])
 
     def read(self) -> DataFrame:
         """The records of both topics, with their ``kind`` and ``topic``."""
@@ -164,8 +189,27 @@ class FeedIngest:
         location.publish(lambda draft: rows.write.parquet(draft.path))
         return self._spark.read.schema(rows.schema).parquet(location.path)
 
-    def _backfill_page(self, landed: DataFrame, source_lists: DataFrame, downtime: Downtime) -> DataFrame:
-        missed = landed.where((F.col("fetched_at") >= downtime.since) & (F.col("fetched_at") < downtime.until))
-        wanted = subscriptions.subscribed(missed, source_lists).select("kind", "id", "fetch_no", "created_utc")
-        page = offsets.newest_page(first_per_key(wanted, ["kind", "id"], "fetch_no"), self.options.page_limit)
-        return page.selectExpr("kind", "fetch_no AS record_no", "true AS backfilled")
+    def _offsets_at_start(self, run_folder: Location) -> DataFrame:
+        return self._pinned(run_folder / "offsets", self.offsets.read())
+
+    def _visible(
+        self, feed: FolderSource, kind: str, folder: Location, source_lists: DataFrame, downtime: Downtime | None
+    ) -> DataFrame:
+        """A feed's stream as a run sees it: of what it missed, only the newest page, which is marked ``backfilled``."""
+        was_missed: Column | None
+        if downtime:
+            was_missed = F.col("fetched_at") < downtime.until
+            offered = feed.known_rows().where(was_missed & (F.col("fetched_at") >= downtime.since))
+        else:
+            was_missed = feed.held_at_first_start(folder.path, EARLIEST if self.options.whole_backlog else LATEST)
+            if was_missed is None:
+                return feed.stream(backfilled=F.lit(False))
+            offered = feed.snapshot().where(was_missed)
+        log.info("Of the %s that came before this run, only the newest %d are taken", kind, self.options.page_limit)
+
+        items = offered.select(F.lit(kind).alias("kind"), "id", "fetch_no", "subreddit", "created_utc")
+        items = first_per_key(subscriptions.subscribed(items, source_lists), ["kind", "id"], "fetch_no")
+        page = offsets.newest_page(items, self.options.page_limit).selectExpr("fetch_no", "true AS on_page")
+        page = self._pinned(folder / "page", page)
+        deliveries = lookup(feed.stream(backfilled=was_missed), page, ["fetch_no"], "left")
+        return deliveries.where("on_page OR NOT backfilled").drop("on_page")

@@ -33,13 +33,17 @@ class RepeatFilter:
 
     Every delivery, emitted or not, renews the memory of its item. That is why this is not
     ``dropDuplicatesWithinWatermark``, which counts from the first one and only bounds the time from below.
+
+    Forgetting needs a clock. Batch boundaries cannot change the result as long as no delivery's ``fetched_at`` is
+    more than ``slack_seconds`` before the earliest one of an earlier batch.
     """
 
     COLUMNS = ("id", "subreddit", "fetched_at", "created_utc", "score")
 
-    def __init__(self, spark: SparkSession, folder: str, memory_seconds: int = HOUR):
+    def __init__(self, spark: SparkSession, folder: str, memory_seconds: int = HOUR, slack_seconds: int = 600):
         self._folder = folder
         self._memory_micros = memory_seconds * 1_000_000
+        self._kept_micros = (memory_seconds + slack_seconds) * 1_000_000
         self.emitted = BatchLog(spark, f"{folder}/emitted", _EMITTED)
         self.remembered = MergedTable(spark, f"{folder}/remembered", _LAST_SEEN, _latest)
 
@@ -62,6 +66,6 @@ class RepeatFilter:
 
     def _still_recent(self, seen: DataFrame, batch: DataFrame) -> DataFrame:
         """Forget what is too old to affect later batches. Each feed has its own clock, as one may lag."""
-        for kind, now in batch.groupBy("kind").agg(F.max_by(F.unix_micros("fetched_at"), "fetch_no")).collect():
-            seen = seen.where((F.col("kind") != kind) | (F.unix_micros("fetched_at") >= now - self._memory_micros))
+        for kind, now in batch.groupBy("kind").agg(F.min(F.unix_micros("fetched_at"))).collect():
+            seen = seen.where((F.col("kind") != kind) | (F.unix_micros("fetched_at") >= now - self._kept_micros))
         return seen

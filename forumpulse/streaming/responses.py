@@ -70,7 +70,7 @@ class EarlyComments:
         return [
             first_arrivals(deliveries, ["is_post", "id"], "fetch_no", self._log, f"{self._checkpoints}/items"),
             Stage(self._items_and_threads(), self._place, f"{self._checkpoints}/threads", "update"),
-            Stage(self._new_facts(), self._add, f"{self._checkpoints}/responses"),
+            Stage(self._new_facts(), self._add, f"{self._checkpoints}/responses", upkeep=self._responses.compact),
         ]
 
     def read(self) -> DataFrame:

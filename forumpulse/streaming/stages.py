@@ -1,24 +1,30 @@
-"""A job is a list of stages, each one checkpointed streaming query. They can run live or catch up and stop."""
+"""A job is a list of stages, each one checkpointed streaming query. They run live, catch up, or replay history."""
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from forumpulse.scratch import cached, short_lived
-from forumpulse.session import is_local, overridden, unset_among
+from forumpulse.session import JSON_SETTINGS, is_local, overridden, unset_among
+from forumpulse.sources.replay import Replay
 
 log = logging.getLogger(__name__)
 
 # Takes a micro-batch and its number. Given the same number again, it must not write anything twice.
 BatchWriter = Callable[[DataFrame, int], None]
+# Compacts a stage's tables if that is due. It is called often, beside the micro-batches and never within one.
+Upkeep = Callable[[], None]
 
 DEFAULT_INTERVAL_SECONDS = 3
+# How soon a job that is being played notices its next batch.
+_PLAY_INTERVAL_SECONDS = 0.05
 
 # State lives on the executors' disks instead of their heaps, and each batch uploads only its changes.
 _STATE_DEFAULTS = {
@@ -46,6 +52,7 @@ class Stage:
     output_mode: str = "append"
     interval_seconds: float = DEFAULT_INTERVAL_SECONDS
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    upkeep: Upkeep | None = None
 
     def __post_init__(self) -> None:
         check_interval(self.interval_seconds)
@@ -53,7 +60,7 @@ class Stage:
     def start(self, stop_when_idle: bool = False) -> StreamingQuery:
         """Start the query, or resume it from its checkpoint."""
         spark = self.rows.sparkSession
-        defaults = dict(_STATE_DEFAULTS)
+        defaults = {**_STATE_DEFAULTS, **JSON_SETTINGS}
         if is_local(spark):
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
@@ -73,21 +80,51 @@ class Stage:
                 self.write(rows, number)
 
 
+@contextmanager
+def _running(stages: Iterable[Stage], stop_when_idle: bool = False) -> Iterator[list[StreamingQuery]]:
+    queries: list[StreamingQuery] = []
+    try:
+        for stage in stages:
+            queries.append(stage.start(stop_when_idle))
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _keep_up(stages: Iterable[Stage]) -> None:
+    for stage in stages:
+        if stage.upkeep:
+            stage.upkeep()
+
+
 def drain(stages: Iterable[Stage]) -> None:
     """Let each stage in turn process everything that has arrived."""
     for stage in stages:
-        stage.start(stop_when_idle=True).awaitTermination()
+        with _running([stage], stop_when_idle=True) as (query,):
+            while not query.awaitTermination(1):
+                _keep_up([stage])
+        _keep_up([stage])
+
+
+def play(stages: Sequence[Stage], *replays: Replay) -> list[StreamingQuery]:
+    """Let the stages process what has arrived, then the next batch of each replay, and so on to the end.
 
+    Returns the stopped queries, for their progress reports.
+    """
+    with _running(replace(stage, interval_seconds=_PLAY_INTERVAL_SECONDS) for stage in stages) as queries:
+        while True:
+            for query in queries:
+                query.processAllAvailable()
+            _keep_up(stages)
+            if not any([replay.release() for replay in replays]):
+                return queries
 
-def run_live(stages: Iterable[Stage]) -> None:
+
+def run_live(stages: Sequence[Stage]) -> None:
     """Run all stages side by side until one is stopped or fails, then stop the others."""
-    queries: list[StreamingQuery] = []
-    try:
-        for stage in stages:
-            queries.append(stage.start())
+    with _running(stages) as queries:
         # Waiting here rather than inside the JVM lets an interrupt from the keyboard get through cleanly.
         while not any(query.awaitTermination(0.001) for query in queries):
+            _keep_up(stages)
             time.sleep(1)
-    finally:
-        for query in queries:
-            query.stop()

@@ -47,6 +47,9 @@ class TermTotals(TopicConsumer):
         ones = {"token": F.col("term"), "documents": F.lit(1), "first_created": created, "last_created": created}
         self._totals.update(number, counts.withColumns(ones))
 
+    def _keep_up(self) -> None:
+        self._totals.compact()
+
     def read(self) -> DataFrame:
         return self._totals.read()
 
@@ -70,7 +73,7 @@ class TrendingTerms(CommentPanel):
         self._slide_hours = slide_hours
         self._size = size
         self._increments = BatchLog(spark, f"{folder}/increments", {"slide_start": "timestamp", **_TERM_COUNT})
-        self._rankings = MergedTable(
+        self._result = MergedTable(
             spark, f"{folder}/rankings", {"window_start": "timestamp", "rank": "int", **_TERM_COUNT}, self._rerank
         )
 
@@ -92,7 +95,7 @@ class TrendingTerms(CommentPanel):
         self._increments.append(number, counts.where(~F.col("term").isin(*STOP_WORDS)))
 
     def _store(self, changed: DataFrame, number: int) -> None:
-        self._rankings.update(number, changed)
+        self._result.update(number, changed)
 
     def _best(self, totals: DataFrame) -> DataFrame:
         return most_frequent(totals, ["window_start"], self._size)
@@ -101,7 +104,7 @@ class TrendingTerms(CommentPanel):
         return self._best(merge_by("window_start", "term", documents="max")(rankings))
 
     def read(self) -> DataFrame:
-        return self._rankings.read().selectExpr("window_start", "rank", "term AS token", "documents AS comments")
+        return self._result.read().selectExpr("window_start", "rank", "term AS token", "documents AS comments")
 
 
 class DailyHeavyTerms(CommentPanel):
@@ -112,7 +115,7 @@ class DailyHeavyTerms(CommentPanel):
     def __init__(self, spark: SparkSession, folder: str, capacity: int = 1000, size: int = PANEL_SIZE):
         super().__init__(folder)
         self._size = size
-        self.summaries = MergedTable(
+        self.summaries = self._result = MergedTable(
             spark,
             f"{folder}/summaries",
             {"day": "date", **HEAVY_TERMS},

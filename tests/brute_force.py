@@ -70,6 +70,16 @@ def mentions(text: str, names: set[str]) -> list[str]:
     return found
 
 
+def is_hit(search: dict, document: dict, fields: Sequence[str]) -> bool:
+    wanted, created = set(tokens(search["query_text"])), document["created_utc"]
+    return (
+        (not wanted or any(wanted.intersection(tokens(document[field])) for field in fields))
+        and search["subreddit"] in (None, document["subreddit"])
+        and (search["from_ts"] is None or (created is not None and search["from_ts"] <= created))
+        and (search["to_ts"] is None or (created is not None and created < search["to_ts"]))
+    )
+
+
 def best(counts: Counter, size: int = 10) -> list[tuple[str, int]]:
     return sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:size]
 

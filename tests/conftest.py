@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from forumpulse.session import BROADCAST_BYTES, HOT_KEY_ROWS, REPLAY_BATCHES, build_session, overridden
+from forumpulse.session import BROADCAST_BYTES, HOT_KEY_ROWS, build_session, overridden
 from tests.awkward_data import awkward_tables
 from tests.building import SHORT_JOB_JVM_OPTIONS, write_data_folder
 
@@ -20,14 +20,14 @@ def spark():
         "spark.log.level": "ERROR",
         # Neither UTC nor Rome, and off by half an hour: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
-        # Test data would fit in one micro-batch, where no job needs its state.
-        REPLAY_BATCHES.key: "2",
     }
     return build_session("forumpulse-tests", settings)
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

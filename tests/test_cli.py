@@ -12,6 +12,7 @@ from forumpulse.cli.arguments import main
 from forumpulse.model.classifier import TextClassifier
 from forumpulse.plans import catalog
 from forumpulse.schemas import COMMENTS, FEEDS, POSTS, RECORD
+from forumpulse.sinks.search_service import RequestFolder
 from forumpulse.streaming.indexing import CommentIndexer, PostIndexer
 from forumpulse.streaming.ingest import FeedIngest, IngestOptions
 from tests.building import START, Landing, comment_payload, delivery, instant, post_payload, record
@@ -115,6 +116,16 @@ def test_chain_reports_what_is_trending(awkward_dir, tmp_path, feeds, training_f
     ]
 
 
+def test_chain_takes_the_options_of_the_ingest_and_the_indexers(spark, tmp_path, feeds, job):
+    delivery_options = f"--external {tmp_path}/inbox --request-size 1 --zone Asia/Tokyo"
+    run("chain", feeds, job, "--page-limit 2 --interval 1 --posts-interval 2 --strict", delivery_options)
+    received = dict(RequestFolder(spark, f"{tmp_path}/inbox").received(COMMENTS).collect())
+    assert {key: json.loads(received[key])["created_utc"] for key in received} == {
+        "c5": "2024-10-21T09:00:05+09:00",
+        "d": "2024-10-21T09:00:06+09:00",
+    }
+
+
 def test_indexes_answer_questions(spark, tmp_path):
     topics = {
         COMMENTS: [
@@ -135,6 +146,14 @@ def test_indexes_answer_questions(spark, tmp_path):
     assert [row["url"] for row in found] == ["https://dogs.example"]
     found = result_of(tmp_path / "3", "dashboard", indexes)
     assert {row["bucket"]: row["hits"] for row in found if row["panel"] in ("total", "author")} == {"all": 3, "ann": 3}
+    found = result_of(tmp_path / "5", "dashboard posts --query dogs --since 2024-10-21 --until 2024-10-22", indexes)
+    assert {row["bucket"]: row["hits"] for row in found} == {"all": 1, "2024-10-21": 1, "cats": 1, "dogs": 1}
+    found = result_of(tmp_path / "6", "dashboard importance --query ann", indexes)
+    assert [(row["hits"], row["important"]) for row in found if row["panel"] == "total"] == [(3, 0)]
+    run("merge", indexes)
+    assert len([*tmp_path.glob("*-index/documents/batch=0-merged")]) == 2
+    found = result_of(tmp_path / "7", "find comments 'run* and not (subreddit:dogs or cat)'", indexes)
+    assert [row["body"] for row in found] == ["Cats are running"]
     found = result_of(tmp_path / "4", "trends", indexes)
     assert ("2024-10-21", "title", "dogs") in {(row["day"], row["field"], row["term"]) for row in found}
 

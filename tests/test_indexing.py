@@ -8,13 +8,16 @@ from zoneinfo import ZoneInfo
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forumpulse.operators import subscriptions
 from forumpulse.plans import indexing as plans
 from forumpulse.plans.shared_sql import CHECKED
-from forumpulse.schemas import RECORD
+from forumpulse.schemas import COMMENTS, FEEDS, KINDS, POSTS, RECORD
+from forumpulse.session import overridden
+from forumpulse.streaming.chain import TrendingChain
 from forumpulse.streaming.indexing import CommentIndexer, ConsumerOptions, PostIndexer
 from forumpulse.streaming.stages import drain
 from tests import brute_force
-from tests.building import Landing, comment_payload, crash_after_next_write, instant, post_payload, record
+from tests.building import Landing, comment_payload, crash_after_next_write, delivery, instant, post_payload, record
 from tests.comparing import rows_of, sql_rows, tuples_of
 
 
@@ -89,11 +92,11 @@ def test_comment_indexer_survives_a_crash_between_write_and_acknowledgement(spar
     assert tuples_of(indexer.read().select("record_no", "body")) == [(1, "a"), (6, "")]
     assert tuples_of(indexer.quarantine.read()) == [(3, "broken", "malformed", []), (5, "broken", "malformed", [])]
 
-    files = sorted(folder.glob("documents/*/*.json"))
+    files = sorted(folder.glob("documents/batch=*/day=2024-10-21/*.json"))
     documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert [document["author"] for document in documents] == ["ann", None]
     drain(indexer.stages(topic.stream()))
-    assert sorted(folder.glob("documents/*/*.json")) == files
+    assert sorted(folder.glob("documents/batch=*/day=2024-10-21/*.json")) == files
 
 
 def test_post_indexer_keeps_the_first_record_of_an_id_and_all_without_one(spark, tmp_path, topic):
@@ -109,6 +112,69 @@ def test_post_indexer_keeps_the_first_record_of_an_id_and_all_without_one(spark,
     assert mirrored == [2, 2]
 
 
+def test_each_record_is_read_once_and_only_documents_with_an_id_leave_state(spark, tmp_path, topic):
+    payloads = [post_payload("p"), post_payload("p"), post_payload("q"), *[post_payload(None), "broken", None] * 5]
+    topic.add(*[record(*numbered) for numbered in enumerate(payloads)])
+    (stage,) = PostIndexer(spark, str(tmp_path / "index")).stages(topic.stream())
+    with overridden(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        query = stage.start(stop_when_idle=True)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == len(payloads)
+    # One entry for each id, and one that all records without an id share.
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+
+
+def test_a_running_indexer_merges_its_files_and_writes_no_empty_folder(spark, tmp_path, topic):
+    for number, body in enumerate(["a", None, "b"]):
+        topic.add(record(number, comment_payload(body)))
+    indexer = CommentIndexer(spark, str(tmp_path / "index"), options=ConsumerOptions(merge_every=2))
+    drain(indexer.stages(topic.stream()))
+    assert (indexer.quarantine.batches(), indexer.index.superseded()) == ([], ["batch=0", "batch=2"])
+    assert (indexer.read().count(), len(indexer.read().inputFiles())) == (2, 1)
+
+
+def test_each_stage_of_the_chain_restarts_on_its_own_without_duplicates(spark, tmp_path):
+    feeds = {kind: Landing(spark, tmp_path / kind, FEEDS[kind]) for kind in KINDS}
+
+    def restarted():
+        chain = TrendingChain(spark, str(tmp_path / "chain"), None, None)
+        sources = {kind: landing.source for kind, landing in feeds.items()}
+        return chain, chain.stages(sources, subscriptions.from_lists(spark, ["all"], ["all"]))
+
+    feeds[COMMENTS].add(delivery(1, "a", body="ant"))
+    feeds[POSTS].add(delivery(1, "p", title="bee"))
+    for stage in restarted()[1]:
+        crash_after_next_write(stage)
+    feeds[COMMENTS].add(delivery(2, "a", body="again"), delivery(3, "b", body="ant"))
+    chain, stages = restarted()
+    drain(stages)
+    assert tuples_of(chain.read().select("term", "documents")) == [("ant", 2), ("bee", 1)]
+
+
+def test_importance_panels_count_the_stored_documents(spark, awkward_dir):
+    names, expected = gazetteer_names(awkward_dir), []
+    documents = rows_of(plans.comment_index_job(spark, awkward_dir))
+    for search in brute_force.table(awkward_dir, "saved_searches"):
+        panels = defaultdict(lambda: defaultdict(list), total={"all": []})
+        for row in documents:
+            if brute_force.is_hit(search, row, ("body", "author", "subreddit", "words")):
+                buckets = {
+                    "total": ["all"],
+                    "day": [f"{row['created_utc']:%Y-%m-%d}"] if row["created_utc"] else [],
+                    "entity": set(brute_force.mentions(row["body"], names)),
+                    "words": set(brute_force.tokens(row["words"])),
+                }
+                for panel, bucket in ((panel, bucket) for panel in buckets for bucket in buckets[panel]):
+                    panels[panel][bucket].append(row["prediction"])
+        for panel, buckets in panels.items():
+            sizes = Counter({bucket: len(buckets[bucket]) for bucket in buckets})
+            for bucket, hits in brute_force.best(sizes, len(sizes) if panel == "day" else 10):
+                important = buckets[bucket].count(1)
+                split = (important, hits - important, important / hits if hits else None)
+                expected.append((search["search_id"], panel, bucket, hits, *split))
+    assert tuples_of(plans.entity_importance_dashboard_job(spark, awkward_dir)) == sorted(expected)
+
+
 def test_strict_indexer_fails_on_the_first_invalid_record(spark, tmp_path, topic):
     topic.add(record(9, None), record(7, post_payload("p")), record(8, post_payload("q", created_utc="5")))
     indexer = PostIndexer(spark, str(tmp_path / "index"), ConsumerOptions(strict=True))

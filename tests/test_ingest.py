@@ -85,12 +85,28 @@ def test_new_run_starts_from_the_stored_offsets_with_one_page_of_backfill(spark,
     drain(job.stages(sources(feeds), lists, run=2, downtime=Downtime(instant(START + 100), instant(START + 200))))
 
     published = tuples_of(job.read().select("run_no", "id", "backfilled"))
-    assert published == [(1, "a", False), (2, "b", True), (2, "c", True), (2, "live", False)]
+    assert published == [(1, "a", True), (2, "b", True), (2, "c", True), (2, "live", False)]
     assert tuples_of(job.offsets.read()) == [("comments", "cats", (START + 104) * 1000)]
     with pytest.raises(ValueError, match="at least 2"):
         job.stages(sources(feeds), lists, run=1)
 
 
+@pytest.mark.parametrize(
+    ("whole_backlog", "fate_of_a", "fate_of_b"), [(False, "lost", "backfilled"), (True, "live", "live")]
+)
+def test_an_ordinary_start_takes_one_page_of_the_backlog(spark, tmp_path, feeds, whole_backlog, fate_of_a, fate_of_b):
+    lists = subscriptions.from_lists(spark, comments=["cats"])
+    job = FeedIngest(spark, str(tmp_path / "job"), IngestOptions(page_limit=1, whole_backlog=whole_backlog))
+    feeds[COMMENTS].add(delivery(1, "a", 10), delivery(2, "b", 20), delivery(3, "unsubscribed", 30, subreddit="dogs"))
+    stages = job.stages(sources(feeds), lists)
+    feeds[COMMENTS].add(delivery(4, "b", 20), delivery(5, "c", 5))
+    drain(stages)
+
+    outcomes = job.outcomes(feeds[COMMENTS].source.snapshot().selectExpr("*", "'comments' AS kind"), lists)
+    expected = [("a", fate_of_a, 1), ("b", fate_of_b, 2), ("c", "live", 5)]
+    assert tuples_of(outcomes.select("id", "outcome", "fetch_no")) == expected
+
+
 def test_offset_store_goes_on_after_a_crash_and_never_moves_back(spark, tmp_path):
     feed = Landing(spark, tmp_path / "feed", DELIVERY_OF_A_KIND)
     feed.add(delivery(1, "a", 30, kind=POSTS))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forumpulse.model.training import fit_once
 from forumpulse.schemas import COMMENTS, FEEDS, POSTS, RECORD
 from forumpulse.sources.folders import EARLIEST
-from forumpulse.streaming.counts import ActivitySpikes, HourlyCounts
+from forumpulse.streaming.counts import ActivitySpikes, HourlyCounts, PredictionHistogram
 from forumpulse.streaming.repeats import RepeatFilter
 from forumpulse.streaming.responses import EarlyComments
 from forumpulse.streaming.stages import Stage, drain, run_live
@@ -51,6 +52,19 @@ def test_hourly_counts_set_late_comments_aside_and_count_nothing_twice(spark, fe
     assert tuples_of(panel.late.read().select("id")) == [("late",)]
 
 
+def test_a_restarted_prediction_panel_loads_its_model_and_counts_nothing_twice(spark, tmp_path, feed, folder):
+    def panel(examples):
+        return PredictionHistogram(spark, folder, fit_once(spark, str(tmp_path / "model"), examples))
+
+    examples = spark.sql("VALUES (1L, 'good', 1F), (2L, 'bad', 0F) AS examples(row_no, text, score)")
+    feed.add(delivery(1, "a", body="good"))
+    crash_each(panel(lambda: examples).stages(feed.stream()))
+    feed.add(delivery(2, "a", body="good"), delivery(3, "b", body="bad"))
+    restarted = panel(lambda: pytest.fail("the model was fitted again"))
+    drain(restarted.stages(feed.stream()))
+    assert tuples_of(restarted.read()) == [(hour(0), 2, 1, 1)]
+
+
 def test_late_comments_withdraw_one_alert_and_raise_another(spark, feed, folder):
     feed.add(*[delivery(number, f"a{number}", 24 * HOUR) for number in range(5)])
     panel = ActivitySpikes(spark, folder)
@@ -149,6 +163,14 @@ def test_repeat_filter_renews_remembers_and_forgets(spark, feed, folder):
     assert tuples_of(job.remembered.read().select("id")) == [("lagging",), ("renewed",), ("returning",)]
 
 
+def test_repeat_filter_is_not_fooled_by_a_clock_that_steps_back(spark, feed, folder):
+    feed.add(delivery(1, "a", fetched=0, kind=POSTS), delivery(2, "b", fetched=2 * HOUR, kind=POSTS))
+    feed.add(delivery(3, "a", fetched=60, kind=POSTS))
+    job = RepeatFilter(spark, folder)
+    drain(job.stages(feed.stream()))
+    assert tuples_of(job.read().select("fetch_no")) == [(1,), (2,)]
+
+
 def test_tail_starts_at_the_end_only_the_first_time(spark, tmp_path, folder):
     topic = Landing(spark, tmp_path / "topic", RECORD)
     topic.add(record(1, "history"))

@@ -78,3 +78,10 @@ def test_exported_comments_come_back_unchanged(spark, data_dir):
     found = rows_of(plans.comment_json_export(spark, data_dir))
     assert sorted(row["id"] for row in found) == sorted(expected)
     assert all(json.loads(row.pop("document")) == row == expected[row["id"]] for row in found)
+
+
+def test_building_a_plan_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    payloads.field_census(topic_of(session, "{}").selectExpr("*", "'t' AS topic"))
+    assert session.conf.getAll == before

@@ -19,6 +19,7 @@ def equivalent_sql(name: str) -> str | None:
 
 
 WITH_SQL = [name for name in PLANS if equivalent_sql(name)]
+ROWS_WITHOUT_DATA = {"importance_holdout_report": 1, "importance_penalty_search": 3}
 WITH_A_LARGE_TABLE_PATH = [
     "backfill_newest",
     "restart_dedup",
@@ -52,4 +53,4 @@ def test_plan_equals_its_sql_without_broadcasts(spark, awkward_dir, name):
 
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_accepts_empty_tables(spark, empty_dir, name):
-    assert PLANS[name](spark, empty_dir).count() == (name == "importance_holdout_report")
+    assert PLANS[name](spark, empty_dir).count() == ROWS_WITHOUT_DATA.get(name, 0)

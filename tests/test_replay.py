@@ -1,16 +1,17 @@
-"""A replay must keep the order of a stored table, and copy it only when it has to."""
+"""A replay must keep the order of a stored table, whatever its files are named or dated."""
 
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from forumpulse.files import Location
 from forumpulse.schemas import POSTS, RECORD, TOPIC_TABLES
-from forumpulse.session import REPLAY_BATCHES, overridden
-from forumpulse.sources.replay import replay
-from forumpulse.streaming.stages import Stage, drain
+from forumpulse.sources.replay import Replay, replay, stream_in_place
+from forumpulse.streaming.stages import Stage, drain, play
 from tests.building import START, arrow_table, record
 from tests.comparing import tuples_of
 
@@ -23,29 +24,50 @@ def store(data_dir, files):
     folder = data_dir / f"{TABLE}.parquet" / "partition_no=2"
     folder.mkdir(parents=True)
     for place, (month, numbers) in enumerate(files):
-        path = folder / f"{place}.parquet"
+        path = folder / f"part-{99_999 + place}.parquet"
         pq.write_table(arrow_table([record(no, "{}") for no in numbers], RECORD).drop_columns("partition_no"), path)
         os.utime(path, (START + month * MONTH,) * 2)
 
 
+def recording(stream, tmp_path, found: list) -> list[Stage]:
+    numbers = stream.where("partition_no = 2").select("record_no")
+    return [Stage(numbers, lambda rows, _: found.append([no for (no,) in tuples_of(rows)]), f"{tmp_path}/checkpoint")]
+
+
 @pytest.mark.parametrize(
-    ("files", "batches", "any_order", "in_place", "expected"),
-    [
-        ([(0, [1, 2]), (1, [3, 4])], 2, False, True, [[1, 2], [3, 4]]),
-        ([(1, [1, 2]), (0, [3, 4])], 2, False, False, [[1, 2], [3, 4]]),
-        ([(0, [1, 2]), (0, [3, 4])], 2, False, False, [[1, 2], [3, 4]]),
-        ([(0, [1, 3]), (1, [2, 4])], 2, True, True, [[1, 3], [2, 4]]),
-        ([(0, [1, 3]), (1, [2, 4])], 1, False, True, [[1, 2, 3, 4]]),
-    ],
-    ids=["appended in order", "out of order", "written at once", "order does not matter", "one batch"],
+    "files",
+    [[(0, [1, 2]), (1, [3, 4])], [(1, [1, 2]), (0, [3, 4])], [(0, [1, 3]), (0, [2, 4])]],
+    ids=["appended in order", "dated out of order", "interleaved"],
 )
-def test_replay(spark, tmp_path, files, batches, any_order, in_place, expected):
+def test_replay_follows_the_first_column(spark, tmp_path, files):
     store(tmp_path, files)
-    with overridden(spark, {REPLAY_BATCHES.key: str(batches)}):
-        source = replay(spark, str(tmp_path), TABLE, any_order=any_order)
+    source, found = replay(spark, str(tmp_path), TABLE), []
+    play(recording(source.stream(), tmp_path, found), source)
+    assert found == [[1, 2], [3, 4]]
+
+
+def test_batches_are_released_by_number_whatever_their_files_are_called(spark, tmp_path):
+    store(tmp_path, [(0, range(130))])
+    source = Replay.of(spark, str(tmp_path), TABLE).schedule("record_no < 110", 11).schedule("record_no >= 110", 1)
+    for file in [*Path(source.path.removeprefix("file:")).glob("_held-*/batch=*/*.parquet")]:
+        number = int(file.parent.name.removeprefix("batch="))
+        os.utime(file.rename(file.with_name(f"part-{99_995 + number}.parquet")), (START - number,) * 2)
+
     found = []
-    stream = source.stream().select("record_no", "partition_no")
-    drain([Stage(stream, lambda rows, _: found.append(tuples_of(rows)), str(tmp_path / "checkpoint"))])
+    play(recording(source.stream(), tmp_path, found), source)
+    assert len(found) == 12
+    assert [number for batch in found for number in batch] == list(range(130))
 
-    assert (str(tmp_path) in source.path) == in_place
-    assert found == [[(number, 2) for number in batch] for batch in expected]
+
+def test_folder_numbers_are_compared_as_numbers(spark, tmp_path):
+    for name in ("batch=100000", "batch=99999", "batch=7-merged", "other=1", "with space, comma"):
+        (tmp_path / name).mkdir()
+    assert Location(spark, str(tmp_path)).numbers("batch") == [99_999, 100_000]
+    assert sorted(Location(spark, str(tmp_path)).names()) == sorted(os.listdir(tmp_path))
+
+
+def test_jobs_that_need_no_order_stream_the_stored_files(spark, tmp_path):
+    store(tmp_path, [(0, [1, 3]), (1, [2, 4])])
+    found = []
+    drain(recording(stream_in_place(spark, str(tmp_path), TABLE), tmp_path, found))
+    assert found == [[1, 3], [2, 4]]

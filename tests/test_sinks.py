@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import pytest
 
+from forumpulse.files import OwnedFolder
 from forumpulse.model.classifier import TERMS_SCHEMA, TextClassifier
 from forumpulse.schemas import RECORD, TABLES
 from forumpulse.sinks import mirrors
 from forumpulse.sinks.indexes import CurrentPosts, FeedArchive, ReindexedPosts, ScoredComments
+from forumpulse.sinks.search_service import RequestFolder
 from forumpulse.sinks.tables import BatchLog, MergedTable, SchemaMismatchError, merge_by
 from forumpulse.sources.tables import both_kinds, read_feed
 from tests.building import frame, post_payload, record
@@ -51,15 +53,32 @@ def test_a_folder_with_foreign_files_is_not_taken_over(spark, tmp_path):
         BatchLog(spark, str(tmp_path), COUNT)
 
 
-def test_merged_table_compacts_and_removes_only_what_it_wrote_itself(spark, tmp_path):
-    totals(spark, tmp_path).update(0, counts(spark, a=1))
-    table = totals(spark, tmp_path, compact_every=2)
-    for number in (0, 1, 2, 2, 3, 4, 5, 6):
+def test_updates_rewrite_nothing_and_compacting_folds_level_by_level(spark, tmp_path):
+    def folders():
+        return sorted(path.name for path in tmp_path.glob("*=*"))
+
+    table = totals(spark, tmp_path, fold_size=2)
+    for number in (0, 1, 1, 2):
         table.update(number, counts(spark, a=1, b=10))
+    assert folders() == ["batch=0", "batch=1", "batch=2"]
+
+    for number in (2, 5, 6, 7, 8):
+        table.update(number, counts(spark, a=1))
+        totals(spark, tmp_path, fold_size=2).compact()
+    assert tuples_of(table.read()) == [("a", 7), ("b", 30)]
+    assert folders() == ["batch=7", "batch=8", "fold=0-6-2", "fold=7-8-1"]
+
+
+def test_replaced_snapshots_go_after_reopening_unless_another_run_wrote_them(spark, tmp_path, monkeypatch):
+    totals(spark, tmp_path).replace(0, counts(spark, a=0))
+    monkeypatch.setattr(OwnedFolder, "_published", set())
+    for number in (1, 2, 3, 4):
+        table = totals(spark, tmp_path)
+        table.replace(number, counts(spark, a=number))
 
-    assert tuples_of(table.read()) == [("a", 7), ("b", 60)]
-    assert tuples_of(table.read(before=6)) == [("a", 6), ("b", 50)]
-    assert sorted(path.name for path in tmp_path.glob("*=*")) == ["batch=0", "batch=5", "snapshot=4", "snapshot=6"]
+    assert (tuples_of(table.read()), tuples_of(table.read(before=4))) == ([("a", 4)], [("a", 3)])
+    assert sorted(path.name for path in tmp_path.glob("*=*")) == ["snapshot=0", "snapshot=3", "snapshot=4"]
+    assert table.tidy() == [f"{tmp_path}/snapshot=0"]
 
 
 def test_current_posts_do_not_depend_on_the_order_or_repetition_of_loads(spark, tmp_path):
@@ -120,6 +139,21 @@ def test_mirrors_show_and_forward_a_batch(spark, tmp_path, capsys):
     assert tuples_of(spark.read.json(str(tmp_path))) == [("sent", 2)]
 
 
+def test_an_inbox_gets_small_requests_and_keeps_the_latest_document_of_an_id(spark, tmp_path):
+    def documents(ids, document):
+        return frame(spark, [{"id": key, "document": document} for key in ids], {"id": "string", "document": "string"})
+
+    inbox = RequestFolder(spark, str(tmp_path), request_size=2)
+    inbox.declare("posts", {"title": {"type": "text"}})
+    inbox.declare("posts", {})
+    inbox.send("posts", documents(["a", 'b"\n', "c"], "{}").coalesce(1))
+    inbox.send("posts", documents(["a"], '{"title":null}'))
+
+    assert "title" in (tmp_path / "posts/_mapping.json").read_text()
+    assert sorted(file.read_text().count("_id") for file in tmp_path.glob("posts/delivery=1/part-*")) == [1, 2]
+    assert tuples_of(inbox.received("posts")) == [("a", '{"title":null}'), ('b"\n', "{}"), ("c", "{}")]
+
+
 def test_kafka_rows_keep_the_order_of_each_key(spark):
     batch = frame(spark, [record(number, str(number)) for number in (3, 1, 2)], RECORD).selectExpr("*", "'t' AS topic")
     sent = [tuple(row) for row in mirrors.to_kafka_rows(batch).collect()]

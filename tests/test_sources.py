@@ -13,7 +13,6 @@ from forumpulse.session import overridden
 from forumpulse.sources import training_files
 from forumpulse.sources.folders import FolderSource
 from forumpulse.sources.kafka import KafkaSource, from_kafka_rows
-from forumpulse.sources.replay import deliver
 from forumpulse.streaming.stages import Stage, drain
 from tests.building import START, Landing, frame, instant
 from tests.comparing import tuples_of
@@ -48,16 +47,28 @@ def test_csv_records_pair_by_position(spark, tmp_path):
     assert tuples_of(training_files.csv_examples(spark, str(texts), str(scores))) == [(1, "a", -1.5), (4, "d", 0.0)]
 
 
-def test_delivered_rows_are_streamed_in_order(spark, tmp_path):
-    (tmp_path / "landing").mkdir()
-    source = FolderSource(spark, str(tmp_path / "landing"), {"id": "bigint"}, files_per_batch=3)
-    deliver(source, spark.range(500).repartition(5), "id", files=7)
-    deliver(source, spark.range(500, 600), "id", files=4)
+def test_csv_parts_are_ordered_by_their_numbers(spark, tmp_path):
+    parts = ["00009", "10001", "99999", "100000"]
+    for part in parts:
+        write_csv(tmp_path / f"texts/part-{part}-c000.csv", ["text"], [[part]])
+    assert tuples_of(training_files.read_csv_column(spark, str(tmp_path / "texts"), "text")) == [*enumerate(parts, 1)]
 
-    batches = []
-    drain([Stage(source.stream(), lambda rows, _: batches.append(tuples_of(rows)), str(tmp_path / "checkpoint"))])
-    assert len(batches) == 4
-    assert [number for batch in batches for (number,) in batch] == list(range(600))
+
+def test_from_latest_only_the_files_at_the_first_start_are_skipped_whatever_their_dates(spark, tmp_path):
+    landing, found = Landing(spark, tmp_path / "a landing", {"id": "bigint"}), []
+
+    def land_and_consume(number, dated):
+        landing.add({"id": number})
+        os.utime(tmp_path / f"a landing/{number}.parquet", (dated, dated))
+        if number == 1:
+            # Made-up damage, which would fail the stream if it opened the history.
+            (tmp_path / "a landing/damaged.parquet").write_text("not Parquet")
+        stream = landing.source.attach(str(tmp_path / "consumer"))
+        drain([Stage(stream, lambda rows, _: found.extend(tuples_of(rows)), str(tmp_path / "checkpoint"))])
+
+    for number, dated in enumerate([START, START - 1, START], 1):
+        land_and_consume(number, dated)
+    assert found == [(2,), (3,)]
 
 
 def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
