@@ -26,11 +26,13 @@ from forumpulse.llm.corpus import attach, ids_and_texts, store, without_ids
 from forumpulse.llm.hashing import mix, shingle_sets
 from forumpulse.llm.superminhash import band_keys, signatures
 from forumpulse.llm.union_find import components
-from forumpulse.operators.joins import lookup
+from forumpulse.operators.joins import hot_keys, lookup, salted_join
 from forumpulse.scratch import discard
 
 _LEADERS_PER_BAND_BUCKET = 2
 _LEADER_GROWTH = 16
+# Each pair is joined to two sets of some kilobytes.
+PAIRS_PER_TASK = 20_000
 _SET_KEY = ["size", "digest", "second_digest"]
 
 
@@ -100,7 +102,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataF
 
     ids = store(wanted.select("doc_id").distinct())
     sets = attach(texts, ids, how="left_semi").mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
-    return store(sets, replacing=[ids])
+    return store(sets.dropDuplicates(["doc_id"]), replacing=[ids])
 
 
 def _link(texts: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFrame:
@@ -122,9 +124,10 @@ def _link(texts: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFrame:
         if in_bands and leaders > _LEADERS_PER_BAND_BUCKET:
             waiting, in_bands = _rarest_shingles(sets, open_members, likeness), False
         else:
-            links = store(_verified(_candidates(open_members, likeness), sets, likeness).union(groups))
-            groups, earlier = components(links), groups
-            discard(links, earlier)
+            pairs = _candidates(open_members, likeness)
+            links = store(_verified(pairs, sets, likeness).union(groups), replacing=[pairs, groups])
+            groups = components(links)
+            discard(links)
             waiting, leaders = open_members.where("NOT leads"), leaders * _LEADER_GROWTH
         regrouped = attach(waiting.select("bucket", "doc_id", "size", "rest", "may_lead"), groups)
         members = store(regrouped.withColumn("component", F.coalesce("component", "doc_id")), replacing=[members])
@@ -165,15 +168,17 @@ def _candidates(members: DataFrame, likeness: Likeness) -> DataFrame:
     leaders = members.where("leads").selectExpr("bucket", sides, "struct(doc_id, size, rest, component) AS leader")
     possible = likeness.is_reached(F.least("rest", "leader.rest"), F.col("size"), F.col("leader.size"))
     pairs = members.join(leaders, ["bucket", "in_main"]).where(possible & F.expr("component != leader.component"))
-    return pairs.selectExpr("least(doc_id, leader.doc_id) AS one", "greatest(doc_id, leader.doc_id) AS other").distinct()
+    ordered = pairs.selectExpr("least(doc_id, leader.doc_id) AS one", "greatest(doc_id, leader.doc_id) AS other")
+    return store(ordered.distinct())
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs whose full sets are similar enough. Adaptive execution splits the pairs of a busy leader."""
-    both = pairs.join(sets.toDF("one", "one_set").hint("merge"), "one")
-    both = both.join(sets.toDF("other", "other_set").hint("merge"), "other")
-    sizes = [F.size(shingles).cast("bigint") for shingles in (F.array_intersect("one_set", "other_set"), "one_set", "other_set")]
-    return both.where(likeness.is_reached(*sizes)).select("one", "other")
+    """The pairs whose full sets are similar enough. The pairs of a busy leader are spread over many tasks."""
+    busy = hot_keys(pairs.selectExpr("explode(array(one, other)) AS doc_id"), ["doc_id"], PAIRS_PER_TASK)
+    for side in pairs.columns:
+        pairs = salted_join(pairs, sets.toDF(side, f"{side}_set"), [side], hot=busy)
+    measured = (F.array_intersect("one_set", "other_set"), "one_set", "other_set")
+    return pairs.where(likeness.is_reached(*[F.size(each).cast("bigint") for each in measured])).select("one", "other")
 
 
 def _rarest_shingles(sets: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -182,12 +187,13 @@ def _rarest_shingles(sets: DataFrame, members: DataFrame, likeness: Likeness) ->
     ``rest`` counts that shingle and the commoner ones. The smaller of two linked documents has enough of them for a
     partner of its own size, so only such members need to lead.
     """
-    chosen = sets.join(members.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    chosen = sets.join(members.select("doc_id"), "doc_id", "left_semi")
     shingles = chosen.selectExpr("doc_id", "CAST(size(shingles) AS bigint) AS size", "shingles")
     shingles = shingles.select("doc_id", "size", F.explode("shingles").alias("bucket"))
     shared = store(shingles.groupBy("bucket").count().where("count > 1"))
 
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")
-    ranked = lookup(shingles, shared, ["bucket"]).withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
+    commonest_first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket"))
+    ranked = lookup(shingles, shared, ["bucket"]).withColumn("rest", commonest_first.cast("bigint"))
     rest, size = F.col("rest"), F.col("size")
-    return ranked.where(likeness.is_reached(rest, size, rest)).withColumn("may_lead", likeness.is_reached(rest, size, size))
+    in_prefix = ranked.where(likeness.is_reached(rest, size, rest))
+    return in_prefix.withColumn("may_lead", likeness.is_reached(rest, size, size))

@@ -35,7 +35,8 @@ def all_pairs_groups(texts, width):
         for (one, a), (other, b) in combinations(sets.items(), 2)
         if 0 < 4 * max(len(a), len(b)) <= 5 * min(len(a), len(b)) and 9 * len(a & b) >= 4 * (len(a) + len(b))
     )
-    return [(key, len(shingles_of(text, width)), least.get(key, key), least.get(key, key) == key) for key, text in texts]
+    roots = [least.get(key, key) for key, _ in texts]
+    return [(key, len(shingles_of(text, width)), root, root == key) for (key, text), root in zip(texts, roots)]
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -81,7 +82,8 @@ def test_sample_documents(spark, sample_dir):
     assert unordered(plans.near_duplicates(spark, sample_dir)) == unordered(expected)
 
 
-def test_odd_documents_chains_and_crowded_buckets(spark, nothing_is_small):
+def test_odd_documents_chains_and_crowded_buckets(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_TASK", 20)
     base, passage, stream = prose("base", 120), prose("passage", 60), prose("stream", 400).split()
     bodies = [edited(base, seed, 1 + seed % 4) for seed in range(150)]
     bodies += [f"{passage} {prose(seed, 3 + seed % 25)}" for seed in range(150)]
