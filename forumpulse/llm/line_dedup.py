@@ -84,9 +84,10 @@ def _lines_in_context(docs: DataFrame, reach: int) -> DataFrame:
         (line, number) -> struct(number, xxhash64(line) AS hash, regexp_count(line, r'\\S+') AS words))"""
     margin = f"array_repeat(NULL, {reach})"
     padded = f"concat({margin}, filter({lines}, line -> line.words > 0), {margin})"
-    contexts = f"transform(array({padded}), lines -> transform(lines, (_, at) -> slice(lines, at + 1, {2 * reach + 1})))"
+    width = 2 * reach + 1
+    contexts = f"transform(array({padded}), lines -> transform(lines, (_, at) -> slice(lines, at + 1, {width})))"
     rows = ids_and_texts(docs).where("doc_id IS NOT NULL").selectExpr("doc_id", f"explode({contexts}[0]) AS context")
-    return rows.where(f"size(context) = {2 * reach + 1}")
+    return rows.where(f"size(context) = {width}")
 
 
 def _select_fingerprints(lines: DataFrame, least: RunLength) -> DataFrame:

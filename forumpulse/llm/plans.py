@@ -32,7 +32,8 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def with_checksum(pieces: DataFrame) -> DataFrame:
     """The rows with ``ids_crc32`` in the place of ``ids``, and ``ids`` last."""
-    return pieces.select(*[F.crc32(name).alias("ids_crc32") if name == "ids" else name for name in pieces.columns], "ids")
+    columns = [F.crc32(name).alias("ids_crc32") if name == "ids" else name for name in pieces.columns]
+    return pieces.select(*columns, "ids")
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,8 +65,8 @@ def shared_regions(texts: DataFrame, total_bytes: int, length: int, entries_per_
     """``doc_id``, ``start`` and ``size`` of each region, and a ``content`` hash that similar regions tend to share."""
     selection = Selection(length)
     buckets = 2 * total_bytes // (selection.window + 1) // entries_per_task + 1
-    fingerprints = texts.mapInArrow(partial(_deal, selection, buckets), _FINGERPRINTS)
-    hits = numbered_groups(fingerprints, "bucket", buckets).applyInArrow(lambda rows: _match(buckets, rows), _FINGERPRINTS)
+    selected = texts.mapInArrow(partial(_deal, selection, buckets), _FINGERPRINTS)
+    hits = numbered_groups(selected, "bucket", buckets).applyInArrow(lambda rows: _match(buckets, rows), _FINGERPRINTS)
     return numbered_groups(hits, "bucket", buckets).applyInArrow(lambda rows: _widen(selection, rows), _REGIONS)
 
 
@@ -134,4 +134,5 @@ def _widen(selection: Selection, hits: pa.Table) -> pa.Table:
     region, number = np.repeat(np.arange(len(firsts)), pieces), counting_up(pieces)
     start = starts[firsts][region] + number * _LONGEST_REGION
     size = np.minimum(ends[region] - start, _LONGEST_REGION + selection.length - 1)
-    return pa.table({"doc_id": doc_ids[firsts][region], "start": start, "size": size, "content": contents[region] + number})
+    content = contents[region] + number
+    return pa.table({"doc_id": doc_ids[firsts][region], "start": start, "size": size, "content": content})

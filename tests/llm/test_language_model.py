@@ -17,8 +17,9 @@ from tests.llm.corpus import ODD, documents, prose, sample_texts, words_of
 def assert_counts_match(rows: list[dict], texts, training) -> None:
     counts = Counter(token for _, text in training for token in [*words_of(text), None])
     total = counts.total()
-    expected = sorted(((key, [*words_of(text), None]) for key, text in texts), key=lambda row: (str(row[0]), len(row[1])))
-    for row, (key, tokens) in zip(sorted(rows, key=lambda row: (str(row["doc_id"]), row["n_tokens"])), expected, strict=True):
+    expected = sorted((str(key), len(words_of(text)), key, [*words_of(text), None]) for key, text in texts)
+    in_order = sorted(rows, key=lambda row: (str(row["doc_id"]), row["n_tokens"]))
+    for row, (_, _, key, tokens) in zip(in_order, expected, strict=True):
         known = sum(token in counts for token in tokens)
         assert (row["doc_id"], row["n_tokens"], row["n_known"], row["train_tokens"]) == (key, len(tokens), known, total)
         base = math.fsum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens)

@@ -41,8 +41,8 @@ def test_random_and_odd_documents(spark, nothing_is_small, least):
 
 def test_documents_keep_their_columns_and_emptied_ones_can_go(spark):
     passage = prose("passage", 50)
-    texts = [(1, f"hi\n{passage}"), (2, f"x\n{passage}\nhi"), (3, f"{passage}\n "), (4, None), (5, " "), (None, passage)]
-    docs = documents(spark, texts)
+    texts = [(1, f"hi\n{passage}"), (2, f"x\n{passage}\nhi"), (3, f"{passage}\n "), (4, None), (5, " ")]
+    docs = documents(spark, [*texts, (None, passage)])
     cleaned = remove_repeated_lines(docs, drop_emptied=True)
     kept = [(1, f"hi\n{passage}"), (2, "x\nhi"), (4, None), (5, " "), (None, passage)]
     assert cleaned.columns == docs.columns

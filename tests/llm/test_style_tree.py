@@ -15,6 +15,7 @@ from forumpulse.llm.style_tree import extract_main_text
 from tests.llm.corpus import sample_rows, table, unordered
 
 PAGES = "page_id bigint, url string, html string"
+SOUP = [" ", *"< > </ / = \" ' <!-- --> & p div li a nav article svg script class ad x".split()]
 
 
 def alone(html: str) -> str:
@@ -46,7 +47,7 @@ def test_single_pages(html, text):
     assert alone(html) == text
 
 
-@given(st.lists(st.sampled_from("< > </ / = \" ' <!-- --> & p div li a nav article svg script class ad x".split() + [" "])))
+@given(st.lists(st.sampled_from(SOUP)))
 @settings(deadline=None)
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     assert all(block and block == " ".join(block.split()) for block in alone("".join(parts)).splitlines())

@@ -50,13 +50,15 @@ def test_pairs_of_any_width_are_sorted_and_grouped(scale):
 
 
 def test_sample_documents(spark, sample_dir):
-    expected = [(*row, hashlib.sha256(kept).hexdigest()) for *row, kept in by_every_string(sample_texts(sample_dir), 50)]
+    cut = by_every_string(sample_texts(sample_dir), 50)
+    expected = [(*row, hashlib.sha256(kept).hexdigest()) for *row, kept in cut]
     assert unordered(plans.repeated_substrings(spark, sample_dir)) == unordered(expected)
 
 
 def test_odd_documents_and_edges_over_many_blocks(spark, nothing_is_small):
     long, passage = dict(ODD)[8], prose("passage", 40)
-    texts = ODD + [(10, long[1000:150_000] + "é"), (11, "x" * 49), (12, "x" * 50), (13, "é" * 30), (14, "è" + "é" * 25)]
+    texts = ODD + [(10, long[1000:150_000] + "é"), (11, "x" * 49), (12, "x" * 50)]
+    texts += [(13, "é" * 30), (14, "è" + "é" * 25)]
     texts += [(20, passage[:60]), (21, passage[60:]), (22, passage[20:100]), (23, f"<{passage[:50]}|{passage[:49]}>")]
     texts += [(100 + number, f"{prose(number, 9)} {passage[number % 30 :]}") for number in range(200)]
     found = remove_repeated_substrings(documents(spark, texts), positions_per_task=30_000)
