@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-import pickle
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.llm.arrays import Batches, replacing, sliced
+from forumpulse.llm.arrays import Batches, Ragged, replacing, sliced
 from forumpulse.llm.corpus import ids_and_texts, store
-from forumpulse.llm.maxent import MaxEnt, add_updates
+from forumpulse.llm.maxent import UPDATE, MaxEnt, mean_update
 from forumpulse.llm.sharing import Shared
 from forumpulse.llm.vocabulary import Alphabet, Vocabulary, count_tokens, summarize, token_keys
 from forumpulse.operators.joins import lookup
+from forumpulse.scratch import discard
 
 _SUMS = "doc_id bigint, n_tokens bigint, known bigint, log_counts double, log_shares double, rare array<bigint>"
+# An update travels in slices of this many rows of weights, each under the number of its first row.
+_SLICE_ROWS = 4096
+_UPDATES = "first_row int, update binary"
+_LEARNERS_PER_MEAN = 128
 
 
 @dataclass(frozen=True)
@@ -47,7 +52,7 @@ def train_language_model(docs: DataFrame, options: ModelOptions = ModelOptions()
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text. The rows are
     taken in ``merges`` portions. Each task learns from its part of a portion, starting from the shared weights, and
-    the changes are summed in a tree (iterative parameter mixing; McDonald, Hall and Mann, 2010). The weights therefore
+    the changes are averaged in a tree (iterative parameter mixing; McDonald, Hall and Mann, 2010). So the weights
     depend slightly on how the rows are partitioned; the counts do not.
     """
     texts = ids_and_texts(docs)
@@ -57,9 +62,13 @@ def train_language_model(docs: DataFrame, options: ModelOptions = ModelOptions()
     for portion in range(options.merges):
         start = Shared(docs.sparkSession, maxent)
         chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(options.merges)) == portion).select("text")
-        updates = chosen.mapInArrow(partial(_learn, start, vocabulary.alphabet), "update binary").rdd
-        updates = updates.map(lambda row: pickle.loads(row.update))
-        maxent = maxent.after(updates.treeAggregate(maxent.change_since(maxent), add_updates, add_updates, depth=3))
+        updates = chosen.mapInArrow(partial(_learn, start, vocabulary.alphabet), _UPDATES)
+        for team in (F.expr(f"spark_partition_id() div {_LEARNERS_PER_MEAN}"), F.lit(0)):
+            gathered = updates.withColumn("team", team).repartition("first_row", "team")
+            updates = gathered.sortWithinPartitions("first_row").mapInArrow(_average, _UPDATES)
+        mean = store(updates)
+        maxent = maxent.after(Ragged.of_bytes(mean.toArrow()["update"].combine_chunks(), UPDATE).values)
+        discard(mean)
         start.release()
     return LanguageModel(counts, vocabulary, maxent)
 
@@ -95,8 +104,20 @@ def _learn(start: Shared[MaxEnt], alphabet: Alphabet, batches: Batches) -> Batch
     for batch in sliced(batches):
         model = model or start.value.copy()
         model.learn(alphabet.symbols(token_keys(batch["text"])))
-    if model:
-        yield pa.record_batch({"update": [pickle.dumps(model.change_since(start.value))]})
+    for first in range(0, len(model.weights) if model else 0, _SLICE_ROWS):
+        rows = range(first, min(first + _SLICE_ROWS, len(model.weights)))
+        yield _as_row(first, model.change_since(start.value, rows))
+
+
+def _average(batches: Batches) -> Batches:
+    received = (row for batch in batches for row in zip(batch["first_row"].to_pylist(), batch["update"]))
+    for first, group in groupby(received, lambda row: row[0]):
+        updates = (np.frombuffer(update.as_py(), UPDATE) for _, update in group)
+        yield _as_row(first, mean_update(updates, range(first, first + _SLICE_ROWS)))
+
+
+def _as_row(first_row: int, update: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"first_row": pa.array([first_row], pa.int32()), "update": [update.tobytes()]})
 
 
 def _score(shared: Shared[tuple[Vocabulary, MaxEnt]], batches: Batches) -> Batches:

@@ -8,7 +8,7 @@ outcome. The weights are added to the unigram log-probabilities, so an untrained
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,16 +24,25 @@ CONTEXTS = ((1,), (1, 2), (2,), (3,))
 _BATCH_TOKENS = 2048
 _LARGEST_LOGIT = 60
 
-# What training changed: the touched rows, and for each its new visits and then its change of weights times those.
-Update = tuple[np.ndarray, np.ndarray]
+# What training did to each row that it touched.
+UPDATE = np.dtype([("row", "<i4"), ("visits", "<f4"), ("change", "<f2", WIDTH)])
 
 
-def add_updates(*updates: Update) -> Update:
-    rows = np.flatnonzero(np.bincount(np.concatenate([rows for rows, _ in updates])))
-    total = np.zeros((len(rows), 1 + WIDTH), np.float32)
-    for own_rows, sums in updates:
-        total[rows.searchsorted(own_rows)] += sums
-    return rows, total
+def _as_update(rows: np.ndarray, visits: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    update = np.empty(len(rows), UPDATE)
+    update["row"], update["visits"], update["change"] = rows, visits, changes
+    return update
+
+
+def mean_update(updates: Iterable[np.ndarray], rows: range) -> np.ndarray:
+    """Several learners' updates of some rows as one: each row's mean change, weighted by the learners' visits to it."""
+    visits, sums = np.zeros(len(rows)), np.zeros((len(rows), WIDTH))
+    for update in updates:
+        places = update["row"] - rows.start
+        visits[places] += update["visits"]
+        sums[places] += update["change"] * update["visits"][:, None]
+    touched = np.flatnonzero(visits)
+    return _as_update(touched + rows.start, visits[touched], sums[touched] / visits[touched, None])
 
 
 @dataclass(frozen=True)
@@ -83,16 +92,16 @@ class MaxEnt:
     def copy(self) -> MaxEnt:
         return replace(self, weights=self.weights.copy(), visits=self.visits.copy())
 
-    def change_since(self, start: MaxEnt) -> Update:
-        rows = np.flatnonzero(self.visits > start.visits)
-        visits = (self.visits - start.visits)[rows, None].astype(np.float32)
-        return rows, np.hstack([visits, (self.weights[rows] - start.weights[rows]) * visits])
+    def change_since(self, start: MaxEnt, rows: range) -> np.ndarray:
+        """The :data:`UPDATE` of some rows that leads from ``start`` to this model."""
+        touched = np.array(rows)[self.visits[rows] > start.visits[rows]]
+        visits, changes = self.visits[touched] - start.visits[touched], self.weights[touched] - start.weights[touched]
+        return _as_update(touched, visits, changes)
 
-    def after(self, update: Update) -> MaxEnt:
-        """The model with each row moved by the mean of the learners' changes, weighted by their visits to it."""
-        model, (rows, sums) = self.copy(), update
-        model.weights[rows] += sums[:, 1:] / sums[:, :1]
-        model.visits[rows] += sums[:, 0]
+    def after(self, update: np.ndarray) -> MaxEnt:
+        model = self.copy()
+        model.weights[update["row"]] += update["change"]
+        model.visits[update["row"]] += update["visits"]
         return model
 
     def _odds(self, prior: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ import pytest
 from forumpulse.llm import plans
 from forumpulse.llm.arrays import Ragged
 from forumpulse.llm.language_model import ModelOptions, score_documents, train_language_model
-from forumpulse.llm.maxent import SYMBOLS, MaxEnt, add_updates
+from forumpulse.llm.maxent import SYMBOLS, MaxEnt, mean_update
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD, documents, prose, sample_texts, words_of
 
@@ -41,10 +41,12 @@ def test_the_next_symbol_has_a_distribution_in_any_context():
 
 def test_learners_are_averaged_by_their_visits():
     (start, one), (_, other) = trained(1), trained(2)
-    merged = start.after(add_updates(one.change_since(start), other.change_since(start)))
+    rows = range(len(start.weights))
+    merged = start.after(mean_update([one.change_since(start, rows), other.change_since(start, rows)], rows))
     assert np.array_equal(merged.visits, one.visits + other.visits)
-    weighted = [model.weights * model.visits[:, None] for model in (merged, one, other)]
-    assert np.allclose(weighted[0], weighted[1] + weighted[2], atol=1e-3)
+    total = sum(model.weights * model.visits[:, None] for model in (one, other))
+    # Changes travel as half-precision numbers.
+    assert np.allclose(merged.weights, total / np.maximum(merged.visits, 1)[:, None], atol=1e-3)
 
 
 def test_held_out_sample_documents_are_likelier_than_by_counts(spark, sample_dir):
