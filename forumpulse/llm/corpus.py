@@ -13,8 +13,10 @@ from forumpulse.scratch import materialize
 from forumpulse.session import overridden
 from forumpulse.sources.tables import table_path, tasks_if_small
 
-# Once a step is written, nothing needs its shuffle files; Spark would keep them until a garbage collection.
 _STORE_SETTINGS = {
+    # A task holds several copies of the batch that it is handing to Python, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Once a step is written, nothing needs its shuffle files; Spark would keep them until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
