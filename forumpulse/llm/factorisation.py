@@ -10,6 +10,7 @@ from forumpulse.llm.arrays import Ragged, starts_run
 
 _BATCH_ROWS = 32
 _INITIAL_SPREAD = 0.01
+_INITIAL_SQUARES = 1.0
 
 
 @dataclass(frozen=True)
@@ -26,13 +27,17 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class Training:
-    """AdaGrad on the log loss, for ``epochs`` passes, or more if that would be fewer than ``least_steps`` batches."""
+    """AdaGrad on the log loss, for ``epochs`` passes, or more if that would be fewer than ``least_steps`` batches.
+
+    Factors learn more slowly than weights, because each takes part in an interaction with every other feature.
+    """
 
     rank: int = 8
     epochs: int = 2
-    least_steps: int = 200
-    learning_rate: float = 0.05
-    penalty: float = 0.01
+    least_steps: int = 500
+    weight_rate: float = 0.4
+    factor_rate: float = 0.02
+    penalty: float = 0.03
     seed: int = 0
 
 
@@ -55,14 +60,15 @@ class FactorisationMachine:
         seen = np.flatnonzero(np.bincount(rows.features.values))
         machine.parameters[seen, 1:] = random.normal(0, _INITIAL_SPREAD, (len(seen), training.rank))
 
-        squares = np.ones_like(machine.parameters)
+        rates = np.array([training.weight_rate, *[training.factor_rate] * training.rank], np.float32)
+        squares = np.full_like(machine.parameters, _INITIAL_SQUARES)
         batches = -(-len(labels) // _BATCH_ROWS)
         for _ in range(max(training.epochs, training.least_steps // batches)):
             for batch in np.array_split(random.permutation(len(labels)), batches):
                 touched, gradient = machine.gradient(rows.take(batch), labels[batch])
                 gradient += training.penalty * machine.parameters[touched]
                 squares[touched] += gradient**2
-                machine.parameters[touched] -= training.learning_rate * gradient / np.sqrt(squares[touched])
+                machine.parameters[touched] -= rates * gradient / np.sqrt(squares[touched])
         return machine
 
     def logits(self, rows: SparseRows) -> np.ndarray:

@@ -51,8 +51,8 @@ def document_features(texts: pa.Array, metadata: Ragged) -> SparseRows:
     fixed_values = np.ones(fixed_features.shape)
     fixed_values[:, 1 : 1 + _STATISTICS] = statistics
 
-    # Square roots of shares give every text's words unit length.
-    word_values = np.sqrt(counts / vocabulary.spread(hashes.sizes)).astype(np.float32)
+    # Every text's words make a vector of the same length, which is that of the statistics' levels.
+    word_values = np.sqrt(_STATISTICS * counts / vocabulary.spread(hashes.sizes)).astype(np.float32)
     word_features = _FIRST_HASHED + (vocabulary.values & np.uint64(_HASHED - 1)).astype(np.int32)
     places = np.repeat(vocabulary.offsets[:-1], fixed_features.shape[1])
     offsets = offsets_of(vocabulary.sizes + fixed_features.shape[1])
