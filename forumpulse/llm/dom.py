@@ -49,6 +49,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _MAY_DECLARE = re.compile(r"(?:class|id|role|itemprop|style)\s*=|hidden", re.IGNORECASE)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _RAW_END = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*+)?(?:>|\Z)|\Z", re.IGNORECASE) for tag in _RAW_TAGS}
+_BEYOND_UNICODE = re.compile(r"&#\d{100,}+;?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 PLAIN, ARTICLE, FURNITURE = "plain", "article", "furniture"
@@ -150,7 +151,7 @@ class Page:
 
     def _text(self, source: str) -> None:
         if not self._silent_tag:
-            self._pieces.append(unescape(source))
+            self._pieces.append(unescape(_BEYOND_UNICODE.sub("\ufffd", source)) if "&" in source else source)
             self._link_chars += self._in_link and len(self._pieces[-1])
 
     def _start(self, tag: str, attributes: str) -> None:

@@ -40,6 +40,7 @@ def sentence(*seed: object, words: int = 12) -> str:
         ("<main><article>the long story</article><article>teaser</article></main>", "the long story"),
         ("<article><table><tr><td>a<td>b<tr><td><a href=x>c</a></table></div></article>z", "a\nb\nc"),
         ("<nav>menu</nav><article></article><footer>f</footer>", ""),
+        pytest.param(f"a&#{'9' * 5000};b", "a\ufffdb", id="endless reference"),
         pytest.param("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep", id="deep"),
     ],
 )
