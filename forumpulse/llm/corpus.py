@@ -62,11 +62,10 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return attach(docs, ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
-def range_starts(rows: DataFrame, order: Sequence[str], ranges: int) -> list[tuple]:
-    """The least values of about ``ranges`` evenly filled ranges of the rows, ascending."""
-    dealt = rows.select(*order).repartitionByRange(ranges, *order)
-    firsts = dealt.groupBy(F.spark_partition_id()).agg(F.min(F.struct(*order)).alias("first"))
-    return sorted({tuple(row.first) for row in firsts.collect()})
+def range_starts(docs: DataFrame, ranges: int) -> list[int]:
+    """The least ``doc_id`` of each of about ``ranges`` evenly filled ranges, ascending."""
+    dealt = docs.select("doc_id").repartitionByRange(ranges, "doc_id")
+    return sorted({first for _, first in dealt.groupBy(F.spark_partition_id()).agg(F.min("doc_id")).collect()})
 
 
 def id_range(starts: Sequence[int]) -> Column:

@@ -17,8 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from forumpulse.llm.corpus import numbered_groups, range_starts, store
+from forumpulse.llm.corpus import numbered_groups, store
 from forumpulse.llm.rank_blocks import BLOCKS, PAIR, REPLIES, REQUESTS, SPANS, Step
+from forumpulse.operators.scans import with_position
+from forumpulse.scratch import short_lived
 from forumpulse.session import overridden
 
 _SAMPLES_PER_BUCKET = 64
@@ -53,9 +55,11 @@ def spans_seen_earlier(regions: DataFrame, blocks: int, length: int, pairs_per_t
 
 def _bucket_bounds(state: DataFrame) -> np.ndarray | None:
     """The pairs at which the second and later buckets begin; None if no position is left."""
-    sample = state.selectExpr("inline(sample)")
-    buckets = -(-sample.count() // _SAMPLES_PER_BUCKET)
-    return np.array(range_starts(sample, PAIR.names, buckets)[1:], PAIR) if buckets else None
+    with short_lived():
+        sample = with_position(state.selectExpr("inline(sample)"), "place", PAIR.names)
+        firsts = sample.where(f"place % {_SAMPLES_PER_BUCKET} = 0").toArrow()
+    pairs = np.unique(np.rec.fromarrays([firsts[name].to_numpy() for name in PAIR.names], PAIR))
+    return pairs[1:] if len(pairs) else None
 
 
 def _exchange(

@@ -44,7 +44,7 @@ def write_token_store(
     location.make_folder()
 
     keyed = ids_and_texts(docs).where("doc_id IS NOT NULL")
-    starts = [start for (start,) in range_starts(keyed, ["doc_id"], shards or shuffle_partitions(spark))]
+    starts = range_starts(keyed, shards or shuffle_partitions(spark))
     in_order = keyed.withColumn("shard", id_range(starts)).repartitionById(len(starts) or 1, "shard")
     write_shards = partial(_write_shards, folder, tokenizer)
     catalog = in_order.sortWithinPartitions("doc_id", "text").mapInArrow(write_shards, _CATALOG_SCHEMA)
