@@ -65,7 +65,8 @@ def shared_regions(texts: DataFrame, total_bytes: int, length: int, entries_per_
     """``doc_id``, ``start`` and ``size`` of each region, and a ``content`` hash that similar regions tend to share."""
     selection = Selection(length)
     buckets = 2 * total_bytes // (selection.window + 1) // entries_per_task + 1
-    selected = texts.mapInArrow(partial(_deal, selection, buckets), _FINGERPRINTS)
+    # Where an entry goes depends on its batch. Sorting makes a task that is run again form the same batches.
+    selected = texts.sortWithinPartitions("doc_id").mapInArrow(partial(_deal, selection, buckets), _FINGERPRINTS)
     hits = numbered_groups(selected, "bucket", buckets).applyInArrow(lambda rows: _match(buckets, rows), _FINGERPRINTS)
     return numbered_groups(hits, "bucket", buckets).applyInArrow(lambda rows: _widen(selection, rows), _REGIONS)
 
