@@ -207,7 +207,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if options.command is None:
         for name, plan in catalog().items():
-            print(f"{name:28}{plan.__doc__.splitlines()[0]}")
+            print(f"{name:32} {plan.__doc__.splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

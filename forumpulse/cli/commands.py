@@ -19,6 +19,7 @@ from forumpulse.model.recognisers import spacy_entities
 from forumpulse.model.training import fit, fit_once
 from forumpulse.operators import dashboards, query_language, subscriptions
 from forumpulse.operators.gazetteer import Gazetteer
+from forumpulse.operators.search import SEARCHED_FIELDS
 from forumpulse.plans import catalog
 from forumpulse.schemas import COMMENTS, FEEDS, KINDS, POSTS, RECORD, TABLES, Schema
 from forumpulse.sinks import mirrors
@@ -53,7 +54,6 @@ DASHBOARDS = {
     "importance": (dashboards.IMPORTANCE_DASHBOARD, COMMENTS),
     POSTS: (dashboards.POST_DASHBOARD, POSTS),
 }
-_TEXT_FIELDS = {COMMENTS: dashboards.IMPORTANCE_DASHBOARD.searched, POSTS: dashboards.POST_DASHBOARD.searched}
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
@@ -71,6 +71,8 @@ def train(spark: SparkSession, options: Namespace) -> None:
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Publish the subscribed, new items of both feeds to one keyed topic per kind."""
+    if options.kafka_servers and not options.batch_limit:
+        raise ValueError("--kafka-servers needs a --batch-limit, as one task sends a subreddit's share of a batch")
     downtime = Downtime(*options.downtime) if options.downtime else None
     forwards = [mirrors.kafka(options.kafka_servers)] if options.kafka_servers else []
     feeds = _feeds(spark, options)
@@ -113,7 +115,7 @@ def trends(spark: SparkSession, options: Namespace) -> None:
 
 def search(spark: SparkSession, options: Namespace) -> None:
     """Ask an index for the documents that are most relevant to some words."""
-    documents, fields = _index(spark, options, options.kind).documents(), _TEXT_FIELDS[options.kind]
+    documents, fields = _index(spark, options, options.kind).documents(), SEARCHED_FIELDS[options.kind]
     best = dashboards.result_lists(documents, fields, _asked(spark, options), options.rows, ANALYZERS[options.analyzer])
     listed = best.select("id", "rank", "score").join(documents, "id").orderBy("rank")
     _present(listed.select(*dict.fromkeys(["rank", "score", "id", "created_local", "subreddit", *fields])), options)
@@ -122,7 +124,7 @@ def search(spark: SparkSession, options: Namespace) -> None:
 def find(spark: SparkSession, options: Namespace) -> None:
     """Ask an index for all documents that match a query with fields, phrases, prefixes, times, and, or and not."""
     documents = _index(spark, options, options.kind).read().withColumn("created_utc", F.unix_seconds("created_utc"))
-    found = query_language.matching(documents, _TEXT_FIELDS[options.kind], [options.query])
+    found = query_language.matching(documents, SEARCHED_FIELDS[options.kind], [options.query])
     _present(found.drop("query_no").withColumn("created_utc", F.timestamp_seconds("created_utc")), options)
 
 

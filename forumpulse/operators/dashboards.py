@@ -17,7 +17,8 @@ from forumpulse.functions.text import distinct_tokens, tokens
 from forumpulse.functions.times import HOUR, ceiling_seconds, floor_divide, utc_day
 from forumpulse.operators.joins import lookup
 from forumpulse.operators.ranking import PANEL_SIZE, top_per_group
-from forumpulse.operators.search import WHOLE_DOCUMENT, Analyzer, bm25_scores, by_best_field
+from forumpulse.operators.search import SEARCHED_FIELDS, WHOLE_DOCUMENT, Analyzer, bm25_scores, by_best_field
+from forumpulse.schemas import COMMENTS, POSTS
 from forumpulse.scratch import materialize
 
 _FAR_AWAY_SECONDS = 1 << 62
@@ -40,8 +41,8 @@ class Dashboard:
 
 
 COMMENT_DASHBOARD = Dashboard(("body",), ("subreddit", "author", "body"))
-IMPORTANCE_DASHBOARD = Dashboard(("body", "author", "subreddit", "words"), ("words",), importance=True)
-POST_DASHBOARD = Dashboard(("title", "url", "subreddit", "id"), ("subreddit", "title"))
+IMPORTANCE_DASHBOARD = Dashboard(SEARCHED_FIELDS[COMMENTS], ("words",), importance=True)
+POST_DASHBOARD = Dashboard(SEARCHED_FIELDS[POSTS], ("subreddit", "title"))
 
 
 def days_covered(searches: DataFrame) -> tuple[date | None, date | None]:

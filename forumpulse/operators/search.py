@@ -27,8 +27,8 @@ B = 0.75
 # Scores that agree to this many decimals are tied, whatever order they were summed in.
 _SCORE_DECIMALS = 6
 
-# The fields in which a search looks.
-SEARCHED_FIELDS = {COMMENTS: ("body",), POSTS: ("title", "url", "subreddit", "id")}
+# The text fields of each index.
+SEARCHED_FIELDS = {COMMENTS: ("body", "author", "subreddit", "words"), POSTS: ("title", "url", "subreddit", "id")}
 
 # No analyzer yields an empty token, so it can stand for a document as a whole.
 WHOLE_DOCUMENT = ""

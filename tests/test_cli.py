@@ -146,8 +146,6 @@ def test_indexes_answer_questions(spark, tmp_path):
     assert [row["url"] for row in found] == ["https://dogs.example"]
     found = result_of(tmp_path / "3", "dashboard", indexes)
     assert {row["bucket"]: row["hits"] for row in found if row["panel"] in ("total", "author")} == {"all": 3, "ann": 3}
-    found = result_of(tmp_path / "5", "dashboard posts --query dogs --since 2024-10-21 --until 2024-10-22", indexes)
-    assert {row["bucket"]: row["hits"] for row in found} == {"all": 1, "2024-10-21": 1, "cats": 1, "dogs": 1}
     found = result_of(tmp_path / "6", "dashboard importance --query ann", indexes)
     assert [(row["hits"], row["important"]) for row in found if row["panel"] == "total"] == [(3, 0)]
     run("merge", indexes)
@@ -157,6 +155,13 @@ def test_indexes_answer_questions(spark, tmp_path):
     found = result_of(tmp_path / "4", "trends", indexes)
     assert ("2024-10-21", "title", "dogs") in {(row["day"], row["field"], row["term"]) for row in found}
 
+    # Made-up damage on the days before and after, which fails the dashboard unless its times prune the days.
+    for day in ("2024-10-20", "2024-10-22"):
+        (tmp_path / f"posts-index/documents/batch=9/day={day}").mkdir(parents=True)
+        (tmp_path / f"posts-index/documents/batch=9/day={day}/damaged.json").write_text("not JSON")
+    found = result_of(tmp_path / "5", "dashboard posts --query dogs --since 2024-10-21 --until 2024-10-22", indexes)
+    assert {row["bucket"]: row["hits"] for row in found} == {"all": 1, "2024-10-21": 1, "cats": 1, "dogs": 1}
+
 
 PANEL_TOTALS = {
     "hourly-counts": ("comments", 6),
@@ -190,6 +195,7 @@ def test_topic_consumers(spark, tmp_path, job, command, column, value):
     [
         ("ingest {feeds} --page-limit 0", "at least 1"),
         ("ingest {feeds} --posts-topic comments", "different topics"),
+        ("ingest {feeds} --kafka-servers broker.example:9092", "needs a --batch-limit"),
         ("ingest", "--comments-feed is required"),
         ("ingest --comments-from '' --posts-from ''", "nothing to ingest"),
         ("index-posts --source {folder}/absent", "there is no folder"),
