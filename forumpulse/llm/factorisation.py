@@ -50,12 +50,15 @@ class FactorisationMachine:
 
     parameters: np.ndarray
 
+    @classmethod
+    def untrained(cls, features: int, rank: int) -> FactorisationMachine:
+        """A machine that answers one half for everything."""
+        return cls(np.zeros((features, 1 + rank), np.float32))
+
     @classmethod
     def fit(cls, rows: SparseRows, labels: np.ndarray, features: int, training: Training) -> FactorisationMachine:
-        """Learn from labels 0 and 1. Without any row, the machine answers one half for everything."""
-        machine = cls(np.zeros((features, 1 + training.rank), np.float32))
-        if not len(labels):
-            return machine
+        """Learn from at least one row, with labels from 0 to 1."""
+        machine = cls.untrained(features, training.rank)
         random = np.random.default_rng(training.seed)
         seen = np.flatnonzero(np.bincount(rows.features.values))
         machine.parameters[seen, 1:] = random.normal(0, _INITIAL_SPREAD, (len(seen), training.rank))

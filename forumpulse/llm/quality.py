@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +50,15 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn ``labels.quality``, 1 for good and 0 for junk, of the documents with the same ``doc_id``.
 
-    At most ``most_examples`` documents are used, chosen by a hash of their id. Executors compute their features,
-    and the machine is fitted to those in this process. Null labels and ids are ignored; an id with several labels has
-    their mean. Without examples every score is one half.
+    At most ``most_examples`` documents are used, chosen by a hash of their id. Their features are computed in
+    parallel, one task fits the machine to them, and only its parameters are collected. Null labels and ids are ignored;
+    an id with several labels has their mean. Without examples every score is one half.
     """
     targets = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     available = targets.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = store(available.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples))
+    if chosen.isEmpty():
+        return QualityModel(FactorisationMachine.untrained(FEATURES, training.rank), tuple(metadata))
 
     def featurize(batches: Batches) -> Batches:
         for batch, rows in _featurized(batches):
@@ -65,9 +68,9 @@ def fit_quality_model(
     inputs = docs.select(F.col("doc_id").cast("bigint"), *_inputs(docs, metadata))
     examples = attach(inputs, chosen, how="inner").dropDuplicates(["doc_id"])
     schema = "doc_id bigint, label double, features array<int>, values array<float>"
-    table = examples.mapInArrow(featurize, schema).toArrow().sort_by("doc_id")
-    rows = SparseRows(Ragged.of_lists(table["features"]), Ragged.of_lists(table["values"]).values)
-    return QualityModel(FactorisationMachine.fit(rows, table["label"].to_numpy(), FEATURES, training), tuple(metadata))
+    sample = examples.mapInArrow(featurize, schema).repartition(1).sortWithinPartitions("doc_id")
+    ((fitted,),) = sample.mapInArrow(partial(_fit, training), "parameters binary").collect()
+    return QualityModel(FactorisationMachine(np.frombuffer(fitted, np.float32).reshape(FEATURES, -1)), tuple(metadata))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -92,6 +95,13 @@ def _inputs(docs: DataFrame, metadata: Sequence[str]) -> list[Column]:
     return [F.expr("coalesce(CAST(text AS string), '') AS text"), tags.alias("metadata")]
 
 
+def _fit(training: Training, batches: Batches) -> Batches:
+    table = pa.Table.from_batches(batches)
+    rows = SparseRows(Ragged.of_lists(table["features"]), Ragged.of_lists(table["values"]).values)
+    machine = FactorisationMachine.fit(rows, table["label"].to_numpy(), FEATURES, training)
+    yield pa.record_batch({"parameters": [machine.parameters.tobytes()]})
+
+
 def _featurized(batches: Batches) -> Iterator[tuple[pa.RecordBatch, SparseRows]]:
     for batch in sliced(batches):
         yield batch, document_features(batch["text"], Ragged.of_lists(batch["metadata"]))
