@@ -25,6 +25,7 @@ from forumpulse.sources.folders import FORMAT_OPTIONS
 
 # A merged folder of at least this size is final, so a late row never causes a large day to be rewritten.
 _FINAL_BYTES = 128 << 20
+_ROWS_PER_FILE = 200_000
 
 
 class DailyLog(Table):
@@ -36,10 +37,15 @@ class DailyLog(Table):
         self._merges = self._root / "_merges"
         self._merges.make_folder()
 
-    def append(self, number: int, rows: DataFrame) -> None:
-        """Add the rows as batch ``number``, unless an earlier attempt already has. Numbers rise."""
+    def append(self, number: int, rows: DataFrame, size: int) -> None:
+        """Add about ``size`` rows as batch ``number``, unless an earlier attempt already has. Numbers rise.
+
+        A small batch writes one file per day. A large one spreads each day over as many tasks as it would need alone.
+        """
         if number > self._merged_up_to():
-            self._write(f"batch={number}", self.typed(rows).withColumn("day", self._day), partition_by=["day"])
+            salt = F.pmod(F.xxhash64(*self.schema), F.lit(size // _ROWS_PER_FILE + 1))
+            dealt = self.typed(rows).withColumn("day", self._day).repartition("day", salt)
+            self._write(f"batch={number}", dealt, partition_by=["day"])
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The rows with their ``day``. Of a range of days, only that range's files are opened."""

@@ -98,17 +98,17 @@ class TopicConsumer(ABC):
 
     def _write(self, batch: DataFrame, number: int) -> None:
         usable = "reason IS NULL AND body IS NOT NULL" if self.KIND == COMMENTS else "reason IS NULL"
-        any_refused, any_usable = batch.selectExpr("bool_or(reason IS NOT NULL)", f"bool_or({usable})").first()
+        any_refused, size = batch.selectExpr("bool_or(reason IS NOT NULL)", f"count_if({usable})").first()
         if any_refused:
             if self.options.strict:
                 payloads.require_valid(batch)
             self.quarantine.append(number, payloads.refused(batch))
-        if any_usable:
-            self._accept(batch.where(usable), number)
+        if size:
+            self._accept(batch.where(usable), number, size)
 
     @abstractmethod
-    def _accept(self, documents: DataFrame, number: int) -> None:
-        """Store what follows from a batch's new, valid documents."""
+    def _accept(self, documents: DataFrame, number: int, size: int) -> None:
+        """Store what follows from a batch's ``size`` new, valid documents."""
 
     @abstractmethod
     def _keep_up(self) -> None:
@@ -144,7 +144,7 @@ class Indexer(TopicConsumer):
         in_seconds = documents.withColumn("created_utc", F.unix_seconds("created_utc"))
         return dashboards.panels(in_seconds, searches, dashboard, keys=["record_no", "doc_id"])
 
-    def _accept(self, documents: DataFrame, number: int) -> None:
+    def _accept(self, documents: DataFrame, number: int, size: int) -> None:
         times = {
             "created_utc": F.timestamp_seconds("created_utc"),
             "created_local": wall_clock_text("created_utc", self.options.zone),
@@ -152,7 +152,7 @@ class Indexer(TopicConsumer):
         documents = self.index.typed(documents.withColumns(times))
         service, mirrors = self.options.service, self.options.mirrors
         with cached(documents) if service or mirrors else nullcontext():
-            self.index.append(number, documents)
+            self.index.append(number, documents, size)
             if service:
                 service.send(self.KIND, external_documents(documents, self.KIND, self.options.zone))
             for mirror in mirrors:
@@ -173,8 +173,8 @@ class PostIndexer(Indexer):
     KIND = POSTS
     SCHEMA = POST_DOCUMENT
 
-    def _accept(self, documents: DataFrame, number: int) -> None:
-        super()._accept(documents.withColumn("doc_id", F.expr("nvl(doc_id, concat('#', record_no))")), number)
+    def _accept(self, documents: DataFrame, number: int, size: int) -> None:
+        super()._accept(documents.withColumn("doc_id", F.expr("nvl(doc_id, concat('#', record_no))")), number, size)
 
 
 class CommentIndexer(Indexer):
@@ -198,7 +198,7 @@ class CommentIndexer(Indexer):
         self._model = model
         self._entity_finder = entity_finder
 
-    def _accept(self, documents: DataFrame, number: int) -> None:
+    def _accept(self, documents: DataFrame, number: int, size: int) -> None:
         comments = documents
         if self._model:
             comments = self._model.with_scores(comments, "doc_id", "body")
@@ -206,4 +206,4 @@ class CommentIndexer(Indexer):
             comments = self._entity_finder.with_entities(comments, "doc_id", "body")
             comments = comments.withColumn("words", tuple_text("entities"))
         unfilled = {name: F.lit(None) for name in ("prediction", "entities", "words") if name not in comments.columns}
-        super()._accept(comments.withColumns(unfilled), number)
+        super()._accept(comments.withColumns(unfilled), number, size)

@@ -41,7 +41,7 @@ class TermTotals(TopicConsumer):
             merge_by("token", documents="sum", occurrences="sum", first_created="min", last_created="max"),
         )
 
-    def _accept(self, documents: DataFrame, number: int) -> None:
+    def _accept(self, documents: DataFrame, number: int, size: int) -> None:
         counts = term_counts(documents, tokens("body"), ["created_utc"]).where("term IS NOT NULL")
         created = F.timestamp_seconds("created_utc")
         ones = {"token": F.col("term"), "documents": F.lit(1), "first_created": created, "last_created": created}

@@ -21,7 +21,7 @@ def log(spark, tmp_path):
 
 def add(log, number, *seconds):
     rows = [{"n": number, "at": None if at is None else instant(at)} for at in seconds]
-    log.append(number, frame(log.spark, rows, SCHEMA))
+    log.append(number, frame(log.spark, rows, SCHEMA), len(rows))
 
 
 def files_of(folder, day="*"):
