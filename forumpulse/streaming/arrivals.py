@@ -30,6 +30,7 @@ def first_arrivals(
     """
     # Rows and counts read the same shuffle, so the source is read and parsed once. Spark shares a shuffle only if
     # both sides need all its columns, which is why the rows are packed into one column that the count depends on.
+    # For that, ``order`` has to be a nullable column, as those read from files are.
     row = F.when(F.col(order).isNotNull(), F.struct(*[name for name in stream.columns if name not in keys]))
     packed = stream.select(*keys, row.alias("_row")).repartition(f"_row.{order}")
     sightings = packed.groupBy(*keys).agg(F.count("_row").alias("_times_seen"))

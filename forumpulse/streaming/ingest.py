@@ -141,7 +141,8 @@ class FeedIngest:
         stream = offsets.unconsumed(stream, self._offsets_at_start(run_folder))
         # A backlog was there before any other delivery, whatever their numbers.
         is_live = F.lit(True) if downtime else ~F.col("backfilled")
-        stream = stream.withColumn("arrival", F.struct(is_live.alias("is_live"), "record_no"))
+        arrival = F.when(F.col("record_no").isNotNull(), F.struct(is_live.alias("is_live"), "record_no"))
+        stream = stream.withColumn("arrival", arrival)
 
         def publish(batch: DataFrame, number: int) -> None:
             number += run * _BATCHES_PER_RUN

@@ -10,7 +10,7 @@ from forumpulse.operators import offsets, records, subscriptions
 from forumpulse.plans import ingest as plans
 from forumpulse.schemas import COMMENTS, DELIVERY, FEEDS, KINDS, OFFSET, POSTS
 from forumpulse.streaming.ingest import Downtime, FeedIngest, IngestOptions, OffsetStore
-from forumpulse.streaming.stages import drain
+from forumpulse.streaming.stages import drain, play
 from tests import brute_force
 from tests.building import START, Landing, crash_after_next_write, delivery, frame, instant
 from tests.comparing import rows_of, tuples_of
@@ -64,8 +64,9 @@ def test_resumed_run_repeats_nothing_and_keeps_its_first_offsets(spark, tmp_path
 
     feeds[COMMENTS].add(delivery(3, "a", 99), delivery(4, "late", 10))
     job = FeedIngest(spark, str(tmp_path / "job"), options)
-    drain(job.stages(sources(feeds), lists))
+    (query,) = play(job.stages(sources(feeds), lists))
 
+    assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [3, 2]
     assert tuples_of(job.read().select("topic", "id", "record_no")) == [("talk", "a", 1), ("talk", "late", 4)]
     assert tuples_of(job.offsets.read()) == [("comments", "cats", (START + 50) * 1000)]
     assert "'silent'" in caplog.text and "'cats'" not in caplog.text
