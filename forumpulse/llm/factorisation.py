@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,10 @@ class SparseRows:
         return SparseRows(Ragged(self.features.values[places.values], places.offsets), self.values[places.values])
 
 
+# Rows with their labels, from 0 to 1.
+Labelled = tuple[SparseRows, np.ndarray]
+
+
 @dataclass(frozen=True)
 class Training:
     """AdaGrad on the log loss, for ``epochs`` passes, or more if that would be fewer than ``least_steps`` batches.
@@ -56,22 +61,25 @@ class FactorisationMachine:
         return cls(np.zeros((features, 1 + rank), np.float32))
 
     @classmethod
-    def fit(cls, rows: SparseRows, labels: np.ndarray, features: int, training: Training) -> FactorisationMachine:
-        """Learn from at least one row, with labels from 0 to 1."""
+    def fit(cls, chunks: Iterable[Labelled], examples: int, features: int, training: Training) -> FactorisationMachine:
+        """Learn from ``examples`` rows that come in random order. Only one chunk of them is held at a time."""
         machine = cls.untrained(features, training.rank)
         random = np.random.default_rng(training.seed)
-        seen = np.flatnonzero(np.bincount(rows.features.values))
-        machine.parameters[seen, 1:] = random.normal(0, _INITIAL_SPREAD, (len(seen), training.rank))
+        machine.parameters[:, 1:] = _INITIAL_SPREAD * random.standard_normal((features, training.rank), np.float32)
 
         rates = np.array([training.weight_rate, *[training.factor_rate] * training.rank], np.float32)
         squares = np.full_like(machine.parameters, _INITIAL_SQUARES)
-        batches = -(-len(labels) // _BATCH_ROWS)
-        for _ in range(max(training.epochs, training.least_steps // batches)):
-            for batch in np.array_split(random.permutation(len(labels)), batches):
-                touched, gradient = machine.gradient(rows.take(batch), labels[batch])
-                gradient += training.penalty * machine.parameters[touched]
-                squares[touched] += gradient**2
-                machine.parameters[touched] -= rates * gradient / np.sqrt(squares[touched])
+        seen = np.zeros(features, bool)
+        epochs = max(training.epochs, training.least_steps // -(-examples // _BATCH_ROWS))
+        for rows, labels in chunks:
+            seen[rows.features.values] = True
+            for _ in range(epochs):
+                for batch in np.array_split(random.permutation(len(labels)), -(-len(labels) // _BATCH_ROWS)):
+                    touched, gradient = machine.gradient(rows.take(batch), labels[batch])
+                    gradient += training.penalty * machine.parameters[touched]
+                    squares[touched] += gradient**2
+                    machine.parameters[touched] -= rates * gradient / np.sqrt(squares[touched])
+        machine.parameters[~seen] = 0
         return machine
 
     def logits(self, rows: SparseRows) -> np.ndarray:

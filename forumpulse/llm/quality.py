@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 
 from forumpulse.llm.arrays import Batches, Ragged, sliced
 from forumpulse.llm.corpus import attach, store
-from forumpulse.llm.factorisation import FactorisationMachine, SparseRows, Training
+from forumpulse.llm.factorisation import FactorisationMachine, Labelled, SparseRows, Training
 from forumpulse.llm.quality_features import FEATURES, document_features
 from forumpulse.llm.sharing import Shared
 
@@ -51,13 +51,13 @@ def fit_quality_model(
     """Learn ``labels.quality``, 1 for good and 0 for junk, of the documents with the same ``doc_id``.
 
     At most ``most_examples`` documents are used, chosen by a hash of their id. Their features are computed in
-    parallel, one task fits the machine to them, and only its parameters are collected. Null labels and ids are ignored;
-    an id with several labels has their mean. Without examples every score is one half.
+    parallel and streamed through one task, and only the fitted parameters are collected. Null labels and ids are
+    ignored; an id with several labels has their mean. Without examples every score is one half.
     """
     targets = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     available = targets.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = store(available.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples))
-    if chosen.isEmpty():
+    if not (count := chosen.count()):
         return QualityModel(FactorisationMachine.untrained(FEATURES, training.rank), tuple(metadata))
 
     def featurize(batches: Batches) -> Batches:
@@ -68,8 +68,8 @@ def fit_quality_model(
     inputs = docs.select(F.col("doc_id").cast("bigint"), *_inputs(docs, metadata))
     examples = attach(inputs, chosen, how="inner").dropDuplicates(["doc_id"])
     schema = "doc_id bigint, label double, features array<int>, values array<float>"
-    sample = examples.mapInArrow(featurize, schema).repartition(1).sortWithinPartitions("doc_id")
-    ((fitted,),) = sample.mapInArrow(partial(_fit, training), "parameters binary").collect()
+    sample = examples.mapInArrow(featurize, schema).repartition(1).sortWithinPartitions(F.xxhash64("doc_id"))
+    ((fitted,),) = store(sample.mapInArrow(partial(_fit, count, training), "parameters binary"), [chosen]).collect()
     return QualityModel(FactorisationMachine(np.frombuffer(fitted, np.float32).reshape(FEATURES, -1)), tuple(metadata))
 
 
@@ -95,10 +95,12 @@ def _inputs(docs: DataFrame, metadata: Sequence[str]) -> list[Column]:
     return [F.expr("coalesce(CAST(text AS string), '') AS text"), tags.alias("metadata")]
 
 
-def _fit(training: Training, batches: Batches) -> Batches:
-    table = pa.Table.from_batches(batches)
-    rows = SparseRows(Ragged.of_lists(table["features"]), Ragged.of_lists(table["values"]).values)
-    machine = FactorisationMachine.fit(rows, table["label"].to_numpy(), FEATURES, training)
+def _fit(examples: int, training: Training, batches: Batches) -> Batches:
+    def labelled(batch: pa.RecordBatch) -> Labelled:
+        rows = SparseRows(Ragged.of_lists(batch["features"]), Ragged.of_lists(batch["values"]).values)
+        return rows, batch["label"].to_numpy()
+
+    machine = FactorisationMachine.fit(map(labelled, batches), examples, FEATURES, training)
     yield pa.record_batch({"parameters": [machine.parameters.tobytes()]})
 
 

@@ -92,3 +92,4 @@ class SharedTokenizer:
             ids = self._encoder.value.encode(batch["text"])
             ended = np.insert(ids.values.astype(self.dtype), ids.offsets[1:], self.end_id)
             yield batch, Ragged(ended, offsets_of(ids.sizes + 1))
+        pa.default_memory_pool().release_unused()

@@ -43,7 +43,7 @@ def test_the_gradient_is_that_of_the_log_loss():
 def test_interactions_learn_what_no_linear_model_can():
     rows = SparseRows(Ragged(np.array([0, 2, 0, 3, 1, 2, 1, 3] * 50), np.arange(201) * 2), np.ones(400, np.float32))
     labels = np.array([0, 1, 1, 0] * 50)
-    machine = FactorisationMachine.fit(rows, labels, 4, Training())
+    machine = FactorisationMachine.fit([(rows, labels)], 200, 4, Training())
     assert np.abs(machine.probabilities(rows) - labels).max() < 0.1
 
 
@@ -51,7 +51,7 @@ def test_a_word_can_decide_where_the_structure_does_not():
     labels = np.arange(400) % 2
     texts = pa.array([f"{prose(row, 40, 300)} {('spam', 'news')[label]}" for row, label in enumerate(labels)])
     rows = document_features(texts, Ragged(np.empty(0, np.int64), np.zeros(401, np.int64)))
-    machine = FactorisationMachine.fit(rows.take(np.arange(300)), labels[:300], FEATURES, Training())
+    machine = FactorisationMachine.fit([(rows.take(np.arange(300)), labels[:300])], 300, FEATURES, Training())
     assert np.array_equal(machine.probabilities(rows.take(np.arange(300, 400))) > 0.5, labels[300:])
 
 
