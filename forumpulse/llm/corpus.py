@@ -51,7 +51,9 @@ def numbered_groups(rows: DataFrame, number: str, groups: int) -> GroupedData:
     return rows.repartitionById(min(groups, shuffle_partitions(rows.sparkSession)), number).groupBy(number)
 
 
-def attach(rows: DataFrame, findings: DataFrame, on: str | Column = "doc_id", how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, findings: DataFrame, on: str | list[str] | Column = "doc_id", how: str = "left"
+) -> DataFrame:
     """Join stored findings, one row per id, to heavy rows. Those stay in place if the findings measure small."""
     return rows.join(F.broadcast(findings) if fits_broadcast(findings) else findings, on, how)
 

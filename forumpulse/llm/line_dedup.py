@@ -18,6 +18,8 @@ from forumpulse.llm.corpus import attach, ids_and_texts, store
 from forumpulse.operators.joins import lookup
 
 _WHITE_SPACE = r"' \t\r\u000B\u000C'"
+# Line numbers hold for one text only, and an id may come with several.
+_TEXT_KEY = ["doc_id", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -33,21 +35,22 @@ class RunLength:
 
 
 def repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
-    """``doc_id`` and ``lines``, ascending numbers from 0, for each document that has lines to delete.
+    """``doc_id``, ``text_hash`` (its ``xxhash64``) and ``lines``, ascending from 0, of each text with lines to delete.
 
     Those are exactly the lines within a run that also starts earlier: in a document with a smaller id, or higher up
     in the same one. Runs are judged on the input. Lines are compared without the white space around them; blank
-    lines neither interrupt a run nor belong to it. Rows without an id take no part.
+    lines neither interrupt a run nor belong to it. Rows without an id take no part. Different texts under one id are
+    separate documents, in the order of their hashes.
     """
     selected = store(_select_fingerprints(_lines_in_context(docs, least.lines - 1), least))
     shared = store(selected.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    extended = lookup(selected, shared, ["fingerprint"], "left_semi").selectExpr("doc_id", "inline(windows)")
+    extended = lookup(selected, shared, ["fingerprint"], "left_semi").selectExpr(*_TEXT_KEY, "inline(windows)")
 
-    place = F.struct("doc_id", "lines")
+    place = F.struct(*_TEXT_KEY, "lines")
     runs = extended.groupBy("run").agg(F.min(place).alias("source"), F.count("*").alias("places"))
     sources = store(runs.where("places > 1").drop("places"))
     later = lookup(extended, sources, ["run"]).where(place > F.col("source"))
-    lines = later.selectExpr("doc_id", "explode(lines) AS line").groupBy("doc_id")
+    lines = later.selectExpr(*_TEXT_KEY, "explode(lines) AS line").groupBy(*_TEXT_KEY)
     return store(lines.agg(F.sort_array(F.collect_set("line")).alias("lines")), replacing=[selected, shared, sources])
 
 
@@ -58,7 +61,8 @@ def remove_repeated_lines(docs: DataFrame, least: RunLength = RunLength(), drop_
     ``drop_emptied``, a document goes if the deletion left nothing but white space.
     """
     found = repeated_lines(docs, least)
-    joined = attach(docs, found, docs["doc_id"] == found["doc_id"])
+    same_text = F.xxhash64(docs["text"].cast("string")) == found["text_hash"]
+    joined = attach(docs, found, (docs["doc_id"] == found["doc_id"]) & same_text)
     text = _without(docs["text"], found["lines"])
     if drop_emptied:
         joined = joined.where(found["lines"].isNull() | text.rlike(r"\S"))
@@ -68,7 +72,7 @@ def remove_repeated_lines(docs: DataFrame, least: RunLength = RunLength(), drop_
 def report_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, ``n_lines`` before, ``n_removed`` and the ``removed_lines``."""
     lines = F.coalesce("lines", F.array())
-    return attach(ids_and_texts(docs), repeated_lines(docs, least)).select(
+    return attach(_keyed_texts(docs), repeated_lines(docs, least), _TEXT_KEY).select(
         "doc_id",
         _without(F.col("text"), F.col("lines")).alias("text"),
         F.size(F.split("text", "\n")).alias("n_lines"),
@@ -77,6 +81,10 @@ def report_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> Da
     )
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+
+
 def _lines_in_context(docs: DataFrame, reach: int) -> DataFrame:
     """Each line that is not blank, in the middle of ``context``: its neighbours, which are null past either end."""
     lines = f"""transform(
@@ -86,7 +94,7 @@ def _lines_in_context(docs: DataFrame, reach: int) -> DataFrame:
     padded = f"concat({margin}, filter({lines}, line -> line.words > 0), {margin})"
     width = 2 * reach + 1
     contexts = f"transform(array({padded}), lines -> transform(lines, (_, at) -> slice(lines, at + 1, {width})))"
-    rows = ids_and_texts(docs).where("doc_id IS NOT NULL").selectExpr("doc_id", f"explode({contexts}[0]) AS context")
+    rows = _keyed_texts(docs).where("doc_id IS NOT NULL").selectExpr(*_TEXT_KEY, f"explode({contexts}[0]) AS context")
     return rows.where(f"size(context) = {width}")
 
 
@@ -107,7 +115,7 @@ def _select_fingerprints(lines: DataFrame, least: RunLength) -> DataFrame:
 
     spans = [range(first, last + 1) for first in range(least.lines) for last in range(middle, first + least.lines)]
     windows = f"concat({', '.join(map(window, spans))}) AS windows"
-    return lines.selectExpr("doc_id", f"{own} AS fingerprint", windows).where("size(windows) > 0")
+    return lines.selectExpr(*_TEXT_KEY, f"{own} AS fingerprint", windows).where("size(windows) > 0")
 
 
 def _without(text: Column, deleted: Column) -> Column:

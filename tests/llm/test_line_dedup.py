@@ -49,5 +49,19 @@ def test_documents_keep_their_columns_and_emptied_ones_can_go(spark):
     assert unordered(cleaned) == unordered([(*row, *["extra"] * len(CLASHING)) for row in kept])
 
 
+def test_a_text_keeps_its_lines_when_another_with_its_id_loses_some(spark):
+    passage, clean = prose("passage", 50), "own first line\nown second line"
+    docs = documents(spark, [(1, passage), (2, f"{passage}\nrest"), (2, clean), (2, None)])
+    expected = [(1, passage), (2, "rest"), (2, clean)]
+    assert unordered(remove_repeated_lines(docs).select("doc_id", "text")) == unordered([*expected, (2, None)])
+    assert unordered(report_repeated_lines(docs).select("doc_id", "text")) == unordered([*expected, (2, "")])
+
+
+def test_a_run_in_two_texts_with_one_id_stays_once(spark):
+    passage = prose("passage", 50)
+    found = report_repeated_lines(documents(spark, [(1, f"{passage}\na"), (1, f"{passage}\nb")]))
+    assert {row.text for row in found.collect()} in ({f"{passage}\na", "b"}, {f"{passage}\nb", "a"})
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
