@@ -83,8 +83,20 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The documents that :func:`near_duplicate_groups` keeps, with all their columns."""
-    return without_ids(docs, near_duplicate_groups(docs, likeness).where("NOT kept"))
+    """The documents that :func:`near_duplicate_groups` keeps, with all their columns.
+
+    Of rows with the same id and text, any one stays; only rows whose id repeats are shuffled for that. Different texts
+    under one id stay if one of them is kept. Rows without an id all stay.
+    """
+    groups = near_duplicate_groups(docs, likeness).where("doc_id IS NOT NULL")
+    per_id = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+    affected = store(per_id.where("NOT kept OR copies > 1").drop("copies"))
+    unique = without_ids(docs, affected)
+    repeated = affected.where("kept").select("doc_id")
+    if repeated.isEmpty():
+        return unique
+    copies = attach(docs, repeated, docs["doc_id"] == repeated["doc_id"], "left_semi")
+    return unique.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def _sign(likeness: Likeness, batches: Batches) -> Batches:

@@ -104,6 +104,15 @@ def test_comparisons_stay_linear_for_a_large_group_and_a_common_passage(spark, m
     assert sum(compared) < 40 * len(bodies)
 
 
+def test_a_repeated_row_stays_once_and_other_texts_with_its_id_stay(spark):
+    first, second, third = (prose(seed, 60) for seed in range(3))
+    stay = [(1, first), (1, second), (3, third), (4, None), (None, first), (None, first)]
+    docs = documents(spark, [*stay, *[(1, first)] * 50, (2, first), (2, first), (4, None)])
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert unordered(kept.select("doc_id", "text")) == unordered(stay)
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     kept = drop_near_duplicates(docs, Likeness(percent=100))

@@ -29,7 +29,7 @@ def test_odd_documents_keep_their_columns_through_the_stages(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs, given = store(stage(spark, docs, folder)), docs
         assert docs.dtypes == given.dtypes
-    kept = [(key, text) for key, text in ODD if key not in (5, 2**63 - 1)]
+    kept = [(key, text) for key, text in dict.fromkeys(ODD) if key not in (5, 2**63 - 1)]
     assert_packs(rows_of(corpus_pipeline.pack_sequences(spark, docs, folder)), kept, 4096)
 
 
