@@ -29,7 +29,7 @@ def remove_repeated_substrings(
     Per row: ``doc_id``, ``n_bytes``, ``n_removed``, the ``n_spans`` maximal removed runs with their ``span_starts``
     and ``span_ends``, and the ``kept`` bytes, which may begin or end within a character. Strings are judged on the
     input and never cross documents. Repeats within a document stay, repeats of a row get the same answer, and rows
-    without an id take no part.
+    without an id take no part. Spans are kept by id, so different texts must be given different ids.
 
     Of a group of identical documents only the first is sorted, and of that only the regions which can be shared.
     Neither changes the result. Tasks hold about ``positions_per_task`` positions, at some 100 bytes each.
