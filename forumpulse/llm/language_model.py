@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.llm.arrays import Batches, Ragged, replacing, sliced
+from forumpulse.llm.arrays import Batches, Ragged, replacing, sliced, starts_run
 from forumpulse.llm.corpus import ids_and_texts, store
-from forumpulse.llm.maxent import UPDATE, MaxEnt, mean_update
+from forumpulse.llm.maxent import UPDATE, MaxEnt, mean_update, windows
 from forumpulse.llm.sharing import Shared
-from forumpulse.llm.vocabulary import Alphabet, Vocabulary, count_tokens, summarize, token_keys
-from forumpulse.operators.joins import lookup
+from forumpulse.llm.vocabulary import Shard, Vocabulary, count_tokens, rare_counts, summarize
 from forumpulse.scratch import discard
 
-_SUMS = "doc_id bigint, n_tokens bigint, known bigint, log_counts double, log_shares double, rare array<bigint>"
+_SUMS = "known bigint, log_counts double, log_probability double"
+_TEXT_SUMS = f"doc_id bigint, n_tokens bigint, {_SUMS}, rare array<array<bigint>>"
 # An update travels in slices of this many rows of weights, each under the number of its first row.
 _SLICE_ROWS = 4096
 _UPDATES = "first_row int, update binary"
+_LESSONS = pa.schema({"first_row": pa.int32(), "update": pa.binary(), "window": pa.list_(pa.int64())})
 _LEARNERS_PER_MEAN = 128
 
 
@@ -30,7 +32,8 @@ _LEARNERS_PER_MEAN = 128
 class ModelOptions:
     """The weights have ``2 ** hash_bits`` rows of 128 bytes. Tasks average theirs ``merges`` times during training.
 
-    The counts of the ``most_common`` words are copied to the executors, and those of all others are joined.
+    The ``most_common`` words are copied to the executors. Tokens of all others go to the task that holds their shard
+    of the vocabulary, and are learned and scored there with the same features.
     """
 
     hash_bits: int = 17
@@ -58,18 +61,22 @@ def train_language_model(docs: DataFrame, options: ModelOptions = ModelOptions()
     texts = ids_and_texts(docs)
     counts = count_tokens(texts)
     vocabulary = summarize(counts, options.most_common)
-    maxent = MaxEnt.untrained(vocabulary.alphabet.masses, options.hash_bits)
+    maxent = MaxEnt.untrained(vocabulary.leaf_masses(), options.hash_bits, vocabulary.leaf_symbols())
+    words = Shared(docs.sparkSession, vocabulary)
     for portion in range(options.merges):
         start = Shared(docs.sparkSession, maxent)
         chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(options.merges)) == portion).select("text")
-        updates = chosen.mapInArrow(partial(_learn, start, vocabulary.alphabet), _UPDATES)
+        lessons = store(chosen.mapInArrow(partial(_learn, start, words), f"{_UPDATES}, window array<bigint>"))
+        rare = _by_shard(lessons.select("window").dropna(), counts, vocabulary)
+        updates = lessons.drop("window").dropna().union(rare.mapInArrow(partial(_learn_rare, start), _UPDATES))
         for team in (F.expr(f"spark_partition_id() div {_LEARNERS_PER_MEAN}"), F.lit(0)):
             gathered = updates.withColumn("team", team).repartition("first_row", "team")
             updates = gathered.sortWithinPartitions("first_row").mapInArrow(_average, _UPDATES)
-        mean = store(updates)
+        mean = store(updates, replacing=[lessons])
         maxent = maxent.after(Ragged.of_bytes(mean.toArrow()["update"].combine_chunks(), UPDATE).values)
         discard(mean)
         start.release()
+    words.release()
     return LanguageModel(counts, vocabulary, maxent)
 
 
@@ -81,13 +88,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     vocabulary = model.vocabulary
     shared = Shared(docs.sparkSession, (vocabulary, model.maxent))
-    sums = ids_and_texts(docs).mapInArrow(partial(_score, shared), _SUMS)
+    sums = ids_and_texts(docs).mapInArrow(partial(_score, shared), _TEXT_SUMS)
     sums = store(sums.withColumn("row", F.monotonically_increasing_id()))
+    rare = _by_shard(sums.select("row", F.explode("rare").alias("window")), model.counts, vocabulary)
+    rare = rare.mapInArrow(partial(_score_rare, shared), f"row bigint, {_SUMS}").groupBy("row")
+    rare = store(rare.sum("known", "log_counts", "log_probability").toDF("row", "rare_known", "rare_logs", "in_shards"))
     shared.release()
 
-    rare_counts = model.counts.where(F.col("count") < int(vocabulary.counts.min(initial=np.iinfo(np.int64).max)))
-    rare = lookup(sums.select("row", F.explode("rare").alias("key")), rare_counts, ["key"]).groupBy("row")
-    rare = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
     log_counts = "log_counts + coalesce(rare_logs, 0)"
     return sums.drop("rare").join(rare, "row", "left").selectExpr(
         "doc_id",
@@ -95,15 +102,74 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "known + coalesce(rare_known, 0) AS n_known",
         f"{vocabulary.tokens}L AS train_tokens",
         f"{log_counts} - n_tokens * log10({vocabulary.tokens + vocabulary.distinct + 1}L) AS base_score",
-        f"{log_counts} + log_shares AS score",
+        "log_probability + coalesce(in_shards, 0) AS score",
     )
 
 
-def _learn(start: Shared[MaxEnt], alphabet: Alphabet, batches: Batches) -> Batches:
+def _by_shard(tokens: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Bring the ``window`` of each rare token to the words of its shard. ``part`` 2n has shard n, 2n + 1 its tokens."""
+    words = rare_counts(counts, vocabulary.counts).selectExpr("array(key) AS window", "count")
+    part = F.expr(f"2 * pmod(element_at(window, -1), {vocabulary.shards}) + int(count IS NULL)")
+    rows = words.unionByName(tokens, allowMissingColumns=True).withColumn("part", part)
+    # Hashes shuffle a shard's tokens in the same way, in whatever order they arrive.
+    return rows.repartition(F.expr("part div 2")).sortWithinPartitions(F.expr("shiftleft(part, 32) + hash(window)"))
+
+
+def _with_shards(batches: Batches) -> Iterator[tuple[Shard, pa.RecordBatch, Ragged, np.ndarray]]:
+    """The tokens of :func:`_by_shard`, batch by batch: their shard, rows, windows, and the leaves to predict."""
+
+    def parts() -> Iterator[tuple[int, int, pa.RecordBatch]]:
+        for batch in batches:
+            part = batch["part"].to_numpy()
+            for first, end in pairwise([*np.flatnonzero(starts_run(part)), len(part)]):
+                yield *divmod(part[first], 2), batch[first:end]
+
+    for number, group in groupby(parts(), lambda part: part[0]):
+        shard, words = None, [np.zeros((2, 0), np.int64)]
+        for _, has_tokens, rows in group:
+            keys = Ragged.of_lists(rows["window"])
+            if has_tokens:
+                shard = shard or Shard.of(number, *np.hstack(words))
+                leaves, last = np.full(len(keys.values), -1), keys.offsets[1:] - 1
+                leaves[last] = shard.leaves(keys.values[last])
+                yield shard, rows, keys, leaves
+            else:
+                words.append(np.stack([keys.values, rows["count"].to_numpy()]))
+
+
+def _rare_windows(keys: Ragged, is_rare: np.ndarray) -> pa.ListArray:
+    """For each text, the :func:`windows` of its rare tokens."""
+    tokens = np.flatnonzero(is_rare)
+    found = windows(keys, tokens)
+    lists = Ragged(found.ravel(), np.arange(len(found) + 1) * found.shape[1]).to_lists()
+    return pa.ListArray.from_arrays(pa.array(tokens.searchsorted(keys.offsets), pa.int32()), lists)
+
+
+def _learn(start: Shared[MaxEnt], words: Shared[Vocabulary], batches: Batches) -> Batches:
+    """Learn the top of the tree. Gives the update, and the window of each token whose path goes on into a shard."""
     model = None
     for batch in sliced(batches):
         model = model or start.value.copy()
-        model.learn(alphabet.symbols(token_keys(batch["text"])))
+        keys, leaves = words.value.encode(batch["text"])
+        model.learn(keys, leaves)
+        yield _as_lesson(pa.record_batch({"window": _rare_windows(keys, leaves >= len(words.value.common)).values}))
+    yield from map(_as_lesson, _changes(start, model))
+
+
+def _learn_rare(start: Shared[MaxEnt], batches: Batches) -> Batches:
+    model = None
+    for shard, _, keys, leaves in _with_shards(batches):
+        model = model or start.value.copy()
+        model.over(shard.tree).learn(keys, leaves)
+    yield from _changes(start, model)
+
+
+def _as_lesson(rows: pa.RecordBatch) -> pa.RecordBatch:
+    absent = {field.name: pa.nulls(len(rows), field.type) for field in _LESSONS}
+    return pa.record_batch(absent | dict(zip(rows.schema.names, rows.columns)))
+
+
+def _changes(start: Shared[MaxEnt], model: MaxEnt | None) -> Batches:
     for first in range(0, len(model.weights) if model else 0, _SLICE_ROWS):
         rows = range(first, min(first + _SLICE_ROWS, len(model.weights)))
         yield _as_row(first, model.change_since(start.value, rows))
@@ -121,20 +187,27 @@ def _as_row(first_row: int, update: np.ndarray) -> pa.RecordBatch:
 
 
 def _score(shared: Shared[tuple[Vocabulary, MaxEnt]], batches: Batches) -> Batches:
-    """A token's probability is that of its symbol, over the symbol's mass, times its count + 1."""
+    """Score each token as far as the top of the tree goes: down to its word if that is common, or else to its shard."""
     vocabulary, maxent = shared.value
-    log_masses = np.log10(vocabulary.alphabet.masses)
-    log_counts = np.append(np.log10(vocabulary.counts + 1), 0)
+    log_counts = np.append(np.log10(vocabulary.counts + 1), np.zeros(vocabulary.shards))
     for batch in sliced(batches):
-        keys = token_keys(batch["text"])
-        symbols, common = vocabulary.alphabet.symbols(keys), vocabulary.common.get_indexer(keys.values)
-        rare = keys.where(common < 0)
+        keys, leaves = vocabulary.encode(batch["text"])
+        is_rare = leaves >= len(vocabulary.common)
         yield replacing(
             batch,
             "text",
             n_tokens=keys.sizes,
-            known=keys.sizes - rare.sizes,
-            log_counts=keys.reduce(log_counts[common]),
-            log_shares=keys.reduce(maxent.log10_probabilities(symbols) - log_masses[symbols.values]),
-            rare=rare.to_lists(),
+            known=keys.sizes - keys.where(is_rare).sizes,
+            log_counts=keys.reduce(log_counts[leaves]),
+            log_probability=keys.reduce(maxent.log10_probabilities(keys, leaves)),
+            rare=_rare_windows(keys, is_rare),
         )
+
+
+def _score_rare(shared: Shared[tuple[Vocabulary, MaxEnt]], batches: Batches) -> Batches:
+    """Score each rare token from its shard down to its word."""
+    for shard, rows, keys, leaves in _with_shards(batches):
+        counts = shard.counts[leaves[leaves >= 0]]
+        logs = shared.value[1].over(shard.tree).log10_probabilities(keys, leaves)[leaves >= 0]
+        columns = [rows["row"], np.sign(counts), np.log10(counts + 1), logs]
+        yield pa.record_batch(columns, ["row", "known", "log_counts", "log_probability"])

@@ -1,27 +1,36 @@
-"""A maximum-entropy model of the next symbol, with hashed n-gram and skip features and a class-factored softmax.
+"""A maximum-entropy model of the next word, with hashed n-gram and skip features and a class-factored softmax.
 
 After Goodman, "Classes for fast maximum entropy training" (2001), and Mikolov et al., "Strategies for training large
-scale neural network language models" (2011). ``P(symbol) = P(class) * P(symbol | class)``, so a token takes two
-softmaxes of :data:`WIDTH` and not one of its square. A context feature is hashed to a row with a weight for each
-outcome. The weights are added to the unigram log-probabilities, so an untrained model is the unigram model.
+scale neural network language models" (2011). A word's probability is the product of the decisions on its path through
+a tree of classes, so a token takes a few softmaxes of :data:`WIDTH` and not one over the vocabulary. At each node, a
+feature of the preceding words is hashed to a row with a weight for each outcome. The weights are added to the unigram
+log-probabilities, so an untrained model is the unigram model. Each context gives two features: one of its very words,
+and one of their symbols, which carries over to words that were seldom or never seen there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import product
 
 import numpy as np
 
 from forumpulse.llm.arrays import Ragged
-from forumpulse.llm.hashing import mix
+from forumpulse.llm.hashing import GOLDEN, mix
+from forumpulse.llm.word_tree import WIDTH, WordTree
 
-WIDTH = 32
+# The groups of words that the first two decisions tell apart. A key below SYMBOLS is its own symbol; any other has
+# that of its ending, which is its remainder by ENDINGS.
 SYMBOLS = WIDTH * WIDTH
-# How far back the symbols of each feature lie: bigram, trigram, and two skip bigrams.
+ENDINGS = SYMBOLS // 2
+# How far back the words of each feature lie: bigram, trigram, and two skip bigrams.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
 
-_BATCH_TOKENS = 2048
+_REACH = max(map(max, CONTEXTS))
+_BEFORE_TEXT = -1
+_BATCH_DECISIONS = 2048
 _LARGEST_LOGIT = 60
 
 # What training did to each row that it touched.
@@ -45,49 +54,80 @@ def mean_update(updates: Iterable[np.ndarray], rows: range) -> np.ndarray:
     return _as_update(touched + rows.start, visits[touched], sums[touched] / visits[touched, None])
 
 
+def windows(texts: Ragged, tokens: np.ndarray) -> np.ndarray:
+    """A row for each of the tokens: the keys before it that its features can see, and last its own."""
+    padded = np.insert(texts.values, np.repeat(texts.offsets[:-1], _REACH), _BEFORE_TEXT)
+    firsts = tokens + texts.spread(np.arange(len(texts)) * _REACH)[tokens]
+    return np.stack([padded[at:][firsts] for at in range(_REACH + 1)]).T
+
+
+def _feature_hashes(texts: Ragged, tokens: np.ndarray) -> np.ndarray:
+    """A row for each feature, with its hash at each of the tokens."""
+    keys = windows(texts, tokens).T
+    symbols = np.where((keys >= _BEFORE_TEXT) & (keys < SYMBOLS), keys, keys & ENDINGS - 1)
+    hashes = np.empty((2 * len(CONTEXTS), len(tokens)), np.uint32)
+    for seed, (context, seen) in enumerate(product(CONTEXTS, (keys, symbols))):
+        parts = (seen[_REACH - back].view(np.uint64) for back in context)
+        hashes[seed] = mix(reduce(lambda total, part: total * GOLDEN + part, parts), seed)
+    return hashes
+
+
 @dataclass(frozen=True)
 class MaxEnt:
-    """``priors`` has a row of log-probabilities within each class, and a last one for the classes.
+    """Texts are rows of 64-bit word keys, which make the features. ``leaves`` holds the leaf of the ``tree`` to predict
+    for each key, or -1 for one that is only context. By default, the keys are the numbers of their leaves.
 
     A row's step size is ``rate / (patience + visits)``, as for a running mean that starts with ``patience``
     observations. So a rare feature stays near zero, and a frequent one settles.
     """
 
-    priors: np.ndarray
+    tree: WordTree
     weights: np.ndarray
     visits: np.ndarray
     rate: float = 6.0
     patience: float = 100.0
 
     @classmethod
-    def untrained(cls, frequencies: np.ndarray, hash_bits: int) -> MaxEnt:
-        """The unigram model of positive ``frequencies``; symbol ``s`` is in class ``s // WIDTH``."""
-        by_class = frequencies.reshape(WIDTH, WIDTH)
-        masses = np.vstack([by_class, by_class.sum(axis=1)])
-        priors = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(priors, np.zeros((1 << hash_bits, WIDTH), np.float32), np.zeros(1 << hash_bits))
-
-    def log10_probabilities(self, texts: Ragged) -> np.ndarray:
-        """For each symbol of the texts, given those before it in its text."""
+    def untrained(cls, frequencies: np.ndarray, hash_bits: int, symbols: np.ndarray | None = None) -> MaxEnt:
+        """The unigram model of leaves with positive ``frequencies``. Those with equal ``symbols`` share a class."""
+        tree = WordTree.of(frequencies, symbols)
+        return cls(tree, np.zeros((1 << hash_bits, WIDTH), np.float32), np.zeros(1 << hash_bits))
+
+    def log10_probabilities(self, texts: Ragged, leaves: np.ndarray | None = None) -> np.ndarray:
+        """For each word of the texts, given those before it in its text."""
         result = np.zeros(len(texts.values))
-        for tokens, prior, rows, outcomes in self._decisions(texts):
+        for tokens, prior, rows, outcomes in self._decisions(texts, leaves, mixed=False):
             odds, totals = self._odds(prior, rows)
-            result[tokens] += np.log10(odds[np.arange(len(outcomes)), outcomes] / totals.astype(np.float64))
+            np.add.at(result, tokens, np.log10(odds[np.arange(len(outcomes)), outcomes] / totals.astype(np.float64)))
         return result
 
-    def learn(self, texts: Ragged) -> None:
+    def learn(self, texts: Ragged, leaves: np.ndarray | None = None) -> None:
         """One pass of mini-batch gradient ascent on the texts' likelihood, in place."""
+        whole_row = np.dtype((np.void, self.weights[0].nbytes))
+        stored, writers = self.weights.view(whole_row).ravel(), np.zeros(len(self.weights), np.int16)
         # Adding pairs of weights as complex numbers halves the scattered writes.
         pairs, lanes = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for _, prior, rows, outcomes in self._decisions(texts):
+        for _, prior, rows, outcomes in self._decisions(texts, leaves, mixed=True):
+            numbers = np.arange(len(outcomes), dtype=np.int16)
             gradient, totals = self._odds(prior, rows)
             gradient /= -totals[:, None]
-            gradient[np.arange(len(outcomes)), outcomes] += 1
+            gradient[numbers, outcomes] += 1
             np.add.at(self.visits, rows.ravel(), 1.0)
-            sizes = (self.rate / (self.patience + self.visits[rows])).astype(np.float32)
+            sizes = (self.rate / (self.patience + self.visits.take(rows))).astype(np.float32)
             for feature, size in zip(rows, sizes):
-                steps = (gradient * size[:, None]).view(np.complex64)
-                np.add.at(pairs, (feature[:, None] * len(lanes) + lanes).ravel(), steps.ravel())
+                steps = np.einsum("ij,i->ij", gradient, size)
+                stepped = self.weights.take(feature, axis=0)
+                stepped += steps
+                # Writing whole rows is fast, but keeps only the last step of a row. Its others are added afterwards.
+                stored.put(feature, stepped.view(whole_row))
+                writers.put(feature, numbers)
+                lost = np.flatnonzero(writers.take(feature) != numbers)
+                places = feature[lost, None] * len(lanes) + lanes
+                np.add.at(pairs, places.ravel(), steps.take(lost, axis=0).view(np.complex64).ravel())
+
+    def over(self, tree: WordTree) -> MaxEnt:
+        """A model of another tree that reads and learns the very same weights."""
+        return replace(self, tree=tree)
 
     def copy(self) -> MaxEnt:
         return replace(self, weights=self.weights.copy(), visits=self.visits.copy())
@@ -105,30 +145,24 @@ class MaxEnt:
         return model
 
     def _odds(self, prior: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = self.priors.take(prior, axis=0)
+        logits = self.tree.priors.take(prior, axis=0)
         for feature in rows:
             logits += self.weights.take(feature, axis=0)
         odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
-    def _decisions(self, texts: Ragged) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Batch by batch, for the class and then within it: the tokens, their prior, feature rows and outcomes."""
-        reach = max(map(max, CONTEXTS))
-        padded = np.insert(texts.values, np.repeat(texts.offsets[:-1], reach), SYMBOLS)
-        places = np.flatnonzero(padded != SYMBOLS)
-        hashes = np.stack(
-            [
-                mix(sum(padded[places - back] * (SYMBOLS + 1) ** n for n, back in enumerate(context)), seed)
-                for seed, context in enumerate(CONTEXTS)
-            ]
-        ).view(np.int64)
-
-        # Taking every so-manyth token mixes all the texts into each batch.
-        batches = -(-len(texts.values) // _BATCH_TOKENS)
+    def _decisions(self, texts: Ragged, leaves: np.ndarray | None, mixed: bool) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batch by batch, for the decisions on the way to each leaf: their tokens, nodes, feature rows and outcomes."""
+        leaves = texts.values if leaves is None else leaves
+        tokens = np.flatnonzero(leaves >= 0)
         last_row = len(self.weights) - 1
-        for batch in range(batches):
-            tokens = slice(batch, None, batches)
-            classes, members = np.divmod(texts.values[tokens], WIDTH)
-            rows = hashes[:, tokens] & last_row
-            yield tokens, np.full(len(classes), WIDTH), rows, classes
-            yield tokens, classes, (rows + 1 + classes) & last_row, members
+        hashes = _feature_hashes(texts, tokens).T.copy()
+        places, branches = self.tree.paths(leaves[tokens])
+
+        batches = -(-len(places) // _BATCH_DECISIONS)
+        for batch, first in enumerate(range(0, len(places), _BATCH_DECISIONS)):
+            # Taking every so-manyth decision mixes all the texts into each batch.
+            taken = slice(batch, None, batches) if mixed else slice(first, first + _BATCH_DECISIONS)
+            at, (nodes, outcomes) = places[taken].copy(), np.divmod(branches[taken].astype(np.int64), WIDTH)
+            rows = np.add(hashes.take(at, axis=0).T, nodes + self.tree.salt, order="C")
+            yield tokens[at], nodes, rows & last_row, outcomes

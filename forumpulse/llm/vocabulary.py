@@ -1,7 +1,8 @@
-"""Exact word counts of a corpus, and the symbols that stand for its words in the language model.
+"""Exact word counts of a corpus, and the place of each of its words in the language model's tree.
 
-The commonest words are symbols of their own. Every other word, known or not, has the symbol of its ending, and within
-that symbol a share in proportion to its count plus one.
+The commonest words are symbols of their own, and every other word lies below the symbol of its ending. Each word is
+a leaf. The top of the tree, with the common words, is copied to every task. The rest hangs from it in shards of bounded
+size, as many as the vocabulary needs. Each shard has one more leaf, for unknown words.
 """
 
 from __future__ import annotations
@@ -16,23 +17,24 @@ from pyspark.sql import functions as F
 
 from forumpulse.llm.arrays import Batches, Ragged, offsets_of, sliced
 from forumpulse.llm.corpus import store
-from forumpulse.llm.hashing import Words, hash_spans
-from forumpulse.llm.maxent import SYMBOLS
+from forumpulse.llm.hashing import Words, hash_spans, mix
+from forumpulse.llm.maxent import ENDINGS, SYMBOLS
+from forumpulse.llm.word_tree import WordTree
 
 END = 0
 
-_ENDINGS = SYMBOLS // 2
-_OWN_SYMBOLS = SYMBOLS - _ENDINGS
+_OWN_SYMBOLS = SYMBOLS - ENDINGS
 _ENDING_BYTES = 3
 _TOKENS_PER_COUNT = 4 << 20
 _LEVELS_PER_DOUBLING = 8
+_SHARD_WORDS = 1 << 16
 
 
 def token_keys(texts: pa.Array) -> Ragged:
     """A 64-bit hash of each word, whose low bits depend on its ending alone, and :data:`END` after each text."""
     words = Words.of(texts)
     endings = hash_spans(words.data, np.maximum(words.starts, words.ends - _ENDING_BYTES), words.ends)
-    keys = words.hashes().values.view(np.int64) & -_ENDINGS | endings.view(np.int64) & _ENDINGS - 1
+    keys = words.hashes().values.view(np.int64) & -ENDINGS | endings.view(np.int64) & ENDINGS - 1
     return Ragged(np.insert(keys, words.offsets[1:], END), offsets_of(np.diff(words.offsets) + 1))
 
 
@@ -57,50 +59,81 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Alphabet:
-    """``numbers`` holds the symbol of each ending and then of each of the ``own`` keys, commonest symbols first.
+class Shard:
+    """The rare words whose keys end in the same bits, and their tree. Leaf 0 stands for unknown words."""
 
-    ``masses`` holds, per symbol, the sum of count + 1 over its words. An ending has 1 more, for unknown words.
-    """
+    keys: pd.Index
+    counts: np.ndarray
+    tree: WordTree
 
-    own: pd.Index
-    numbers: np.ndarray
-    masses: np.ndarray
+    @classmethod
+    def of(cls, number: int, keys: np.ndarray, counts: np.ndarray) -> Shard:
+        order = np.argsort(keys)
+        counts = np.append(0, counts[order])
+        salt = int(mix(np.array([number], np.int64))[0] >> 32)
+        return cls(pd.Index(keys[order]), counts, WordTree.of(counts + 1, salt=salt))
 
-    def symbols(self, keys: Ragged) -> Ragged:
-        own = self.own.get_indexer(keys.values)
-        return Ragged(self.numbers[np.where(own < 0, keys.values & _ENDINGS - 1, _ENDINGS + own)], keys.offsets)
+    def leaves(self, keys: np.ndarray) -> np.ndarray:
+        return self.keys.get_indexer(keys) + 1
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The totals of a table of counts, its alphabet, and its ``common`` keys with their ``counts``."""
+    """The totals of a table of counts, and its ``common`` keys with their ``counts``, commonest first.
+
+    The top of the tree has a leaf for each common key and then one for each shard. ``shard_masses`` holds the sum of
+    count + 1 over the leaves of each shard.
+    """
 
     tokens: int
     distinct: int
-    alphabet: Alphabet
     common: pd.Index
     counts: np.ndarray
+    shard_masses: np.ndarray
+
+    @property
+    def shards(self) -> int:
+        return len(self.shard_masses)
+
+    def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """Each token's key, or its symbol if no other word has that; and its leaf in the top of the tree."""
+        keys = token_keys(texts)
+        common = self.common.get_indexer(keys.values)
+        leaves = np.where(common < 0, len(self.common) + (keys.values & self.shards - 1), common)
+        has_own = (common >= 0) & (common < _OWN_SYMBOLS)
+        return Ragged(np.where(has_own, ENDINGS + common, keys.values), keys.offsets), leaves
+
+    def leaf_masses(self) -> np.ndarray:
+        return np.concatenate([self.counts + 1, self.shard_masses])
+
+    def leaf_symbols(self) -> np.ndarray:
+        symbols = np.concatenate([self.common, np.arange(self.shards)]) & ENDINGS - 1
+        own = np.arange(min(len(self.common), _OWN_SYMBOLS))
+        symbols[own] = ENDINGS + own
+        return symbols
+
+
+def rare_counts(counts: DataFrame, common_counts: np.ndarray) -> DataFrame:
+    """The counts of the words that are not among the common ones."""
+    return counts.where(F.col("count") < int(common_counts.min(initial=np.iinfo(np.int64).max)))
 
 
 def summarize(counts: DataFrame, most_common: int) -> Vocabulary:
-    """Gather what every task needs of the counts. That is at most ``most_common`` keys, however many there are."""
+    """Gather what every task needs of the counts: at most ``most_common`` keys, and a sum per shard of the others."""
     level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
-    cells = counts.groupBy(level.alias("level"), F.pmod("key", F.lit(_ENDINGS)).alias("ending"))
+    cells = counts.groupBy(level.alias("level"), F.pmod("key", F.lit(ENDINGS)).alias("ending"))
     cells = cells.agg(F.count("*").alias("keys"), F.sum("count").alias("tokens")).toArrow().to_pandas()
 
     from_level_on = cells.groupby("level")["keys"].sum()[::-1].cumsum()
     too_many = from_level_on.index[from_level_on > most_common]
-    common = counts.where(level > int(max(too_many, default=-1))).toArrow()
+    rare_level = int(max(too_many, default=-1))
+    common = counts.where(level > rare_level).toArrow()
     common = common.sort_by([("count", "descending"), ("key", "ascending")])
     keys, common_counts = common["key"].to_numpy(), common["count"].to_numpy()
 
-    own, own_masses = keys[:_OWN_SYMBOLS], common_counts[:_OWN_SYMBOLS] + 1
-    # Symbols that a small corpus has no word for get next to nothing, so that all logarithms are finite.
-    masses = np.concatenate([np.ones(_ENDINGS), own_masses, np.full(_OWN_SYMBOLS - len(own), 1e-12)])
-    masses += np.bincount(cells["ending"], cells["tokens"] + cells["keys"], SYMBOLS) - np.bincount(
-        own & _ENDINGS - 1, own_masses, SYMBOLS
-    )
-    order = np.argsort(-masses, kind="stable")
-    alphabet = Alphabet(pd.Index(own), np.argsort(order), masses[order])
-    return Vocabulary(int(cells["tokens"].sum()), int(cells["keys"].sum()), alphabet, pd.Index(keys), common_counts)
+    fullest = max(cells[cells["level"] <= rare_level].groupby("ending")["keys"].sum(), default=0)
+    shards = ENDINGS << (int(fullest) // _SHARD_WORDS).bit_length()
+    sums = rare_counts(counts, common_counts).groupBy(F.pmod("key", F.lit(shards)).alias("shard"))
+    sums = sums.agg(F.sum(F.col("count") + 1).alias("mass")).toArrow()
+    masses = 1 + np.bincount(sums["shard"].to_numpy(), sums["mass"].to_numpy(), shards)
+    return Vocabulary(int(cells["tokens"].sum()), int(cells["keys"].sum()), pd.Index(keys), common_counts, masses)

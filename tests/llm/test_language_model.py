@@ -4,12 +4,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from forumpulse.llm import plans
+from forumpulse.llm import plans, vocabulary
 from forumpulse.llm.arrays import Ragged
 from forumpulse.llm.language_model import ModelOptions, score_documents, train_language_model
-from forumpulse.llm.maxent import SYMBOLS, MaxEnt, mean_update
+from forumpulse.llm.maxent import ENDINGS, SYMBOLS, MaxEnt, mean_update
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD, documents, prose, sample_texts, words_of
 
@@ -70,6 +71,45 @@ def test_skip_features_learn_a_dependence_over_a_gap(spark):
     assert scores[0] > scores[1] + 100
 
 
+@pytest.mark.parametrize("most_common", [ModelOptions.most_common, 0])
+def test_pairs_of_infrequent_words_with_one_ending_are_learned(spark, most_common):
+    def pair(number: int, shift: int) -> str:
+        return f"open{number % 8}ing clos{(number + shift) % 8}ing"
+
+    commoner = " ".join(f"w{number}" for number in range(SYMBOLS))
+    texts = [*[commoner] * 201, *(pair(number, 0) for number in range(8 * 200))]
+    model = train_language_model(documents(spark, [*enumerate(texts)]), ModelOptions(most_common=most_common))
+    asked = documents(spark, [(shift, pair(number, shift)) for shift in (0, 1) for number in range(8)])
+    scores = dict(score_documents(asked, model).groupBy("doc_id").avg("score").collect())
+    assert scores[0] > scores[1] + 1
+
+
+def test_scores_follow_a_distribution_over_the_words_of_all_shards(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "_SHARD_WORDS", 1000)
+    texts = [(key, prose(key, 200, 3000).replace(" ", "ing ")) for key in range(50)]
+    model = train_language_model(documents(spark, texts), ModelOptions(hash_bits=10, most_common=700))
+    top, rare = model.vocabulary, np.array(vocabulary.rare_counts(model.counts, model.vocabulary.counts).collect())
+    assert top.shards > ENDINGS
+    shards = [vocabulary.Shard.of(number, *rare[rare[:, 0] % top.shards == number].T) for number in range(top.shards)]
+
+    def log10_probabilities(asked: list[str]) -> np.ndarray:
+        keys, leaves = top.encode(pa.array(asked))
+        logs = model.maxent.log10_probabilities(keys, leaves)
+        for leaf in np.unique(leaves[leaves >= len(top.common)]):
+            shard = shards[leaf - len(top.common)]
+            below = np.where(leaves == leaf, shard.leaves(keys.values), -1)
+            logs += model.maxent.over(shard.tree).log10_probabilities(keys, below)
+        return logs
+
+    unseen = [f"x{prose(number, 1, 1 << 40)}{chr(0x4E00 + number % 20_000)}" for number in range(60_000)]
+    one_per_shard = dict(zip(vocabulary.token_keys(pa.array(unseen)).values[::2] % top.shards, unseen))
+    words = {"", *(word for _, text in texts for word in text.split()), *one_per_shard.values()}
+    logs = log10_probabilities([f"w1ing w2ing {word}" for word in sorted(words, reverse=True)])
+    assert (10 ** logs[2::4]).sum() == pytest.approx(1, abs=1e-5)
+    score = score_documents(documents(spark, texts[:1]), model).first()["score"]
+    assert score == pytest.approx(log10_probabilities([texts[0][1]]).sum())
+
+
 def test_odd_documents_with_most_counts_joined(spark, nothing_is_small):
     texts = [*ODD, (10, "never seen before")]
     model = train_language_model(documents(spark, ODD), ModelOptions(hash_bits=10, most_common=700))
