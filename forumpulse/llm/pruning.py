@@ -12,7 +12,7 @@ from forumpulse.llm.dom import ARTICLE, FURNITURE, Element, Page
 _ATTENUATION = 0.9
 # Lets length decide where the article is when all pages of a site are the same.
 _LEAST_WEIGHT = 1e-6
-# Where no article is declared, it is the smallest branch with this share of the page's important text.
+# Where no article is declared, its body is the smallest branch with this share of the page's important text.
 _ARTICLE_SHARE = 0.8
 
 
@@ -29,7 +29,8 @@ def main_text(page: Page, nodes: Mapping[int, NodeImportance], threshold: float,
     """The blocks of the page's article, less its branches below ``threshold`` times the importance of its core.
 
     The core is the element with most important text of its own. Unnamed paragraphs, lists and tables go only with the
-    branch that they are in, because an article may well say what other pages say too.
+    branch that they are in, because an article may well say what other pages say too. Whatever lies beside the
+    article's body, such as a lead or a further section, stays if it is important itself and no separate article.
     """
     furniture = _furniture(page) if trust_markup else set()
     chars, own_worth = defaultdict(int), defaultdict(float)
@@ -44,16 +45,21 @@ def main_text(page: Page, nodes: Mapping[int, NodeImportance], threshold: float,
     for element, amount in own_worth.items():
         direct_worth[element.parent if element.holds_text else element] += amount
     declared = [each for each in page.elements if trust_markup and each.role == ARTICLE and each not in furniture]
-    article = _best_declared(declared, worth) if declared else _densest_branch(page, worth, importance, threshold)
+    bound = max(declared, key=worth.__getitem__, default=page.elements[0])
+    body = _declared_body(bound, worth) if declared else _densest_branch(page, worth, importance, threshold)
 
-    within = _branch(article)
-    core = max(within, key=direct_worth.__getitem__)
+    within, in_body, around = _branch(bound), _branch(body), set(body.lineage()[1:])
+    core = max(in_body, key=direct_worth.__getitem__)
     least = threshold * importance[core] - 2 * _LEAST_WEIGHT
+    foreign = furniture | {each for each in within if each.tag == body.tag == "article"}.difference(in_body)
     kept = set(core.lineage()).intersection(within)
     for element in within:
         is_branch = element.name or element.tag in ("div", "section", "header", "footer", "nav", "aside")
-        if element.parent in kept and element not in furniture and (importance[element] >= least or not is_branch):
+        is_judged = is_branch or element.parent in around
+        if element.parent in kept and element not in foreign and (importance[element] >= least or not is_judged):
             kept.add(element)
+    # Loose text around the body counts by its own worth, not by that of the body.
+    kept -= {element for element in around if own_worth[element] < least * chars[element]}
     return "\n".join(block.text for block in page.blocks if block.element in kept)
 
 
@@ -95,11 +101,10 @@ def _composite_importance(
     return importance, worth
 
 
-def _best_declared(declared: list[Element], worth: Mapping[Element, float]) -> Element:
-    """The declared article that is worth most, or the innermost one within it that makes up most of it."""
-    best = max(declared, key=worth.__getitem__)
-    inner = [element for element in _branch(best) if element.role == ARTICLE and 2 * worth[element] > worth[best]]
-    return inner[-1] if inner else best
+def _declared_body(bound: Element, worth: Mapping[Element, float]) -> Element:
+    """Of the declared elements that make up most of ``bound``: the outermost ``<article>``, or else the innermost."""
+    inner = [element for element in _branch(bound) if element.role == ARTICLE and 2 * worth[element] > worth[bound]]
+    return next((element for element in inner if element.tag == "article"), inner[-1] if inner else bound)
 
 
 def _densest_branch(

@@ -80,6 +80,26 @@ def test_the_tree_alone_removes_a_template_that_no_markup_declares(spark, nothin
     assert dict(found["page_id", "text"].collect()) == {**expected, 50: legal}
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>{}</h1><p>{}</p><div itemprop=articleBody>{}</div><div itemprop=articleBody>{}</div></article>",
+        "<main><h1>{}</h1><p>{}</p><article>{}</article><section>{}</section><article>teaser</article></main>",
+        "<div><h2>{}</h2>{}<section><p>{}</section></div><section><p>{}</section>",
+    ],
+)
+def test_important_blocks_beside_the_body_stay(layout):
+    blocks = [sentence("title"), sentence("lead"), sentence("body", words=300), sentence("end")]
+    assert alone(layout.format(*blocks)) == "\n".join(blocks)
+
+
+def test_template_text_beside_the_body_goes():
+    lead, body = sentence("lead"), sentence("body", words=300)
+    page = Page(f"Welcome<h3>Welcome</h3><p>{lead}<div><p>{body}</div><div>Welcome</div>")
+    same = {block.element.node: NodeImportance(1, 0, 0) for block in page.blocks if block.text == "Welcome"}
+    assert main_text(page, defaultdict(NodeImportance, same), 0.5, True) == f"{lead}\n{body}"
+
+
 def test_odd_pages(spark):
     copy, long = "<div><h1>Same</h1><p>on every page 🙂</div><nav>menu</nav>", sentence("long", words=50_000)
     rows = [(1, None, None, ""), (None, "", "", ""), (2, "no url", f"<p>{long}", long), (None, None, "<p>x", "x")]
