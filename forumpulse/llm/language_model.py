@@ -26,6 +26,8 @@ _SLICE_ROWS = 4096
 _UPDATES = "first_row int, update binary"
 _LESSONS = pa.schema({"first_row": pa.int32(), "update": pa.binary(), "window": pa.list_(pa.int64())})
 _LEARNERS_PER_MEAN = 128
+# Even a little text changes nearly every row of weights, so a learner should see this many tokens for each row.
+_LEARNER_TOKENS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -56,18 +58,22 @@ def train_language_model(docs: DataFrame, options: ModelOptions = ModelOptions()
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text. The rows are
     taken in ``merges`` portions. Each task learns from its part of a portion, starting from the shared weights, and
     the changes are averaged in a tree (iterative parameter mixing; McDonald, Hall and Mann, 2010). So the weights
-    depend slightly on how the rows are partitioned; the counts do not.
+    depend slightly on how the rows are partitioned; the counts do not. Small partitions share a task, so that the
+    changes take room in proportion to the text and not to the number of partitions.
     """
     texts = ids_and_texts(docs)
     counts = count_tokens(texts)
     vocabulary = summarize(counts, options.most_common)
     maxent = MaxEnt.untrained(vocabulary.leaf_masses(), options.hash_bits, vocabulary.leaf_symbols())
     words = Shared(docs.sparkSession, vocabulary)
+    worthwhile = vocabulary.tokens // max(options.merges, 1) // (len(maxent.weights) * _LEARNER_TOKENS_PER_ROW)
+    learners = max(docs.sparkSession.sparkContext.defaultParallelism, worthwhile)
     for portion in range(options.merges):
         start = Shared(docs.sparkSession, maxent)
-        chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(options.merges)) == portion).select("text")
-        lessons = store(chosen.mapInArrow(partial(_learn, start, words), f"{_UPDATES}, window array<bigint>"))
-        rare = _by_shard(lessons.select("window").dropna(), counts, vocabulary)
+        chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(options.merges)) == portion)
+        dealt = chosen.select("text").coalesce(learners)
+        lessons = store(dealt.mapInArrow(partial(_learn, start, words), f"{_UPDATES}, window array<bigint>"))
+        rare = _by_shard(lessons.select("window").dropna(), counts, vocabulary).coalesce(learners)
         updates = lessons.drop("window").dropna().union(rare.mapInArrow(partial(_learn_rare, start), _UPDATES))
         for team in (F.expr(f"spark_partition_id() div {_LEARNERS_PER_MEAN}"), F.lit(0)):
             gathered = updates.withColumn("team", team).repartition("first_row", "team")

@@ -32,6 +32,9 @@ _REACH = max(map(max, CONTEXTS))
 _BEFORE_TEXT = -1
 _BATCH_DECISIONS = 2048
 _LARGEST_LOGIT = 60
+# Tokens are hashed this many at a time, so that they stay in the processor's cache.
+_HASHED_TOKENS = 8192
+_WHOLE_ROW = np.dtype((np.void, WIDTH * np.dtype(np.float32).itemsize))
 
 # What training did to each row that it touched.
 UPDATE = np.dtype([("row", "<i4"), ("visits", "<f4"), ("change", "<f2", WIDTH)])
@@ -62,16 +65,29 @@ def windows(texts: Ragged, tokens: np.ndarray) -> np.ndarray:
 
 
 def _feature_hashes(texts: Ragged, tokens: np.ndarray) -> np.ndarray:
-    """A row for each feature, with its hash at each of the tokens."""
-    keys = windows(texts, tokens).T
-    symbols = np.where((keys >= _BEFORE_TEXT) & (keys < SYMBOLS), keys, keys & ENDINGS - 1)
-    hashes = np.empty((2 * len(CONTEXTS), len(tokens)), np.uint32)
-    for seed, (context, seen) in enumerate(product(CONTEXTS, (keys, symbols))):
-        parts = (seen[_REACH - back].view(np.uint64) for back in context)
-        hashes[seed] = mix(reduce(lambda total, part: total * GOLDEN + part, parts), seed)
+    """A row for each of the tokens, with the hash of each feature there."""
+    hashes = np.empty((len(tokens), 2 * len(CONTEXTS)), np.uint32)
+    before = windows(texts, tokens).T[:_REACH]
+    for first in range(0, len(tokens), _HASHED_TOKENS):
+        part = slice(first, first + _HASHED_TOKENS)
+        keys = before[:, part]
+        is_symbol = (keys - _BEFORE_TEXT).view(np.uint64) < SYMBOLS - _BEFORE_TEXT
+        symbols = keys & (-is_symbol.astype(np.int64) | ENDINGS - 1)
+        for seed, (context, seen) in enumerate(product(CONTEXTS, (keys, symbols))):
+            words = (seen[_REACH - back].view(np.uint64) for back in context)
+            hashes[part, seed] = mix(reduce(lambda total, word: total * GOLDEN + word, words), seed)
     return hashes
 
 
+def _aligned(weights: np.ndarray) -> np.ndarray:
+    """A copy in which no row straddles more cache lines than it must. Fetching rows is most of the model's work."""
+    room = np.empty(weights.size + WIDTH, weights.dtype)
+    first = -room.ctypes.data % _WHOLE_ROW.itemsize // room.itemsize
+    copy = room[first : first + weights.size].reshape(weights.shape)
+    copy[:] = weights
+    return copy
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """Texts are rows of 64-bit word keys, which make the features. ``leaves`` holds the leaf of the ``tree`` to predict
@@ -98,20 +114,19 @@ class MaxEnt:
         result = np.zeros(len(texts.values))
         for tokens, prior, rows, outcomes in self._decisions(texts, leaves, mixed=False):
             odds, totals = self._odds(prior, rows)
-            np.add.at(result, tokens, np.log10(odds[np.arange(len(outcomes)), outcomes] / totals.astype(np.float64)))
+            np.add.at(result, tokens, np.log10(odds.take(outcomes) / totals.astype(np.float64)))
         return result
 
     def learn(self, texts: Ragged, leaves: np.ndarray | None = None) -> None:
         """One pass of mini-batch gradient ascent on the texts' likelihood, in place."""
-        whole_row = np.dtype((np.void, self.weights[0].nbytes))
-        stored, writers = self.weights.view(whole_row).ravel(), np.zeros(len(self.weights), np.int16)
+        stored, writers = self.weights.view(_WHOLE_ROW).ravel(), np.zeros(len(self.weights), np.int16)
         # Adding pairs of weights as complex numbers halves the scattered writes.
         pairs, lanes = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
         for _, prior, rows, outcomes in self._decisions(texts, leaves, mixed=True):
             numbers = np.arange(len(outcomes), dtype=np.int16)
             gradient, totals = self._odds(prior, rows)
             gradient /= -totals[:, None]
-            gradient[numbers, outcomes] += 1
+            gradient.ravel()[outcomes] += 1
             np.add.at(self.visits, rows.ravel(), 1.0)
             sizes = (self.rate / (self.patience + self.visits.take(rows))).astype(np.float32)
             for feature, size in zip(rows, sizes):
@@ -119,7 +134,7 @@ class MaxEnt:
                 stepped = self.weights.take(feature, axis=0)
                 stepped += steps
                 # Writing whole rows is fast, but keeps only the last step of a row. Its others are added afterwards.
-                stored.put(feature, stepped.view(whole_row))
+                stored.put(feature, stepped.view(_WHOLE_ROW))
                 writers.put(feature, numbers)
                 lost = np.flatnonzero(writers.take(feature) != numbers)
                 places = feature[lost, None] * len(lanes) + lanes
@@ -130,7 +145,7 @@ class MaxEnt:
         return replace(self, tree=tree)
 
     def copy(self) -> MaxEnt:
-        return replace(self, weights=self.weights.copy(), visits=self.visits.copy())
+        return replace(self, weights=_aligned(self.weights), visits=self.visits.copy())
 
     def change_since(self, start: MaxEnt, rows: range) -> np.ndarray:
         """The :data:`UPDATE` of some rows that leads from ``start`` to this model."""
@@ -146,23 +161,31 @@ class MaxEnt:
 
     def _odds(self, prior: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         logits = self.tree.priors.take(prior, axis=0)
+        fetched = np.empty_like(logits)
         for feature in rows:
-            logits += self.weights.take(feature, axis=0)
+            logits += self.weights.take(feature, axis=0, out=fetched, mode="clip")
         odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
     def _decisions(self, texts: Ragged, leaves: np.ndarray | None, mixed: bool) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batch by batch, for the decisions on the way to each leaf: their tokens, nodes, feature rows and outcomes."""
+        """Batch by batch, for the decisions on the way to each leaf: their tokens, nodes, feature rows and outcomes.
+
+        Outcomes are places in the batch's odds, laid end to end.
+        """
         leaves = texts.values if leaves is None else leaves
         tokens = np.flatnonzero(leaves >= 0)
         last_row = len(self.weights) - 1
-        hashes = _feature_hashes(texts, tokens).T.copy()
+        hashes = _feature_hashes(texts, tokens)
         places, branches = self.tree.paths(leaves[tokens])
+        firsts = np.arange(_BATCH_DECISIONS) * WIDTH
 
         batches = -(-len(places) // _BATCH_DECISIONS)
         for batch, first in enumerate(range(0, len(places), _BATCH_DECISIONS)):
             # Taking every so-manyth decision mixes all the texts into each batch.
             taken = slice(batch, None, batches) if mixed else slice(first, first + _BATCH_DECISIONS)
-            at, (nodes, outcomes) = places[taken].copy(), np.divmod(branches[taken].astype(np.int64), WIDTH)
-            rows = np.add(hashes.take(at, axis=0).T, nodes + self.tree.salt, order="C")
-            yield tokens[at], nodes, rows & last_row, outcomes
+            at, chosen = places[taken].copy(), branches[taken].astype(np.uint32)
+            nodes = chosen // WIDTH
+            rows = hashes.take(at, axis=0).T.copy()
+            rows += nodes + np.uint32(self.tree.salt)
+            rows &= last_row
+            yield tokens.take(at), nodes, rows, firsts[: len(at)] + (chosen - nodes * WIDTH)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forumpulse.llm import plans, vocabulary
+from forumpulse.llm import language_model, plans, vocabulary
 from forumpulse.llm.arrays import Ragged
 from forumpulse.llm.language_model import ModelOptions, score_documents, train_language_model
 from forumpulse.llm.maxent import ENDINGS, SYMBOLS, MaxEnt, mean_update
@@ -50,6 +50,38 @@ def test_learners_are_averaged_by_their_visits():
     assert np.allclose(merged.weights, total / np.maximum(merged.visits, 1)[:, None], atol=1e-3)
 
 
+@pytest.mark.parametrize("hash_bits", [4, 12, 16])
+def test_a_batch_steps_each_row_by_the_gradients_of_all_its_visits(hash_bits):
+    texts = Ragged(np.random.default_rng(0).zipf(1.3, 5000) % SYMBOLS, np.arange(51) * 100)
+    start = MaxEnt.untrained(1 / np.arange(1, SYMBOLS + 1), hash_bits)
+    model, expected = start.copy(), start.copy()
+    model.learn(texts)
+    for _, nodes, rows, outcomes in expected._decisions(texts, None, mixed=True):
+        odds = np.exp(expected.tree.priors[nodes] + expected.weights[rows].sum(axis=0))
+        gradient = -odds / odds.sum(axis=1, keepdims=True)
+        gradient.ravel()[outcomes] += 1
+        np.add.at(expected.visits, rows, 1)
+        sizes = expected.rate / (expected.patience + expected.visits[rows])
+        np.add.at(expected.weights, rows, sizes[:, :, None] * gradient)
+    assert np.array_equal(model.visits, expected.visits)
+    assert np.allclose(model.weights, expected.weights, atol=1e-5)
+
+
+def test_stored_changes_do_not_grow_with_the_number_of_small_partitions(spark, monkeypatch):
+    store, updates = language_model.store, []
+
+    def counting_store(rows, **options):
+        stored = store(rows, **options)
+        updates.append(stored.where("update IS NOT NULL").count())
+        return stored
+
+    monkeypatch.setattr(language_model, "store", counting_store)
+    cores = spark.sparkContext.defaultParallelism
+    docs = documents(spark, [(key, prose(key, 20, 50)) for key in range(30 * cores)]).repartition(3 * cores)
+    train_language_model(docs, ModelOptions(hash_bits=10, merges=1))
+    assert 0 < max(updates) <= cores
+
+
 def test_held_out_sample_documents_are_likelier_than_by_counts(spark, sample_dir):
     texts, rows = sample_texts(sample_dir), rows_of(plans.language_model_scores(spark, sample_dir))
     training = [(key, text) for key, text in texts if zlib.crc32(str(key).encode()) % 7 != 2]
