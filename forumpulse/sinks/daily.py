@@ -40,11 +40,13 @@ class DailyLog(Table):
     def append(self, number: int, rows: DataFrame, size: int) -> None:
         """Add about ``size`` rows as batch ``number``, unless an earlier attempt already has. Numbers rise.
 
-        A small batch writes one file per day. A large one spreads each day over as many tasks as it would need alone.
+        A small batch writes one file per day. A large one is not shuffled: each of as many tasks as it needs, or as
+        there are cores, writes its own share of every day.
         """
         if number > self._merged_up_to():
-            salt = F.pmod(F.xxhash64(*self.schema), F.lit(size // _ROWS_PER_FILE + 1))
-            dealt = self.typed(rows).withColumn("day", self._day).repartition("day", salt)
+            dated = self.typed(rows).withColumn("day", self._day)
+            tasks = max(size // _ROWS_PER_FILE + 1, self.spark.sparkContext.defaultParallelism)
+            dealt = dated.repartition("day") if size < _ROWS_PER_FILE else dated.coalesce(tasks)
             self._write(f"batch={number}", dealt, partition_by=["day"])
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:

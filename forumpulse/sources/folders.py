@@ -16,7 +16,8 @@ EARLIEST = "earliest"
 LATEST = "latest"
 
 FORMAT_OPTIONS = {
-    "parquet": {},
+    # Files split only between row groups, and the next stage has much to do for each stored byte.
+    "parquet": {"compression": "zstd", "parquet.block.size": str(8 << 20)},
     "json": {
         "ignoreNullFields": "false",
         "timestampFormat": OFFSET_FORMAT,

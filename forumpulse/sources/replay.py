@@ -8,7 +8,7 @@ from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.concurrency import in_parallel
@@ -16,7 +16,7 @@ from forumpulse.files import Location
 from forumpulse.schemas import FEED_TABLES, KINDS, TABLES, Schema
 from forumpulse.scratch import scratch_folder
 from forumpulse.session import REPLAY_BATCHES
-from forumpulse.sources.folders import FolderSource
+from forumpulse.sources.folders import FORMAT_OPTIONS, FolderSource
 from forumpulse.sources.tables import read_table, table_path, tasks_if_small
 
 # A batch holds about this much stored data per core, so a longer history means more batches, not larger ones.
@@ -28,6 +28,16 @@ def _batches_for(spark: SparkSession, stored_bytes: int, least: int | None = Non
     return max(least or REPLAY_BATCHES.of(spark), math.ceil(stored_bytes / batch_bytes))
 
 
+def _batch_number(rows: DataFrame, batches: int) -> Column:
+    """Which of about equally filled ranges of the first column holds each row. Nulls come first."""
+    order, shares = F.col(rows.columns[0]), [number / batches for number in range(1, batches + 1)]
+    ends = rows.agg(F.percentile_approx(order, shares)).first()[0] or []
+    batch = F.when(order.isNull(), 0)
+    for number, end in enumerate(ends[:-1]):
+        batch = batch.when(order <= end, number)
+    return batch.otherwise(batches - 1)
+
+
 def _schema_of(table: str, columns: Sequence[str]) -> Schema:
     order, *others = TABLES[table]
     return {name: TABLES[table][name] for name in (order, *others) if not columns or name in (order, *columns)}
@@ -59,12 +69,15 @@ class Replay(FolderSource):
 
     def schedule(self, condition: str = "true", least_batches: int | None = None) -> Replay:
         """Line up the rows that meet a SQL condition, behind those scheduled earlier."""
-        files = tasks_if_small(self.spark, self.stored_bytes) or self.spark.sparkContext.defaultParallelism
-        ranges = _batches_for(self.spark, self.stored_bytes, least_batches) * files
-        ranged = self.history.where(condition).repartitionByRange(ranges, self.history.columns[0])
+        rows, batches = self.history.where(condition), _batches_for(self.spark, self.stored_bytes, least_batches)
+        if files := tasks_if_small(self.spark, self.stored_bytes):
+            ranged = rows.repartitionByRange(batches * files, rows.columns[0])
+            numbered = ranged.withColumn("batch", F.expr(f"spark_partition_id() div {files}"))
+        else:
+            # A large table already keeps the cores busy, so each task files its own rows and nothing is shuffled.
+            numbered = rows.withColumn("batch", _batch_number(rows, batches))
         held = Location(self.spark, self.path) / f"_held-{uuid.uuid4().hex}"
-        numbered = ranged.withColumn("batch", F.expr(f"spark_partition_id() div {files}"))
-        numbered.write.parquet(held.path, partitionBy="batch")
+        numbered.write.options(**FORMAT_OPTIONS["parquet"]).parquet(held.path, partitionBy="batch")
         self._waiting.extend(held / f"batch={number}" for number in held.numbers("batch"))
         return self
 

@@ -11,6 +11,17 @@ from pyspark.sql import DataFrame
 from forumpulse.schemas import TABLES
 
 
+def shuffles_in(frame: DataFrame) -> int:
+    """How many shuffles Spark plans for the rows, beyond those that filled a cache."""
+    plan = frame._jdf.queryExecution().executedPlan()
+    waiting, found = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], 0
+    while waiting:
+        node = waiting.pop()
+        found += node.nodeName() == "Exchange"
+        waiting.extend(node.children().apply(place) for place in range(node.children().size()))
+    return found
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times as instants in UTC."""
     return frame.toArrow().to_pylist()

@@ -8,7 +8,7 @@ from forumpulse.files import Location, OwnedFolder
 from forumpulse.sinks import daily
 from forumpulse.sinks.daily import DailyLog
 from tests.building import frame, instant
-from tests.comparing import tuples_of
+from tests.comparing import shuffles_in, tuples_of
 
 SCHEMA = {"n": "bigint", "at": "timestamp"}
 DAY = 86_400
@@ -49,6 +49,20 @@ def test_merging_keeps_every_row_and_rewrites_only_days_that_grew(log, tmp_path)
     assert len(files_of(tmp_path)) == 3 and files_of(tmp_path, "1970-01-02") == untouched
 
 
+def test_a_large_batch_is_stored_by_day_without_a_shuffle(log, monkeypatch):
+    write, shuffles = log._write, []
+
+    def watched_write(name, rows, **options):
+        shuffles.append(shuffles_in(rows))
+        write(name, rows, **options)
+
+    monkeypatch.setattr(daily, "_ROWS_PER_FILE", 2)
+    monkeypatch.setattr(log, "_write", watched_write)
+    add(log, 0, 0, DAY - 1, DAY, None)
+    assert shuffles == [0]
+    assert dict(log.read().groupBy("day").count().collect()) == {date(1970, 1, 1): 2, date(1970, 1, 2): 1, None: 1}
+
+
 def test_a_late_row_does_not_rewrite_a_large_day(log, tmp_path, monkeypatch):
     monkeypatch.setattr(daily, "_FINAL_BYTES", 1)
     for number in range(2):

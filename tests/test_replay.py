@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forumpulse.files import Location
 from forumpulse.schemas import POSTS, RECORD, TOPIC_TABLES
 from forumpulse.sources.replay import Replay, replay, stream_in_place
 from forumpulse.streaming.stages import Stage, drain, play
 from tests.building import START, arrow_table, record
-from tests.comparing import tuples_of
+from tests.comparing import shuffles_in, tuples_of
 
 TABLE = TOPIC_TABLES[POSTS]
 MONTH = 30 * 86_400
@@ -59,6 +61,25 @@ def test_batches_are_released_by_number_whatever_their_files_are_called(spark, t
     assert [number for batch in found for number in batch] == list(range(130))
 
 
+def test_a_large_table_is_put_in_order_and_compressed_without_a_shuffle(spark, tmp_path, monkeypatch):
+    write, shuffles = DataFrameWriter.parquet, []
+
+    def watched_write(writer, *arguments, **options):
+        shuffles.append(shuffles_in(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    store(tmp_path, [(1, [9, 1, 5, 3, 7]), (0, [2, 8, 4, 6, 10])])
+    large = spark.sparkContext.defaultParallelism * (100 << 20)
+    source, found = replace(Replay.of(spark, str(tmp_path), TABLE), stored_bytes=large), []
+    source.schedule("record_no < 10", 3).schedule("record_no > 10").schedule("record_no = 10", 1)
+    play(recording(source.stream(), tmp_path, found), source)
+    assert found == [[1, 2, 3], [4, 5, 6], [7, 8, 9], [10]]
+    assert shuffles == [0, 0, 0]
+    files = Path(source.path.removeprefix("file:")).glob("delivery-*/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_folder_numbers_are_compared_as_numbers(spark, tmp_path):
     for name in ("batch=100000", "batch=99999", "batch=7-merged", "other=1", "with space, comma"):
         (tmp_path / name).mkdir()
