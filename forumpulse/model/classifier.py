@@ -69,9 +69,12 @@ class TextClassifier:
             )
         )
 
-    def with_scores(self, documents: DataFrame, key: str, text: str) -> DataFrame:
-        """The documents with all their columns, and those of :meth:`score`."""
-        return documents.join(self.score(documents, key, text), key)
+    def with_scores(self, documents: DataFrame, key: str, text: str, more_keys: Sequence[str] = ()) -> DataFrame:
+        """The documents with all their columns, and those of :meth:`score`.
+
+        They stay in place if they are partitioned by ``key`` and ``more_keys``, none of which may be null.
+        """
+        return documents.join(self.score(documents, key, text, more_keys), [key, *more_keys])
 
     def probability(self, label: float = IMPORTANT) -> Column:
         """For scored rows, the probability of one class; 0 if it did not occur in training."""

@@ -7,7 +7,7 @@ leftmost first, then longest, and never overlap.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import cached_property
 from itertools import groupby
 from os.path import commonprefix
@@ -41,6 +41,19 @@ def _any_of(names: Sequence[str]) -> str:
     return f"{re.escape(shared)}(?:{'|'.join(branches)}){optional}"
 
 
+def _one_of(initials: Collection[int]) -> str:
+    """A pattern for one character with any of the code points, of which ``_BEYOND_LATIN`` stands for all from it on."""
+    listed = "".join(rf"\x{{{code:X}}}" for code in sorted(initials))
+    others = r"-\x{10FFFF}" if _BEYOND_LATIN in initials else ""
+    return f"[{listed}{others}]"
+
+
+def _mention_of(names: Sequence[str]) -> str:
+    """A pattern for mentions. Most places in a text fail its cheap first test, and are spared all others."""
+    initial = _one_of({min(ord(name[0]), _BEYOND_LATIN) for name in names})
+    return f"(?={initial}){WORD_START}{_any_of(names)}{WORD_END}"
+
+
 def _located(documents: DataFrame, key: str, text: str, pattern: str, values: Column) -> DataFrame:
     """One row per match of a pattern: its ``place``, its ``end_char``, and its ``value`` from a parallel list."""
     # A stretch runs from the end of one match to the end of the next.
@@ -63,7 +76,7 @@ class Gazetteer:
         self._pattern = None
         if size_in_bytes(self._names) <= min(_PATTERN_BYTES, BROADCAST_BYTES.of(table.sparkSession)):
             names = sorted(self._names.toArrow()["entity"].to_pylist())
-            self._pattern = WORD_START + _any_of(names) + WORD_END if names else _NOTHING
+            self._pattern = _mention_of(names) if names else _NOTHING
 
     def with_entities(self, documents: DataFrame, key: str, text: str) -> DataFrame:
         """Add ``entities``, the names mentioned in each document, in order and with repeats."""
@@ -111,9 +124,7 @@ class Gazetteer:
             F.collect_set(F.least(F.ascii("entity"), F.lit(_BEYOND_LATIN))),
             F.collect_set(F.size(find_all("entity", _PIECE))),
         ).first()
-        listed = "".join(rf"\x{{{code:X}}}" for code in sorted(initials))
-        others = r"-\x{10FFFF}" if _BEYOND_LATIN in initials else ""
-        return (f"[{listed}{others}]", sizes) if sizes else (_NOTHING, [0])
+        return (_one_of(initials), sizes) if sizes else (_NOTHING, [0])
 
     def _candidates(self, documents: DataFrame, key: str, text: str) -> DataFrame:
         """Every free-standing piece sequence that is outlined like some name, with its ``start_char``."""

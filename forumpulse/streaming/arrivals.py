@@ -23,10 +23,14 @@ def first_arrivals(
     checkpoint: str,
     interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
     upkeep: Upkeep | None = None,
+    tiebreak: str | None = None,
 ) -> Stage:
     """A stage that hands each key to ``write`` once. Batches must arrive in rising ``order``.
 
     Rows whose last key column is null repeat nothing. All are handed on, and the state does not grow with them.
+
+    ``tiebreak`` names a further column, never null, that tells those rows apart. A batch is partitioned by the keys
+    and that column, so grouping or joining it by all of them needs no shuffle.
     """
     # Rows and counts read the same shuffle, so the source is read and parsed once. Spark shares a shuffle only if
     # both sides need all its columns, which is why the rows are packed into one column that the count depends on.
@@ -36,11 +40,13 @@ def first_arrivals(
     sightings = packed.groupBy(*keys).agg(F.count("_row").alias("_times_seen"))
 
     def new_rows(batch: DataFrame) -> DataFrame:
-        alone = F.when(F.col(keys[-1]).isNull(), F.col(f"_row.{order}")).alias("_alone")
+        own_order = F.when(F.col(keys[-1]).isNull(), F.col(f"_row.{order}").cast("string"))
+        alone = F.coalesce(own_order, F.lit("")).alias("_alone")
         first = F.min_by("_row", f"_row.{order}").alias("_first")
         is_new = (F.count("_row") == F.max("_times_seen")).alias("_is_new")
         judged = batch.groupBy(*keys, alone).agg(first, is_new)
-        return judged.where("_is_new OR _alone IS NOT NULL").select(*keys, "_first.*")
+        further = [F.col("_alone").alias(tiebreak)] if tiebreak else []
+        return judged.where("_is_new OR _alone != ''").select(*keys, "_first.*", *further)
 
     tracked = packed.unionByName(sightings, allowMissingColumns=True)
     return Stage(tracked, write, checkpoint, "update", interval_seconds, new_rows, upkeep)

@@ -26,6 +26,7 @@ from forumpulse.streaming.stages import Stage, check_interval
 
 BATCH_SECONDS = {COMMENTS: 3, POSTS: 5}
 
+_TIEBREAK = "tiebreak"
 _DOCUMENT = {
     "doc_id": "string",
     "record_no": "bigint",
@@ -94,7 +95,9 @@ class TopicConsumer(ABC):
         keyed = keyed.withColumn("payload", payloads.payload_if_refused())
         interval = self.options.interval_seconds or BATCH_SECONDS[self.KIND]
         checkpoint = f"{self.folder}/checkpoint"
-        return [first_arrivals(keyed, ["doc_id"], "record_no", self._write, checkpoint, interval, self._keep_up)]
+        return [
+            first_arrivals(keyed, ["doc_id"], "record_no", self._write, checkpoint, interval, self._keep_up, _TIEBREAK)
+        ]
 
     def _write(self, batch: DataFrame, number: int) -> None:
         usable = "reason IS NULL AND body IS NOT NULL" if self.KIND == COMMENTS else "reason IS NULL"
@@ -201,7 +204,7 @@ class CommentIndexer(Indexer):
     def _accept(self, documents: DataFrame, number: int, size: int) -> None:
         comments = documents
         if self._model:
-            comments = self._model.with_scores(comments, "doc_id", "body")
+            comments = self._model.with_scores(comments, "doc_id", "body", [_TIEBREAK])
         if self._entity_finder:
             comments = self._entity_finder.with_entities(comments, "doc_id", "body")
             comments = comments.withColumn("words", tuple_text("entities"))

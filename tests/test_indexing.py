@@ -8,6 +8,7 @@ from zoneinfo import ZoneInfo
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forumpulse.model.classifier import TERMS_SCHEMA, TextClassifier
 from forumpulse.operators import subscriptions
 from forumpulse.plans import indexing as plans
 from forumpulse.plans.shared_sql import CHECKED
@@ -18,7 +19,7 @@ from forumpulse.streaming.indexing import CommentIndexer, ConsumerOptions, PostI
 from forumpulse.streaming.stages import drain
 from tests import brute_force
 from tests.building import Landing, comment_payload, crash_after_next_write, delivery, instant, post_payload, record
-from tests.comparing import rows_of, sql_rows, tuples_of
+from tests.comparing import rows_of, shuffles_in, sql_rows, tuples_of
 
 
 @pytest.fixture
@@ -124,6 +125,24 @@ def test_each_record_is_read_once_and_only_documents_with_an_id_leave_state(spar
     assert query.lastProgress.stateOperators[0].numRowsTotal == 3
 
 
+def test_comments_are_scored_where_they_were_deduplicated(spark, tmp_path, topic, monkeypatch):
+    terms = spark.createDataFrame([("good", 1.0, [0.0, 2.0])], TERMS_SCHEMA)
+    indexer = CommentIndexer(spark, str(tmp_path / "index"), TextClassifier(terms, (0.0, 1.0), (0.0, -1.0), 2))
+    append, shuffles = indexer.index.append, []
+
+    def watched_append(number, documents, size):
+        shuffles.append(shuffles_in(documents))
+        append(number, documents, size)
+
+    monkeypatch.setattr(indexer.index, "append", watched_append)
+    payloads = [comment_payload("good"), comment_payload("good"), "broken", comment_payload("bad"), comment_payload("")]
+    topic.add(*[record(*numbered) for numbered in enumerate(payloads)])
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drain(indexer.stages(topic.stream()))
+    assert tuples_of(indexer.read().select("record_no", "prediction")) == [(0, 1.0), (3, 0.0), (4, 0.0)]
+    assert shuffles == [0]
+
+
 def test_a_running_indexer_merges_its_files_and_writes_no_empty_folder(spark, tmp_path, topic):
     for number, body in enumerate(["a", None, "b"]):
         topic.add(record(number, comment_payload(body)))
