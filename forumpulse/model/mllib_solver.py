@@ -22,8 +22,8 @@ from forumpulse.model.problem import MOST_STEPS, TOLERANCE, NotConvergedError, P
 from forumpulse.scratch import cached
 
 _EVERY_TERM = (1 << 31) - 1
-# Every task returns a whole gradient at every step, so it should process this many occurrences per known term.
-_TASK_OCCURRENCES_PER_TERM = 8
+# Every task returns a whole gradient at every step, so it should process this many occurrences per weight.
+_TASK_OCCURRENCES_PER_WEIGHT = 8
 # Vectors are summed in this many groups first, so that no task has to add one from every task.
 _MERGE_GROUPS = 256
 _NEGLIGIBLE = 1e-100
@@ -48,7 +48,7 @@ def solve(problem: Problem, cs: Sequence[float]) -> list[TextClassifier]:
     )
 
     with cached(featurizer.transform(problem.examples).select("features", "label")) as vectors:
-        rows = vectors.coalesce(math.ceil(problem.occurrences / len(terms) / _TASK_OCCURRENCES_PER_TERM))
+        rows = vectors.coalesce(_gradient_tasks(problem, len(terms)))
         observed = _class_totals(rows, [F.col("label") == slot for slot in problem.slots])
 
         def fit(c: float) -> TextClassifier:
@@ -60,6 +60,12 @@ def solve(problem: Problem, cs: Sequence[float]) -> list[TextClassifier]:
         return in_parallel(spark, fit, cs)
 
 
+def _gradient_tasks(problem: Problem, terms: int) -> int:
+    """At most one task per core: more would add a gradient each to every step without making it any faster."""
+    worthwhile = math.ceil(problem.occurrences / (terms * len(problem.free_slots)) / _TASK_OCCURRENCES_PER_WEIGHT)
+    return min(worthwhile, problem.examples.sparkSession.sparkContext.defaultParallelism)
+
+
 def _class_totals(rows: DataFrame, memberships: Sequence[Column]) -> np.ndarray:
     """Per term and class, the sum of the feature over all rows, weighted by their membership of the class."""
     # MLlib refuses to sum a group whose weights are all zero.

@@ -74,6 +74,25 @@ def test_a_fit_that_mllib_leaves_unfinished_is_noticed_and_done_again(spark, mon
     assert "stopped short" in caplog.text
 
 
+def test_a_step_gathers_at_most_one_gradient_per_core(spark, monkeypatch):
+    regress, tasks = mllib_solver._regress, []
+
+    def watched_regress(problem, vectors, *rest):
+        tasks.append(vectors.rdd.getNumPartitions())
+        return regress(problem, vectors, *rest)
+
+    monkeypatch.setattr(mllib_solver, "_regress", watched_regress)
+    cores = spark.sparkContext.defaultParallelism
+    texts = [f"{text} " * 50 * cores for text in TEXTS]
+    rows = example_rows([2, 0, 2, 0, 1, 1, 2, 1, 0], texts)
+    examples = frame(spark, rows, EXAMPLE)
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(2 * cores)}):
+        model = training.fit(examples)
+    assert 0 < max(tasks) <= cores
+    expected = brute_force.optimal_model(rows, multinomial=True).probabilities(texts)
+    assert probabilities(model, examples) == pytest.approx(expected, abs=TOLERANCE)
+
+
 def test_two_classes_can_be_fitted_as_multinomial(spark):
     rows = example_rows([2, 0, 2, 0, 0, 2, 2, 0, 2])
     examples = frame(spark, rows, EXAMPLE)
