@@ -31,8 +31,16 @@ _ROWS_PER_FILE = 200_000
 class DailyLog(Table):
     """Rows are stored under the UTC ``day`` of ``time_column``, however late they come; null is a day of its own."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, time_column: str, file_format: str = "json"):
-        super().__init__(spark, path, schema, file_format)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        time_column: str,
+        file_format: str = "json",
+        gzip: bool = False,
+    ):
+        super().__init__(spark, path, schema, file_format, gzip)
         self._day = utc_day(F.unix_seconds(time_column))
         self._merges = self._root / "_merges"
         self._merges.make_folder()

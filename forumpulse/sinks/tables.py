@@ -22,6 +22,7 @@ from forumpulse.sources.folders import FORMAT_OPTIONS, FolderSource
 Merge = Callable[[DataFrame], DataFrame]
 
 _SCHEMA_FILE = "_schema.json"
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 class SchemaMismatchError(ValueError):
@@ -29,12 +30,18 @@ class SchemaMismatchError(ValueError):
 
 
 class Table:
-    """Opening a table creates it with its declared schema if absent, and checks that schema otherwise."""
+    """Opening a table creates it with its declared schema if absent, and checks that schema otherwise.
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet"):
+    With ``gzip``, new files are compressed that way. One table may hold files of both kinds.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet", gzip: bool = False
+    ):
         self.spark = spark
         self.schema = dict(schema)
         self.file_format = file_format
+        self._write_options = FORMAT_OPTIONS[file_format] | (_GZIP if gzip else {})
         self._root = Location(spark, path)
         self.path = self._root.path
         self._declare()
@@ -73,7 +80,7 @@ class Table:
         return rows.selectExpr(*[f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in self.schema.items()])
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write.options(**FORMAT_OPTIONS[self.file_format]).partitionBy(*partition_by)
+        writer = rows.write.options(**self._write_options).partitionBy(*partition_by)
         OwnedFolder.publish(self._root / name, lambda draft: writer.save(draft.path, self.file_format))
 
     def _read(self, names: Sequence[str]) -> DataFrame:

@@ -24,6 +24,7 @@ class TrendingChain:
     """Three stages that meet only in stored tables, so each can stop and resume on its own.
 
     ``indexing`` holds the options of each kind's indexer, such as its interval and an external search service.
+    The chain stores every item in a topic and again in an index, so it always compresses its indexes.
     """
 
     def __init__(
@@ -35,8 +36,9 @@ class TrendingChain:
         options: IngestOptions | None = None,
         indexing: Mapping[str, ConsumerOptions] | None = None,
     ):
+        given = {kind: (indexing or {}).get(kind, ConsumerOptions()) for kind in KINDS}
         # These topics are written from typed feeds, so their times need no plausibility check.
-        trusting = {kind: replace((indexing or {}).get(kind, ConsumerOptions()), wide_times=True) for kind in KINDS}
+        trusting = {kind: replace(given[kind], wide_times=True, gzip=True) for kind in KINDS}
         self.ingest = FeedIngest(spark, f"{folder}/ingest", options)
         self.comments = CommentIndexer(spark, f"{folder}/comments", model, entity_finder, trusting[COMMENTS])
         self.posts = PostIndexer(spark, f"{folder}/posts", trusting[POSTS])

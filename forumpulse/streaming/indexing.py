@@ -57,6 +57,7 @@ class ConsumerOptions:
     times beyond 32 bits, at the price of no longer catching milliseconds sent as seconds.
 
     An indexer also delivers each batch to the ``service``, and merges its small files every ``merge_every`` batches.
+    With ``gzip``, it compresses the JSON files of its index.
     """
 
     interval_seconds: float | None = None
@@ -66,6 +67,7 @@ class ConsumerOptions:
     mirrors: Sequence[Mirror] = ()
     service: SearchService | None = None
     merge_every: int = 200
+    gzip: bool = False
 
     def __post_init__(self) -> None:
         if self.interval_seconds is not None:
@@ -125,7 +127,7 @@ class Indexer(TopicConsumer):
 
     def __init__(self, spark: SparkSession, folder: str, options: ConsumerOptions | None = None):
         super().__init__(spark, folder, options)
-        self.index = DailyLog(spark, f"{folder}/documents", self.SCHEMA, "created_utc")
+        self.index = DailyLog(spark, f"{folder}/documents", self.SCHEMA, "created_utc", gzip=self.options.gzip)
         self._unmerged_batches = 0
 
     def stages(self, records: DataFrame) -> list[Stage]:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import hashlib
 import json
 from collections import Counter, defaultdict
@@ -18,7 +19,16 @@ from forumpulse.streaming.chain import TrendingChain
 from forumpulse.streaming.indexing import CommentIndexer, ConsumerOptions, PostIndexer
 from forumpulse.streaming.stages import drain
 from tests import brute_force
-from tests.building import Landing, comment_payload, crash_after_next_write, delivery, instant, post_payload, record
+from tests.building import (
+    Landing,
+    comment_payload,
+    crash_after_next_write,
+    delivery,
+    frame,
+    instant,
+    post_payload,
+    record,
+)
 from tests.comparing import rows_of, shuffles_in, sql_rows, tuples_of
 
 
@@ -170,6 +180,23 @@ def test_each_stage_of_the_chain_restarts_on_its_own_without_duplicates(spark, t
     assert tuples_of(chain.read().select("term", "documents")) == [("ant", 2), ("bee", 1)]
 
 
+def test_the_chain_compresses_its_index_and_still_reads_plain_files(spark, tmp_path):
+    def add(indexer, number):
+        document = {"record_no": number, "created_utc": instant(0), "body": "ant", "entities": []}
+        indexer.index.append(number, frame(spark, [document], indexer.SCHEMA), 1)
+
+    add(CommentIndexer(spark, str(tmp_path / "comments")), 0)
+    chain = TrendingChain(spark, str(tmp_path), None, None)
+    add(chain.comments, 1)
+    (file,) = tmp_path.glob("comments/documents/batch=1/day=1970-01-01/part-*")
+    stored = json.loads(gzip.decompress(file.read_bytes()))
+    assert (stored["body"], stored["author"]) == ("ant", None)
+    assert tuples_of(chain.read().select("term", "documents")) == [("ant", 2)]
+    chain.comments.index.merge()
+    assert [name.endswith(".json.gz") for name in chain.comments.read().inputFiles()] == [True]
+    assert tuples_of(chain.comments.read().select("record_no")) == [(0,), (1,)]
+
+
 def test_importance_panels_count_the_stored_documents(spark, awkward_dir):
     names, expected = gazetteer_names(awkward_dir), []
     documents = rows_of(plans.comment_index_job(spark, awkward_dir))
