@@ -13,11 +13,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import product
+from itertools import islice, pairwise, product
 
 import numpy as np
 
-from forumpulse.llm.arrays import Ragged
+from forumpulse.llm.arrays import Ragged, counting_up, offsets_of, starts_run
 from forumpulse.llm.hashing import GOLDEN, mix
 from forumpulse.llm.word_tree import WIDTH, WordTree
 
@@ -28,12 +28,17 @@ ENDINGS = SYMBOLS // 2
 # How far back the words of each feature lie: bigram, trigram, and two skip bigrams.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
 
+_FEATURES = 2 * len(CONTEXTS)
 _REACH = max(map(max, CONTEXTS))
 _BEFORE_TEXT = -1
 _BATCH_DECISIONS = 2048
 _LARGEST_LOGIT = 60
 # Tokens are hashed this many at a time, so that they stay in the processor's cache.
 _HASHED_TOKENS = 8192
+# So do the rows of this many decisions, from being fetched until they are written back.
+_CACHED_DECISIONS = 512
+# Stepping the weights evicts all else from the cache, so what needs none of them is done for several batches ahead.
+_BATCHES_AHEAD = 32
 _WHOLE_ROW = np.dtype((np.void, WIDTH * np.dtype(np.float32).itemsize))
 
 # What training did to each row that it touched.
@@ -66,7 +71,7 @@ def windows(texts: Ragged, tokens: np.ndarray) -> np.ndarray:
 
 def _feature_hashes(texts: Ragged, tokens: np.ndarray) -> np.ndarray:
     """A row for each of the tokens, with the hash of each feature there."""
-    hashes = np.empty((len(tokens), 2 * len(CONTEXTS)), np.uint32)
+    hashes = np.empty((len(tokens), _FEATURES), np.uint32)
     before = windows(texts, tokens).T[:_REACH]
     for first in range(0, len(tokens), _HASHED_TOKENS):
         part = slice(first, first + _HASHED_TOKENS)
@@ -79,15 +84,59 @@ def _feature_hashes(texts: Ragged, tokens: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _aligned(weights: np.ndarray) -> np.ndarray:
-    """A copy in which no row straddles more cache lines than it must. Fetching rows is most of the model's work."""
-    room = np.empty(weights.size + WIDTH, weights.dtype)
+def _room(rows: int) -> np.ndarray:
+    """Unset rows, of which none straddles more cache lines than it must. Moving rows is most of the model's work."""
+    room = np.empty((rows + 1) * WIDTH, np.float32)
     first = -room.ctypes.data % _WHOLE_ROW.itemsize // room.itemsize
-    copy = room[first : first + weights.size].reshape(weights.shape)
+    return room[first : first + rows * WIDTH].reshape(rows, WIDTH)
+
+
+def _aligned(weights: np.ndarray) -> np.ndarray:
+    copy = _room(len(weights))
     copy[:] = weights
     return copy
 
 
+def _fetch(table: np.ndarray, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """``table[rows]``, at the start of ``room``. In its default mode, take would fill a buffer of its own first."""
+    return table.take(rows, axis=0, out=room[: rows.size].reshape(*rows.shape, WIDTH), mode="wrap")
+
+
+def _by_value(values: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers below ``bound`` in ascending order, and their places. Several times faster than a stable argsort."""
+    bits = (len(values) - 1).bit_length()
+    packed = values.astype(np.uint32 if bound << bits <= 1 << 32 else np.uint64)
+    packed <<= bits
+    packed |= np.arange(len(values), dtype=packed.dtype)
+    packed.sort()
+    return packed >> bits, packed & (1 << bits) - 1
+
+
+def _shared_visits(rows: np.ndarray, bound: int) -> Ragged:
+    """The places in a batch's ``rows`` of those that occur more than once. Turn n has the nth visit of each.
+
+    Rows with more visits come first, so every turn is about the first so many rows of turn 0.
+    """
+    visited, places = _by_value(rows.ravel(), bound)
+    is_shared = ~starts_run(visited)
+    is_shared[:-1] |= is_shared[1:]
+    shared = np.flatnonzero(is_shared)
+    new_row, places = starts_run(visited.take(shared)), places.take(shared)
+
+    # The order of a row's visits decides how their sum is rounded: feature by feature, each beginning with its last.
+    runs = np.flatnonzero(np.append(new_row | starts_run(places // rows.shape[1]), True))
+    ordered = np.empty(len(places), np.intp)
+    ordered[1:] = places[:-1]
+    ordered[runs[:-1]] = places.take(runs[1:] - 1)
+
+    firsts = np.flatnonzero(np.append(new_row, True))
+    counts = np.diff(firsts)
+    _, by_count = _by_value(counts, len(places) + 1)
+    turns = len(counts) - np.bincount(counts)[:-1].cumsum()
+    chosen = firsts.take(by_count[::-1]).take(counting_up(turns)) + np.arange(len(turns)).repeat(turns)
+    return Ragged(ordered.take(chosen), offsets_of(turns))
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """Texts are rows of 64-bit word keys, which make the features. ``leaves`` holds the leaf of the ``tree`` to predict
@@ -109,36 +158,46 @@ class MaxEnt:
         tree = WordTree.of(frequencies, symbols)
         return cls(tree, np.zeros((1 << hash_bits, WIDTH), np.float32), np.zeros(1 << hash_bits))
 
+    def __setstate__(self, state: dict) -> None:
+        """Unpickled arrays lie anywhere, and have a copy of their dtype with which ``np.add.at`` is far slower."""
+        self.__dict__.update(state, weights=_aligned(state["weights"]), visits=state["visits"].view(np.float64))
+
     def log10_probabilities(self, texts: Ragged, leaves: np.ndarray | None = None) -> np.ndarray:
         """For each word of the texts, given those before it in its text."""
-        result = np.zeros(len(texts.values))
-        for tokens, prior, rows, outcomes in self._decisions(texts, leaves, mixed=False):
-            odds, totals = self._odds(prior, rows)
+        result, (all_odds, room) = np.zeros(len(texts.values)), np.split(_room(2 * _BATCH_DECISIONS), 2)
+        for tokens, nodes, rows, outcomes in self._decisions(texts, leaves, mixed=False):
+            odds, totals = self._odds(nodes, (_fetch(self.weights, feature, room) for feature in rows), all_odds)
             np.add.at(result, tokens, np.log10(odds.take(outcomes) / totals.astype(np.float64)))
         return result
 
     def learn(self, texts: Ragged, leaves: np.ndarray | None = None) -> None:
-        """One pass of mini-batch gradient ascent on the texts' likelihood, in place."""
-        stored, writers = self.weights.view(_WHOLE_ROW).ravel(), np.zeros(len(self.weights), np.int16)
-        # Adding pairs of weights as complex numbers halves the scattered writes.
-        pairs, lanes = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for _, prior, rows, outcomes in self._decisions(texts, leaves, mixed=True):
-            numbers = np.arange(len(outcomes), dtype=np.int16)
-            gradient, totals = self._odds(prior, rows)
-            gradient /= -totals[:, None]
-            gradient.ravel()[outcomes] += 1
-            np.add.at(self.visits, rows.ravel(), 1.0)
-            sizes = (self.rate / (self.patience + self.visits.take(rows))).astype(np.float32)
-            for feature, size in zip(rows, sizes):
-                steps = np.einsum("ij,i->ij", gradient, size)
-                stepped = self.weights.take(feature, axis=0)
-                stepped += steps
-                # Writing whole rows is fast, but keeps only the last step of a row. Its others are added afterwards.
-                stored.put(feature, stepped.view(_WHOLE_ROW))
-                writers.put(feature, numbers)
-                lost = np.flatnonzero(writers.take(feature) != numbers)
-                places = feature[lost, None] * len(lanes) + lanes
-                np.add.at(pairs, places.ravel(), steps.take(lost, axis=0).view(np.complex64).ravel())
+        """One pass of mini-batch gradient ascent on the texts' likelihood, in place.
+
+        A batch's gradients are those of the weights at its start. Most rows have one visit in it, and are stepped while
+        they are still in the cache. The others have to wait for its end.
+        """
+        room, steps, gradients = (_room(count * _BATCH_DECISIONS) for count in (_FEATURES, _FEATURES, 1))
+        for nodes, rows, outcomes, sizes, shared in self._counted_batches(texts, leaves):
+            shared_sizes = sizes.take(shared.values)
+            sizes.ravel()[shared.values] = 0
+            for first in range(0, len(nodes), _CACHED_DECISIONS):
+                part = slice(first, first + _CACHED_DECISIONS)
+                visited = rows[:, part].astype(np.intp)
+                fetched = _fetch(self.weights, visited, room)
+                gradient, totals = self._odds(nodes[part], fetched, gradients[part])
+                gradient /= -totals[:, None]
+                gradients.ravel()[outcomes[part]] += 1
+                fetched += np.multiply(sizes[:, part, None], gradient, out=steps[: visited.size].reshape(fetched.shape))
+                self._write(visited, fetched)
+            if len(shared):
+                shared_steps = _fetch(gradients, shared.values - shared.values // len(nodes) * len(nodes), steps)
+                shared_steps *= shared_sizes[:, None]
+                visited = rows.take(shared[0])
+                fetched = _fetch(self.weights, visited, room)
+                for start, end in pairwise(shared.offsets.tolist()):
+                    busiest = fetched[: end - start]
+                    busiest += shared_steps[start:end]
+                self._write(visited, fetched)
 
     def over(self, tree: WordTree) -> MaxEnt:
         """A model of another tree that reads and learns the very same weights."""
@@ -149,7 +208,8 @@ class MaxEnt:
 
     def change_since(self, start: MaxEnt, rows: range) -> np.ndarray:
         """The :data:`UPDATE` of some rows that leads from ``start`` to this model."""
-        touched = np.array(rows)[self.visits[rows] > start.visits[rows]]
+        numbers = np.arange(rows.start, rows.stop, rows.step)
+        touched = numbers[self.visits[numbers] > start.visits[numbers]]
         visits, changes = self.visits[touched] - start.visits[touched], self.weights[touched] - start.weights[touched]
         return _as_update(touched, visits, changes)
 
@@ -159,14 +219,31 @@ class MaxEnt:
         model.visits[update["row"]] += update["visits"]
         return model
 
-    def _odds(self, prior: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = self.tree.priors.take(prior, axis=0)
-        fetched = np.empty_like(logits)
-        for feature in rows:
-            logits += self.weights.take(feature, axis=0, out=fetched, mode="clip")
+    def _odds(self, nodes: np.ndarray, features: Iterable[np.ndarray], room: np.ndarray) -> tuple[np.ndarray, ...]:
+        logits = _fetch(self.tree.priors, nodes, room)
+        for weights in features:
+            logits += weights
         odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
+    def _write(self, rows: np.ndarray, weights: np.ndarray) -> None:
+        self.weights.view(_WHOLE_ROW).put(rows, weights.view(_WHOLE_ROW))
+
+    def _visit(self, rows: np.ndarray) -> np.ndarray:
+        """Count a batch's visits, and give the step size of each."""
+        rows = rows.astype(np.intp)
+        np.add.at(self.visits, rows.ravel(), 1.0)
+        return (self.rate / (self.patience + self.visits.take(rows))).astype(np.float32)
+
+    def _counted_batches(self, texts: Ragged, leaves: np.ndarray | None) -> Iterator[tuple]:
+        """The nodes, rows and outcomes of mixed :meth:`_decisions`, with step sizes and :func:`_shared_visits`."""
+        batches = self._decisions(texts, leaves, mixed=True)
+        while ahead := list(islice(batches, _BATCHES_AHEAD)):
+            _, nodes, rows, outcomes = zip(*ahead)
+            sizes = [self._visit(visited) for visited in rows]
+            shared = [_shared_visits(visited, len(self.weights)) for visited in rows]
+            yield from zip(nodes, rows, outcomes, sizes, shared)
+
     def _decisions(self, texts: Ragged, leaves: np.ndarray | None, mixed: bool) -> Iterator[tuple[np.ndarray, ...]]:
         """Batch by batch, for the decisions on the way to each leaf: their tokens, nodes, feature rows and outcomes.
 

@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -67,6 +68,50 @@ def test_a_batch_steps_each_row_by_the_gradients_of_all_its_visits(hash_bits):
     assert np.allclose(model.weights, expected.weights, atol=1e-5)
 
 
+@pytest.mark.parametrize("hash_bits", [4, 12, 19])
+@pytest.mark.parametrize("tokens, symbols", [(0, 1), (1, 1), (1500, 1), (3501, SYMBOLS)])
+def test_steps_are_rounded_as_if_added_one_by_one(hash_bits, tokens, symbols):
+    texts = Ragged(np.random.default_rng(0).zipf(1.3, tokens) % symbols, np.array([0, tokens]))
+    start = MaxEnt.untrained(1 / np.arange(1, SYMBOLS + 1), hash_bits)
+    model, expected = start.copy(), start.copy()
+    model.learn(texts)
+    for _, nodes, rows, outcomes in expected._decisions(texts, None, mixed=True):
+        odds = np.exp(sum(expected.weights[rows], expected.tree.priors[nodes]).clip(-60, 60))
+        gradient = -odds / np.einsum("ij->i", odds)[:, None]
+        gradient.ravel()[outcomes] += 1
+        np.add.at(expected.visits, rows, 1)
+        for feature in rows:
+            for row in np.unique(feature):
+                size = np.float32(expected.rate / (expected.patience + expected.visits[row]))
+                for decision in np.roll(np.flatnonzero(feature == row), 1):
+                    expected.weights[row] += size * gradient[decision]
+    assert np.array_equal(model.weights, expected.weights)
+
+
+def test_a_row_with_one_visit_in_a_batch_is_fetched_once():
+    fetched = []
+
+    class Watched(np.ndarray):
+        def take(self, rows, **options):
+            fetched.extend(rows.ravel().tolist())
+            return np.asarray(self).take(rows, **options)
+
+    start = MaxEnt.untrained(1 / np.arange(1, SYMBOLS + 1), hash_bits=16)
+    model = MaxEnt(start.tree, start.weights.view(Watched), start.visits)
+    model.learn(Ragged(np.random.default_rng(0).integers(0, SYMBOLS, 1000), np.array([0, 1000])))
+    assert set(np.bincount(fetched, minlength=len(model.visits))[model.visits == 1]) == {1}
+
+
+def test_a_model_sent_to_a_task_keeps_its_fast_layout():
+    sent = trained(0)[1]
+    received = pickle.loads(pickle.dumps(sent))
+    for model in (received, received.copy()):
+        assert np.array_equal(model.weights, sent.weights) and np.array_equal(model.visits, sent.visits)
+        # np.add.at takes its fast path for this very object only, not for an equal dtype.
+        assert model.visits.dtype is np.dtype(np.float64)
+        assert model.weights.ctypes.data % model.weights.strides[0] == 0
+
+
 def test_stored_changes_do_not_grow_with_the_number_of_small_partitions(spark, monkeypatch):
     store, updates = language_model.store, []
 
