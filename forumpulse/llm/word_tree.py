@@ -57,22 +57,29 @@ class _Forest:
         self.branches = np.full(len(self.masses), -1, np.int32)
 
     def join(self, children: np.ndarray) -> int:
-        if len(children) == 1:
-            return children[0]
-        self.branches[children] = (self.size - self.leaves) * WIDTH + np.arange(len(children))
-        self.masses[self.size] = self.masses[children].sum()
-        self.size += 1
-        return self.size - 1
+        return children[0] if len(children) == 1 else self.join_rows(children[None])[0]
+
+    def join_rows(self, children: np.ndarray) -> np.ndarray:
+        """A new node above each row of children."""
+        nodes = np.arange(self.size, self.size + len(children))
+        self.branches[children] = (nodes[:, None] - self.leaves) * WIDTH + np.arange(children.shape[1])
+        self.masses[nodes] = self.masses[children].sum(axis=1)
+        self.size += len(nodes)
+        return nodes
 
     def huffman(self, leaves: np.ndarray) -> int:
-        """Join leaves, given lightest first, so that paths are short on average. Returns their top."""
-        top, waiting, width = leaves[0], self.size, (len(leaves) - 2) % (WIDTH - 1) + 2
-        while len(leaves) + self.size - waiting > 1:
-            light = np.concatenate([leaves[:width], np.arange(waiting, min(waiting + width, self.size))])
-            lightest = light[self.masses[light].argsort(kind="stable")[:width]]
-            nodes = np.count_nonzero(lightest >= self.leaves)
-            top, leaves, waiting, width = self.join(lightest), leaves[width - nodes :], waiting + nodes, WIDTH
-        return top
+        """Join leaves, given lightest first, so that paths are short on average. Returns their top.
+
+        New nodes only get heavier. So whatever is no heavier than the next one comes before them all, and can be
+        joined in a single pass.
+        """
+        waiting, width = leaves, (len(leaves) - 2) % (WIDTH - 1) + 2
+        while len(waiting) > 1:
+            masses = self.masses[waiting]
+            ready = width if width < WIDTH else masses.searchsorted(masses[:WIDTH].sum(), "right") // WIDTH * WIDTH
+            waiting = np.concatenate([waiting[ready:], self.join_rows(waiting[:ready].reshape(-1, width))])
+            waiting, width = waiting[self.masses[waiting].argsort(kind="stable")], WIDTH
+        return waiting[0]
 
     def priors(self) -> np.ndarray:
         children = np.flatnonzero(self.branches >= 0)
