feed_ingest_resume: examine the source lists once per run

Symptom: A restart examined and measured the same source lists three times, and every micro-batch joined them even when both said "all".
Evidence: On the large input the query ran 74 jobs with 93 stages, 28 of them only for the lists; its plans held 55 shuffles and 22 broadcast joins.
Fix: SourceLists examines the lists once for both backfill pages and the stream. With no restricted kind, Spark now drops the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1451 -> 1246 s, shuffle 3.96 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 20.89 -> 13.28 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 4149 -> 3571 s, shuffle 23.91 -> 23.91 GB, spill 0.00 -> 0.00 GB, read 115.04 -> 69.20 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1354 -> 1458 s, shuffle 3.94 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 20.87 -> 13.26 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumpulse.operators.joins import lookup
+from forumpulse.operators.joins import Lookup
 from forumpulse.schemas import COMMENTS, KINDS, POSTS
 
 log = logging.getLogger(__name__)
@@ -33,21 +33,27 @@ def _entries(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.where(F.col("kind").isin(*KINDS)).selectExpr("kind", "lower(trim(subreddit)) AS _name")
 
 
-def with_selection(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
+class SourceLists:
+    """A subscriptions table that is examined once and then applied to any number of tables."""
+
+    def __init__(self, subscriptions: DataFrame):
+        entries = _entries(subscriptions).distinct()
+        open_kinds = entries.where(F.col("_name") == EVERYTHING).agg(F.collect_set("kind")).first()[0]
+        self.restricted_kinds = [kind for kind in KINDS if kind not in open_kinds]
+        self.names = Lookup(entries.withColumn("_named", F.lit(True)), ["kind", "_name"])
+
+
+def with_selection(rows: DataFrame, subscriptions: DataFrame | SourceLists) -> DataFrame:
     """Add ``selected_by`` (name, all or none) to batch or streaming rows of ``kind`` and ``subreddit``."""
-    entries = _entries(subscriptions).distinct()
-    open_kinds = entries.where(F.col("_name") == EVERYTHING).agg(F.collect_set("kind")).first()[0]
-    matched = lookup(
-        rows.withColumn("_name", F.lower("subreddit")),
-        entries.withColumn("_named", F.lit(True)),
-        ["kind", "_name"],
-        "left",
-    )
-    selected_by = F.when(F.col("_named"), "name").when(F.col("kind").isin(open_kinds), "all").otherwise("none")
+    lists = subscriptions if isinstance(subscriptions, SourceLists) else SourceLists(subscriptions)
+    matched = lists.names.join(rows.withColumn("_name", F.lower("subreddit")), "left")
+    # Without a restricted kind this is never none, so Spark can drop the join where only that is asked.
+    listed = F.when(F.col("_named"), "name").when(F.col("kind").isin(lists.restricted_kinds), "none").otherwise("all")
+    selected_by = F.when(F.col("kind").isin(*KINDS), listed).otherwise("none")
     return matched.select(*rows.columns, selected_by.alias("selected_by"))
 
 
-def subscribed(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def subscribed(rows: DataFrame, subscriptions: DataFrame | SourceLists) -> DataFrame:
     return with_selection(rows, subscriptions).where("selected_by != 'none'").drop("selected_by")
 
 

@@ -15,6 +15,7 @@ from forumpulse.files import Location
 from forumpulse.operators import offsets, records, subscriptions
 from forumpulse.operators.joins import lookup
 from forumpulse.operators.ranking import first_per_key
+from forumpulse.operators.subscriptions import SourceLists
 from forumpulse.schemas import COMMENTS, KINDS, OFFSET, POSTS, RECORD
 from forumpulse.sinks.mirrors import Mirror
 from forumpulse.sinks.tables import BatchLog, MergedTable, merge_by
@@ -132,12 +133,13 @@ class FeedIngest:
         run_folder = self._folder_of(run)
         known = both_kinds(lambda kind: feeds[kind].known_rows(), kinds=feeds)
         subscriptions.warn_about(subscriptions.unreadable_names(source_lists, known))
+        lists = SourceLists(source_lists)
 
         def seen(kind: str) -> DataFrame:
-            deliveries = self._visible(feeds[kind], kind, run_folder / kind, source_lists, downtime)
+            deliveries = self._visible(feeds[kind], kind, run_folder / kind, lists, downtime)
             return records.envelopes(deliveries, kind, self.options.partitions, keep=["backfilled"])
 
-        stream = subscriptions.subscribed(both_kinds(seen, kinds=feeds), source_lists)
+        stream = subscriptions.subscribed(both_kinds(seen, kinds=feeds), lists)
         stream = offsets.unconsumed(stream, self._offsets_at_start(run_folder))
         # A backlog was there before any other delivery, whatever their numbers.
         is_live = F.lit(True) if downtime else ~F.col("backfilled")
@@ -194,7 +196,7 @@ class FeedIngest:
         return self._pinned(run_folder / "offsets", self.offsets.read())
 
     def _visible(
-        self, feed: FolderSource, kind: str, folder: Location, source_lists: DataFrame, downtime: Downtime | None
+        self, feed: FolderSource, kind: str, folder: Location, source_lists: SourceLists, downtime: Downtime | None
     ) -> DataFrame:
         """A feed's stream as a run sees it: of what it missed, only the newest page, which is marked ``backfilled``."""
         was_missed: Column | None

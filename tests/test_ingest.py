@@ -6,14 +6,14 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from forumpulse.operators import offsets, records, subscriptions
+from forumpulse.operators import joins, offsets, records, subscriptions
 from forumpulse.plans import ingest as plans
-from forumpulse.schemas import COMMENTS, DELIVERY, FEEDS, KINDS, OFFSET, POSTS
+from forumpulse.schemas import COMMENTS, DELIVERY, FEEDS, KINDS, OFFSET, POSTS, SUBSCRIPTION
 from forumpulse.streaming.ingest import Downtime, FeedIngest, IngestOptions, OffsetStore
 from forumpulse.streaming.stages import drain, play
 from tests import brute_force
 from tests.building import START, Landing, crash_after_next_write, delivery, frame, instant
-from tests.comparing import rows_of, tuples_of
+from tests.comparing import rows_of, shuffles_in, tuples_of
 
 DELIVERY_OF_A_KIND = {"kind": "string", **FEEDS[COMMENTS]}
 
@@ -92,6 +92,42 @@ def test_new_run_starts_from_the_stored_offsets_with_one_page_of_backfill(spark,
         job.stages(sources(feeds), lists, run=1)
 
 
+def test_a_restart_measures_the_source_lists_once(spark, tmp_path, feeds, monkeypatch):
+    measure, measured = joins.size_in_bytes, []
+
+    def watched_measure(table):
+        measured.extend(table.columns)
+        return measure(table)
+
+    monkeypatch.setattr(joins, "size_in_bytes", watched_measure)
+    lists, downtime = subscriptions.from_lists(spark, ["cats"], ["all"]), Downtime(instant(START), instant(START + 1))
+    FeedIngest(spark, str(tmp_path / "job")).stages(sources(feeds), lists, downtime=downtime)
+    assert measured.count("_named") == 1
+
+
+def test_lists_that_take_everything_are_not_joined(spark):
+    rows = frame(spark, [{"kind": POSTS, "subreddit": "cats"}], SUBSCRIPTION)
+    taken = subscriptions.subscribed(rows, subscriptions.from_lists(spark, ["all", "cats"], [" ALL "]))
+    assert shuffles_in(taken) == 0 and "Join" not in taken._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("post_list", "other_posts"), [(["all"], "all"), (["dogs", None], "none"), ([], "none")])
+def test_selection_of_null_repeated_and_unknown_rows(spark, post_list, other_posts):
+    expected = [
+        (None, "cats", "none"),
+        (COMMENTS, None, "all"),
+        (COMMENTS, "", "all"),
+        *[(COMMENTS, "Cats", "name")] * 2,
+        ("polls", "cats", "none"),
+        (POSTS, None, other_posts),
+        (POSTS, "cats", other_posts),
+    ]
+    rows = frame(spark, [{"kind": kind, "subreddit": name} for kind, name, _ in expected], SUBSCRIPTION)
+    lists = subscriptions.from_lists(spark, ["all", "cats", " CATS "], post_list)
+    assert tuples_of(subscriptions.with_selection(rows, lists)) == expected
+    assert tuples_of(subscriptions.subscribed(rows, lists)) == [row[:2] for row in expected if row[2] != "none"]
+
+
 @pytest.mark.parametrize(
     ("whole_backlog", "fate_of_a", "fate_of_b"), [(False, "lost", "backfilled"), (True, "live", "live")]
 )
