feed_ingest_resume: filter out old deliveries at the scan on a restart

Symptom: After a downtime, a new run read everything that earlier runs had left in the landing folder, only to drop it after the join with the backfill page.
Evidence: On the large input, run 2's first micro-batch read run 1's 183,209 rows and published none.
Fix: Keep only rows fetched since the downtime began, ahead of that join, so that Parquet's statistics can skip the older row groups.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1451 -> 1246 s, shuffle 3.96 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 20.89 -> 13.28 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 4149 -> 3571 s, shuffle 23.91 -> 23.91 GB, spill 0.00 -> 0.00 GB, read 115.04 -> 69.20 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1354 -> 1458 s, shuffle 3.94 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 20.87 -> 13.26 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -201,18 +201,21 @@ class FeedIngest:
         """A feed's stream as a run sees it: of what it missed, only the newest page, which is marked ``backfilled``."""
         was_missed: Column | None
         if downtime:
+            is_recent = F.col("fetched_at") >= downtime.since
             was_missed = F.col("fetched_at") < downtime.until
-            offered = feed.known_rows().where(was_missed & (F.col("fetched_at") >= downtime.since))
+            offered = feed.known_rows().where(was_missed & is_recent)
+            # Ahead of the join, this reaches the scan, which skips what earlier runs left in the landing folder.
+            deliveries = feed.stream(backfilled=was_missed).where(is_recent)
         else:
             was_missed = feed.held_at_first_start(folder.path, EARLIEST if self.options.whole_backlog else LATEST)
             if was_missed is None:
                 return feed.stream(backfilled=F.lit(False))
             offered = feed.snapshot().where(was_missed)
+            deliveries = feed.stream(backfilled=was_missed)
         log.info("Of the %s that came before this run, only the newest %d are taken", kind, self.options.page_limit)
 
         items = offered.select(F.lit(kind).alias("kind"), "id", "fetch_no", "subreddit", "created_utc")
         items = first_per_key(subscriptions.subscribed(items, source_lists), ["kind", "id"], "fetch_no")
         page = offsets.newest_page(items, self.options.page_limit).selectExpr("fetch_no", "true AS on_page")
         page = self._pinned(folder / "page", page)
-        deliveries = lookup(feed.stream(backfilled=was_missed), page, ["fetch_no"], "left")
-        return deliveries.where("on_page OR NOT backfilled").drop("on_page")
+        return lookup(deliveries, page, ["fetch_no"], "left").where("on_page OR NOT backfilled").drop("on_page")

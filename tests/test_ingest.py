@@ -92,6 +92,30 @@ def test_new_run_starts_from_the_stored_offsets_with_one_page_of_backfill(spark,
         job.stages(sources(feeds), lists, run=1)
 
 
+def test_a_restart_does_not_read_what_was_fetched_before_the_downtime(spark, tmp_path, feeds):
+    feeds[COMMENTS].add(delivery(1, "old", 10), delivery(2, "just before", 99))
+    feeds[COMMENTS].add(delivery(3, "missed", 100), delivery(4, "live", 200))
+    job, downtime = FeedIngest(spark, str(tmp_path / "job")), Downtime(instant(START + 100), instant(START + 200))
+    (query,) = play(job.stages(sources(feeds), subscriptions.from_lists(spark, ["all"]), run=2, downtime=downtime))
+    assert tuples_of(job.read().select("id", "backfilled")) == [("live", False), ("missed", True)]
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2
+
+
+def test_a_restart_judges_repeated_undated_and_unordered_deliveries_one_by_one(spark, tmp_path, feeds):
+    feeds[COMMENTS].add(
+        delivery(1, "live", 200, body=None),
+        delivery(2, "again", 10),
+        delivery(3, "undated", fetched_at=None),
+        *[delivery(4, "again", 10, fetched=150)] * 2,
+        delivery(5, "old", 20),
+        delivery(6, "nowhere", 300, subreddit=None),
+    )
+    job, downtime = FeedIngest(spark, str(tmp_path / "job")), Downtime(instant(START + 100), instant(START + 200))
+    drain(job.stages(sources(feeds), subscriptions.from_lists(spark, ["all"], ["all"]), run=2, downtime=downtime))
+    published = tuples_of(job.read().select("id", "record_no", "backfilled"))
+    assert published == [("again", 4, True), ("live", 1, False), ("nowhere", 6, False)]
+
+
 def test_a_restart_measures_the_source_lists_once(spark, tmp_path, feeds, monkeypatch):
     measure, measured = joins.size_in_bytes, []
 
