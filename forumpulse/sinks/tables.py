feed_ingest_job: count each micro-batch once for both topics

Symptom: Before anything was published, each cached micro-batch was counted and then probed once more per topic to see whether it had rows for it.
Evidence: On the large input the query ran 38 jobs with 52 stages and 385 tasks. It scanned its cached batches 12 times and read 1,518 MB from caches and files.
Fix: A stage's writer may now do the counting itself. The ingest counts both kinds in one pass and gives each topic its size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1095 -> 1075 s, shuffle 3.19 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 17.13 -> 11.05 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 2858 -> 2770 s, shuffle 16.59 -> 16.59 GB, spill 0.00 -> 0.00 GB, read 98.87 -> 63.60 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1176 -> 1075 s, shuffle 3.17 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 17.10 -> 11.03 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -95,9 +95,10 @@ class BatchLog(Table):
         """Add the rows as batch ``number``, unless an earlier attempt already has."""
         self._write(f"batch={number}", self.typed(rows))
 
-    def append_any(self, number: int, rows: DataFrame) -> None:
-        """Like :meth:`append`, but no rows leave no folder. The rows are read twice, so they should be cached."""
-        if not rows.isEmpty():
+    def append_any(self, number: int, rows: DataFrame, size: int | None = None) -> None:
+        """Like :meth:`append`, but no rows leave no folder. Unless their ``size`` is given, the rows are read twice."""
+        is_empty = rows.isEmpty() if size is None else size == 0
+        if not is_empty:
             self.append(number, rows)
 
     def batches(self) -> list[int]:

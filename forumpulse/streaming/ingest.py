@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +22,7 @@ from forumpulse.sinks.tables import BatchLog, MergedTable, merge_by
 from forumpulse.sources.folders import EARLIEST, LATEST, FolderSource
 from forumpulse.sources.tables import both_kinds
 from forumpulse.streaming.arrivals import first_arrivals
-from forumpulse.streaming.stages import Stage
+from forumpulse.streaming.stages import Stage, count_batch
 
 log = logging.getLogger(__name__)
 
@@ -145,17 +145,22 @@ class FeedIngest:
         is_live = F.lit(True) if downtime else ~F.col("backfilled")
         arrival = F.when(F.col("record_no").isNotNull(), F.struct(is_live.alias("is_live"), "record_no"))
         stream = stream.withColumn("arrival", arrival)
+        checkpoint = (run_folder / "checkpoint").path
 
         def publish(batch: DataFrame, number: int) -> None:
+            of_kind = {kind: F.col("kind") == kind for kind in self.topics}
+            sizes = count_batch(batch, number, checkpoint, **of_kind)
+            if not sizes.total:
+                return
             number += run * _BATCHES_PER_RUN
             for kind, topic in self.topics.items():
-                topic.append_any(number, batch.where(F.col("kind") == kind).withColumn("run_no", F.lit(run)))
+                topic.append_any(number, batch.where(of_kind[kind]).withColumn("run_no", F.lit(run)), sizes[kind])
             self.offsets.advance(batch, number)
             for mirror in mirrors:
                 mirror(self._with_topic(batch))
 
-        checkpoint = (run_folder / "checkpoint").path
-        return [first_arrivals(stream, ["kind", "id"], "arrival", publish, checkpoint, upkeep=self.offsets.compact)]
+        stage = first_arrivals(stream, ["kind", "id"], "arrival", publish, checkpoint, upkeep=self.offsets.compact)
+        return [replace(stage, writer_counts=True)]
 
     def outcomes(self, deliveries: DataFrame, source_lists: DataFrame, run: int = 1) -> DataFrame:
         """What became of each item with a subscribed delivery that was new to a run, once the run has caught up.

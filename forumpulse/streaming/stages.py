@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forumpulse.scratch import cached, short_lived
@@ -42,9 +43,21 @@ def check_interval(seconds: float) -> None:
         raise ValueError(f"the batch interval must be positive, got {seconds}")
 
 
+def count_batch(rows: DataFrame, number: int, checkpoint: str, **conditions: Column) -> Row:
+    """Count in one pass a micro-batch's ``total``, which is logged, and the rows that meet each named condition."""
+    # Counting runs every partition, which commits their state even if a retry has nothing to write.
+    parts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    sizes = rows.agg(F.count("*").alias("total"), *parts).first()
+    log.info("Batch %d of %s has %d rows", number, checkpoint, sizes.total)
+    return sizes
+
+
 @dataclass(frozen=True)
 class Stage:
-    """Each micro-batch of ``rows`` goes through ``prepare``, is cached, and is written unless it is empty."""
+    """Each micro-batch of ``rows`` goes through ``prepare``, is cached, and is written unless it is empty.
+
+    With ``writer_counts``, ``write`` gets empty batches too, and must begin by calling :func:`count_batch`.
+    """
 
     rows: DataFrame
     write: BatchWriter
@@ -53,6 +66,7 @@ class Stage:
     interval_seconds: float = DEFAULT_INTERVAL_SECONDS
     prepare: Callable[[DataFrame], DataFrame] | None = None
     upkeep: Upkeep | None = None
+    writer_counts: bool = False
 
     def __post_init__(self) -> None:
         check_interval(self.interval_seconds)
@@ -73,10 +87,7 @@ class Stage:
 
     def _process(self, batch: DataFrame, number: int) -> None:
         with short_lived(), cached(self.prepare(batch) if self.prepare else batch) as rows:
-            # Counting runs every partition, which commits their state even if a retry has nothing to write.
-            size = rows.count()
-            log.info("Batch %d of %s has %d rows", number, self.checkpoint, size)
-            if size:
+            if self.writer_counts or count_batch(rows, number, self.checkpoint).total:
                 self.write(rows, number)
 
 

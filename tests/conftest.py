@@ -46,6 +46,23 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def questions(spark, monkeypatch) -> list[str]:
+    """Lists the actions that run a Spark job for an answer, rather than to write rows."""
+    asked, frame_type = [], type(spark.range(0))
+
+    def watched(action):
+        def run(rows):
+            asked.append(action.__name__)
+            return action(rows)
+
+        return run
+
+    for name in ("collect", "count", "isEmpty"):
+        monkeypatch.setattr(frame_type, name, watched(getattr(frame_type, name)))
+    return asked
+
+
 @pytest.fixture
 def nothing_is_small(spark):
     """Makes every operator take the path meant for tables too large to broadcast, with many hot keys."""

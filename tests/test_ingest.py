@@ -72,6 +72,29 @@ def test_resumed_run_repeats_nothing_and_keeps_its_first_offsets(spark, tmp_path
     assert "'silent'" in caplog.text and "'cats'" not in caplog.text
 
 
+def test_a_batch_is_counted_once_for_both_topics(spark, tmp_path, feeds, questions):
+    job = FeedIngest(spark, str(tmp_path / "job"))
+    stages = job.stages(sources(feeds), subscriptions.from_lists(spark, ["all"], ["all"]))
+    feeds[COMMENTS].add(delivery(1, "a"))
+    feeds[POSTS].add(delivery(2, "a"))
+    questions.clear()
+    drain(stages)
+    assert len(questions) == 1
+    assert tuples_of(job.read().select("topic", "id")) == [(COMMENTS, "a"), (POSTS, "a")]
+
+
+def test_nothing_is_stored_or_mirrored_for_an_absent_kind_repeats_or_an_empty_file(spark, tmp_path, feeds):
+    job, mirrored = FeedIngest(spark, str(tmp_path / "job")), []
+    stages = job.stages(sources(feeds), subscriptions.from_lists(spark, ["all"], ["all"]), mirrors=[mirrored.append])
+    feeds[COMMENTS].add(delivery(1, "a", body=None), delivery(2, None))
+    feeds[COMMENTS].add(delivery(3, "a"))
+    feeds[COMMENTS].add()
+    drain(stages)
+    assert tuples_of(job.read().select("record_no", "id")) == [(1, "a"), (2, None)]
+    assert [len(job.topics[kind].batches()) for kind in KINDS] == [1, 0]
+    assert len(mirrored) == len([*tmp_path.glob("job/offsets/batch=*")]) == 1
+
+
 def test_new_run_starts_from_the_stored_offsets_with_one_page_of_backfill(spark, tmp_path, feeds):
     lists = subscriptions.from_lists(spark, comments=["all"])
     job = FeedIngest(spark, str(tmp_path / "job"), IngestOptions(page_limit=2))
