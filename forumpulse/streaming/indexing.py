@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from forumpulse.sinks.mirrors import Mirror
 from forumpulse.sinks.search_service import FIELD_TYPES, SearchService, external_documents
 from forumpulse.sinks.tables import BatchLog
 from forumpulse.streaming.arrivals import first_arrivals
-from forumpulse.streaming.stages import Stage, check_interval
+from forumpulse.streaming.stages import Stage, check_interval, count_batch
 
 BATCH_SECONDS = {COMMENTS: 3, POSTS: 5}
 
@@ -86,6 +86,7 @@ class TopicConsumer(ABC):
         self.folder = folder
         self.options = options or ConsumerOptions()
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", payloads.DEAD_LETTER)
+        self._checkpoint = f"{folder}/checkpoint"
 
     def stages(self, records: DataFrame) -> list[Stage]:
         required = dict(payloads.REQUIRED_FIELDS[self.KIND])
@@ -96,20 +97,20 @@ class TopicConsumer(ABC):
         # Valid records leave their payload behind before the shuffle.
         keyed = keyed.withColumn("payload", payloads.payload_if_refused())
         interval = self.options.interval_seconds or BATCH_SECONDS[self.KIND]
-        checkpoint = f"{self.folder}/checkpoint"
-        return [
-            first_arrivals(keyed, ["doc_id"], "record_no", self._write, checkpoint, interval, self._keep_up, _TIEBREAK)
-        ]
+        stage = first_arrivals(
+            keyed, ["doc_id"], "record_no", self._write, self._checkpoint, interval, self._keep_up, _TIEBREAK
+        )
+        return [replace(stage, writer_counts=True)]
 
     def _write(self, batch: DataFrame, number: int) -> None:
-        usable = "reason IS NULL AND body IS NOT NULL" if self.KIND == COMMENTS else "reason IS NULL"
-        any_refused, size = batch.selectExpr("bool_or(reason IS NOT NULL)", f"count_if({usable})").first()
-        if any_refused:
+        usable = F.expr("reason IS NULL AND body IS NOT NULL" if self.KIND == COMMENTS else "reason IS NULL")
+        sizes = count_batch(batch, number, self._checkpoint, refused=F.col("reason").isNotNull(), usable=usable)
+        if sizes.refused:
             if self.options.strict:
                 payloads.require_valid(batch)
             self.quarantine.append(number, payloads.refused(batch))
-        if size:
-            self._accept(batch.where(usable), number, size)
+        if sizes.usable:
+            self._accept(batch.where(usable), number, sizes.usable)
 
     @abstractmethod
     def _accept(self, documents: DataFrame, number: int, size: int) -> None:

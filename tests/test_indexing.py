@@ -135,6 +135,27 @@ def test_each_record_is_read_once_and_only_documents_with_an_id_leave_state(spar
     assert query.lastProgress.stateOperators[0].numRowsTotal == 3
 
 
+def test_a_batch_is_counted_once_for_index_and_quarantine(spark, tmp_path, topic, questions):
+    topic.add(record(1, post_payload("p")), record(2, None))
+    indexer = PostIndexer(spark, str(tmp_path / "index"))
+    drain(indexer.stages(topic.stream()))
+    assert len(questions) == 1
+    assert tuples_of(indexer.read().select("record_no")) == [(1,)]
+    assert tuples_of(indexer.quarantine.read().select("record_no")) == [(2,)]
+
+
+def test_batches_of_repeats_tombstones_or_nothing_add_no_documents(spark, tmp_path, topic):
+    topic.add(record(1, post_payload("p", title=None)), *[record(2, post_payload(None, created_utc=None))] * 2)
+    topic.add(record(3, post_payload("p")))
+    topic.add()
+    topic.add(record(4, None), record(5, post_payload("p")))
+    indexer = PostIndexer(spark, str(tmp_path / "index"))
+    drain(indexer.stages(topic.stream()))
+    assert tuples_of(indexer.read().select("record_no", "id")) == [(1, "p"), (2, None)]
+    assert [folder.name for folder in tmp_path.glob("index/documents/batch=*")] == ["batch=0"]
+    assert indexer.quarantine.batches() == [3]
+
+
 def test_comments_are_scored_where_they_were_deduplicated(spark, tmp_path, topic, monkeypatch):
     terms = spark.createDataFrame([("good", 1.0, [0.0, 2.0])], TERMS_SCHEMA)
     indexer = CommentIndexer(spark, str(tmp_path / "index"), TextClassifier(terms, (0.0, 1.0), (0.0, -1.0), 2))
